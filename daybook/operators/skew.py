@@ -1,0 +1,25 @@
+"""Steps that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a per-key summary in a way that lets adaptive execution split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A summary that was just
+    grouped by the join key needs no new shuffle, which would send all rows of a hot key to one task.
+    Rebalancing the summary, the smaller side, restores that shuffle. Spark still broadcasts the summary
+    instead if it measures it to be small.
+    """
+    return rows.join(summary.hint("rebalance"), list(on), how)
+
+
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one of each group of equal rows that share an id.
+
+    In a table, copies collapse by hashing before the shuffle, however many there are. A stream remembers
+    only the ids that it has seen.
+    """
+    return rows.dropDuplicates([id_column]) if rows.isStreaming else rows.distinct()

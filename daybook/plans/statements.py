@@ -1,0 +1,36 @@
+"""The ``.sql`` files beside the queries, put together into statements that DuckDB can run.
+
+A file is one ``SELECT`` over the input feeds and over other files, which it names like tables. Writing
+``${name}`` instead repeats that file's whole derivation in place, over the tables that the file itself defines.
+"""
+
+import re
+from collections.abc import Set
+from pathlib import Path
+
+_TABLE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_DEFINITION = re.compile(r"\b(\w+) AS \(")
+_REPETITION = re.compile(r"\$\{(\w+)\}")
+
+
+def statement(name: str, *more_folders: Path) -> str:
+    """The SQL of one file as a statement over nothing but the input feeds."""
+    folders = (Path(__file__).parent, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    return _with_dependencies(name, files, given=frozenset())
+
+
+def _with_dependencies(name: str, files: dict[str, Path], given: Set[str]) -> str:
+    bodies: dict[str, str] = {}
+
+    def add(table: str) -> None:
+        if table in files and table not in bodies and table not in given:
+            sql = files[table].read_text(encoding="utf-8")
+            for dependency in _TABLE.findall(sql):
+                add(dependency)
+            own = set(_DEFINITION.findall(sql))
+            bodies[table] = _REPETITION.sub(lambda found: _with_dependencies(found[1], files, own), sql)
+
+    add(name)
+    definitions = ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -1,0 +1,34 @@
+"""The stream of plan loads."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from daybook import schemas
+from daybook.journal import WEEKDAYS
+from daybook.operators import history
+from daybook.operators.skew import join_summary
+from daybook.sources.warehouse import Warehouse
+from daybook.streaming.runtime import Inbox, from_stored_batch, start
+
+
+def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
+    """Keep ``live_plan_history`` current, reworking each person's history only from their earliest new load.
+
+    The loads are stored too: one that changed nothing at the time opens a version once a late, different
+    load slips in before it.
+    """
+    loads, versions = warehouse.table("live_plan_loads"), warehouse.table("live_plan_history")
+
+    def merge(arrived: DataFrame, label: str) -> None:
+        loads.upsert(arrived.distinct(), label)
+        since = arrived.groupBy("person_id").agg(F.min("loaded_at").alias("since"))
+        people = since.select("person_id")
+        affected = join_summary(versions.read(people), since, ["person_id"]).where("nvl(version_to >= since, true)")
+        in_force_before = history.as_observations(affected.where("version_from < since"))
+        from_then_on = join_summary(loads.read(people), since, ["person_id"]).where("loaded_at >= since")
+        observations = in_force_before.unionByName(from_then_on.withColumnRenamed("loaded_at", "observed_at"))
+        versions.revise(affected, history.replay(observations, WEEKDAYS), label)
+
+    arriving = inbox.read(warehouse.spark, schemas.PLAN_LOADS)
+    return start(arriving, inbox, warehouse, "plan_history", from_stored_batch(warehouse, merge))
