@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.text import name_key
 from daybook.functions.training import is_training_session
 from daybook.journal import WEEKDAYS
 from daybook.operators.facts import session_counts
@@ -55,4 +54,4 @@ def adherence_by_plan_version(days: DataFrame) -> DataFrame:
 
 
 def _one_if_training(weekday: str) -> Column:
-    return F.when(is_training_session(name_key(weekday)), 1).otherwise(0)
+    return F.when(is_training_session(F.col(weekday)), 1).otherwise(0)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import median_of, zero_if_tiny
+from daybook.journal import RATINGS
 from daybook.operators.days import PERSON_DAY
 from daybook.operators.expectations import plausible
-from daybook.operators.timeline import NEXT_RATINGS, RATINGS
+from daybook.operators.timeline import NEXT_RATINGS
 
 # The daily figures that may bear on the next morning. For the training ones, nothing logged means none done.
 INFLUENCES = ("kcal", "protein_g", "carbs_g", "fat_g", "volume_kg", "cardio_min", "steps", "sleep_h")

@@ -7,14 +7,15 @@ linear in the length of a note, however it is padded.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.text import empty_to_null, strip
+from daybook.functions.text import blank_to_null, strip
 
-_BLOCK = r"(?s)\A---[^\n]*+(.*?)\n---"
+_FENCE = "---"
 _KEY = r"[A-Za-z0-9_-]++"
 _BLANKS = r"[^\S\n]*+"
 _AT_COMMENT_OR_END = r"(?=(?<=[ \t])#|$)"
+# An entry that is already ``key: 7.5`` is passed over, since most are and rewriting is the costly part.
 _ENTRY = (
-    rf"(?mdU)^({_KEY}):(?![^ \t\n]){_BLANKS}(?:"
+    rf"(?mdU)^({_KEY}):(?![^ \t\n]| [0-9.,]++$){_BLANKS}(?:"
     r'"([^"\n]*+)"'
     r"|'([^'\n]*+)'"
     rf"|(?:null|~){_BLANKS}{_AT_COMMENT_OR_END}"
@@ -26,13 +27,16 @@ _ENTRY = (
 _FIELD = rf"(?mdU)^{_BLANKS}[-*](?!::)\s*+([^:\n]*+(?<!\n)::.*)"
 
 
-def front_matter(text: Column | str) -> Column:
+def front_matter(text: Column) -> Column:
     """A note's front matter with every entry rewritten as ``key: value``, each line led by LF.
 
     Quotes, comments and the null words are resolved; values are never typed, so ``off`` and ``7:30``
-    stay as written. A note without a closed block at its very top gives empty text.
+    stay as written. A note without a closed block at its very top gives null.
     """
-    return F.regexp_replace(F.regexp_extract(text, _BLOCK, 1), _ENTRY, "$1: $2$3$4")
+    closing = f"\n{_FENCE}"
+    # The opening line is indented, so that it is never taken for an entry.
+    block = F.concat(F.lit("\n "), F.substring_index(text, closing, 1))
+    return F.when(text.startswith(_FENCE) & text.contains(closing), F.regexp_replace(block, _ENTRY, "$1: $2$3$4"))
 
 
 def front_matter_value(block: Column | str, key: Column | str) -> Column:
@@ -40,26 +44,14 @@ def front_matter_value(block: Column | str, key: Column | str) -> Column:
     lead = F.lit(f"\n{key}: ") if isinstance(key, str) else F.concat(F.lit("\n"), key, F.lit(": "))
     # Without the key this is the whole block, whose first line is empty.
     after_key = F.call_function("substring_index", block, lead, F.lit(-1))
-    return empty_to_null(strip(F.substring_index(after_key, "\n", 1)))
+    return blank_to_null(F.substring_index(after_key, "\n", 1))
 
 
 def front_matter_entries(block: Column | str) -> Column:
-    """An array of ``(entry_key, entry_value)`` with the last entry of each key in the block."""
-    lines = F.regexp_extract_all(block, F.lit(rf"(?d)\n({_KEY}: .*)"))
-    by_key = F.sort_array(
-        F.transform(
-            lines,
-            lambda line, position: F.struct(
-                F.substring_index(line, ":", 1).alias("key"), position.alias("position"), line.alias("line")
-            ),
-        )
-    )
-    return F.transform(
-        _last_of_each_key(by_key),
-        lambda entry: F.struct(
-            entry["key"].alias("entry_key"), empty_to_null(_after(entry["line"], ":")).alias("entry_value")
-        ),
-    )
+    """The entries of a block as an array of ``(key, position, value)``, sorted by key and position."""
+    keys, values = (F.regexp_extract_all(block, F.lit(rf"(?d)\n({_KEY}): (.*)"), group) for group in (1, 2))
+    positions = F.sequence(F.lit(1), F.array_size(keys))
+    return F.sort_array(F.arrays_zip(keys.alias("key"), positions.alias("position"), values.alias("value")))
 
 
 def inline_fields(text: Column | str) -> Column:
@@ -74,16 +66,4 @@ def field_name(field: Column | str) -> Column:
 
 def field_value(field: Column | str) -> Column:
     """The trimmed value of one element of :func:`inline_fields`; it may be empty."""
-    return _after(field, "::")
-
-
-def _after(text: Column | str, separator: str) -> Column:
-    return strip(F.substr(text, F.instr(text, separator) + len(separator)))
-
-
-def _last_of_each_key(by_key: Column) -> Column:
-    def keep_last(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, i: ~entry["key"].eqNullSafe(F.get(entries, i + 1)["key"]))
-
-    # Passing the array as a lambda argument sorts it once rather than once per element.
-    return F.transform(F.array(by_key), keep_last)[0]
+    return strip(F.substr(field, F.instr(field, "::") + 2))

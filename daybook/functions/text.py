@@ -23,6 +23,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def blank_to_null(text: Column | str) -> Column:
+    """The text without outer white space, or null if nothing else is left."""
+    return empty_to_null(strip(text))
+
+
 def unix_lines(text: Column | str) -> Column:
     """Turn CRLF and lone CR into LF."""
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))

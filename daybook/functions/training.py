@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.journal import REST_WORDS, STRENGTH_PATTERN
 
 _TRIMMED_TOKEN = r"(?U)[^,\s](?:[^,]*[^,\s])?"
-_SET = r"(?iU)\A(?:([0-9]++(?:\.[0-9]++)?)\s*+(?:kg\s*+)?x\s*+)?([0-9]++)\z"
+_SET = r"(?iU)\A(?:[0-9]++(?:\.[0-9]++)?\s*+(?:kg\s*+)?x\s*+)?([0-9]++)\z"
 
 # A comma separates workout parts only if white space follows it; otherwise it is a decimal comma.
 _PART_START = r"(?:\A|,\s)\s*+"
@@ -19,14 +19,14 @@ def set_tokens(value: Column | str) -> Column:
     return F.regexp_extract_all(value, F.lit(_TRIMMED_TOKEN), 0)
 
 
-def set_weight_digits(token: Column | str) -> Column:
-    """The weight of a set as written; empty for a bodyweight set or an unreadable token."""
+def set_reps_digits(token: Column | str) -> Column:
+    """The repetitions of a set as written; empty for an unreadable token."""
     return F.regexp_extract(token, _SET, 1)
 
 
-def set_reps_digits(token: Column | str) -> Column:
-    """The repetitions of a set as written; empty for an unreadable token."""
-    return F.regexp_extract(token, _SET, 2)
+def set_weight_digits(token: Column | str) -> Column:
+    """The weight of a readable set as written; empty for a bodyweight set, which is a number alone."""
+    return F.regexp_extract(token, r"\A[0-9.]++(?!\z)", 0)
 
 
 def is_readable_workout(value: Column | str) -> Column:

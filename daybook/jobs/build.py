@@ -88,7 +88,7 @@ class StoredInputs:
 
     def daily_facts(self, today: date) -> DataFrame:
         """The daily table, judged by the stored histories."""
-        settings = timeline.settings_by_day(*map(history.as_observations, self._histories.values()))
+        settings = timeline.settings_periods(*map(history.as_observations, self._histories.values()))
         return facts.daily_facts(days.logged_days(self._logbook, self._food_days), settings, today)
 
 

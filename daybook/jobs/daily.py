@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from daybook.jobs import load, snapshots
 from daybook.jobs.build import Gate, build
 from daybook.jobs.concurrency import for_each
+from daybook.journal import SETTINGS
 from daybook.operators import checks
-from daybook.operators.timeline import SETTINGS
 from daybook.sources.feeds import Feeds
 from daybook.sources.folders import Folder
 from daybook.sources.lease import sole_writer
@@ -56,8 +56,9 @@ class DailyRun:
                 for_each(self._warehouse.spark, [s for s in phase if s in wanted and s not in finished], self._do)
 
     def has_errors(self) -> bool:
-        """Whether any check of the stored report ended in an error."""
-        return not self._warehouse.read("quality_report").where(f"status = '{checks.ERROR}'").isEmpty()
+        """Whether the run has got as far as its checks, and any of them ended in an error."""
+        failed = self._warehouse.read("quality_report").where(f"status = '{checks.ERROR}'")
+        return STEPS[-1] in self._finished_steps.names() and not failed.isEmpty()
 
     def _refuse_if_stale(self) -> None:
         begun = Folder(self._warehouse.spark, f"{self._warehouse.root}/runs").names()

@@ -19,7 +19,9 @@ _IS_DASHBOARD = f"startswith(note_path, '{dashboards.FOLDER}/')"
 
 def stored_notes(warehouse: Warehouse) -> DataFrame:
     """The files that the stored journals hold now."""
-    return sync.existing_notes(warehouse.read("journal_notes"))
+    if not (table := warehouse.table("journal_notes")).exists():
+        raise FileNotFoundError(f"no notes are stored under {warehouse.root}; scan or sync the journals first")
+    return sync.existing_notes(table.read())
 
 
 def adopt_journals(warehouse: Warehouse, feeds: Feeds) -> None:
@@ -40,22 +42,23 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     table.upsert(sync.winning_changes(table.read(), changes))
 
 
-def export_watch_notes(warehouse: Warehouse, samples: DataFrame, day: date | None = None) -> None:
-    """Write the watch notes of one day, leaving other days alone, or without a day replace all of them."""
+def export_watch_notes(warehouse: Warehouse, samples: DataFrame, day: date | None = None) -> DataFrame:
+    """Write the watch notes of one day, leaving other days alone, or else replace all. Returns those written."""
     table, counted = warehouse.table("watch_notes"), watch.device_samples(samples)
     if day is None:
         table.replace(watch.render_notes(counted))
-    else:
-        on_day = F.col("date") == day
-        table.revise(table.read().where(on_day), watch.render_notes(counted.where(on_day)))
+        return table.read()
+    on_day = F.col("date") == day
+    table.revise(table.read().where(on_day), watch.render_notes(counted.where(on_day)))
+    return table.read().where(on_day)
 
 
 def export_late_watch_notes(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
-    """Write again just the notes of days that a sample reached too late; returns those days."""
-    counted = watch.device_samples(samples)
+    """Write again just the notes of days that a sample reached too late, and return them."""
+    table, counted = warehouse.table("watch_notes"), watch.device_samples(samples)
     late_days = materialize(counted.where(watch.is_late()).select(PERSON_DAY).distinct(), "late-days")
-    warehouse.table("watch_notes").upsert(watch.render_notes(counted.join(late_days, PERSON_DAY, "left_semi")))
-    return late_days
+    table.upsert(watch.render_notes(counted.join(late_days, PERSON_DAY, "left_semi")))
+    return table.read(matching=late_days)
 
 
 def export_dashboards(

@@ -22,5 +22,5 @@ def refresh_daily_facts(warehouse: Warehouse, feeds: Feeds, notes: DataFrame, ru
     versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in timeline.SETTINGS)
     food_days = food.daily_food(feeds.read_optional("food_entries"), feeds.read("people"))
     logged = days.logged_days(logbook.from_notes(spread_for_parsing(notes)), food_days)
-    daily = facts.daily_facts(logged, timeline.settings_by_day(*versions), run_at.date())
+    daily = facts.daily_facts(logged, timeline.settings_periods(*versions), run_at.date())
     return publish_checked(warehouse, "daily_facts", daily)

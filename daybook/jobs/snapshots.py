@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.journal import SETTINGS
 from daybook.operators import history
-from daybook.operators.timeline import SETTINGS
 from daybook.sources.feeds import Feeds
 from daybook.sources.warehouse import Warehouse
 

@@ -11,11 +11,15 @@ PLAN_NOTE = "Plan.md"
 GOALS_NOTE = "Goals.md"
 
 # Front-matter keys of day notes, watch notes, the plan and the goals.
-CHECKIN_KEYS = ("energy", "mood", "gut", "sleep_h")
+RATINGS = ("energy", "mood", "gut")
+CHECKIN_KEYS = (*RATINGS, "sleep_h")
 HEALTH_KEYS = ("sleep_h", "resting_hr", "steps")
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 TARGETS = ("kcal_training", "protein_training", "kcal_rest", "protein_rest")
 
+# The two settings whose history is kept, each with its keys.
+SETTINGS = {"plan": WEEKDAYS, "goals": TARGETS}
+
 # Plan entries that mean a day off.
 REST_WORDS = ("rest", "off", "-")
 

@@ -25,8 +25,9 @@ def habit_segments(wellbeing: DataFrame, segments: int = 4, min_days: int = 7, s
     )
     population = Observation()
     moments = (F.array(F.avg(mean), F.stddev_pop(mean)).alias(mean) for mean in means)
-    people = materialize(profiles.observe(population, F.count("*").alias("people"), *moments), "habits")
-    if not population.get["people"]:
+    people = materialize(profiles.observe(population, *moments), "habits")
+    # With nobody, or everybody alike, there is nothing to tell apart, and k-means would fail.
+    if not any(spread for _, spread in population.get.values()):
         return people.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array(*(_standardised(mean, *population.get[mean]) for mean in means)))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import weekday_name
 from daybook.models.linear import fit_and_predict
 from daybook.models.scoring import Forecast, score
 from daybook.operators.days import PERSON_DAY
@@ -59,6 +60,6 @@ def _features() -> dict[str, Column]:
         "silence": F.log(F.least(days_since_logged, F.lit(7))),
         "has_paused": days_since_logged > 2,
         "energy_yesterday": F.coalesce(F.lag("energy").over(day_by_day()), F.lit(3.0)),
-        "is_friday": F.expr("weekday = 'friday'"),
-        "is_weekend": F.expr("weekday IN ('saturday', 'sunday')"),
+        "is_friday": weekday_name("date") == "friday",
+        "is_weekend": weekday_name("date").isin("saturday", "sunday"),
     }

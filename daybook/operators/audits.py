@@ -166,9 +166,10 @@ def watch_note_audit(watch_days: DataFrame, health: DataFrame, today: date) -> D
     return compared.withColumn("verdict", first_label(verdicts, "ok"))
 
 
-def rewritten_watch_notes(old_notes: DataFrame, new_notes: DataFrame, rewritten_days: DataFrame) -> DataFrame:
-    """For each of the days, what extraction reads from its watch note before and after it was written again."""
-    both = stack({"old": old_notes, "new": new_notes}, "side").join(rewritten_days, PERSON_DAY)
+def rewritten_watch_notes(earlier: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """For each rewritten watch note, what extraction reads from it and from the earlier note of its day."""
+    replaced = earlier.join(rewritten.select(PERSON_DAY), PERSON_DAY, "left_semi")
+    both = stack({"old": replaced, "new": rewritten}, "side")
     sides = from_notes(both, [journal.HEALTH]).withColumn("cardio_min", cardio_minutes())
     aggregates = dict.fromkeys(journal.HEALTH_KEYS, "max") | {"cardio_min": "sum"}
     figures = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook import journal
 from daybook.functions import markdown, training
-from daybook.functions.text import empty_to_null, unix_lines
+from daybook.functions.text import blank_to_null, empty_to_null, unix_lines
 
 NOTE_COLUMNS = ("person_id", "file", "date")
 
@@ -59,8 +59,15 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
 
 def front_matter_entries(notes: DataFrame) -> DataFrame:
     """One row per note and front-matter key, with the key's last value as text."""
-    entries = markdown.front_matter_entries(markdown.front_matter(unix_lines("note_text")))
-    return notes.select("person_id", "note_path", F.inline(entries))
+    file = ("person_id", "note_path")
+    entries = (
+        notes.withColumn("note_text", unix_lines("note_text"))
+        .select(*file, markdown.front_matter(F.col("note_text")).alias("block"))
+        .select(*file, markdown.front_matter_entries("block").alias("entries"))
+        .selectExpr("*", "posexplode_outer(entries) AS (place, entry)")
+    )
+    last_of_key = entries.where("entry.key IS DISTINCT FROM get(entries, place + 1).key")
+    return last_of_key.select(*file, F.expr("entry.key AS entry_key"), blank_to_null("entry.value").alias("entry_value"))
 
 
 def inline_fields(notes: DataFrame, folders: Sequence[str] = journal.DATED_FOLDERS) -> DataFrame:
@@ -132,13 +139,9 @@ def current_settings(notes: DataFrame) -> DataFrame:
 
 def with_set_numbers(rows: DataFrame) -> DataFrame:
     """Read ``weight_kg`` and ``reps`` from ``set_text``; both are null if it is not a set."""
-    digits = rows.withColumns(
-        {
-            "weight_kg": training.set_weight_digits("set_text"),
-            "reps": empty_to_null(training.set_reps_digits("set_text")).try_cast("int"),
-        }
-    )
-    return digits.withColumn("weight_kg", F.expr("if(reps IS NULL, NULL, double(nullif(weight_kg, '')))"))
+    counted = rows.withColumn("reps", empty_to_null(training.set_reps_digits("set_text")).try_cast("int"))
+    weight = training.set_weight_digits(F.expr("nvl2(reps, set_text, NULL)"))
+    return counted.withColumn("weight_kg", empty_to_null(weight).cast("double"))
 
 
 def with_workout_numbers(rows: DataFrame) -> DataFrame:
@@ -160,5 +163,5 @@ def _has_dated_name(folders: Sequence[str]) -> Column:
 
 
 def _front_matter_table(notes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    blocks = dated_notes(notes, [folder]).withColumn("block", markdown.front_matter("note_text"))
+    blocks = dated_notes(notes, [folder]).withColumn("block", markdown.front_matter(F.col("note_text")))
     return blocks.select(*NOTE_COLUMNS, *(markdown.front_matter_value("block", key).alias(key) for key in keys))

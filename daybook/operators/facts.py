@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.functions.dates import week_start
-from daybook.functions.numbers import whole_number
-from daybook.functions.text import first_label, name_key
+from daybook.functions.text import first_label
 from daybook.functions.training import is_training_session, one_rep_max
 from daybook.journal import WEEKDAYS
 from daybook.operators import timeline
@@ -24,9 +23,9 @@ OVER_PERCENT = 110
 
 def with_planned_session(days: DataFrame) -> DataFrame:
     """Add what the ``plan`` in force asks of each day. A day without an entry is not a training day."""
-    entry = F.expr(f"elt(weekday(date) + 1, {', '.join(f'plan.{weekday}' for weekday in WEEKDAYS)})")
-    is_training = F.coalesce(is_training_session(F.col("planned_session")), F.lit(False))
-    return days.withColumn("planned_session", name_key(entry)).withColumn("is_planned_training", is_training)
+    session = F.expr(f"elt(weekday(date) + 1, {', '.join(f'plan.{weekday}' for weekday in WEEKDAYS)})")
+    is_training = F.coalesce(is_training_session(session), F.lit(False))
+    return days.withColumns({"planned_session": session, "is_planned_training": is_training})
 
 
 def with_plan_status(days: DataFrame, today: date) -> DataFrame:
@@ -46,7 +45,7 @@ def with_targets(days: DataFrame) -> DataFrame:
         f"{nutrient}_target": F.expr(f"if(is_planned_training, goals.{nutrient}_training, goals.{nutrient}_rest)")
         for nutrient in ("kcal", "protein")
     }
-    return days.withColumns({target: whole_number(text) for target, text in chosen.items()})
+    return days.withColumns(chosen)
 
 
 def with_food_status(days: DataFrame) -> DataFrame:
@@ -68,21 +67,20 @@ def with_food_status(days: DataFrame) -> DataFrame:
     )
 
 
-def planned_calendar(days: DataFrame, today: date) -> DataFrame:
-    """From logged days with their settings in force: the calendar up to ``today``, judged by the plan."""
-    calendar = timeline.fill_calendar(days, today, carried=timeline.settings_in(days))
-    return with_plan_status(with_planned_session(calendar), today)
+def judge_training(calendar: DataFrame, periods: DataFrame, today: date) -> DataFrame:
+    """The calendar with each day judged by the plan that applied on it."""
+    return with_plan_status(with_planned_session(timeline.with_settings(calendar, periods)), today)
 
 
-def judged_calendar(days: DataFrame, today: date) -> DataFrame:
-    """The :func:`planned_calendar`, judged by the nutrition targets too."""
-    return with_food_status(with_targets(planned_calendar(days, today)))
+def judge_days(calendar: DataFrame, periods: DataFrame, today: date) -> DataFrame:
+    """The calendar with each day judged by the plan and by the nutrition targets that applied on it."""
+    return with_food_status(with_targets(judge_training(calendar, periods, today)))
 
 
-def daily_facts(logged_days: DataFrame, settings: DataFrame, today: date) -> DataFrame:
-    """The daily table: the judged days of everyone without rival notes, with the next morning's ratings."""
-    days = timeline.without_ambiguous_people(timeline.with_settings_in_force(logged_days, settings))
-    return timeline.with_next_morning(judged_calendar(days, today)).select(*schemas.DAILY_FACTS)
+def daily_facts(logged_days: DataFrame, periods: DataFrame, today: date) -> DataFrame:
+    """The daily table: the judged days of everyone without rival notes."""
+    calendar = timeline.unambiguous(timeline.calendar(logged_days, today))
+    return judge_days(calendar, periods, today).selectExpr(*schemas.DAILY_FACTS)
 
 
 def session_counts() -> list[Column]:

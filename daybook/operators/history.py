@@ -75,9 +75,11 @@ def validity_ranges(history: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A person's earliest version is stretched back, so that days logged before it can be judged too.
     """
-    versions = non_empty_versions(history, columns)
-    earliest = versions.groupBy("person_id").agg(F.min("version_from").alias("version_from"))
-    marked = versions.join(earliest.withColumn("is_earliest", F.lit(True)), ["person_id", "version_from"], "left")
+    start = F.col("version_from")
+    # Only the first version of a day can be the earliest; each of the others is alone in the second window.
+    later_that_day = F.nullif(start, F.min(start).over(Window.partitionBy("person_id", F.to_date(start))))
+    is_earliest = F.isnull("later") & (start == F.min(start).over(Window.partitionBy("person_id", "later")))
+    marked = non_empty_versions(history, columns).withColumn("later", later_that_day).withColumn("is_earliest", is_earliest)
     return marked.selectExpr(
         *history.columns,
         f"if(is_earliest, DATE '{EARLIEST_DAY}', date(version_from)) AS valid_from",

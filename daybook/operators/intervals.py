@@ -71,8 +71,13 @@ def summarize_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     pieces = sized.withColumn("slice", F.explode(slices)).selectExpr(
         "person_id", "width", "slice", "span", "start > slice AS is_ending", "if(start > slice, start, end) AS at"
     )
-    placed = points.join(sized.select("person_id", "width").distinct(), "person_id").withColumn(
-        "slice", slice_start(F.col("at"), F.col("width"))
+    # A point is needed once for each width in use around its time, and not at all far from any span.
+    widest = 1 << _WIDEST_SLICE_BITS
+    widths = pieces.select("person_id", slice_start(F.col("slice"), widest).alias("around"), "width").distinct()
+    placed = (
+        points.withColumn("around", slice_start(F.col("at"), widest))
+        .join(widths, ["person_id", "around"])
+        .withColumn("slice", slice_start(F.col("at"), F.col("width")))
     )
 
     in_slice = Window.partitionBy("person_id", "width", "slice")

@@ -62,7 +62,7 @@ def from_notes(notes: DataFrame, folders: Sequence[str] = journal.DATED_FOLDERS)
 def _entries(dated: DataFrame) -> DataFrame:
     """Cut each note into parts (0 is the front matter, then the fields) and gym-log fields into sets."""
     folder, table = F.col("folder"), F.col("table_name")
-    block = F.when(folder != journal.WORKOUTS, markdown.front_matter("note_text"))
+    block = F.when(folder != journal.WORKOUTS, markdown.front_matter(F.col("note_text")))
     fields = F.when(folder != journal.DAYS, markdown.inline_fields("note_text")).otherwise(F.array())
     parts = dated.select("*", F.posexplode(F.concat(F.array(block), fields)).alias("part_number", "part"))
     named = parts.withColumns(

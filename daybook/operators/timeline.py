@@ -1,10 +1,10 @@
-"""Each person's calendar: no gaps, the settings in force on each day, and the morning after.
+"""Each person's calendar: no gaps, the morning after each day, and the settings in force on it.
 
-All inputs hold at most one row per person and day, so a window over a person is bounded by the calendar.
-The steps share that one partitioning; chaining them costs a single shuffle.
+Everything here is first reduced to at most one row per person and day, so the work on one person is bounded
+by the calendar however much they log. The calendar and the settings both come out partitioned by person,
+so joining them takes no further shuffle.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import weekday_name
-from daybook.journal import TARGETS, WEEKDAYS
+from daybook.functions.text import name_key
+from daybook.journal import RATINGS, SETTINGS, WEEKDAYS
+from daybook.operators import staging
 from daybook.operators.days import PERSON_DAY, SOURCE_FLAGS
+from daybook.operators.history import EARLIEST_DAY, LATEST_DAY
 
-RATINGS = ("energy", "mood", "gut")
 NEXT_RATINGS = tuple(f"next_{rating}" for rating in RATINGS)
 
-# The two settings that are tracked over time, each with its columns.
-SETTINGS = {"plan": WEEKDAYS, "goals": TARGETS}
+# How the text of each setting's columns is read.
+_READERS = {"plan": dict.fromkeys(WEEKDAYS, name_key), "goals": staging.GOAL_READERS}
 
 
 def day_by_day() -> WindowSpec:
@@ -27,70 +29,76 @@ def day_by_day() -> WindowSpec:
     return Window.partitionBy("person_id").orderBy("date")
 
 
-def settings_by_day(*observation_logs: DataFrame) -> DataFrame:
-    """Reduce observations of the plan, the goals or both to what matters for judging days.
+def calendar(logged_days: DataFrame, today: date) -> DataFrame:
+    """Every day from a person's first logged day to ``today``.
 
-    For each setting that is the last observation of a day, which is the one in force, and the first
-    non-empty one, which may be the one to stretch back. Repeated and unchanged observations do no harm,
-    so raw loads and a stored history lead to the same judgements.
+    Each logged day is extended over the gap that follows it, where the source flags are false and the
+    measures null. Adds the ``weekday``, the ratings of the very next day, and ``is_ambiguous`` for all days
+    of a person who has rival notes for any date.
     """
-    packed = map(_pack_settings, observation_logs)
-    observations = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), packed)
-    picks = []
-    for name in settings_in(observations):
-        any_value = ", ".join(f"{name}.{column}" for column in SETTINGS[name])
-        picks.append(F.expr(f"max_by({name}, {name}.observed_at) AS last_{name}"))
-        picks.append(F.expr(f"min_by({name}, nvl2(coalesce({any_value}), observed_at, NULL)) AS first_{name}"))
-    return observations.groupBy("person_id", F.to_date("observed_at").alias("date")).agg(*picks)
+    in_order = day_by_day()
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretches = logged_days.withColumns(
+        {
+            "is_ambiguous": F.max("has_rival_notes").over(all_days),
+            **{f"next_{column}": F.lead(column).over(in_order) for column in ("date", *RATINGS)},
+        }
+    )
+    last_day = f"DATE '{today}'"
+    days = stretches.where(f"date <= {last_day}").selectExpr(
+        "*", f"explode(sequence(0, datediff(least(next_date - 1, {last_day}), date))) AS step"
+    )
+    flags = SOURCE_FLAGS.values()
+    measures = [column for column in logged_days.columns if column not in (*PERSON_DAY, *flags)]
+    tomorrow_is_logged = f"datediff(next_date, date) = step + 1 AND next_date <= {last_day}"
+    return days.selectExpr(
+        "person_id",
+        "date + step AS date",
+        "is_ambiguous",
+        *(f"step = 0 AND {flag} AS {flag}" for flag in flags),
+        *(f"if(step = 0, {measure}, NULL) AS {measure}" for measure in measures),
+        *(f"if({tomorrow_is_logged}, {rating}, NULL) AS {rating}" for rating in NEXT_RATINGS),
+    ).withColumn("weekday", weekday_name("date"))
 
 
-def settings_in(rows: DataFrame, prefix: str = "") -> list[str]:
-    """The settings for which the rows have a column."""
-    return [name for name in SETTINGS if prefix + name in rows.columns]
+def unambiguous(days: DataFrame) -> DataFrame:
+    """The calendar without the people who have rival notes: nobody can tell which of them is right."""
+    return days.where("NOT is_ambiguous")
 
 
-def with_settings_in_force(days: DataFrame, settings: DataFrame) -> DataFrame:
-    """An as-of join: add the ``plan`` and ``goals`` that applied on each day, from :func:`settings_by_day`.
+def settings_periods(*observation_logs: DataFrame, merge_equal: bool = True) -> DataFrame:
+    """The ``plan`` and ``goals`` of each person over periods of days ``[valid_from, valid_to)``.
 
-    A setting applies from the day it was seen, and a person's first non-empty one also to all days before.
-    Settings are carried along the days, never paired with each of them. Days on which only a setting was
-    seen become rows too.
+    Each log holds observations of the plan, the goals or both. The last observation of a day applies from
+    that day on, and a person's first non-empty one also to the days before it. Repeated and unchanged
+    observations do no harm, so raw loads and a stored history lead to the same judgements. Without
+    ``merge_equal`` every observed day starts a period, even if it changes nothing.
     """
-    merged = days.join(settings, PERSON_DAY, "full")
-    return merged.select(*days.columns, *(_in_force(name).alias(name) for name in settings_in(settings, "last_")))
-
-
-def without_ambiguous_people(days: DataFrame) -> DataFrame:
-    """Leave out everyone who has rival notes for some date: nobody can tell which of them is right."""
-    ambiguous = F.max("has_rival_notes").over(_all_days())
-    return days.withColumn("ambiguous", ambiguous).where("ambiguous IS NOT TRUE").drop("ambiguous")
-
-
-def fill_calendar(days: DataFrame, today: date, carried: Sequence[str] = ()) -> DataFrame:
-    """Every day from a person's first logged day to ``today``, with its ``weekday``.
+    packed = map(_pack_settings, observation_logs)
+    observations = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), packed)
+    names = [name for name in SETTINGS if name in observations.columns]
+    in_order = day_by_day()
 
-    Each row is extended over the gap that follows it. On the added days the ``carried`` columns keep
-    their value, the source flags are false and all other columns are null.
-    """
-    flags = list(SOURCE_FLAGS.values())
-    last_of_stretch = F.least(F.date_sub(F.lead("date").over(day_by_day()), 1), F.lit(today))
-    stretches = days.withColumns(
-        {"has_begun": F.max(F.greatest(*flags)).over(day_by_day()), "gap": F.datediff(last_of_stretch, "date")}
-    ).where("has_begun AND gap >= 0")
-    measures = [column for column in days.columns if column not in (*PERSON_DAY, *carried, *flags)]
-    calendar = stretches.withColumn("step", F.expr("explode(sequence(0, gap))")).selectExpr(
+    # Settings are structs led by observed_at, so the greatest so far is the one most recently seen.
+    starts = _decisive_observations(observations, names).select(
+        *PERSON_DAY, *(F.max(name).over(in_order).alias(name) for name in names)
+    )
+    if merge_equal:
+        texts = F.expr(f"array({', '.join(f'{name}.{column}' for name in names for column in SETTINGS[name])})")
+        starts = starts.withColumn("unchanged", texts.eqNullSafe(F.lag(texts).over(in_order))).where("NOT unchanged")
+    return starts.select(
         "person_id",
-        "date_add(date, step) AS date",
-        *carried,
-        *(f"step = 0 AND {flag} IS TRUE AS {flag}" for flag in flags),
-        *(f"if(step = 0, {measure}, NULL) AS {measure}" for measure in measures),
+        F.expr("date AS valid_from"),
+        F.coalesce(F.lead("date").over(in_order), F.expr(f"DATE '{LATEST_DAY}'")).alias("valid_to"),
+        *(_typed(name).alias(name) for name in names),
     )
-    return calendar.withColumn("weekday", weekday_name("date"))
 
 
-def with_next_morning(calendar: DataFrame) -> DataFrame:
-    """Add the ratings of the following day. On a calendar without gaps that is never a later morning."""
-    return calendar.withColumns({f"next_{rating}": F.lead(rating).over(day_by_day()) for rating in RATINGS})
+def with_settings(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """A point-in-time join: add to each day the settings of the one period that holds it, if any."""
+    holds_day = F.expr("person_id = owner AND valid_from <= date AND date < valid_to")
+    joined = days.join(periods.withColumnRenamed("person_id", "owner"), holds_day, "left")
+    return joined.drop("owner", "valid_from", "valid_to")
 
 
 def _pack_settings(observations: DataFrame) -> DataFrame:
@@ -99,12 +107,21 @@ def _pack_settings(observations: DataFrame) -> DataFrame:
     return observations.selectExpr("person_id", "observed_at", *structs)
 
 
-def _all_days() -> WindowSpec:
-    return day_by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _decisive_observations(observations: DataFrame, names: list[str]) -> DataFrame:
+    """Each day's last observation of each setting, and under the earliest possible day the first non-empty one."""
+    always = f"DATE '{EARLIEST_DAY}'"
+    recency = f"observed_at - TIMESTAMP_NTZ '{EARLIEST_DAY}'"
+
+    def pick(name: str) -> Column:
+        values = ", ".join(f"{name}.{column}" for column in SETTINGS[name])
+        rank = f"if(date = {always}, nvl2(coalesce({values}), -recency, NULL), nvl2({name}, recency, NULL))"
+        return F.expr(f"max_by({name}, {rank}) AS {name}")
+
+    ranked = observations.selectExpr("person_id", *names, f"{recency} AS recency", "date(observed_at) AS seen_on")
+    candidates = ranked.withColumn("date", F.expr(f"explode(array({always}, seen_on))"))
+    return candidates.groupBy(PERSON_DAY).agg(*map(pick, names))
 
 
-def _in_force(setting: str) -> Column:
-    so_far = day_by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(f"last_{setting}", ignorenulls=True).over(so_far)
-    earliest = F.first(f"first_{setting}", ignorenulls=True).over(_all_days())
-    return F.when(F.count(f"first_{setting}").over(so_far) > 0, latest).otherwise(earliest)
+def _typed(setting: str) -> Column:
+    values = (read(F.col(f"{setting}.{key}")).alias(key) for key, read in _READERS[setting].items())
+    return F.struct(f"{setting}.observed_at", *values)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.clock import RUN_AT
 from daybook.jobs.build import publish_checked
+from daybook.journal import RATINGS
 from daybook.operators import days, facts
 from daybook.operators.days import PERSON_DAY, SOURCE_FLAGS
-from daybook.operators.timeline import NEXT_RATINGS, RATINGS
+from daybook.operators.timeline import NEXT_RATINGS
 from daybook.plans.lineage import Lineage
 from daybook.schemas import NUTRIENTS
 from daybook.sources.warehouse import Warehouse

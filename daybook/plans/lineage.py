@@ -84,8 +84,8 @@ class Lineage:
         return history.replay(self._observations("goals"), TARGETS)
 
     @cached_property
-    def settings_by_day(self) -> DataFrame:
-        return timeline.settings_by_day(*map(self._earlier_observations, timeline.SETTINGS), self._observed_now)
+    def settings_periods(self) -> DataFrame:
+        return timeline.settings_periods(*map(self._earlier_observations, timeline.SETTINGS), self._observed_now)
 
     @cached_property
     def logged_days(self) -> DataFrame:
@@ -93,26 +93,23 @@ class Lineage:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return timeline.fill_calendar(self.logged_days, self.today)
+        return timeline.calendar(self.logged_days, self.today)
 
     @cached_property
     def wellbeing(self) -> DataFrame:
-        unambiguous = timeline.without_ambiguous_people(self.logged_days)
-        return timeline.with_next_morning(timeline.fill_calendar(unambiguous, self.today))
+        return timeline.unambiguous(self.calendar)
 
     @cached_property
     def planned_days(self) -> DataFrame:
-        plans = timeline.settings_by_day(self._observations("plan"))
-        return facts.planned_calendar(timeline.with_settings_in_force(self.logged_days, plans), self.today)
+        return facts.judge_training(self.calendar, timeline.settings_periods(self._observations("plan")), self.today)
 
     @cached_property
     def judged_days(self) -> DataFrame:
-        in_force = timeline.with_settings_in_force(self.logged_days, self.settings_by_day)
-        return facts.judged_calendar(in_force, self.today)
+        return facts.judge_days(self.calendar, self.settings_periods, self.today)
 
     @cached_property
     def daily_facts(self) -> DataFrame:
-        return facts.daily_facts(self.logged_days, self.settings_by_day, self.today)
+        return facts.daily_facts(self.logged_days, self.settings_periods, self.today)
 
     @cached_property
     def exercise_sessions(self) -> DataFrame:

@@ -12,8 +12,8 @@ from daybook.functions.text import first_label
 from daybook.jobs import build, notes, refresh
 from daybook.jobs.concurrency import for_each
 from daybook.jobs.daily import DailyRun
+from daybook.journal import SETTINGS
 from daybook.operators import checks, facts, sync
-from daybook.operators.timeline import SETTINGS
 from daybook.plans.lineage import Lineage
 from daybook.schemas import JOURNAL_NOTES, literal_rows
 from daybook.sources.feeds import Feeds

@@ -43,9 +43,8 @@ def adherence_streaks(spark: SparkSession, data_dir: str, run_at: datetime = RUN
 def adherence_by_plan_version(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Adherence and volume under each version of a person's plan."""
     tables = Lineage(spark, data_dir, run_at)
-    versions = timeline.settings_by_day(history.as_observations(tables.plan_history))
-    days = timeline.without_ambiguous_people(timeline.with_settings_in_force(tables.logged_days, versions))
-    return adherence.adherence_by_plan_version(facts.planned_calendar(days, tables.today))
+    versions = timeline.settings_periods(history.as_observations(tables.plan_history), merge_equal=False)
+    return adherence.adherence_by_plan_version(facts.judge_training(tables.wellbeing, versions, tables.today))
 
 
 def rolling_training_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

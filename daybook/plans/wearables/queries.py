@@ -15,18 +15,14 @@ def watch_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_note_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one watch note per person and day, and return the notes."""
-    warehouse = Warehouse.at(spark, output)
-    notes.export_watch_notes(warehouse, _samples(spark, data_dir))
-    return warehouse.read("watch_notes")
+    return notes.export_watch_notes(Warehouse.at(spark, output), _samples(spark, data_dir))
 
 
 def watch_reexport(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each day as it stood the next morning, then again where samples came late, and compare the notes."""
     warehouse, samples = Warehouse.at(spark, output), _samples(spark, data_dir)
-    notes.export_watch_notes(warehouse, samples.where(~watch.is_late()))
-    first_notes = warehouse.read("watch_notes")
-    late_days = notes.export_late_watch_notes(warehouse, samples)
-    return audits.rewritten_watch_notes(first_notes, warehouse.read("watch_notes"), late_days)
+    first_notes = notes.export_watch_notes(warehouse, samples.where(~watch.is_late()))
+    return audits.rewritten_watch_notes(first_notes, notes.export_late_watch_notes(warehouse, samples))
 
 
 def sleep_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,32 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.operators import facts, food, timeline
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, start
 
 
 def start_food_budget(
-    inbox: Inbox, warehouse: Warehouse, people: DataFrame, settings: DataFrame, until: date = date.max
+    inbox: Inbox, warehouse: Warehouse, people: DataFrame, periods: DataFrame, until: date = date.max
 ) -> StreamingQuery:
     """Keep ``live_food_budget`` current: what each day has eaten, and what is left of its targets.
 
-    ``settings`` comes from :func:`~daybook.operators.timeline.settings_by_day`, so a back-dated entry is
+    ``periods`` comes from :func:`~daybook.operators.timeline.settings_periods`, so a back-dated entry is
     judged by the targets of its own day. Every batch reads it, so it should be a stored table.
     """
     table = warehouse.table("live_food_budget")
 
     def judge(totals: DataFrame, label: str) -> None:
-        theirs = settings.join(totals.select("person_id").distinct(), "person_id", "left_semi")
-        table.upsert(food_budget(food.since_linked(totals, people), theirs), label)
+        table.upsert(food_budget(food.since_linked(totals, people), periods), label)
 
     entries = inbox.read(warehouse.spark, schemas.FOOD_ENTRIES).where(F.col("entry_date") <= until)
-    return start(food.day_totals(entries), inbox, warehouse, "food_budget", from_stored_batch(warehouse, judge))
+    return start(food.day_totals(entries), inbox, warehouse, "food_budget", judge)
 
 
-def food_budget(food_days: DataFrame, settings: DataFrame) -> DataFrame:
+def food_budget(food_days: DataFrame, periods: DataFrame) -> DataFrame:
     """Days of food with their targets, their status and what is left to eat."""
     return (
-        timeline.with_settings_in_force(food_days, settings)
-        .where("entries IS NOT NULL")
+        timeline.with_settings(food_days, periods)
         .transform(facts.with_planned_session)
         .transform(facts.with_targets)
         .transform(facts.with_food_status)

@@ -6,21 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook import journal, schemas
 from daybook.functions.text import first_label
-from daybook.jobs.notes import merge_changes
+from daybook.jobs.notes import adopt_journals, merge_changes, stored_notes
 from daybook.operators import checks, expectations, extract, facts, logbook, staging, sync
 from daybook.operators.days import PERSON_DAY
 from daybook.operators.skew import join_summary, without_copies
-from daybook.sources.feeds import spread_for_parsing
+from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.runtime import Inbox, from_stored_batch, start
 
 _CHANGE = ("change_id", "person_id", "note_path", "saved_at")
 
 
-def seed_exercise_sessions(warehouse: Warehouse, notes: DataFrame) -> None:
-    """Store the journals and their progression table, for :func:`start_exercise_sessions` to carry on from."""
-    warehouse.table("journal_notes").replace(notes)
-    warehouse.table("live_exercise_sessions").replace(facts.with_progression(_totals(spread_for_parsing(notes))))
+def seed_exercise_sessions(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Store the journals and their progression table, where missing, for the stream to carry on from."""
+    adopt_journals(warehouse, feeds)
+    if not (sessions := warehouse.table("live_exercise_sessions")).exists():
+        sessions.replace(facts.with_progression(_totals(spread_for_parsing(stored_notes(warehouse)))))
 
 
 def start_exercise_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
