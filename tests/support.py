@@ -102,9 +102,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows(actual), rows(expected))
