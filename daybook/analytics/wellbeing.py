@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import median_of, zero_if_tiny
+from daybook.functions.numbers import clip, median_of, zero_if_tiny
 from daybook.journal import RATINGS
 from daybook.operators.days import PERSON_DAY
 from daybook.operators.expectations import plausible
@@ -47,7 +47,9 @@ def outcome_correlations(daily: DataFrame, min_pairs: int = 10) -> DataFrame:
         .selectExpr("person_id", unpivoted(INFLUENCES, "driver", "x"), "outcome", "y")
         .where("x IS NOT NULL")
     )
-    coefficient = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
+    # Rounding can leave a constant with a tiny variance, so whether the values vary is tested directly.
+    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
+    coefficient = F.when(both_vary, clip(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"), -1.0, 1.0))
     correlations = pairs.groupBy("person_id", "driver", "outcome").agg(
         F.count("*").alias("pairs"), zero_if_tiny(coefficient).alias("correlation")
     )

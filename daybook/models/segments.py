@@ -24,7 +24,7 @@ def habit_segments(wellbeing: DataFrame, segments: int = 4, min_days: int = 7, s
         .drop("fewest_days")
     )
     population = Observation()
-    moments = (F.array(F.avg(mean), F.stddev_pop(mean)).alias(mean) for mean in means)
+    moments = (F.expr(f"array(avg({m}), if(min({m}) < max({m}), stddev_pop({m}), 0)) AS {m}") for m in means)
     people = materialize(profiles.observe(population, *moments), "habits")
     # With nobody, or everybody alike, there is nothing to tell apart, and k-means would fail.
     if not any(spread for _, spread in population.get.values()):

@@ -124,11 +124,13 @@ def current_settings(notes: DataFrame) -> DataFrame:
     """One row per person with a journal: their plan and targets as text, null where they have none."""
 
     def block_of(path: str) -> Column:
-        block = markdown.front_matter(unix_lines("note_text"))
-        return F.max(F.when(F.col("note_path") == path, block))
+        return F.when(F.col("note_path") == path, markdown.front_matter(unix_lines("note_text")))
 
-    blocks = notes.groupBy("person_id").agg(
-        block_of(journal.PLAN_NOTE).alias("plan"), block_of(journal.GOALS_NOTE).alias("goals")
+    # Projecting first keeps all other notes' texts out of the sort that this aggregation needs.
+    blocks = (
+        notes.select("person_id", block_of(journal.PLAN_NOTE).alias("plan"), block_of(journal.GOALS_NOTE).alias("goals"))
+        .groupBy("person_id")
+        .agg(F.max("plan").alias("plan"), F.max("goals").alias("goals"))
     )
     return blocks.select(
         "person_id",

@@ -1,6 +1,7 @@
 """A Spark session set up for Daybook's jobs. The library also works in any session made elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("daybook").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session's owner has left open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

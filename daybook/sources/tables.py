@@ -39,17 +39,25 @@ class StoredTable:
     """A table with a declared schema that can be replaced whole or, if it has a key, patched by row.
 
     A patch costs as much as the rows it touches. After ``max_patches`` of them the table is rewritten in
-    one piece, which keeps reading cheap. A ``label`` names the run or micro-batch behind a write, so that
-    a restarted job can tell what it has already done.
+    one piece, which keeps reading cheap. Each file is sorted on ``sort_by``, so that a filter on that column
+    skips most of it. A ``label`` names the micro-batch behind a write, so that a restarted job can tell
+    what it has already done.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str] = (), max_patches: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str] = (),
+        sort_by: str | None = None,
+        max_patches: int = 24,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._sort_by = sort_by
         self._max_patches = max_patches
         self._versions = Folder(spark, f"{path}/versions")
         self._markers = Folder(spark, f"{path}/published")
@@ -77,7 +85,7 @@ class StoredTable:
         """Write new content without publishing it, so that it can be checked first."""
         version = f"{self._next_number():08d}-{_FULL}"
         counter = Observation()
-        conform(rows, self.schema).observe(counter, F.count("*").alias("rows")).write.parquet(self._folder(version))
+        self._write(conform(rows, self.schema).observe(counter, F.count("*").alias("rows")), version)
         return Draft(version, self._scan([version], self.schema), counter.get["rows"])
 
     def publish(self, draft: Draft, label: str = "") -> None:
@@ -117,7 +125,7 @@ class StoredTable:
         number = self._next_number()
         version = f"{number:08d}-{_PATCH}"
         patch = conform(changes.withColumn("_version", F.lit(number)), {**self.schema, **_PATCH_COLUMNS})
-        patch.write.parquet(self._folder(version))
+        self._write(patch, version)
         self._markers.touch(f"{version}@{label}")
         if len(versions) >= self._max_patches:
             self.replace(self.read(), label)
@@ -139,6 +147,9 @@ class StoredTable:
         """One past every folder, so that the remains of a failed write are never reused."""
         return 1 + max((int(version.partition("-")[0]) for version in self._versions.names()), default=0)
 
+    def _write(self, rows: DataFrame, version: str) -> None:
+        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(self._folder(version))
+
     def _scan(self, versions: list[str], schema: Schema) -> DataFrame:
         if not versions:
             return no_rows(self.spark, schema)

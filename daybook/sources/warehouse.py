@@ -1,5 +1,7 @@
 """The catalogue of stored tables under one output folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
@@ -10,35 +12,43 @@ _PERSON_DAY = ("person_id", "date")
 _FILE = ("person_id", "note_path")
 _VERSION = ("person_id", "version_from")
 
-# Each table's schema and, for tables that are patched by row, its key.
+
+class Layout(NamedTuple):
+    """A table's schema, its key if it is patched by row, and the column that its readers filter on."""
+
+    schema: schemas.Schema
+    key: tuple[str, ...] = ()
+    sort_by: str | None = None
+
+
 TABLES = {
-    "journal_notes": (schemas.SYNCED_NOTES, _FILE),
-    "dated_notes": (schemas.DATED_NOTES, ()),
-    "watch_notes": (schemas.WATCH_NOTES, _PERSON_DAY),
-    "set_aside_notes": (schemas.SET_ASIDE_NOTES, ()),
-    "set_aside_food": (schemas.SET_ASIDE_FOOD, ()),
-    "raw_checkins": (schemas.RAW_CHECKINS, ()),
-    "raw_health": (schemas.RAW_HEALTH, ()),
-    "raw_sets": (schemas.RAW_SETS, ()),
-    "raw_workouts": (schemas.RAW_WORKOUTS, ()),
-    "raw_plan": (schemas.RAW_PLAN, ()),
-    "raw_goals": (schemas.RAW_GOALS, ()),
-    "raw_food": (schemas.RAW_FOOD, ()),
-    "plan_history": (schemas.PLAN_HISTORY, _VERSION),
-    "goals_history": (schemas.GOALS_HISTORY, _VERSION),
-    "daily_facts": (schemas.DAILY_FACTS, ()),
-    "exercise_sessions": (schemas.EXERCISE_SESSIONS, ()),
-    "weekly_training": (schemas.WEEKLY_TRAINING, ()),
-    "offences": (schemas.OFFENCES, ()),
-    "quality_report": (schemas.QUALITY_REPORT, ()),
-    "model_scores": (schemas.MODEL_SCORES, ("model",)),
-    "live_watch_daily": (schemas.WATCH_DAILY, _PERSON_DAY),
-    "live_sleep_sessions": (schemas.SLEEP_SESSIONS, ("person_id", "session_start")),
-    "live_food_budget": (schemas.FOOD_BUDGET, _PERSON_DAY),
-    "live_plan_loads": (schemas.PLAN_LOADS, ("person_id", "loaded_at")),
-    "live_plan_history": (schemas.PLAN_HISTORY, _VERSION),
-    "live_exercise_sessions": (schemas.LIVE_EXERCISE_SESSIONS, (*_PERSON_DAY, "exercise")),
-    "note_alerts": (schemas.NOTE_ALERTS, ("change_id",)),
+    "journal_notes": Layout(schemas.SYNCED_NOTES, _FILE, sort_by="note_path"),
+    "dated_notes": Layout(schemas.DATED_NOTES),
+    "watch_notes": Layout(schemas.WATCH_NOTES, _PERSON_DAY, sort_by="date"),
+    "set_aside_notes": Layout(schemas.SET_ASIDE_NOTES),
+    "set_aside_food": Layout(schemas.SET_ASIDE_FOOD),
+    "raw_checkins": Layout(schemas.RAW_CHECKINS),
+    "raw_health": Layout(schemas.RAW_HEALTH),
+    "raw_sets": Layout(schemas.RAW_SETS),
+    "raw_workouts": Layout(schemas.RAW_WORKOUTS),
+    "raw_plan": Layout(schemas.RAW_PLAN),
+    "raw_goals": Layout(schemas.RAW_GOALS),
+    "raw_food": Layout(schemas.RAW_FOOD),
+    "plan_history": Layout(schemas.PLAN_HISTORY, _VERSION),
+    "goals_history": Layout(schemas.GOALS_HISTORY, _VERSION),
+    "daily_facts": Layout(schemas.DAILY_FACTS),
+    "exercise_sessions": Layout(schemas.EXERCISE_SESSIONS),
+    "weekly_training": Layout(schemas.WEEKLY_TRAINING),
+    "offences": Layout(schemas.OFFENCES),
+    "quality_report": Layout(schemas.QUALITY_REPORT),
+    "model_scores": Layout(schemas.MODEL_SCORES, ("model",)),
+    "live_watch_daily": Layout(schemas.WATCH_DAILY, _PERSON_DAY),
+    "live_sleep_sessions": Layout(schemas.LIVE_SLEEP_SESSIONS, ("person_id", "session_start"), sort_by="date"),
+    "live_food_budget": Layout(schemas.FOOD_BUDGET, _PERSON_DAY),
+    "live_plan_loads": Layout(schemas.LIVE_PLAN_LOADS, ("person_id", "loaded_at"), sort_by="date"),
+    "live_plan_history": Layout(schemas.PLAN_HISTORY, _VERSION),
+    "live_exercise_sessions": Layout(schemas.LIVE_EXERCISE_SESSIONS, (*_PERSON_DAY, "exercise")),
+    "note_alerts": Layout(schemas.NOTE_ALERTS, ("change_id",)),
 }
 
 

@@ -12,7 +12,7 @@ from daybook.operators.days import PERSON_DAY
 from daybook.operators.skew import join_summary, without_copies
 from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
 _CHANGE = ("change_id", "person_id", "note_path", "saved_at")
 
@@ -35,8 +35,11 @@ def start_exercise_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuer
     def apply(changes: DataFrame, label: str) -> None:
         merge_changes(warehouse, changes)
         touched = _gym_logs(changes).select(PERSON_DAY).distinct()
+        if (earliest := first_day(touched, "date")) is None:
+            return
         people = touched.select("person_id").distinct()
-        logs = join_summary(_gym_logs(sync.existing_notes(notes.read(people))), touched, PERSON_DAY, "left_semi")
+        recent = notes.read(people).where(F.col("note_path") >= f"{journal.WORKOUTS}/{earliest}")
+        logs = join_summary(_gym_logs(sync.existing_notes(recent)), touched, PERSON_DAY, "left_semi")
         old, fresh = sessions.read(people), _totals(logs)
         kept = old.join(touched, PERSON_DAY, "left_anti").select(*fresh.columns)
         sessions.revise(old, facts.with_progression(kept.unionByName(fresh)), label)

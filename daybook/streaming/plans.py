@@ -9,7 +9,7 @@ from daybook.journal import WEEKDAYS
 from daybook.operators import history
 from daybook.operators.skew import join_summary
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
 
 def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -21,12 +21,15 @@ def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     loads, versions = warehouse.table("live_plan_loads"), warehouse.table("live_plan_history")
 
     def merge(arrived: DataFrame, label: str) -> None:
-        loads.upsert(arrived.distinct(), label)
+        if (earliest := first_day(arrived, "loaded_at")) is None:
+            return
+        loads.upsert(arrived.distinct().withColumn("date", F.to_date("loaded_at")), label)
         since = arrived.groupBy("person_id").agg(F.min("loaded_at").alias("since"))
         people = since.select("person_id")
         affected = join_summary(versions.read(people), since, ["person_id"]).where("nvl(version_to >= since, true)")
         in_force_before = history.as_observations(affected.where("version_from < since"))
-        from_then_on = join_summary(loads.read(people), since, ["person_id"]).where("loaded_at >= since")
+        recent = loads.read(people).where(F.col("date") >= earliest).drop("date")
+        from_then_on = join_summary(recent, since, ["person_id"]).where("loaded_at >= since")
         observations = in_force_before.unionByName(from_then_on.withColumnRenamed("loaded_at", "observed_at"))
         versions.revise(affected, history.replay(observations, WEEKDAYS), label)
 

@@ -1,14 +1,15 @@
 """What the streams share: reading an inbox of files, and starting a query that survives restarts."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.schemas import Schema, ddl
+from daybook.session import session_defaults
 from daybook.sources.scratch import materialized
 from daybook.sources.warehouse import Warehouse
 
@@ -57,7 +58,8 @@ def start(rows: DataFrame, inbox: Inbox, warehouse: Warehouse, name: str, write:
         writer = writer.trigger(processingTime=f"{inbox.poll_every.total_seconds()} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(warehouse.spark, _STATE_ON_DISK):
+    # A starting query takes its own copy of the settings.
+    with session_defaults(warehouse.spark, _STATE_ON_DISK):
         return writer.start()
 
 
@@ -75,14 +77,6 @@ def from_stored_batch(warehouse: Warehouse, write: BatchWriter) -> BatchWriter:
     return write_stored
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a starting query takes its own copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def first_day(rows: DataFrame, moment: Column | str) -> date | None:
+    """The earliest day that a batch bears on, so that older stored rows need not be read. None without rows."""
+    return rows.agg(F.to_date(F.min(moment))).first()[0]

@@ -8,7 +8,7 @@ from daybook import schemas
 from daybook.operators import devices, watch
 from daybook.operators.skew import join_summary
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
 
 def start_watch_daily(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -22,13 +22,14 @@ def start_sleep_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     table = warehouse.table("live_sleep_sessions")
 
     def merge(stages: DataFrame, label: str) -> None:
+        reach = stages.groupBy("person_id").agg((F.min("session_start") - devices.SLEEP_GAP).alias("reach"))
         # Merging adds minutes up, so a batch that is delivered again must not be merged again.
-        if table.has_label(label):
+        if table.has_label(label) or (since := first_day(reach, "reach")) is None:
             return
-        reach = stages.groupBy("person_id").agg((F.min("session_start") - devices.SLEEP_GAP).alias("reach"))
-        of_these_people = table.read(matching=reach.select("person_id"))
-        within_reach = join_summary(of_these_people, reach, ["person_id"]).where("session_end > reach").drop("reach")
-        table.revise(within_reach, devices.merge_sleep_sessions(within_reach.unionByName(stages)), label)
+        recent = table.read(matching=reach.select("person_id")).where(F.col("date") >= since)
+        old = join_summary(recent, reach, ["person_id"]).where("session_end > reach")
+        merged = devices.merge_sleep_sessions(old.select(*stages.columns).union(stages))
+        table.revise(old, merged.withColumn("date", F.to_date("session_end")), label)
 
     stages = devices.single_stage_sessions(inbox.read(warehouse.spark, schemas.WEARABLE_SAMPLES))
     return start(stages, inbox, warehouse, "sleep_sessions", from_stored_batch(warehouse, merge))

@@ -72,7 +72,8 @@ def test_watch_daily(stream, thirds, tables):
 
 def test_sleep_sessions(stream, thirds, tables):
     stored = stream(wearables.start_sleep_sessions, thirds("wearable_samples"), "live_sleep_sessions")
-    assert_same_rows(rows(stored), rows(devices.merge_sleep_sessions(devices.single_stage_sessions(tables.samples))))
+    at_once = devices.merge_sleep_sessions(devices.single_stage_sessions(tables.samples))
+    assert_same_rows(rows(stored, *schemas.SLEEP_SESSIONS), rows(at_once))
 
 
 def test_food_budget(stream, thirds, tables):
