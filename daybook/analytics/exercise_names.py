@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.components import component_roots
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 # Shorter names, such as 'row' and 'rdl', differ by design rather than by typo.
@@ -22,7 +22,7 @@ def exercise_name_groups(sets: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.expr("min_by(exercise, (-set_rows, exercise)) AS usual_name"), F.count("*").alias("group_names")
     )
-    return join_summary(members, groups, ["root"]).select("exercise", "set_rows", "usual_name", "group_names")
+    return balanced_join(members, groups, ["root"]).select("exercise", "set_rows", "usual_name", "group_names")
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:

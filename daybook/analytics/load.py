@@ -22,18 +22,12 @@ def rolling_training_load(days: DataFrame) -> DataFrame:
         return F.sum(F.coalesce(column, F.lit(0.0))).over(day_by_day().rowsBetween(1 - length, 0))
 
     has_four_weeks = F.row_number().over(day_by_day()) >= 28
-    columns = []
+    figures = {}
     for name, column in _ROLLING_LOADS.items():
-        columns += [
-            last_days(column, 7).alias(f"{name}_7d"),
-            last_days(column, 28).alias(f"{name}_28d"),
-        ]
-    sums = days.select(*PERSON_DAY, has_four_weeks.alias("has_four_weeks"), *columns)
-    figures = []
-    for name in _ROLLING_LOADS:
-        ratio = f"if(has_four_weeks, try_divide(4 * {name}_7d, {name}_28d), NULL) AS {name}_ratio"
-        figures += [f"{name}_7d", f"{name}_28d", ratio]
-    return sums.selectExpr(*PERSON_DAY, *figures)
+        week, four_weeks = last_days(column, 7), last_days(column, 28)
+        ratio = F.when(has_four_weeks, F.try_divide(4 * week, four_weeks))
+        figures |= {f"{name}_7d": week, f"{name}_28d": four_weeks, f"{name}_ratio": ratio}
+    return days.withColumns(figures).select(*PERSON_DAY, *figures)
 
 
 def fitness_fatigue(days: DataFrame) -> DataFrame:
@@ -50,10 +44,8 @@ def fitness_fatigue(days: DataFrame) -> DataFrame:
         f"floor(unix_date(date) / {_BLOCK_DAYS}) AS block",
     )
     within_blocks = loads.withColumns({name: _within_block(fading) for name, fading in FADING_DAYS.items()})
-    with_history = within_blocks.withColumn("block_ends", _earlier_block_ends())
-    return with_history.select(
-        *PERSON_DAY, "load_kg", *(_plus_earlier_blocks(name, fading).alias(name) for name, fading in FADING_DAYS.items())
-    )
+    averages = (_plus_earlier_blocks(name, fading).alias(name) for name, fading in FADING_DAYS.items())
+    return within_blocks.withColumn("block_ends", _earlier_block_ends()).select(*PERSON_DAY, "load_kg", *averages)
 
 
 def _remaining_after(days: Column | str, fading_days: int) -> Column:

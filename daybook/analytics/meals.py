@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 _SITTING = ["person_id", "date", "meal"]
@@ -34,7 +34,8 @@ def meal_combinations(entries: DataFrame, min_sittings: int = 3, min_share: Frac
 def _tails(eaten: DataFrame, support: int) -> DataFrame:
     """Each common food of a sitting with the common foods that sort after it; equal rows are merged."""
     common = eaten.groupBy("food").count().where(F.col("count") >= support).select("food")
-    plates = join_summary(eaten, common, ["food"]).groupBy(_SITTING).agg(F.sort_array(F.collect_list("food")).alias("tail"))
+    in_order = F.sort_array(F.collect_list("food"))
+    plates = balanced_join(eaten, common, ["food"]).groupBy(_SITTING).agg(in_order.alias("tail"))
     return _take_next(plates, "food_1").groupBy("food_1", "tail").agg(F.count("*").alias("sittings"))
 
 
@@ -43,7 +44,7 @@ def _pair_tails(tails: DataFrame, pairs: DataFrame) -> DataFrame:
     partners = pairs.groupBy(F.col("food_1").alias("food")).agg(F.collect_list("food_2").alias("partners"))
 
     def narrow(rows: DataFrame, food: str) -> DataFrame:
-        known = join_summary(rows, partners.withColumnRenamed("food", food), [food])
+        known = balanced_join(rows, partners.withColumnRenamed("food", food), [food])
         return known.withColumn("tail", F.sort_array(F.array_intersect("tail", "partners"))).drop("partners")
 
     return narrow(_take_next(narrow(tails, "food_1"), "food_2"), "food_2")

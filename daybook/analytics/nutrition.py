@@ -7,7 +7,7 @@ from daybook.functions.dates import month_start, week_start
 from daybook.functions.numbers import zero_if_tiny
 from daybook.operators.days import PERSON_DAY
 from daybook.operators.expectations import plausible
-from daybook.operators.skew import join_summary, without_copies
+from daybook.skew import balanced_join, without_copies
 
 _JUDGED = "food_status IN ('under', 'on_target', 'over')"
 
@@ -32,7 +32,7 @@ def frequent_foods(entries: DataFrame, min_percent: float = 1) -> DataFrame:
     once = without_copies(entries.select("entry_id", month_start("date").alias("month_start"), "food"), "entry_id")
     foods = once.groupBy("month_start", "food").agg(F.count("*").alias("entries"))
     months = foods.groupBy("month_start").agg(F.sum("entries").alias("month_entries"))
-    return join_summary(foods, months, ["month_start"]).where(
+    return balanced_join(foods, months, ["month_start"]).where(
         100 * F.col("entries") >= min_percent * F.col("month_entries")
     )
 

@@ -11,7 +11,7 @@ from daybook.functions.training import one_rep_max
 from daybook.operators import extract, staging
 from daybook.operators.expectations import RANGES
 from daybook.operators.facts import lift_by_lift
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 
@@ -67,7 +67,9 @@ def exercise_leaderboard(sets: DataFrame, today: date, places: int = 10, min_lif
     place = F.rank().over(Window.partitionBy(board).orderBy(F.desc("best_1rm_kg")))
     leaders = bests.withColumn("place", place).where(F.col("place") <= places)
     fields = bests.groupBy(board).agg(F.count("*").alias("lifters")).where(F.col("lifters") >= min_lifters)
-    return join_summary(leaders, fields, board).select(*board, "person_id", "place", "best_1rm_kg", "best_date", "lifters")
+    return balanced_join(leaders, fields, board).select(
+        *board, "person_id", "place", "best_1rm_kg", "best_date", "lifters"
+    )
 
 
 def _with_best_before(sessions: DataFrame, today: date) -> DataFrame:

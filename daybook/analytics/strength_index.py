@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.strength import plausible_weighted_sets
 from daybook.functions.training import one_rep_max
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def lifter_strength_index(sets: DataFrame, tolerance: float = 0.004) -> DataFram
     stored = materialize(bests.observe(overall, F.avg("y").alias("mean")), "best-lifts")
     pairs = stored.withColumn("y", F.col("y") - (overall.get["mean"] or 0.0))
     return (
-        pairs.join(_exercise_effects(pairs, tolerance), "exercise")
+        balanced_join(pairs, _exercise_effects(pairs, tolerance), ["exercise"])
         .groupBy("person_id")
         .agg(F.count("*").alias("exercises"), F.expr("exp(sum(y - effect) / (count(*) + 1)) AS strength_index"))
     )
@@ -68,7 +68,7 @@ def _with_person_effect(pairs: DataFrame, values: DataFrame) -> DataFrame:
     people = values.groupBy("person_id").agg(
         F.expr("sum(value) / (count(*) + 1) AS person_effect"), F.expr("1 / (count(*) + 1) AS shrinkage")
     )
-    return join_summary(pairs, people, ["person_id"])
+    return balanced_join(pairs, people, ["person_id"])
 
 
 def _apply_equations(pairs: DataFrame, vectors: DataFrame) -> _Iterate:
@@ -78,7 +78,7 @@ def _apply_equations(pairs: DataFrame, vectors: DataFrame) -> _Iterate:
     no person effect, is further from the optimum than the greatest residual over its row sum.
     """
     probed = vectors.withColumn("probe", F.expr("residual / diagonal"))
-    values = pairs.join(probed.selectExpr("exercise", "probe AS value"), "exercise")
+    values = balanced_join(pairs, probed.selectExpr("exercise", "probe AS value"), ["exercise"])
     absorbed = _with_person_effect(pairs, values).groupBy("exercise").agg(F.sum("person_effect").alias("absorbed"))
     multiplied = probed.join(absorbed, "exercise").withColumn("probe_image", F.expr("weight * probe - absorbed"))
     measures = Observation()

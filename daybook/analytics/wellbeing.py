@@ -20,14 +20,14 @@ def next_day_by_status(daily: DataFrame) -> DataFrame:
     # Rolling up each person first leaves few rows for the cube to multiply.
     people = _with_usable_outcomes(daily).groupBy("person_id", *statuses).agg(
         F.count("*").alias("days"),
-        *(F.sum(outcome).alias(f"{outcome}_total") for outcome in NEXT_RATINGS),
-        *(F.count(outcome).alias(f"{outcome}_days") for outcome in NEXT_RATINGS),
+        *(F.sum(name).alias(f"{name}_total") for name in NEXT_RATINGS),
+        *(F.count(name).alias(f"{name}_days") for name in NEXT_RATINGS),
     )
     groups = people.cube(*statuses).agg(
         F.sum("days").alias("days"),
         F.count_distinct("person_id").alias("people"),
         F.sum("next_energy_days").alias("rated_days"),
-        *(F.expr(f"try_divide(sum({outcome}_total), sum({outcome}_days)) AS mean_{outcome}") for outcome in NEXT_RATINGS),
+        *(F.expr(f"try_divide(sum({name}_total), sum({name}_days)) AS mean_{name}") for name in NEXT_RATINGS),
     )
     return groups.fillna("all", list(statuses))
 
@@ -47,9 +47,9 @@ def outcome_correlations(daily: DataFrame, min_pairs: int = 10) -> DataFrame:
         .selectExpr("person_id", unpivoted(INFLUENCES, "driver", "x"), "outcome", "y")
         .where("x IS NOT NULL")
     )
+    pearson = clip(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"), -1.0, 1.0)
     # Rounding can leave a constant with a tiny variance, so whether the values vary is tested directly.
-    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
-    coefficient = F.when(both_vary, clip(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"), -1.0, 1.0))
+    coefficient = F.when(F.expr("min(x) < max(x) AND min(y) < max(y)"), pearson)
     correlations = pairs.groupBy("person_id", "driver", "outcome").agg(
         F.count("*").alias("pairs"), zero_if_tiny(coefficient).alias("correlation")
     )

@@ -66,8 +66,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read journal folders into the stored notes."""
+    people = Feeds(spark, args.input).read("people") if args.input else None
     with sole_writer(spark, args.output):
-        load.scan_journals(Warehouse(spark, args.output), args.journals, args.run_at)
+        load.scan_journals(Warehouse(spark, args.output), args.journals, args.run_at, people)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
     scan = add("scan", _scan, "--output", "--run-at")
     scan.add_argument("--journals", required=True, help="folder with one journal per person id")
+    scan.add_argument("--input", help="read only the journals of the people in this input folder")
 
     add("sync", _sync, "--input", "--output")
 

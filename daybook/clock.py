@@ -1,16 +1,16 @@
-"""Default times of the ready-made queries.
+"""The time of a run.
 
-Nothing in the library reads the wall clock to decide a result: "today" is always an argument, so any
-run can be repeated. These defaults describe the spring 2026 data release.
+No result depends on the wall clock: "today" is always an argument, so any run can be repeated.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 RUN_AT = datetime(2026, 3, 31, 6, 0)
-"""The daily run that the input tables were taken for."""
+"""The run time that the ready-made queries use when they are given none."""
 
-REFRESH_AT = datetime(2026, 4, 7, 6, 0)
-"""The later run that picks up the week of synced note changes."""
+_HELD_OUT = timedelta(days=30)
 
-HOLDOUT_FROM = date(2026, 3, 1)
-"""Models learn from days before this one and are scored on the rest."""
+
+def holdout_start(run_at: datetime) -> date:
+    """Models learn from the days before this one, and are scored on the rest."""
+    return run_at.date() - _HELD_OUT

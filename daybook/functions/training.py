@@ -7,6 +7,8 @@ from daybook.journal import REST_WORDS, STRENGTH_PATTERN
 
 _TRIMMED_TOKEN = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 _SET = r"(?iU)\A(?:[0-9]++(?:\.[0-9]++)?\s*+(?:kg\s*+)?x\s*+)?([0-9]++)\z"
+# Every comma ends a set, so "72,5x4" is read as 72 bodyweight repetitions and 4 with 5 kg.
+_COMMA_WEIGHT = r"(?iU)(?:\A|,\s++)([0-9]++,[0-9]{1,2})\s*+(?:kg\s*+)?x\s*+[0-9]"
 
 # A comma separates workout parts only if white space follows it; otherwise it is a decimal comma.
 _PART_START = r"(?:\A|,\s)\s*+"
@@ -29,6 +31,11 @@ def set_weight_digits(token: Column | str) -> Column:
     return F.regexp_extract(token, r"\A[0-9.]++(?!\z)", 0)
 
 
+def comma_weights(value: Column | str) -> Column:
+    """The weights on a gym-log line that seem to be written with a decimal comma."""
+    return F.regexp_extract_all(value, F.lit(_COMMA_WEIGHT))
+
+
 def is_readable_workout(value: Column | str) -> Column:
     """Whether every part of a workout line is an amount with a known unit."""
     return ~F.rlike(value, F.lit(_UNKNOWN_PART))
@@ -50,6 +57,6 @@ def is_training_session(session: Column) -> Column:
     return ~session.isin(*REST_WORDS)
 
 
-def one_rep_max(weight_kg: str = "weight_kg", reps: str = "reps") -> Column:
-    """Epley's estimate of the most that could be lifted once."""
-    return F.expr(f"{weight_kg} * (1 + {reps} / 30D)")
+def one_rep_max() -> Column:
+    """Epley's estimate, from a set's ``weight_kg`` and ``reps``, of the most that could be lifted once."""
+    return F.expr("weight_kg * (1 + reps / 30D)")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from daybook import journal, schemas
 from daybook.jobs.concurrency import for_each
 from daybook.operators import audits, checks, days, expectations, facts, history, logbook, staging, timeline
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialized
 from daybook.sources.tables import Draft
 from daybook.sources.warehouse import Warehouse
@@ -68,10 +68,10 @@ class StoredInputs:
     def __init__(self, warehouse: Warehouse, leave_out: DataFrame | None = None):
         def read(name: str) -> DataFrame:
             rows = warehouse.read(name)
-            return rows if leave_out is None else rows.join(leave_out, "person_id", "left_anti")
+            return rows if leave_out is None else balanced_join(rows, leave_out, ["person_id"], "left_anti")
 
         self._food_days = read("raw_food")
-        self._histories = {setting: read(f"{setting}_history") for setting in timeline.SETTINGS}
+        self._histories = {setting: read(f"{setting}_history") for setting in journal.SETTINGS}
         self.staged = {
             staging.CHECKINS: staging.stage_checkins(read("raw_checkins")),
             staging.HEALTH: staging.stage_health(read("raw_health")),
@@ -164,8 +164,8 @@ _Admission = Callable[[str, DataFrame], DataFrame | None]
 def _admit_people(warehouse: Warehouse, errors: DataFrame) -> _Admission:
     def admit(name: str, rows: DataFrame) -> DataFrame:
         held = errors.where(F.col("table_name").isin(*FACT_INPUTS[name])).select("person_id").distinct()
-        kept = join_summary(warehouse.read(name), held, ["person_id"], "left_semi")
-        return join_summary(rows, held, ["person_id"], "left_anti").unionByName(kept)
+        kept = balanced_join(warehouse.read(name), held, ["person_id"], "left_semi")
+        return balanced_join(rows, held, ["person_id"], "left_anti").unionByName(kept)
 
     return admit
 

@@ -9,7 +9,7 @@ from daybook.analytics import dashboards
 from daybook.functions.dates import wall_clock
 from daybook.operators import sync, watch
 from daybook.operators.days import PERSON_DAY
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.feeds import Feeds
 from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def export_late_watch_notes(warehouse: Warehouse, samples: DataFrame) -> DataFra
     """Write again just the notes of days that a sample reached too late, and return them."""
     table, counted = warehouse.table("watch_notes"), watch.device_samples(samples)
     late_days = materialize(counted.where(watch.is_late()).select(PERSON_DAY).distinct(), "late-days")
-    table.upsert(watch.render_notes(counted.join(late_days, PERSON_DAY, "left_semi")))
+    table.upsert(watch.render_notes(balanced_join(counted, late_days, PERSON_DAY, "left_semi")))
     return table.read(matching=late_days)
 
 
@@ -72,6 +72,6 @@ def export_dashboards(
     rendered = dashboards.dashboard_notes(daily, sessions, weekly)
     table = warehouse.table("journal_notes")
     owners = stored_notes(warehouse).where(f"NOT {_IS_DASHBOARD}").select("person_id").distinct()
-    pages = join_summary(rendered, owners, ["person_id"]).withColumn("saved_at", wall_clock(run_at))
+    pages = balanced_join(rendered, owners, ["person_id"]).withColumn("saved_at", wall_clock(run_at))
     table.revise(table.read().where(_IS_DASHBOARD), pages)
     return table.read().where(_IS_DASHBOARD)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from daybook.jobs import snapshots
 from daybook.jobs.build import publish_checked
 from daybook.jobs.concurrency import for_each
+from daybook.journal import SETTINGS
 from daybook.operators import days, extract, facts, food, history, logbook, timeline
 from daybook.sources.feeds import Feeds, spread_for_parsing
+from daybook.sources.scratch import materialized
 from daybook.sources.warehouse import Warehouse
 
 
@@ -17,9 +19,9 @@ def refresh_daily_facts(warehouse: Warehouse, feeds: Feeds, notes: DataFrame, ru
 
     It is a full rebuild, because a later "today" gives everyone new days and a note of any age may change.
     """
-    current = extract.current_settings(notes)
-    for_each(warehouse.spark, timeline.SETTINGS, lambda name: snapshots.snapshot(warehouse, feeds, name, current, run_at))
-    versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in timeline.SETTINGS)
+    with materialized(warehouse.spark, extract.current_settings(notes), "settings") as current:
+        for_each(warehouse.spark, SETTINGS, lambda name: snapshots.snapshot(warehouse, feeds, name, current, run_at))
+    versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in SETTINGS)
     food_days = food.daily_food(feeds.read_optional("food_entries"), feeds.read("people"))
     logged = days.logged_days(logbook.from_notes(spread_for_parsing(notes)), food_days)
     daily = facts.daily_facts(logged, timeline.settings_periods(*versions), run_at.date())

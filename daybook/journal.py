@@ -17,7 +17,8 @@ HEALTH_KEYS = ("sleep_h", "resting_hr", "steps")
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 TARGETS = ("kcal_training", "protein_training", "kcal_rest", "protein_rest")
 
-# The two settings whose history is kept, each with its keys.
+# The two settings whose history is kept, each with its note and its keys.
+SETTING_NOTES = {"plan": PLAN_NOTE, "goals": GOALS_NOTE}
 SETTINGS = {"plan": WEEKDAYS, "goals": TARGETS}
 
 # Plan entries that mean a day off.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import clip
 from daybook.models.scoring import Forecast, score
 from daybook.operators import watch
-from daybook.operators.skew import join_summary, without_copies
+from daybook.skew import balanced_join, without_copies
 from daybook.sources.scratch import materialize
 
 # The weight of the general level: as many minutes for a label, and as many calories for a person.
@@ -37,7 +37,7 @@ def estimate_workout_kcal(samples: DataFrame, holdout_from: date) -> Forecast:
         .groupBy("person_id")
         .agg(_shrunken_ratio("kcal", "expected_kcal", 1.0, _PRIOR_KCAL).alias("factor"))
     )
-    held_out = join_summary(expected.where("NOT is_training"), people, ["person_id"], "left").withColumns(
+    held_out = balanced_join(expected.where("NOT is_training"), people, ["person_id"], "left").withColumns(
         {
             "predicted_kcal": F.expr("greatest(0D, expected_kcal * coalesce(factor, 1D))"),
             "baseline_kcal": F.col("minutes") * general_rate,
@@ -75,7 +75,7 @@ def _with_expected_kcal(workouts: DataFrame, general_rate: float) -> DataFrame:
     )
     effort = F.coalesce(clip(F.expr("try_divide(km / minutes, usual_speed)"), *_SPEED_RANGE), F.lit(1.0))
     expected = F.col("minutes") * F.coalesce("rate", F.lit(general_rate)) * effort
-    return join_summary(workouts, labels, ["label"], "left").withColumn("expected_kcal", expected)
+    return balanced_join(workouts, labels, ["label"], "left").withColumn("expected_kcal", expected)
 
 
 def _shrunken_ratio(numerator: str, denominator: str, prior: float, weight: float) -> Column:

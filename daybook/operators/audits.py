@@ -1,5 +1,6 @@
 """Lists of things to fix: values that are implausible, doubled, unreadable, or missing from one source."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,12 +8,42 @@ from pyspark.sql import functions as F
 
 from daybook import journal
 from daybook.functions import markdown
-from daybook.functions.text import first_label, unix_lines
-from daybook.functions.training import is_strength_workout
+from daybook.functions.text import first_label, name_key, unix_lines
+from daybook.functions.training import comma_weights, is_strength_workout
 from daybook.operators import checks, expectations, extract, staging
 from daybook.operators.days import PERSON_DAY, SOURCE_FLAGS, cardio_minutes
 from daybook.operators.logbook import from_notes, stack
 
+# The columns that hold what was logged, for each raw table.
+RAW_VALUES = {
+    "checkins": journal.CHECKIN_KEYS,
+    "health": journal.HEALTH_KEYS,
+    "sets": ("reps",),
+    "workouts": tuple(extract.WORKOUT_COLUMNS.values()),
+    **journal.SETTINGS,
+}
+
+
+def raw_table_contents(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each person with a journal and each raw table: its rows, those with a value, and their dates."""
+    marked = {
+        name: rows.withColumn("is_filled", F.coalesce(*RAW_VALUES[name]).isNotNull())
+        for name, rows in raw_tables.items()
+    }
+    # Everyone with a journal has a plan row. Their placeholders, which count for nothing, report the empty tables.
+    placeholders = raw_tables["plan"].select("person_id", F.explode(F.lit(list(raw_tables))).alias("raw_table"))
+    return (
+        stack(marked, "raw_table")
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("person_id", "raw_table")
+        .agg(
+            F.count("is_filled").alias("row_count"),
+            F.count_if("is_filled").alias("filled_rows"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+
 
 def range_violations(rows: DataFrame, *tables: str) -> DataFrame:
     """Every value of these staged tables that lies outside its plausible range, with the note to fix."""
@@ -129,6 +160,32 @@ def ignored_files(notes: DataFrame) -> DataFrame:
     )
 
 
+def misdated_notes(notes: DataFrame, within_days: int = 31) -> DataFrame:
+    """Notes whose name probably has the wrong year: in another one, they were saved close to their day.
+
+    One such note starts its author's calendar years early and fills it with skipped sessions.
+    """
+    years_off = "int(round(datediff(saved_on, date) / 365.2425D))"
+    return (
+        extract.dated_notes(notes)
+        .selectExpr("person_id", "note_path", "date", "date(saved_at) AS saved_on")
+        .withColumn("likely_date", F.expr(f"add_months(date, 12 * {years_off})"))
+        .where(f"likely_date != date AND abs(datediff(saved_on, likely_date)) <= {within_days}")
+    )
+
+
+def split_weights(notes: DataFrame) -> DataFrame:
+    """Gym-log lines on which a decimal comma splits ``sets`` in two. Both halves parse, so no check objects."""
+    lines = extract.inline_fields(notes, [journal.WORKOUTS]).withColumn("weights", comma_weights("field_value"))
+    return extract.where_parsed(lines, F.size("weights") > 0).select(
+        *extract.NOTE_COLUMNS,
+        "field_number",
+        name_key("field_name").alias("exercise"),
+        F.size("weights").alias("sets"),
+        F.get("weights", 0).alias("first_weight"),
+    )
+
+
 def source_freshness(logged_days: DataFrame, people: DataFrame, today: date) -> DataFrame:
     """For each known person and source: when it last had data, and its longest silence before that."""
     flags = ", ".join(f"'{source}', {flag}" for source, flag in SOURCE_FLAGS.items())

@@ -7,7 +7,7 @@ grows, and a chain of any length collapses in a number of passes that is about i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 
@@ -30,13 +30,13 @@ def _from_both_ends(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that node's least neighbour, if it has a lesser one."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return join_summary(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low").distinct()
+    return balanced_join(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lesser neighbours, to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    relinked = join_summary(edges, least, ["high"]).selectExpr("if(low = least, high, low) AS high", "least AS low")
+    relinked = balanced_join(edges, least, ["high"]).selectExpr("if(low = least, high, low) AS high", "least AS low")
     return relinked.distinct()
 
 

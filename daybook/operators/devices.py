@@ -9,7 +9,7 @@ from daybook import schemas
 from daybook.functions.dates import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros, whole_minutes
 from daybook.operators import intervals, watch
 from daybook.operators.days import PERSON_DAY
-from daybook.operators.skew import without_copies
+from daybook.skew import without_copies
 
 # Sleep stages this far apart, or further, belong to different nights or naps.
 SLEEP_GAP = timedelta(minutes=30)

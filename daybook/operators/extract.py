@@ -66,8 +66,10 @@ def front_matter_entries(notes: DataFrame) -> DataFrame:
         .select(*file, markdown.front_matter_entries("block").alias("entries"))
         .selectExpr("*", "posexplode_outer(entries) AS (place, entry)")
     )
-    last_of_key = entries.where("entry.key IS DISTINCT FROM get(entries, place + 1).key")
-    return last_of_key.select(*file, F.expr("entry.key AS entry_key"), blank_to_null("entry.value").alias("entry_value"))
+    is_last_of_key = "entry.key IS DISTINCT FROM get(entries, place + 1).key"
+    return entries.where(is_last_of_key).select(
+        *file, F.col("entry.key").alias("entry_key"), blank_to_null("entry.value").alias("entry_value")
+    )
 
 
 def inline_fields(notes: DataFrame, folders: Sequence[str] = journal.DATED_FOLDERS) -> DataFrame:
@@ -122,20 +124,17 @@ def raw_workouts(notes: DataFrame) -> DataFrame:
 
 def current_settings(notes: DataFrame) -> DataFrame:
     """One row per person with a journal: their plan and targets as text, null where they have none."""
-
-    def block_of(path: str) -> Column:
-        return F.when(F.col("note_path") == path, markdown.front_matter(unix_lines("note_text")))
-
+    block = markdown.front_matter(unix_lines("note_text"))
+    blocks = (F.when(F.col("note_path") == path, block).alias(name) for name, path in journal.SETTING_NOTES.items())
+    values = (
+        markdown.front_matter_value(name, key).alias(key) for name, keys in journal.SETTINGS.items() for key in keys
+    )
     # Projecting first keeps all other notes' texts out of the sort that this aggregation needs.
-    blocks = (
-        notes.select("person_id", block_of(journal.PLAN_NOTE).alias("plan"), block_of(journal.GOALS_NOTE).alias("goals"))
+    return (
+        notes.select("person_id", *blocks)
         .groupBy("person_id")
-        .agg(F.max("plan").alias("plan"), F.max("goals").alias("goals"))
-    )
-    return blocks.select(
-        "person_id",
-        *(markdown.front_matter_value("plan", key).alias(key) for key in journal.WEEKDAYS),
-        *(markdown.front_matter_value("goals", key).alias(key) for key in journal.TARGETS),
+        .agg(*(F.max(name).alias(name) for name in journal.SETTINGS))
+        .select("person_id", *values)
     )
 
 

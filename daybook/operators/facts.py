@@ -85,7 +85,8 @@ def daily_facts(logged_days: DataFrame, periods: DataFrame, today: date) -> Data
 
 def session_counts() -> list[Column]:
     """Aggregates that count done, skipped and extra days."""
-    return [F.expr(f"count_if(plan_status = '{status}') AS {status}_sessions") for status in ("done", "skipped", "extra")]
+    counted = ("done", "skipped", "extra")
+    return [F.expr(f"count_if(plan_status = '{status}') AS {status}_sessions") for status in counted]
 
 
 def weekly_training(daily: DataFrame) -> DataFrame:

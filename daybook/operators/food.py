@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import round_total
 from daybook.functions.text import name_key
-from daybook.operators.skew import without_copies
 from daybook.schemas import NUTRIENTS
+from daybook.skew import balanced_join, without_copies
 
 
 def daily_food(entries: DataFrame, people: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def daily_food(entries: DataFrame, people: DataFrame) -> DataFrame:
 
 def day_totals(entries: DataFrame) -> DataFrame:
     """Totals per person and day eaten, counting each entry once. Works on a table and on a stream."""
-    dated = entries.where("entry_date IS NOT NULL").selectExpr("entry_id", "person_id", "entry_date AS date", *NUTRIENTS)
+    dated = entries.selectExpr("entry_id", "person_id", "entry_date AS date", *NUTRIENTS).where("date IS NOT NULL")
     return (
         without_copies(dated, "entry_id")
         .groupBy("person_id", "date")
@@ -27,7 +27,7 @@ def day_totals(entries: DataFrame) -> DataFrame:
 def since_linked(rows: DataFrame, people: DataFrame) -> DataFrame:
     """The rows whose ``date`` is on or after their person's ``food_since``."""
     # The optimizer would move a semi-join in front of the daily totals, where one person can be hot.
-    linked = rows.join(people.select("person_id", "food_since"), "person_id")
+    linked = balanced_join(rows, people.select("person_id", "food_since"), ["person_id"])
     return linked.where("date >= food_since").select(*rows.columns)
 
 

@@ -79,8 +79,8 @@ def validity_ranges(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Only the first version of a day can be the earliest; each of the others is alone in the second window.
     later_that_day = F.nullif(start, F.min(start).over(Window.partitionBy("person_id", F.to_date(start))))
     is_earliest = F.isnull("later") & (start == F.min(start).over(Window.partitionBy("person_id", "later")))
-    marked = non_empty_versions(history, columns).withColumn("later", later_that_day).withColumn("is_earliest", is_earliest)
-    return marked.selectExpr(
+    versions = non_empty_versions(history, columns).withColumn("later", later_that_day)
+    return versions.withColumn("is_earliest", is_earliest).selectExpr(
         *history.columns,
         f"if(is_earliest, DATE '{EARLIEST_DAY}', date(version_from)) AS valid_from",
         f"coalesce(date(version_to), DATE '{LATEST_DAY}') AS valid_to",

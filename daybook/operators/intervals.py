@@ -83,7 +83,8 @@ def summarize_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     in_slice = Window.partitionBy("person_id", "width", "slice")
 
     def over_piece(aggregate: Column) -> Column:
-        from_here_on, up_to_here = aggregate.over(in_slice.orderBy(F.desc("at"))), aggregate.over(in_slice.orderBy("at"))
+        from_here_on = aggregate.over(in_slice.orderBy(F.desc("at")))
+        up_to_here = aggregate.over(in_slice.orderBy("at"))
         return F.when(F.col("is_ending"), from_here_on).otherwise(up_to_here)
 
     answered = pieces.unionByName(placed, allowMissingColumns=True).select(

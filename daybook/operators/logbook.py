@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from daybook import journal
 from daybook.functions import markdown, training
-from daybook.functions.text import name_key
+from daybook.functions.text import first_label, name_key
 from daybook.operators import extract, staging
 
-_TABLE_OF_PART = f"""
-    CASE WHEN folder = '{journal.DAYS}' THEN '{staging.CHECKINS}'
-         WHEN folder = '{journal.WORKOUTS}' THEN '{staging.SETS}'
-         WHEN part_number = 0 THEN '{staging.HEALTH}'
-         ELSE '{staging.WORKOUTS}' END
-"""
+# Which staged table a part of a note goes to. Part 0 is the front matter; the fields follow.
+_BELONGS_TO = {
+    staging.SETS: f"part > 0 AND folder = '{journal.WORKOUTS}'",
+    staging.WORKOUTS: f"part > 0 AND folder = '{journal.HEALTH}'",
+    staging.CHECKINS: f"part = 0 AND folder = '{journal.DAYS}'",
+    staging.HEALTH: f"part = 0 AND folder = '{journal.HEALTH}'",
+}
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -31,54 +32,54 @@ def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
 
 def from_notes(notes: DataFrame, folders: Sequence[str] = journal.DATED_FOLDERS) -> DataFrame:
     """The logbook straight from the notes, reading each note once. Other columns of ``notes`` stay."""
-    entries = _entries(extract.dated_notes(notes, folders))
-    entry, name = F.col("entry"), F.col("name")
-    day_block, watch_block = _only(staging.CHECKINS, entry), _only(staging.HEALTH, entry)
-    texts = entries.withColumns(
-        {
-            **{
-                column: markdown.front_matter_value(day_block, key)
-                for key, column in staging.CHECKIN_COLUMNS.items()
-            },
-            **{key: markdown.front_matter_value(watch_block, key) for key in journal.HEALTH_KEYS},
-            "field_number": _only(staging.SETS, F.col("part_number")),
-            "exercise": _only(staging.SETS, name),
-            "set_number": _only(staging.SETS, F.expr("position + 1")),
-            "set_text": _only(staging.SETS, entry),
-            "workout_number": _only(staging.WORKOUTS, F.col("part_number")),
-            "workout": _only(staging.WORKOUTS, name),
-            "workout_text": _only(staging.WORKOUTS, entry),
-        }
-    )
-    readers = {staging.CHECKIN_COLUMNS[key]: read for key, read in staging.CHECKIN_READERS.items()}
     return (
-        texts.withColumns({column: read(F.col(column)) for column, read in (readers | staging.HEALTH_READERS).items()})
-        .transform(extract.with_set_numbers)
+        extract.dated_notes(notes, folders)
+        .transform(_row_per_part)
+        .transform(_with_front_matter_numbers)
         .transform(extract.with_workout_numbers)
-        .drop("note_text", "folder", "part_number", "part", "name", "position", "entry")
+        .transform(_row_per_set)
+        .transform(extract.with_set_numbers)
+        .drop("note_text", "folder", "block", "part", "field")
     )
 
 
-def _entries(dated: DataFrame) -> DataFrame:
-    """Cut each note into parts (0 is the front matter, then the fields) and gym-log fields into sets."""
-    folder, table = F.col("folder"), F.col("table_name")
+def _only(table: str, value: Column) -> Column:
+    return F.when(F.expr(_BELONGS_TO[table]), value)
+
+
+def _row_per_part(dated: DataFrame) -> DataFrame:
+    folder, part = F.col("folder"), F.col("part")
     block = F.when(folder != journal.WORKOUTS, markdown.front_matter(F.col("note_text")))
     fields = F.when(folder != journal.DAYS, markdown.inline_fields("note_text")).otherwise(F.array())
-    parts = dated.select("*", F.posexplode(F.concat(F.array(block), fields)).alias("part_number", "part"))
-    named = parts.withColumns(
+    parts = dated.withColumn("block", block).select(
+        "*", F.posexplode(F.concat(F.array(F.lit(None)), fields)).alias("part", "field")
+    )
+    name = name_key(markdown.field_name("field"))
+    return parts.withColumns(
         {
-            "table_name": F.expr(_TABLE_OF_PART),
-            "name": F.when(F.expr("part_number > 0"), name_key(markdown.field_name("part"))),
+            "table_name": first_label(_BELONGS_TO),
+            "field_number": _only(staging.SETS, part),
+            "exercise": _only(staging.SETS, name),
+            "workout_number": _only(staging.WORKOUTS, part),
+            "workout": _only(staging.WORKOUTS, name),
+            "workout_text": _only(staging.WORKOUTS, markdown.field_value("field")),
         }
     )
-    value = markdown.field_value("part")
-    entries = (
-        F.when(table == staging.SETS, training.set_tokens(value))
-        .when(table == staging.WORKOUTS, F.array(value))
-        .otherwise(F.array("part"))
-    )
-    return named.select("*", F.posexplode(entries).alias("position", "entry"))
 
 
-def _only(table: str, value: Column) -> Column:
-    return F.when(F.expr(f"table_name = '{table}'"), value)
+def _with_front_matter_numbers(parts: DataFrame) -> DataFrame:
+    day_block, watch_block = _only(staging.CHECKINS, F.col("block")), _only(staging.HEALTH, F.col("block"))
+    sources = {
+        **{staging.CHECKIN_COLUMNS[key]: (day_block, key, read) for key, read in staging.CHECKIN_READERS.items()},
+        **{key: (watch_block, key, read) for key, read in staging.HEALTH_READERS.items()},
+    }
+    texts = {column: markdown.front_matter_value(block, key) for column, (block, key, _) in sources.items()}
+    return parts.withColumns(texts).withColumns({column: read(F.col(column)) for column, (*_, read) in sources.items()})
+
+
+def _row_per_set(parts: DataFrame) -> DataFrame:
+    """Split the gym log's fields into sets. Its front matter has none and goes; other parts keep their row."""
+    in_gym_log = F.col("folder") == journal.WORKOUTS
+    tokens = F.when(in_gym_log, training.set_tokens(markdown.field_value("field"))).otherwise(F.array(F.lit(None)))
+    sets = parts.select("*", F.posexplode(tokens).alias("set_number", "set_text"))
+    return sets.withColumn("set_number", F.expr("nvl2(set_text, set_number + 1, NULL)"))

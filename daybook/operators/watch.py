@@ -7,7 +7,7 @@ from daybook import journal, schemas
 from daybook.functions.dates import whole_minutes
 from daybook.functions.numbers import round_total
 from daybook.operators.days import PERSON_DAY
-from daybook.operators.skew import without_copies
+from daybook.skew import without_copies
 
 WATCH = "watch"
 

@@ -1,29 +1,17 @@
 """Queries that extract, version and stage. Those that store tables do so under ``output``, or in scratch space."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook import journal
 from daybook.clock import RUN_AT
 from daybook.jobs import load, notes, snapshots
-from daybook.operators import extract, staging
+from daybook.operators import audits, extract, staging
 from daybook.plans.lineage import Lineage
 from daybook.sources.feeds import Feeds
 from daybook.sources.warehouse import Warehouse
 
-# The columns that hold what was logged, for each raw table.
-_RAW_VALUES = {
-    "checkins": journal.CHECKIN_KEYS,
-    "health": journal.HEALTH_KEYS,
-    "sets": ("reps",),
-    "workouts": tuple(extract.WORKOUT_COLUMNS.values()),
-    "plan": journal.WEEKDAYS,
-    "goals": journal.TARGETS,
-}
-
 
 def note_front_matter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The front matter of every file as key and value rows."""
@@ -76,24 +64,7 @@ def journal_extract(
     """Replace the six raw tables, and report what each now holds for each person."""
     warehouse = Warehouse.at(spark, output)
     load.extract_journals(warehouse, Feeds(spark, data_dir).read("journal_notes"), run_at)
-
-    def stored_rows(name: str) -> DataFrame:
-        rows = warehouse.read(f"raw_{name}")
-        is_filled = f"coalesce({', '.join(_RAW_VALUES[name])}) IS NOT NULL AS is_filled"
-        return rows.selectExpr("person_id", f"'{name}' AS raw_table", is_filled, *{"date"}.intersection(rows.columns))
-
-    # Everyone with a journal has a plan row. Their placeholders, with no is_filled, report the empty tables.
-    placeholders = warehouse.read("raw_plan").select("person_id", F.explode(F.lit(list(_RAW_VALUES))).alias("raw_table"))
-    return (
-        reduce(lambda all_rows, name: all_rows.unionByName(stored_rows(name), True), _RAW_VALUES, placeholders)
-        .groupBy("person_id", "raw_table")
-        .agg(
-            F.count("is_filled").alias("row_count"),
-            F.count_if("is_filled").alias("filled_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    )
+    return audits.raw_table_contents({name: warehouse.read(f"raw_{name}") for name in audits.RAW_VALUES})
 
 
 def food_import(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None) -> DataFrame:
@@ -103,7 +74,9 @@ def food_import(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, o
     return warehouse.read("raw_food").drop("_loaded_at")
 
 
-def plan_snapshot(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None) -> DataFrame:
+def plan_snapshot(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
+) -> DataFrame:
     """Merge today's plans into the stored history and return every version."""
     return _snapshot(spark, data_dir, "plan", run_at, output)
 

@@ -1,11 +1,11 @@
 """Queries that fit a model. Each forecast's score goes to ``model_scores`` under ``output``, or in scratch space."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.clock import HOLDOUT_FROM, RUN_AT
+from daybook.clock import RUN_AT, holdout_start
 from daybook.models import energy, one_rep_max, segments, skip_risk, workout_kcal
 from daybook.models.scoring import Forecast
 from daybook.plans.lineage import Lineage
@@ -16,46 +16,34 @@ log = logging.getLogger(__name__)
 
 
 def next_day_energy_model(
-    spark: SparkSession,
-    data_dir: str,
-    run_at: datetime = RUN_AT,
-    holdout_from: date = HOLDOUT_FROM,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
 ) -> DataFrame:
     """The predicted next-morning energy for each rated day from the split on."""
-    forecast = energy.forecast_next_day_energy(Lineage(spark, data_dir, run_at).daily_facts, holdout_from)
+    forecast = energy.forecast_next_day_energy(Lineage(spark, data_dir, run_at).daily_facts, holdout_start(run_at))
     return _reported(forecast, Warehouse.at(spark, output))
 
 
 def skip_risk_model(
-    spark: SparkSession,
-    data_dir: str,
-    run_at: datetime = RUN_AT,
-    holdout_from: date = HOLDOUT_FROM,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
 ) -> DataFrame:
     """The probability of a skip for each planned session from the split on, today's included."""
-    forecast = skip_risk.forecast_skip_risk(Lineage(spark, data_dir, run_at).daily_facts, holdout_from)
+    forecast = skip_risk.forecast_skip_risk(Lineage(spark, data_dir, run_at).daily_facts, holdout_start(run_at))
     return _reported(forecast, Warehouse.at(spark, output))
 
 
 def one_rep_max_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    run_at: datetime = RUN_AT,
-    holdout_from: date = HOLDOUT_FROM,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
 ) -> DataFrame:
     """The predicted one-rep max of each session from the split on."""
-    forecast = one_rep_max.forecast_one_rep_max(Lineage(spark, data_dir).sets, run_at.date(), holdout_from)
+    forecast = one_rep_max.forecast_one_rep_max(Lineage(spark, data_dir).sets, run_at.date(), holdout_start(run_at))
     return _reported(forecast, Warehouse.at(spark, output))
 
 
 def workout_kcal_model(
-    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM, output: str | None = None
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
 ) -> DataFrame:
     """The estimated calories of the watch workouts that have none or that end from the split on."""
-    forecast = workout_kcal.estimate_workout_kcal(Lineage(spark, data_dir).samples, holdout_from)
+    forecast = workout_kcal.estimate_workout_kcal(Lineage(spark, data_dir).samples, holdout_start(run_at))
     return _reported(forecast, Warehouse.at(spark, output))
 
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.clock import RUN_AT
-from daybook.journal import TARGETS, WEEKDAYS
+from daybook.journal import SETTINGS, TARGETS, WEEKDAYS
 from daybook.operators import days, extract, facts, food, history, logbook, staging, timeline
 from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.scratch import materialize
@@ -85,7 +85,7 @@ class Lineage:
 
     @cached_property
     def settings_periods(self) -> DataFrame:
-        return timeline.settings_periods(*map(self._earlier_observations, timeline.SETTINGS), self._observed_now)
+        return timeline.settings_periods(*map(self._earlier_observations, SETTINGS), self._observed_now)
 
     @cached_property
     def logged_days(self) -> DataFrame:

@@ -77,6 +77,16 @@ def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ignored_files(Feeds(spark, data_dir).read("journal_notes"))
 
 
+def misdated_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes whose name probably has the wrong year, with the likely date."""
+    return audits.misdated_notes(Feeds(spark, data_dir).read("journal_notes"))
+
+
+def split_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gym-log lines on which a weight with a decimal comma is silently read as two sets."""
+    return audits.split_weights(Lineage(spark, data_dir).notes)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """When each person's sources last had data, to spot a stopped export or a broken link."""
     tables = Lineage(spark, data_dir, run_at)

@@ -1,13 +1,13 @@
 """Queries that carry out whole runs under ``output``, or in scratch space, and report on what is stored."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.clock import REFRESH_AT, RUN_AT
+from daybook.clock import RUN_AT
 from daybook.functions.text import first_label
 from daybook.jobs import build, notes, refresh
 from daybook.jobs.concurrency import for_each
@@ -93,14 +93,14 @@ def late_note_refresh(
     spark: SparkSession,
     data_dir: str,
     run_at: datetime = RUN_AT,
-    refresh_at: datetime = REFRESH_AT,
+    refresh_after: timedelta = timedelta(days=7),
     output: str | None = None,
 ) -> DataFrame:
     """Store the daily table, refresh it after the note changes have synced, and list the days that differ."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, output)
     old = refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), run_at)
     notes.sync_journals(warehouse, feeds)
-    new = refresh.refresh_daily_facts(warehouse, feeds, notes.stored_notes(warehouse), refresh_at)
+    new = refresh.refresh_daily_facts(warehouse, feeds, notes.stored_notes(warehouse), run_at + refresh_after)
     return sync.restated_days(old, new)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.schemas import Schema, conform, ddl, no_rows
+from daybook.skew import balanced_join
 from daybook.sources.folders import Folder
 
 _FULL = "full"
@@ -76,7 +77,7 @@ class StoredTable:
         patches = [version for version in versions if version.endswith(_PATCH)]
         rows = self._scan(versions, {**self.schema, **_PATCH_COLUMNS} if patches else self.schema)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = balanced_join(rows, matching, matching.columns, "left_semi")
         if patches:
             rows = self._without_outdated(rows, patches)
         return rows.select(*self.schema)

@@ -9,7 +9,7 @@ from daybook.functions.text import first_label
 from daybook.jobs.notes import adopt_journals, merge_changes, stored_notes
 from daybook.operators import checks, expectations, extract, facts, logbook, staging, sync
 from daybook.operators.days import PERSON_DAY
-from daybook.operators.skew import join_summary, without_copies
+from daybook.skew import balanced_join, without_copies
 from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
@@ -39,7 +39,7 @@ def start_exercise_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuer
             return
         people = touched.select("person_id").distinct()
         recent = notes.read(people).where(F.col("note_path") >= f"{journal.WORKOUTS}/{earliest}")
-        logs = join_summary(_gym_logs(sync.existing_notes(recent)), touched, PERSON_DAY, "left_semi")
+        logs = balanced_join(_gym_logs(sync.existing_notes(recent)), touched, PERSON_DAY, "left_semi")
         old, fresh = sessions.read(people), _totals(logs)
         kept = old.join(touched, PERSON_DAY, "left_anti").select(*fresh.columns)
         sessions.revise(old, facts.with_progression(kept.unionByName(fresh)), label)

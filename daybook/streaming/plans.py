@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.journal import WEEKDAYS
 from daybook.operators import history
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
@@ -26,10 +26,10 @@ def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         loads.upsert(arrived.distinct().withColumn("date", F.to_date("loaded_at")), label)
         since = arrived.groupBy("person_id").agg(F.min("loaded_at").alias("since"))
         people = since.select("person_id")
-        affected = join_summary(versions.read(people), since, ["person_id"]).where("nvl(version_to >= since, true)")
+        affected = balanced_join(versions.read(people), since, ["person_id"]).where("nvl(version_to >= since, true)")
         in_force_before = history.as_observations(affected.where("version_from < since"))
         recent = loads.read(people).where(F.col("date") >= earliest).drop("date")
-        from_then_on = join_summary(recent, since, ["person_id"]).where("loaded_at >= since")
+        from_then_on = balanced_join(recent, since, ["person_id"]).where("loaded_at >= since")
         observations = in_force_before.unionByName(from_then_on.withColumnRenamed("loaded_at", "observed_at"))
         versions.revise(affected, history.replay(observations, WEEKDAYS), label)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook import schemas
 from daybook.operators import devices, watch
-from daybook.operators.skew import join_summary
+from daybook.skew import balanced_join
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
@@ -27,7 +27,7 @@ def start_sleep_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         if table.has_label(label) or (since := first_day(reach, "reach")) is None:
             return
         recent = table.read(matching=reach.select("person_id")).where(F.col("date") >= since)
-        old = join_summary(recent, reach, ["person_id"]).where("session_end > reach")
+        old = balanced_join(recent, reach, ["person_id"]).where("session_end > reach")
         merged = devices.merge_sleep_sessions(old.select(*stages.columns).union(stages))
         table.revise(old, merged.withColumn("date", F.to_date("session_end")), label)
 

@@ -24,6 +24,8 @@ _ODD_SETS = ["4x6@70", "70×6", "x5", "5x", "60kg", "60 KG X 5", "72,5x4", "1.x3
 _ODD_PARTS = ["5 laps", "", "7min,3 km", "1,200 kcal", "12\xa0MIN", "9.km", "700 min", "3 km,"]
 _EXERCISES = ["Squat", "SQUAT", "Squad", "Sqat", "Sqaut", "Row", "Rows", "Bow", "Przysiąd", "Przysiad", "Dip🙂s", "Dips"]
 _WORKOUTS = ["Run", "Core STRENGTH", "OBWÓD SIŁOWY", "silownia", "Swim"]
+_SAMPLE_TYPES = ["sleep", "sleep", "steps", "steps", "heart_rate", "heart_rate", "resting_hr", "workout", "Steps"]
+_LABELS = {"sleep": ["Core", "REM", "Awake", "In Bed", "awake", None], "workout": [*_WORKOUTS, "a:b\r\nc", "", None]}
 _FOODS = ["Oats", " oats ", "MILK", "Żurek", "żurek", "egg", "rice", "tea", "", " ", None]
 _PLANS = [
     [None] * 7,
@@ -86,7 +88,8 @@ def _fields(rng: random.Random, names: list[str], parts: list[str], odd_parts: l
             continue
         bullet = _mostly(rng, "- ", ["*", "\xa0 -\t", "+ ", "-\n- ", "-\n\n", "- 1:30 "])
         value = _mostly(rng, ", ", [",", " ,\xa0", ", , "]).join(_mostly(rng, part, odd_parts) for part in chosen)
-        lines.append(f"{bullet}{_mostly(rng, name, ['', f'{name} '])}{_mostly(rng, ':: ', [': ', ':::', '::'])}{value}\n")
+        written_name, colons = _mostly(rng, name, ["", f"{name} "]), _mostly(rng, ":: ", [": ", ":::", "::"])
+        lines.append(f"{bullet}{written_name}{colons}{value}\n")
     return "".join(lines)
 
 
@@ -166,8 +169,7 @@ def _food(rng: random.Random) -> list[tuple]:
 def _samples(rng: random.Random) -> list[tuple]:
     samples = []
     for sample_id in range(5000):
-        kind = rng.choice(["sleep", "sleep", "steps", "steps", "heart_rate", "heart_rate", "resting_hr", "workout", "Steps"])
-        labels = {"sleep": ["Core", "REM", "Awake", "In Bed", "awake", None], "workout": [*_WORKOUTS, "a:b\r\nc", "", None]}
+        kind = rng.choice(_SAMPLE_TYPES)
         start = datetime(2026, 3, 27) + timedelta(minutes=10 * rng.randrange(800))
         minutes = _mostly(rng, rng.choice([0, 3, 10, 20, 30]), [-10, 0.999, 1e-6 / 60, 57, 120, 600])
         end = start + timedelta(minutes=minutes)
@@ -177,7 +179,7 @@ def _samples(rng: random.Random) -> list[tuple]:
                 rng.choice([1] * 20 + list(range(2, 40))),
                 _mostly(rng, rng.choice(["watch", "watch", "phone"]), ["ring", "Watch", None]),
                 kind,
-                rng.choice(labels.get(kind, [None])),
+                rng.choice(_LABELS.get(kind, [None])),
                 start,
                 end,
                 rng.choice([None, 0.1, 0.4, 60.5, 100.0, 1000.0]),

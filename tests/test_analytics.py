@@ -90,15 +90,20 @@ def test_a_sitting_of_fifty_thousand_foods_counts_like_any_other(spark):
     schema = {"person_id": "bigint", "date": "date", "meal": "string", "food": "string"}
     assert_same_rows(
         rows(meals.meal_combinations(frame(spark, entries, schema))),
-        [("egg", "oats", "", 3, 0.6), ("egg", "oats", "tea", 3, 0.6), ("egg", "tea", "", 4, 0.8), ("oats", "tea", "", 3, 0.6)],
+        [
+            ("egg", "oats", "", 3, 0.6),
+            ("egg", "tea", "", 4, 0.8),
+            ("oats", "tea", "", 3, 0.6),
+            ("egg", "oats", "tea", 3, 0.6),
+        ],
     )
 
 
 def test_percentiles_are_values_near_their_true_rank(spark):
     rng = random.Random(1)
     days = [
-        {"date": DAY - timedelta(rng.randrange(9)), "kcal": rng.lognormvariate(7, 2), "steps": rng.choice([None, -1, 0, 9])}
-        for _ in range(60_000)
+        {"date": DAY - timedelta(back), "kcal": rng.lognormvariate(7, 2), "steps": rng.choice([None, -1, 0, 9])}
+        for back in rng.choices(range(9), k=60_000)
     ] + [{"date": DAY, "sleep_h": 99.0}]
     values = defaultdict(list)
     for day in days:

@@ -8,7 +8,7 @@ from daybook.operators import checks, expectations, logbook
 from tests.support import frame, rows
 
 SCHEMA = {"person_id": "bigint", "score": "int", "code": "string"}
-RECORDS = [(1, 1, "a"), (1, 5, "it's"), (1, 6, "B"), (1, 6, "B"), (1, None, None), (1, None, None), (2, 1, "a"), (2, 0, "c")]
+RECORDS = [(1, 1, "a"), (1, 5, "it's"), (2, 1, "a"), (2, 0, "c"), *[(1, 6, "B"), (1, None, None)] * 2]
 
 
 @pytest.mark.parametrize(
@@ -42,8 +42,8 @@ def test_there_are_32_checks_of_which_two_only_warn():
 
 
 def test_a_fact_table_that_fails_its_checks_is_not_published(spark, warehouse):
-    session = {"person_id": 1, "exercise": "squat", "sets": 3}
-    published = rows(publish_checked(warehouse, "exercise_sessions", frame(spark, [session], schemas.EXERCISE_SESSIONS)))
+    session = frame(spark, [{"person_id": 1, "exercise": "squat", "sets": 3}], schemas.EXERCISE_SESSIONS)
+    published = rows(publish_checked(warehouse, "exercise_sessions", session))
     with pytest.raises(FailedChecksError):
-        publish_checked(warehouse, "exercise_sessions", frame(spark, [session, session], schemas.EXERCISE_SESSIONS))
+        publish_checked(warehouse, "exercise_sessions", session.union(session))
     assert rows(warehouse.read("exercise_sessions")) == published

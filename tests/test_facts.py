@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from daybook import schemas
 from daybook.operators import facts
 from daybook.plans.lineage import Lineage
 from tests.support import assert_same_rows, frame, front_matter, note, rows, write_feeds
@@ -107,5 +108,5 @@ def test_calorie_thresholds_are_exact_for_every_plausible_target(spark):
         for target in range(800, 6001)
         for (percent, hundredths), status in status_at.items()
     ]
-    schema = {"kcal_target": "int", "kcal": "double", "protein_g": "double", "protein_target": "int", "expected": "string"}
+    schema = {**schemas.DAILY_FACTS, "expected": "string"}
     assert facts.with_food_status(frame(spark, cases, schema)).where("food_status != expected").isEmpty()

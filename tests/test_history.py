@@ -42,7 +42,8 @@ def take_snapshot(spark, warehouse, tmp_path):
 
     def take(days_on: int, kcal_by_person: dict) -> list[tuple]:
         current = [{"person_id": person, "kcal_rest": kcal} for person, kcal in kcal_by_person.items()]
-        snapshots.snapshot(warehouse, feeds, "goals", frame(spark, current, schemas.RAW_GOALS), START + timedelta(days_on))
+        run_at = START + timedelta(days_on)
+        snapshots.snapshot(warehouse, feeds, "goals", frame(spark, current, schemas.RAW_GOALS), run_at)
         return rows(warehouse.read("goals_history"), "person_id", "version_from", "version_to", "kcal_rest")
 
     return take

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.clock import HOLDOUT_FROM, RUN_AT
+from daybook.clock import RUN_AT
 from daybook.models.energy import forecast_next_day_energy
 from daybook.models.one_rep_max import forecast_one_rep_max
 from daybook.models.segments import habit_segments
@@ -17,6 +17,7 @@ from daybook.plans.forecasts.queries import workout_kcal_model
 from daybook.plans.lineage import Lineage
 from tests.support import data_set, frame, rows
 
+HOLDOUT_FROM = date(2026, 3, 1)
 MID_MARCH = date(2026, 3, 16)
 
 
@@ -55,8 +56,10 @@ def test_energy_forecast(tables):
     assert ratio <= 0.92
     assert forecast.score.first().error_ratio == pytest.approx(ratio)
 
-    other_future = overwritten(tables.daily_facts, F.col("date") > MID_MARCH, energy=1.0, mood=1.0, sleep_h=2.0, steps=1)
-    other = forecast_next_day_energy(overwritten(other_future, F.col("date") >= HOLDOUT_FROM, next_energy=1.0), HOLDOUT_FROM)
+    later_days = F.col("date") > MID_MARCH
+    other_future = overwritten(tables.daily_facts, later_days, energy=1.0, mood=1.0, sleep_h=2.0, steps=1)
+    other_labels = overwritten(other_future, F.col("date") >= HOLDOUT_FROM, next_energy=1.0)
+    other = forecast_next_day_energy(other_labels, HOLDOUT_FROM)
     until_then = (result.predictions.where(F.col("date") <= MID_MARCH) for result in (forecast, other))
     assert_same_predictions(*until_then, "person_id", "date", "predicted_energy")
 
@@ -74,7 +77,8 @@ def test_skip_risk(tables):
     assert ratio <= 0.85
     assert forecast.score.first().error_ratio == pytest.approx(ratio)
 
-    other_day = overwritten(tables.daily_facts, F.col("date") >= MID_MARCH, plan_status="done", energy=5.0, sets=9, kcal=1.0)
+    from_then_on = F.col("date") >= MID_MARCH
+    other_day = overwritten(tables.daily_facts, from_then_on, plan_status="done", energy=5.0, sets=9, kcal=1.0)
     other = forecast_skip_risk(other_day.drop("next_energy", "next_mood", "next_gut"), HOLDOUT_FROM)
     until_then = (result.predictions.where(F.col("date") <= MID_MARCH) for result in (forecast, other))
     assert_same_predictions(*until_then, "person_id", "date", "skip_probability")

@@ -19,6 +19,14 @@ def parsed(spark, folder, texts, read, *columns):
     return [[row[1:] for row in found if path.endswith(row[0])] for path in files]
 
 
+def staged_checkins(notes):
+    return staging.stage_checkins(extract.raw_checkins(notes))
+
+
+def staged_health(notes):
+    return staging.stage_health(extract.raw_health(notes))
+
+
 def staged_sets(notes):
     return staging.stage_sets(extract.raw_sets(notes))
 
@@ -138,9 +146,10 @@ def test_workouts(spark):
 
 
 def test_day_notes_accept_only_plain_numbers(spark):
-    cases = {"3": 3.0, "+.5": 0.5, "4.": 4.0, "-2E1": -20.0} | dict.fromkeys(["3,5", "3d", "nan", "1e999", "0x1p2", "."])
+    cases = {"3": 3.0, "+.5": 0.5, "4.": 4.0, "-2E1": -20.0}
+    cases |= dict.fromkeys(["3,5", "3d", "nan", "1e999", "0x1p2", "."])
     texts = [front_matter(energy=text) for text in cases]
-    found = parsed(spark, "Days", texts, lambda notes: staging.stage_checkins(extract.raw_checkins(notes)), "energy")
+    found = parsed(spark, "Days", texts, staged_checkins, "energy")
     assert found == [[(number,)] for number in cases.values()]
 
 
@@ -154,7 +163,7 @@ def test_watch_notes_are_read_in_any_locale(spark):
         "none": (None, None),
     }
     texts = [front_matter(sleep_h=text, steps=text) for text in cases]
-    found = parsed(spark, "Health", texts, lambda notes: staging.stage_health(extract.raw_health(notes)), "sleep_h", "steps")
+    found = parsed(spark, "Health", texts, staged_health, "sleep_h", "steps")
     assert found == [[numbers] for numbers in cases.values()]
 
 

@@ -6,17 +6,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import join_summary
 from daybook.plans.catalogue import ready_made_queries
 from daybook.plans.lineage import Lineage
+from daybook.skew import balanced_join
 from tests.support import data_set
 
 QUERIES = ready_made_queries()
 
 # These run jobs of their own before they return, so their last plan says little.
-_STAGED = {"exercise_leaderboard", "exercise_name_groups", "lifter_strength_index", "meal_combinations", "habit_segments"}
-LAZY = sorted(name for name, query in QUERIES.items() if "output" not in inspect.signature(query).parameters)
-LAZY = [name for name in LAZY if name not in _STAGED]
+STAGED = {name for name, query in QUERIES.items() if "output" in inspect.signature(query).parameters} | {
+    "exercise_leaderboard",
+    "exercise_name_groups",
+    "lifter_strength_index",
+    "meal_combinations",
+    "habit_segments",
+}
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +28,7 @@ def large(spark):
     """A session that plans as if no table were small, and takes a few kilobytes for a skewed partition."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -39,7 +44,7 @@ def count_of(operator, plan):
     return len(re.findall(rf"(?m)^\(\d+\) {operator}", plan))
 
 
-@pytest.mark.parametrize("name", LAZY)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STAGED))
 def test_no_python_no_all_pairs_and_no_single_task(large, capsys, name):
     plan = plan_of(QUERIES[name](large, data_set("sf0.001")), capsys)
     assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast|SinglePartition", plan)
@@ -59,8 +64,10 @@ def test_filters_and_columns_reach_the_scan(large, capsys):
     assert "EqualTo(sample_type,sleep)" in episodes and "synced_at" not in episodes
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_summary(large, capsys):
-    skewed = large.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
-    joined = join_summary(skewed, skewed.groupBy("key").agg(F.max("x").alias("top")), ["key"])
-    assert joined.toArrow().num_rows == 300_000
-    assert "skew=true" in plan_of(joined, capsys)
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(large, capsys):
+    key = "if(id % 3 = 0, 0, id % 1000) AS key"
+    skewed = large.range(300_000, numPartitions=16).selectExpr(key, "xxhash64(id) AS x")
+    joined = balanced_join(skewed, skewed.groupBy("key").agg(F.max("x").alias("top")), ["key"])
+    below_top = joined.groupBy("key").agg(F.count_if(F.col("x") < F.col("top")))
+    assert sum(count for _, count in below_top.collect()) == 300_000 - 1000
+    assert "skew=true" in plan_of(below_top, capsys)

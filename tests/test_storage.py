@@ -6,7 +6,6 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybook.sources.folders import Folder
 from daybook.sources.lease import OutputBusyError, sole_writer
@@ -58,7 +57,7 @@ def test_a_draft_is_invisible_until_it_is_published(table, records):
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
 def test_a_failed_write_leaves_the_table_readable_and_writable(spark, table, records, write):
     table.replace(records((1, "old")))
-    fails_halfway = spark.range(100, numPartitions=4).withColumn("value", F.expr("if(id < 60, 'x', raise_error('lost'))"))
+    fails_halfway = spark.range(100, numPartitions=4).selectExpr("id", "if(id < 60, 'x', raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
         write(table, fails_halfway)
     assert rows(table.read()) == [(1, "old")]
