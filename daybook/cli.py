@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,8 @@ from daybook.sources.lease import OutputBusyError, sole_writer
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.food import start_food_budget
 from daybook.streaming.notes import seed_exercise_sessions, start_exercise_sessions, start_note_alerts
-from daybook.streaming.plans import start_plan_history
 from daybook.streaming.runtime import Inbox
+from daybook.streaming.settings import start_history
 from daybook.streaming.wearables import start_sleep_sessions, start_watch_daily
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _SELF_CONTAINED_STREAMS = {
     "watch-daily": start_watch_daily,
     "sleep-sessions": start_sleep_sessions,
-    "plan-history": start_plan_history,
+    "plan-history": partial(start_history, "plan"),
+    "goals-history": partial(start_history, "goals"),
     "note-alerts": start_note_alerts,
 }
 _STREAMS_WITH_INPUT = ("food-budget", "exercise-sessions")

@@ -4,7 +4,7 @@ Every fact table is written as a draft, checked, and only then published.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook import journal, schemas
 from daybook.jobs.concurrency import for_each
-from daybook.operators import audits, checks, days, expectations, facts, history, logbook, staging, timeline
+from daybook.operators import checks, days, expectations, facts, history, logbook, staging, timeline
 from daybook.skew import balanced_join
 from daybook.sources.scratch import materialized
 from daybook.sources.tables import Draft
@@ -84,13 +84,17 @@ class StoredInputs:
 
     def offences(self) -> DataFrame:
         """The offences in the six staged tables."""
-        return staged_offences(self._logbook, self.staged[staging.PLAN], self.staged[staging.GOALS])
+        return expectations.staged_offences(self._logbook, self.staged[staging.PLAN], self.staged[staging.GOALS])
 
     def daily_facts(self, today: date) -> DataFrame:
         """The daily table, judged by the stored histories."""
         settings = timeline.settings_periods(*map(history.as_observations, self._histories.values()))
         return facts.daily_facts(days.logged_days(self._logbook, self._food_days), settings, today)
 
+    def exercise_sessions(self) -> DataFrame:
+        """The progression table."""
+        return facts.exercise_sessions(self.staged[staging.SETS])
+
 
 def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame | None = None) -> BuildResult:
     """Check the inputs, rebuild what the gate lets through, and store the report and the offending rows.
@@ -102,51 +106,28 @@ def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame |
         rows.createOrReplaceTempView(name)
 
     with materialized(warehouse.spark, inputs.offences(), "offences") as input_offences:
-        errors = input_offences.where(F.col("severity") == checks.ERROR)
-        drafts = _draft_facts(warehouse, inputs, today, _GATES[gate](warehouse, errors))
-        found = [input_offences, *(fact_offences(name, draft.rows) for name, draft in drafts.items())]
-        warehouse.table("offences").replace(reduce(DataFrame.union, found))
+        drafts = _draft_facts(warehouse, inputs, today, gate, input_offences.where(F.col("severity") == checks.ERROR))
+        in_drafts = (expectations.fact_offences(name, draft.rows) for name, draft in drafts.items())
+        warehouse.table("offences").replace(reduce(DataFrame.union, in_drafts, input_offences))
 
     report = store_report(warehouse, warehouse.read("offences"), [*staging.ALL_TABLES, *drafts])
-    faulty = {check.table_name for check in report if check.status == checks.ERROR}
-    if "daily_facts" in faulty:
-        faulty.add("weekly_training")
-    published = frozenset(drafts.keys() - faulty)
-    for name in FACT_INPUTS:
-        if name in published:
-            warehouse.table(name).publish(drafts[name])
-            log.info("published %d rows of %s", drafts[name].row_count, name)
-        else:
-            log.error("%s is blocked by failed checks and keeps its earlier content", name)
-    return BuildResult(report, published)
+    result = BuildResult(report, _publish_passing(warehouse, drafts, report))
+    if result.failed:
+        blocked = ", ".join(name for name in FACT_INPUTS if name not in result.published)
+        log.error("the build failed its checks; fact tables that keep their earlier content: %s", blocked or "none")
+    return result
 
 
 def publish_checked(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one fact table if it passes its own checks, and return it as stored."""
     table = warehouse.table(name)
     draft = table.draft(rows)
-    if not fact_offences(name, draft.rows).isEmpty():
+    if not expectations.fact_offences(name, draft.rows).isEmpty():
         raise FailedChecksError(f"{name} fails its checks; the rejected rows are in version {draft.version}")
     table.publish(draft)
     return draft.rows
 
 
-def staged_offences(entries: DataFrame, plan: DataFrame, goals: DataFrame) -> DataFrame:
-    """The offences in a logbook, a staged plan and staged goals."""
-    tables = {
-        staging.NOTE_TABLES: entries,
-        (staging.PLAN,): audits.as_note_rows(plan, journal.PLAN_NOTE),
-        (staging.GOALS,): audits.as_note_rows(goals, journal.GOALS_NOTE),
-    }
-    found = (checks.offences(rows, expectations.checks_on(names)) for names, rows in tables.items())
-    return reduce(DataFrame.union, found)
-
-
-def fact_offences(name: str, rows: DataFrame) -> DataFrame:
-    """The offences in one fact table."""
-    return checks.offences(rows, expectations.checks_on([name]))
-
-
 def store_report(warehouse: Warehouse, offences: DataFrame, tables: Sequence[str]) -> list[Row]:
     """Store the report on the checks of these tables, and return its rows: one per check."""
     report = checks.report(offences, expectations.checks_on(tables)).collect()
@@ -157,36 +138,41 @@ def store_report(warehouse: Warehouse, offences: DataFrame, tables: Sequence[str
     return report
 
 
-# Given a fact table's name and new rows, gives the rows to store, or None if the table is blocked.
-_Admission = Callable[[str, DataFrame], DataFrame | None]
-
-
-def _admit_people(warehouse: Warehouse, errors: DataFrame) -> _Admission:
-    def admit(name: str, rows: DataFrame) -> DataFrame:
-        held = errors.where(F.col("table_name").isin(*FACT_INPUTS[name])).select("person_id").distinct()
-        kept = balanced_join(warehouse.read(name), held, ["person_id"], "left_semi")
-        return balanced_join(rows, held, ["person_id"], "left_anti").unionByName(kept)
-
-    return admit
+def _draft_facts(
+    warehouse: Warehouse, inputs: StoredInputs, today: date, gate: Gate, errors: DataFrame
+) -> dict[str, Draft]:
+    """Write the fact tables that the gate does not block."""
 
+    def write(name: str) -> Draft | None:
+        table, own_errors = warehouse.table(name), errors.where(F.col("table_name").isin(*FACT_INPUTS[name]))
+        if gate == Gate.TABLE and not own_errors.isEmpty():
+            return None
+        rebuilt = inputs.daily_facts(today) if name == "daily_facts" else inputs.exercise_sessions()
+        return table.draft(_hold_back(own_errors, rebuilt, table.read()) if gate == Gate.PERSON else rebuilt)
 
-def _admit_tables(_: Warehouse, errors: DataFrame) -> _Admission:
-    faulty = {row.table_name for row in errors.select("table_name").distinct().collect()}
-    return lambda name, rows: rows if faulty.isdisjoint(FACT_INPUTS[name]) else None
-
-
-_GATES = {Gate.PERSON: _admit_people, Gate.TABLE: _admit_tables}
-
-
-def _draft_facts(warehouse: Warehouse, inputs: StoredInputs, today: date, admit: _Admission) -> Mapping[str, Draft]:
-    rebuilt = {
-        "daily_facts": inputs.daily_facts(today),
-        "exercise_sessions": facts.exercise_sessions(inputs.staged[staging.SETS]),
-    }
-    admitted = {name: stored for name, rows in rebuilt.items() if (stored := admit(name, rows)) is not None}
-    drafts = for_each(warehouse.spark, admitted, lambda name: warehouse.table(name).draft(admitted[name]))
+    written = for_each(warehouse.spark, ("daily_facts", "exercise_sessions"), write)
+    drafts = {name: draft for name, draft in written.items() if draft}
     # The weeks come from the drafted days, so they hold back the same people and always agree with them.
     if "daily_facts" in drafts:
         weeks = facts.weekly_training(drafts["daily_facts"].rows)
         drafts["weekly_training"] = warehouse.table("weekly_training").draft(weeks)
     return drafts
+
+
+def _hold_back(errors: DataFrame, rebuilt: DataFrame, published: DataFrame) -> DataFrame:
+    """The rebuilt rows of the people without errors, and the published rows of the others."""
+    held = errors.select("person_id").distinct()
+    kept = balanced_join(published, held, ["person_id"], "left_semi")
+    return balanced_join(rebuilt, held, ["person_id"], "left_anti").unionByName(kept)
+
+
+def _publish_passing(warehouse: Warehouse, drafts: Mapping[str, Draft], report: Sequence[Row]) -> frozenset[str]:
+    """Publish the drafts that pass their own checks, and return their names."""
+    faulty = {check.table_name for check in report if check.status == checks.ERROR}
+    if "daily_facts" in faulty:
+        faulty.add("weekly_training")
+    passing = frozenset(drafts.keys() - faulty)
+    for name in sorted(passing):
+        warehouse.table(name).publish(drafts[name])
+        log.info("published %d rows of %s", drafts[name].row_count, name)
+    return passing

@@ -39,7 +39,7 @@ def sync_journals(warehouse: Warehouse, feeds: Feeds) -> None:
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply saves and deletions to the stored notes. Lots may come in any order and any number of times."""
     table = warehouse.table("journal_notes")
-    table.upsert(sync.winning_changes(table.read(), changes))
+    table.upsert(sync.winning_changes(table.read(matching=changes.select(sync.FILE).distinct()), changes))
 
 
 def export_watch_notes(warehouse: Warehouse, samples: DataFrame, day: date | None = None) -> DataFrame:

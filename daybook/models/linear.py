@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ def _fit(training: DataFrame, features: Sequence[str], logistic: bool) -> Column
     """The fitted model as a column expression, which predicts inside generated code."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     if logistic:
-        model = LogisticRegression(regParam=_PENALTY, tol=1e-3).fit(vectors)
+        model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=0.01).fit(vectors)
     else:
         model = LinearRegression(regParam=_PENALTY, solver="normal").fit(vectors)
     terms = (float(weight) * F.col(feature) for weight, feature in zip(model.coefficients, features, strict=True))

@@ -53,11 +53,6 @@ def range_violations(rows: DataFrame, *tables: str) -> DataFrame:
     )
 
 
-def as_note_rows(versions: DataFrame, note_path: str) -> DataFrame:
-    """Give versions of a setting the ``file`` and ``date`` by which an offence in them is located."""
-    return versions.withColumns({"date": F.to_date("version_from"), "file": F.lit(note_path)})
-
-
 def duplicate_day_notes(notes: DataFrame) -> DataFrame:
     """Dates with more than one day note or watch note. Texts are shuffled as SHA-256 digests."""
     return (

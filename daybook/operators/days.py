@@ -1,7 +1,7 @@
 """Roll the logbook and the food diary up to one row per person and day.
 
-This is where a hot person stops being hot: their rows are combined before they are shuffled, and whatever
-follows sees at most one row per day of theirs.
+Rows are combined before they are shuffled, so however much one account logs, whatever follows sees at most
+one row per day of theirs.
 """
 
 from pyspark.sql import Column, DataFrame

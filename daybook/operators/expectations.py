@@ -2,12 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.journal import WEEKDAYS
+from daybook.journal import GOALS_NOTE, PLAN_NOTE, WEEKDAYS
 from daybook.operators import staging
-from daybook.operators.checks import WARN, Check, accepted_values, between, not_null, unique, unique_combination
+from daybook.operators.checks import (
+    WARN,
+    Check,
+    accepted_values,
+    between,
+    not_null,
+    offences,
+    unique,
+    unique_combination,
+)
 from daybook.operators.facts import FOOD_STATUSES, PLAN_STATUSES
 
 # Plausible values of the staged columns, bounds included.
@@ -72,6 +81,25 @@ def checks_on(tables: Iterable[str], checks: Sequence[Check] = (*STAGED_CHECKS,
     return [check for check in checks if check.table in names]
 
 
+def as_note_rows(versions: DataFrame, note_path: str) -> DataFrame:
+    """Give versions of a setting the ``file`` and ``date`` by which an offence in them is located."""
+    return versions.withColumns({"date": F.to_date("version_from"), "file": F.lit(note_path)})
+
+
+def staged_offences(logbook: DataFrame, plan: DataFrame, goals: DataFrame) -> DataFrame:
+    """The offences in the six staged tables."""
+    return (
+        offences(logbook, checks_on(staging.NOTE_TABLES))
+        .union(offences(as_note_rows(plan, PLAN_NOTE), checks_on([staging.PLAN])))
+        .union(offences(as_note_rows(goals, GOALS_NOTE), checks_on([staging.GOALS])))
+    )
+
+
+def fact_offences(name: str, rows: DataFrame) -> DataFrame:
+    """The offences in one fact table."""
+    return offences(rows, checks_on([name]))
+
+
 def plausible(column: str, like: str | None = None) -> Column:
     """A rating or watch figure if it is in range, else null. ``like`` names the figure, if ``column`` does not."""
     low, high = (RANGES[staging.CHECKINS] | RANGES[staging.HEALTH])[like or column]

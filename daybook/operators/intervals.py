@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import epoch_micros, in_micros, slice_start
+from daybook.skew import balanced_join
 
 # The widest slice of :func:`summarize_points` is 2**32 microseconds, about 72 minutes.
 _WIDEST_SLICE_BITS = 32
@@ -41,7 +42,7 @@ def flag_overlapped(spans: DataFrame, covers: Column, slice_width: timedelta = t
     Touching is not overlapping. A span is overlapped exactly if the furthest end among the covers that
     start before its end lies after its start, so a running maximum answers it.
     """
-    events = spans.withColumns(
+    events = _shared(spans).withColumns(
         {"at": F.when(covers, F.col("start") + 1).otherwise(F.col("end")), "cover_end": F.when(covers, F.col("end"))}
     ).withColumn("slice", slice_start(F.col("at"), in_micros(slice_width)))
     earlier_slices = _rows_before(Window.partitionBy("person_id").orderBy("slice"))
@@ -64,9 +65,10 @@ def summarize_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     cut along slices no wider than itself, so that every piece is the beginning or the end of a slice and
     running totals answer it. The work is linear even where thousands of spans share the same points.
     """
+    points = _shared(points)
     # The largest power of 16 that fits into the span.
     width = F.expr(f"shiftleft(1L, least({_WIDEST_SLICE_BITS}, 4 * (length(hex(end - start + 1)) - 1)))")
-    sized = spans.select("person_id", "start", "end", width.alias("width"), F.struct(*spans.columns).alias("span"))
+    sized = _clip_to_points(_shared(spans), points).withColumn("width", width)
     slices = F.sequence(slice_start(F.col("start"), F.col("width")), "end", "width")
     pieces = sized.withColumn("slice", F.explode(slices)).selectExpr(
         "person_id", "width", "slice", "span", "start > slice AS is_ending", "if(start > slice, start, end) AS at"
@@ -101,6 +103,29 @@ def summarize_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Prepare rows to feed both sides of a join.
+
+    Spark would add this filter to one side only. With it on both, their plans stay equal and are run once.
+    """
+    return rows.where("person_id IS NOT NULL")
+
+
+def _clip_to_points(spans: DataFrame, points: DataFrame) -> DataFrame:
+    """Keep each row as ``span``, and trim its bounds to its person's first and last point.
+
+    This loses no point, and a span that claims to have lasted since 1970 is not cut into countless pieces.
+    """
+    extents = points.groupBy("person_id").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    start = "least(greatest(start, nvl(first_at, end)), end)"
+    return balanced_join(spans, extents, ["person_id"], "left").select(
+        "person_id",
+        F.expr(f"{start} AS start"),
+        F.expr(f"greatest(least(end, last_at), {start}) AS end"),
+        F.struct(*spans.columns).alias("span"),
+    )
+
+
 def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

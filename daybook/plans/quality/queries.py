@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook import journal
 from daybook.clock import RUN_AT
 from daybook.jobs import build
-from daybook.jobs.concurrency import for_each
-from daybook.operators import audits, facts, logbook, staging, watch
+from daybook.jobs.concurrency import for_each, together
+from daybook.operators import audits, expectations, facts, logbook, staging, watch
 from daybook.plans.lineage import Lineage
 from daybook.sources.feeds import Feeds
 from daybook.sources.scratch import materialize
@@ -21,26 +21,27 @@ def quality_report(
 ) -> DataFrame:
     """Run every check on everyone's staged and fact tables, and store the report: one row per check."""
     tables, warehouse = Lineage(spark, data_dir, run_at), Warehouse.at(spark, output)
-    for_each(spark, ("logbook", "plan_history", "goals_history"), tables.materialize)
-    daily = materialize(tables.daily_facts, "daily-facts")
-    fact_tables = {
-        "daily_facts": daily,
-        "exercise_sessions": facts.exercise_sessions(tables.logbook.where(f"table_name = '{staging.SETS}'")),
-        "weekly_training": facts.weekly_training(daily),
-    }
-    plan, goals = staging.stage_plan(tables.plan_history), staging.stage_goals(tables.goals_history)
-    found = [
-        build.staged_offences(tables.logbook, plan, goals),
-        *(build.fact_offences(name, rows) for name, rows in fact_tables.items()),
-    ]
-    build.store_report(warehouse, reduce(DataFrame.union, found), [*staging.ALL_TABLES, *fact_tables])
+    for_each(spark, ("logbook", "current_settings"), tables.materialize)
+
+    def in_staged_tables() -> list[DataFrame]:
+        plan, goals = staging.stage_plan(tables.plan_history), staging.stage_goals(tables.goals_history)
+        return [materialize(expectations.staged_offences(tables.logbook, plan, goals), "offences")]
+
+    def in_fact_tables() -> list[DataFrame]:
+        daily = materialize(tables.daily_facts, "daily-facts")
+        sessions = facts.exercise_sessions(tables.logbook.where(f"table_name = '{staging.SETS}'"))
+        built = {"daily_facts": daily, "exercise_sessions": sessions, "weekly_training": facts.weekly_training(daily)}
+        return [expectations.fact_offences(name, rows) for name, rows in built.items()]
+
+    staged, built = together(spark, in_staged_tables, in_fact_tables)
+    build.store_report(warehouse, reduce(DataFrame.union, staged + built), [*staging.ALL_TABLES, *build.FACT_INPUTS])
     return warehouse.read("quality_report")
 
 
 def range_violations(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Every staged value outside its plausible range, with the note to fix."""
     tables = Lineage(spark, data_dir, run_at)
-    goals = audits.as_note_rows(staging.stage_goals(tables.goals_history), journal.GOALS_NOTE)
+    goals = expectations.as_note_rows(staging.stage_goals(tables.goals_history), journal.GOALS_NOTE)
     in_notes = audits.range_violations(tables.logbook, *staging.NOTE_TABLES)
     return in_notes.union(audits.range_violations(goals, staging.GOALS))
 

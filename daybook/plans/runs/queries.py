@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.clock import RUN_AT
 from daybook.functions.text import first_label
 from daybook.jobs import build, notes, refresh
-from daybook.jobs.concurrency import for_each
+from daybook.jobs.concurrency import together
 from daybook.jobs.daily import DailyRun
 from daybook.journal import SETTINGS
 from daybook.operators import checks, facts, sync
@@ -98,8 +98,11 @@ def late_note_refresh(
 ) -> DataFrame:
     """Store the daily table, refresh it after the note changes have synced, and list the days that differ."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, output)
-    old = refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), run_at)
-    notes.sync_journals(warehouse, feeds)
+    old, _ = together(
+        spark,
+        lambda: refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), run_at),
+        lambda: notes.sync_journals(warehouse, feeds),
+    )
     new = refresh.refresh_daily_facts(warehouse, feeds, notes.stored_notes(warehouse), run_at + refresh_after)
     return sync.restated_days(old, new)
 
@@ -109,11 +112,7 @@ def dashboard_export(
 ) -> DataFrame:
     """Render the three fact tables as dashboard notes in each person's stored journal, and return the notes."""
     tables, warehouse = Lineage(spark, data_dir, run_at), Warehouse.at(spark, output)
-    preparations = {
-        "journals": lambda: notes.adopt_journals(warehouse, tables.feeds),
-        "daily": lambda: tables.materialize("daily_facts"),
-    }
-    for_each(spark, preparations, lambda name: preparations[name]())
+    together(spark, lambda: notes.adopt_journals(warehouse, tables.feeds), lambda: tables.materialize("daily_facts"))
     daily = tables.daily_facts
     pages = notes.export_dashboards(warehouse, daily, tables.exercise_sessions, facts.weekly_training(daily), run_at)
     return pages.select(*JOURNAL_NOTES)

@@ -131,9 +131,11 @@ FOOD_BUDGET = {
     **_of_type("double", "kcal_left", "protein_left"),
     "food_status": "string",
 }
-# Parquet can skip pages on a date but not on a zone-less timestamp, so these two carry the date as well.
+# Parquet can skip pages on a date but not on a zone-less timestamp, so these three carry the date as well.
 LIVE_SLEEP_SESSIONS = {**SLEEP_SESSIONS, "date": "date"}
 LIVE_PLAN_LOADS = {**PLAN_LOADS, "date": "date"}
+LIVE_GOAL_LOADS = {**GOAL_LOADS, "date": "date"}
+# A later change is computed from the estimate before rounding, so the stream has to keep it.
 LIVE_EXERCISE_SESSIONS = {**EXERCISE_SESSIONS, "unrounded_1rm_kg": "double"}
 NOTE_ALERTS = {
     "change_id": "bigint",

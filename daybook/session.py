@@ -8,12 +8,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # One shared account can own a third of a table, so a split hot partition is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily rows compress to a few bytes but take real work, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The jobs share their parsing and roll-up stages; keep the compiled code of all of them.
+    # The jobs share their parsing and roll-up stages; compile each once, wherever in a plan it turns up.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Every adaptive re-plan describes the whole plan anew; the long form of that is slow for deep plans.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression is a third of the cost of building a plan.

@@ -15,7 +15,9 @@ FEEDS = {
     "wearable_samples": schemas.WEARABLE_SAMPLES,
 }
 
-_LOAD_FEEDS = {"plan": "plan_loads", "goals": "goal_loads"}
+# The feed that records what earlier runs saw of each setting.
+LOAD_FEEDS = {"plan": "plan_loads", "goals": "goal_loads"}
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -40,7 +42,7 @@ class Feeds:
 
     def loads(self, setting: str) -> DataFrame:
         """What earlier runs saw of the ``plan`` or the ``goals``; a new installation has no such feed."""
-        return self.read_optional(_LOAD_FEEDS[setting])
+        return self.read_optional(LOAD_FEEDS[setting])
 
     def _path(self, feed: str) -> str:
         return f"{self._data_dir}/{feed}.parquet"

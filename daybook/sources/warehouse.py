@@ -47,6 +47,8 @@ TABLES = {
     "live_food_budget": Layout(schemas.FOOD_BUDGET, _PERSON_DAY),
     "live_plan_loads": Layout(schemas.LIVE_PLAN_LOADS, ("person_id", "loaded_at"), sort_by="date"),
     "live_plan_history": Layout(schemas.PLAN_HISTORY, _VERSION),
+    "live_goals_loads": Layout(schemas.LIVE_GOAL_LOADS, ("person_id", "loaded_at"), sort_by="date"),
+    "live_goals_history": Layout(schemas.GOALS_HISTORY, _VERSION),
     "live_exercise_sessions": Layout(schemas.LIVE_EXERCISE_SESSIONS, (*_PERSON_DAY, "exercise")),
     "note_alerts": Layout(schemas.NOTE_ALERTS, ("change_id",)),
 }

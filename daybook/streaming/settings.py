@@ -1,24 +1,24 @@
-"""The stream of plan loads."""
+"""Streams of plan and goal loads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook import schemas
-from daybook.journal import WEEKDAYS
+from daybook.journal import SETTINGS
 from daybook.operators import history
 from daybook.skew import balanced_join
+from daybook.sources.feeds import FEEDS, LOAD_FEEDS
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
 
 
-def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Keep ``live_plan_history`` current, reworking each person's history only from their earliest new load.
+def start_history(setting: str, inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
+    """Keep the live history of the ``plan`` or the ``goals`` current.
 
-    The loads are stored too: one that changed nothing at the time opens a version once a late, different
-    load slips in before it.
+    A person's history is reworked only from their earliest new load on. The loads are stored too: one that
+    changed nothing at the time opens a version once a late, different load slips in before it.
     """
-    loads, versions = warehouse.table("live_plan_loads"), warehouse.table("live_plan_history")
+    loads, versions = warehouse.table(f"live_{setting}_loads"), warehouse.table(f"live_{setting}_history")
 
     def merge(arrived: DataFrame, label: str) -> None:
         if (earliest := first_day(arrived, "loaded_at")) is None:
@@ -31,7 +31,7 @@ def start_plan_history(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         recent = loads.read(people).where(F.col("date") >= earliest).drop("date")
         from_then_on = balanced_join(recent, since, ["person_id"]).where("loaded_at >= since")
         observations = in_force_before.unionByName(from_then_on.withColumnRenamed("loaded_at", "observed_at"))
-        versions.revise(affected, history.replay(observations, WEEKDAYS), label)
+        versions.revise(affected, history.replay(observations, SETTINGS[setting]), label)
 
-    arriving = inbox.read(warehouse.spark, schemas.PLAN_LOADS)
-    return start(arriving, inbox, warehouse, "plan_history", from_stored_batch(warehouse, merge))
+    arriving = inbox.read(warehouse.spark, FEEDS[LOAD_FEEDS[setting]])
+    return start(arriving, inbox, warehouse, f"{setting}_history", from_stored_batch(warehouse, merge))

@@ -54,6 +54,7 @@ def test_flag_overlapped(spark, slice_width):
 def test_summarize_points(spark, unit):
     rng = random.Random(2)
     spans = [(*span[:2], span[2] * unit, span[3] * unit) for span in random_spans([0, 1, 14, 15, 16, 100, 255, 900])]
+    spans += [(1000 + person, person, -(10**17), 10**17) for person in (1, 99)]
     points = [(rng.randrange(1, 6), rng.randrange(-500, 500) * unit, float(rng.randrange(200))) for _ in range(1500)]
 
     def summary(span):

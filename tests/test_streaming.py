@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from daybook import schemas
 from daybook.jobs.notes import stored_notes
-from daybook.journal import WEEKDAYS
+from daybook.journal import SETTINGS
 from daybook.operators import devices, extract, facts, history, staging, watch
 from daybook.plans.extraction.queries import note_changes_merge
 from daybook.plans.lineage import Lineage
+from daybook.sources.feeds import LOAD_FEEDS
 from daybook.sources.folders import Folder
-from daybook.streaming import food, notes, plans, wearables
+from daybook.streaming import food, notes, settings, wearables
 from daybook.streaming.runtime import Inbox
 from tests.messy import write_messy_feeds
 from tests.support import SAVED_AT, arrow_table, assert_same_rows, front_matter, rows
@@ -84,10 +85,11 @@ def test_food_budget(stream, thirds, tables):
     assert_same_rows(rows(stored, *columns), rows(tables.judged_days.where("has_food"), *columns))
 
 
-def test_plan_history(stream, thirds, tables):
-    stored = stream(plans.start_plan_history, thirds("plan_loads"), "live_plan_history")
-    loads = tables.feeds.read("plan_loads").withColumnRenamed("loaded_at", "observed_at")
-    assert_same_rows(rows(stored), rows(history.replay(loads, WEEKDAYS)))
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_history(stream, thirds, tables, setting):
+    stored = stream(partial(settings.start_history, setting), thirds(LOAD_FEEDS[setting]), f"live_{setting}_history")
+    loads = tables.feeds.loads(setting).withColumnRenamed("loaded_at", "observed_at")
+    assert_same_rows(rows(stored), rows(history.replay(loads, SETTINGS[setting])))
 
 
 def test_exercise_sessions(spark, stream, thirds, tables, warehouse, data_dir):
