@@ -80,16 +80,12 @@ class StoredInputs:
             staging.PLAN: staging.stage_plan(self._histories["plan"]),
             staging.GOALS: staging.stage_goals(self._histories["goals"]),
         }
-        self._logbook = logbook.stack({name: self.staged[name] for name in staging.NOTE_TABLES})
-
-    def offences(self) -> DataFrame:
-        """The offences in the six staged tables."""
-        return expectations.staged_offences(self._logbook, self.staged[staging.PLAN], self.staged[staging.GOALS])
 
     def daily_facts(self, today: date) -> DataFrame:
         """The daily table, judged by the stored histories."""
         settings = timeline.settings_periods(*map(history.as_observations, self._histories.values()))
-        return facts.daily_facts(days.logged_days(self._logbook, self._food_days), settings, today)
+        entries = logbook.stack({name: self.staged[name] for name in staging.NOTE_TABLES})
+        return facts.daily_facts(days.logged_days(entries, self._food_days), settings, today)
 
     def exercise_sessions(self) -> DataFrame:
         """The progression table."""
@@ -105,9 +101,11 @@ def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame |
     for name, rows in inputs.staged.items():
         rows.createOrReplaceTempView(name)
 
-    with materialized(warehouse.spark, inputs.offences(), "offences") as input_offences:
+    # Offences are few and scattered; without rebalancing, every scanning task would write a tiny file.
+    found = expectations.offences_in(inputs.staged).hint("rebalance")
+    with materialized(warehouse.spark, found, "offences") as input_offences:
         drafts = _draft_facts(warehouse, inputs, today, gate, input_offences.where(F.col("severity") == checks.ERROR))
-        in_drafts = (expectations.fact_offences(name, draft.rows) for name, draft in drafts.items())
+        in_drafts = (expectations.offences_in({name: draft.rows}) for name, draft in drafts.items())
         warehouse.table("offences").replace(reduce(DataFrame.union, in_drafts, input_offences))
 
     report = store_report(warehouse, warehouse.read("offences"), [*staging.ALL_TABLES, *drafts])
@@ -122,7 +120,7 @@ def publish_checked(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFra
     """Replace one fact table if it passes its own checks, and return it as stored."""
     table = warehouse.table(name)
     draft = table.draft(rows)
-    if not expectations.fact_offences(name, draft.rows).isEmpty():
+    if not expectations.offences_in({name: draft.rows}).isEmpty():
         raise FailedChecksError(f"{name} fails its checks; the rejected rows are in version {draft.version}")
     table.publish(draft)
     return draft.rows

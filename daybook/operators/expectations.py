@@ -1,6 +1,7 @@
 """What the staged tables, the fact tables and the incoming feeds are expected to hold."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,23 +82,17 @@ def checks_on(tables: Iterable[str], checks: Sequence[Check] = (*STAGED_CHECKS,
     return [check for check in checks if check.table in names]
 
 
-def as_note_rows(versions: DataFrame, note_path: str) -> DataFrame:
-    """Give versions of a setting the ``file`` and ``date`` by which an offence in them is located."""
-    return versions.withColumns({"date": F.to_date("version_from"), "file": F.lit(note_path)})
+def with_whereabouts(name: str, rows: DataFrame) -> DataFrame:
+    """Give the versions of a staged setting a ``file`` and a ``date``, which the other staged tables have."""
+    if note := {staging.PLAN: PLAN_NOTE, staging.GOALS: GOALS_NOTE}.get(name):
+        return rows.withColumns({"date": F.to_date("version_from"), "file": F.lit(note)})
+    return rows
 
 
-def staged_offences(logbook: DataFrame, plan: DataFrame, goals: DataFrame) -> DataFrame:
-    """The offences in the six staged tables."""
-    return (
-        offences(logbook, checks_on(staging.NOTE_TABLES))
-        .union(offences(as_note_rows(plan, PLAN_NOTE), checks_on([staging.PLAN])))
-        .union(offences(as_note_rows(goals, GOALS_NOTE), checks_on([staging.GOALS])))
-    )
-
-
-def fact_offences(name: str, rows: DataFrame) -> DataFrame:
-    """The offences in one fact table."""
-    return offences(rows, checks_on([name]))
+def offences_in(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The offences in staged or fact tables, given by name."""
+    found = (offences(with_whereabouts(name, rows), checks_on([name])) for name, rows in tables.items())
+    return reduce(DataFrame.union, found)
 
 
 def plausible(column: str, like: str | None = None) -> Column:

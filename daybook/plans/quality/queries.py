@@ -1,7 +1,6 @@
 """Queries about the state of the data."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,8 @@ from daybook import journal
 from daybook.clock import RUN_AT
 from daybook.jobs import build
 from daybook.jobs.concurrency import for_each, together
-from daybook.operators import audits, expectations, facts, logbook, staging, watch
+from daybook.operators import audits, facts, logbook, staging, watch
+from daybook.operators.expectations import offences_in, with_whereabouts
 from daybook.plans.lineage import Lineage
 from daybook.sources.feeds import Feeds
 from daybook.sources.scratch import materialize
@@ -22,26 +22,27 @@ def quality_report(
     """Run every check on everyone's staged and fact tables, and store the report: one row per check."""
     tables, warehouse = Lineage(spark, data_dir, run_at), Warehouse.at(spark, output)
     for_each(spark, ("logbook", "current_settings"), tables.materialize)
+    from_notes = {name: tables.logbook.where(f"table_name = '{name}'") for name in staging.NOTE_TABLES}
 
-    def in_staged_tables() -> list[DataFrame]:
+    def in_staged_tables() -> DataFrame:
         plan, goals = staging.stage_plan(tables.plan_history), staging.stage_goals(tables.goals_history)
-        return [materialize(expectations.staged_offences(tables.logbook, plan, goals), "offences")]
+        found = offences_in({**from_notes, staging.PLAN: plan, staging.GOALS: goals})
+        return materialize(found.hint("rebalance"), "offences")
 
-    def in_fact_tables() -> list[DataFrame]:
+    def in_fact_tables() -> DataFrame:
         daily = materialize(tables.daily_facts, "daily-facts")
-        sessions = facts.exercise_sessions(tables.logbook.where(f"table_name = '{staging.SETS}'"))
-        built = {"daily_facts": daily, "exercise_sessions": sessions, "weekly_training": facts.weekly_training(daily)}
-        return [expectations.fact_offences(name, rows) for name, rows in built.items()]
+        sessions, weeks = facts.exercise_sessions(from_notes[staging.SETS]), facts.weekly_training(daily)
+        return offences_in({"daily_facts": daily, "exercise_sessions": sessions, "weekly_training": weeks})
 
     staged, built = together(spark, in_staged_tables, in_fact_tables)
-    build.store_report(warehouse, reduce(DataFrame.union, staged + built), [*staging.ALL_TABLES, *build.FACT_INPUTS])
+    build.store_report(warehouse, staged.union(built), [*staging.ALL_TABLES, *build.FACT_INPUTS])
     return warehouse.read("quality_report")
 
 
 def range_violations(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Every staged value outside its plausible range, with the note to fix."""
     tables = Lineage(spark, data_dir, run_at)
-    goals = expectations.as_note_rows(staging.stage_goals(tables.goals_history), journal.GOALS_NOTE)
+    goals = with_whereabouts(staging.GOALS, staging.stage_goals(tables.goals_history))
     in_notes = audits.range_violations(tables.logbook, *staging.NOTE_TABLES)
     return in_notes.union(audits.range_violations(goals, staging.GOALS))
 

@@ -13,7 +13,7 @@ from daybook.jobs import build, notes, refresh
 from daybook.jobs.concurrency import together
 from daybook.jobs.daily import DailyRun
 from daybook.journal import SETTINGS
-from daybook.operators import checks, facts, sync
+from daybook.operators import checks, expectations, facts, sync
 from daybook.plans.lineage import Lineage
 from daybook.schemas import JOURNAL_NOTES, literal_rows
 from daybook.sources.feeds import Feeds
@@ -70,7 +70,7 @@ def gated_build(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, o
     """Build twice behind the all-or-nothing gate: first without the people who have errors, then with everyone."""
     warehouse = Warehouse.at(spark, output)
     DailyRun(Feeds(spark, data_dir), warehouse, run_at).run(last_step="goals")
-    errors = build.StoredInputs(warehouse).offences().where(F.col("severity") == checks.ERROR)
+    errors = expectations.offences_in(build.StoredInputs(warehouse).staged).where(F.col("severity") == checks.ERROR)
     offenders = materialize(errors.select("person_id").distinct(), "offenders")
     outcomes = []
     for number, leave_out in enumerate([offenders, None], start=1):

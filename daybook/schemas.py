@@ -173,4 +173,5 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
     """A table of a few given rows of text and numbers, held in the plan so that no Python worker starts."""
     records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>")))
+    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -9,7 +9,8 @@ class Folder:
     """A folder on the storage that the session is configured for: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,8 +25,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # One call into the JVM for all names: a long-running stream leaves thousands of them.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def touched_at(self, name: str) -> dict[str, float]:
         """For each subfolder that holds this file, when it was last written, on the storage's own clock."""

@@ -111,10 +111,11 @@ class StoredTable:
         differences = before.join(after, self.key, "full").where("before IS DISTINCT FROM after")
         self._patch(differences.selectExpr(*self.key, "after.*", "after IS NULL AS _deleted"), label)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders from before the latest full write, which a retention policy may remove."""
-        current = self._current_versions()
-        return [self._folder(version) for version in self._versions.names() if current and version < current[0]]
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers from before the latest full write, which a retention policy may remove."""
+        oldest_in_use = min(self._current_versions(), default="")
+        folders = [self._folder(name) for name in self._versions.names() if name < oldest_in_use]
+        return folders + [f"{self.path}/published/{name}" for name in self._markers.names() if name < oldest_in_use]
 
     def _patch(self, changes: DataFrame, label: str) -> None:
         if not self.key:

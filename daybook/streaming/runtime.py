@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,6 +77,9 @@ def from_stored_batch(warehouse: Warehouse, write: BatchWriter) -> BatchWriter:
     return write_stored
 
 
-def first_day(rows: DataFrame, moment: Column | str) -> date | None:
-    """The earliest day that a batch bears on, so that older stored rows need not be read. None without rows."""
-    return rows.agg(F.to_date(F.min(moment))).first()[0]
+def first_day(rows: DataFrame, moment: str) -> str | None:
+    """The earliest day that a batch bears on, so that older stored rows need not be read. None without rows.
+
+    It is given as text, because a junk timestamp can lie outside the dates that Python handles.
+    """
+    return rows.agg(F.to_date(F.min(moment)).cast("string")).first()[0]

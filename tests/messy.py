@@ -188,4 +188,7 @@ def _samples(rng: random.Random) -> list[tuple]:
                 datetime.combine(end.date(), datetime.min.time()) + timedelta(hours=rng.choice([24, 29.5, 29.5, 30])),
             )
         )
-    return samples
+    # A device that has lost its clock.
+    dawn, later = datetime.min, datetime(1970, 1, 1)
+    unset = [(-n, 40, "watch", kind, None, dawn, later, 60.0, None, None, later) for n, kind in enumerate(_LABELS, 1)]
+    return samples + unset

@@ -1,10 +1,13 @@
 """The commands around the daily run."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from daybook.cli import main
+from daybook.plans.catalogue import ready_made_queries
 from tests.support import data_set, rows, write_feeds
 
 RUN_AT = ("--run-at", "2026-03-03T06:00")
@@ -65,3 +68,8 @@ def test_a_stream_takes_in_what_has_arrived_and_ends(spark, warehouse, tmp_path,
 def test_bad_arguments_are_refused_before_anything_runs(command):
     with pytest.raises(SystemExit):
         main(command.split())
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"(?m)^\| `(\w+)` \|", guide)) == set(ready_made_queries())

@@ -86,7 +86,9 @@ def test_many_patches_are_folded_into_one_version(table, records):
         table.upsert(records((0, str(number)), (number + 1, "new")))
     assert not any("patch" in Path(file).parent.name for file in table.read().inputFiles())
     assert rows(table.read()) == [(0, "3"), *((number, "new") for number in range(1, 5))]
-    assert len(table.superseded_folders()) == 4
+    everything = {str(path) for path in Path(table.path).glob("*/0*")}
+    still_needed = {Path(path).name for path in everything - set(table.superseded_paths())}
+    assert still_needed == {"00000005-full", "00000005-full@"}
 
 
 def test_only_one_run_holds_an_output_and_a_failure_frees_it(spark, tmp_path):
