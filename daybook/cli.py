@@ -14,8 +14,9 @@ from daybook.jobs.daily import STEPS, DailyRun
 from daybook.jobs.snapshots import StaleRunError
 from daybook.plans.catalogue import ready_made_queries
 from daybook.plans.lineage import Lineage
-from daybook.session import build_session
+from daybook.session import build_session, session_defaults, sized_for
 from daybook.sources.feeds import Feeds
+from daybook.sources.folders import Folder
 from daybook.sources.journal_files import write_journal_files
 from daybook.sources.lease import OutputBusyError, sole_writer
 from daybook.sources.warehouse import Warehouse
@@ -49,7 +50,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
-        return args.command(build_session(), args) or 0
+        spark = build_session()
+        with session_defaults(spark, _shuffle_settings(spark, args)):
+            return args.command(spark, args) or 0
     except (OutputBusyError, StaleRunError) as refusal:
         log.error("refused: %s", refusal)
     except Exception:
@@ -57,6 +60,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1
 
 
+def _shuffle_settings(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
+    """The size of the feeds says nothing about how much a scan or a stream will get to read."""
+    return {} if args.command in (_scan, _stream) else sized_for(spark, Folder(spark, args.input).size_in_bytes())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Do the daily run: extract, import food, update the histories, check and publish."""
     warehouse = Warehouse(spark, args.output)

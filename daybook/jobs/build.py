@@ -111,8 +111,7 @@ def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame |
     report = store_report(warehouse, warehouse.read("offences"), [*staging.ALL_TABLES, *drafts])
     result = BuildResult(report, _publish_passing(warehouse, drafts, report))
     if result.failed:
-        blocked = ", ".join(name for name in FACT_INPUTS if name not in result.published)
-        log.error("the build failed its checks; fact tables that keep their earlier content: %s", blocked or "none")
+        log.error("the build failed; the table offences lists what to fix")
     return result
 
 
@@ -130,9 +129,9 @@ def store_report(warehouse: Warehouse, offences: DataFrame, tables: Sequence[str
     """Store the report on the checks of these tables, and return its rows: one per check."""
     report = checks.report(offences, expectations.checks_on(tables)).collect()
     warehouse.table("quality_report").replace(schemas.literal_rows(warehouse.spark, report, schemas.QUALITY_REPORT))
-    for check in report:
-        if check.failures:
-            log.warning("%(status)s: %(table_name)s.%(column_name)s %(check_kind)s, %(failures)d", check.asDict())
+    for check in sorted(check for check in report if check.failures):
+        level = logging.ERROR if check.status == checks.ERROR else logging.WARNING
+        log.log(level, "%(table_name)s.%(column_name)s fails %(check_kind)s %(failures)d times", check.asDict())
     return report
 
 
@@ -170,7 +169,10 @@ def _publish_passing(warehouse: Warehouse, drafts: Mapping[str, Draft], report:
     if "daily_facts" in faulty:
         faulty.add("weekly_training")
     passing = frozenset(drafts.keys() - faulty)
-    for name in sorted(passing):
-        warehouse.table(name).publish(drafts[name])
-        log.info("published %d rows of %s", drafts[name].row_count, name)
+    for name in FACT_INPUTS:
+        if name in passing:
+            warehouse.table(name).publish(drafts[name])
+            log.info("published %d rows of %s", drafts[name].row_count, name)
+        else:
+            log.error("%s is blocked and keeps its earlier content", name)
     return passing

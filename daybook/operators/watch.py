@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook import journal, schemas
-from daybook.functions.dates import whole_minutes
+from daybook.functions.dates import epoch_micros, whole_minutes
 from daybook.functions.numbers import round_total
 from daybook.operators.days import PERSON_DAY
 from daybook.skew import without_copies
@@ -68,13 +68,14 @@ def render_notes(counted: DataFrame) -> DataFrame:
 
 def _readings(counted: DataFrame, *extra: Column) -> DataFrame:
     """Each sample once, cut down to what it adds to its day so that little is shuffled."""
+    is_resting_rate = F.expr("sample_type = 'resting_hr' AND sample_value IS NOT NULL")
     readings = counted.select(
         "sample_id",
         *PERSON_DAY,
         F.when(is_sleep_except(IN_BED, AWAKE), whole_minutes("start_ts", "end_ts")).alias("asleep_min"),
         F.expr("if(sample_type = 'steps', sample_value, NULL) AS step_count"),
-        F.expr("if(sample_type = 'resting_hr', sample_value, NULL) AS resting_rate"),
-        F.expr("if(sample_type = 'resting_hr' AND sample_value IS NOT NULL, end_ts, NULL) AS resting_at"),
+        F.when(is_resting_rate, F.col("sample_value")).alias("resting_rate"),
+        F.when(is_resting_rate, epoch_micros("end_ts")).alias("resting_at"),
         F.expr("sample_type = 'workout' AS is_workout"),
         *extra,
     )
@@ -82,7 +83,8 @@ def _readings(counted: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _daily_figures() -> list[Column]:
-    latest_rate = F.expr("max_by(resting_rate, if(resting_at IS NULL, NULL, (resting_at, sample_id)))")
+    # Time, then id, as one number: ordering by a struct would turn the hash aggregation into a sort.
+    latest_rate = F.expr(f"max_by(resting_rate, resting_at * {2**64}BD + sample_id)")
     return [
         F.count("*").alias("samples"),
         # A tenth of an hour is six minutes; whole numbers round an exact half without any doubt.

@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed input per shuffle partition. Parsed rows take several times as much.
+_INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -26,6 +29,12 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sized_for(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings that give an input of this size enough shuffle partitions; Spark merges those that stay small."""
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_PARTITION)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, apply those of the settings that the session's owner has left open."""

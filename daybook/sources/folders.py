@@ -23,6 +23,10 @@ class Folder:
         """Whether anything is stored under this path."""
         return self._files.exists(self._path)
 
+    def size_in_bytes(self) -> int:
+        """The size of all files under this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():

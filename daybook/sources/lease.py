@@ -1,14 +1,18 @@
 """One writer at a time on an output folder."""
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from daybook.sources.folders import Folder, TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 _SIGN_OF_LIFE = "alive"
 _RENEWALS_PER_TERM = 5
 
@@ -31,7 +35,10 @@ def sole_writer(spark: SparkSession, root: str, term: timedelta = timedelta(minu
 
     def renew() -> None:
         while not finished.wait(term.total_seconds() / _RENEWALS_PER_TERM):
-            own.touch(_SIGN_OF_LIFE)
+            try:
+                own.touch(_SIGN_OF_LIFE)
+            except Py4JJavaError:
+                log.exception("could not renew the lease on %s; trying again", root)
 
     own.touch(_SIGN_OF_LIFE)
     renewer = threading.Thread(target=renew, name="daybook-lease", daemon=True)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook import schemas
 from daybook.operators import facts, food, timeline
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, start
+from daybook.streaming.runtime import Inbox, from_stored_batch, start
 
 
 def start_food_budget(
@@ -23,10 +23,11 @@ def start_food_budget(
     table = warehouse.table("live_food_budget")
 
     def judge(totals: DataFrame, label: str) -> None:
-        table.upsert(food_budget(food.since_linked(totals, people), periods), label)
+        theirs = periods.join(totals.select("person_id").distinct(), "person_id", "left_semi")
+        table.upsert(food_budget(food.since_linked(totals, people), theirs), label)
 
     entries = inbox.read(warehouse.spark, schemas.FOOD_ENTRIES).where(F.col("entry_date") <= until)
-    return start(food.day_totals(entries), inbox, warehouse, "food_budget", judge)
+    return start(food.day_totals(entries), inbox, warehouse, "food_budget", from_stored_batch(warehouse, judge))
 
 
 def food_budget(food_days: DataFrame, periods: DataFrame) -> DataFrame:

@@ -93,6 +93,7 @@ def test_front_matter_rows_agree_with_looking_a_key_up(spark):
 
 
 def test_fields_are_what_the_plain_pattern_finds_in_random_text(spark):
+    # The definition of a field, as a pattern that is simple but slow on padded text.
     plain = re.compile(r"^\s*[-*]\s*([^:\n]+?)::[ \t]*(.*)$", re.MULTILINE)
     rng = random.Random(1)
     pieces = ["-", "*", " ", "\n", "\n", "::", ":", "a", "ż", "\t", "\xa0", "\N{LINE SEPARATOR}", "\x85"]

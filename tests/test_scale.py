@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.plans.catalogue import ready_made_queries
 from daybook.plans.lineage import Lineage
 from daybook.skew import balanced_join
-from tests.support import data_set
+from tests.support import assert_same_rows, data_set
 
 QUERIES = ready_made_queries()
 
@@ -64,6 +64,11 @@ def test_filters_and_columns_reach_the_scan(large, capsys):
     assert "EqualTo(sample_type,sleep)" in episodes and "synced_at" not in episodes
 
 
+def test_leaders_are_picked_before_the_ranking_shuffle(spark, capsys):
+    plan = plan_of(QUERIES["exercise_leaderboard"](spark, data_set("sf0.001")), capsys)
+    assert count_of("WindowGroupLimit", plan) == 2
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(large, capsys):
     key = "if(id % 3 = 0, 0, id % 1000) AS key"
     skewed = large.range(300_000, numPartitions=16).selectExpr(key, "xxhash64(id) AS x")
@@ -71,3 +76,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(large, capsys):
     below_top = joined.groupBy("key").agg(F.count_if(F.col("x") < F.col("top")))
     assert sum(count for _, count in below_top.collect()) == 300_000 - 1000
     assert "skew=true" in plan_of(below_top, capsys)
+
+
+def test_a_result_is_recomputed_after_all_shuffle_output_is_lost(spark):
+    index = QUERIES["lifter_strength_index"](spark, data_set("sf0.001"))
+    before = index.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(index.collect(), before)
+    assert spark._jsc.getPersistentRDDs().isEmpty()
