@@ -42,9 +42,10 @@ def flag_overlapped(spans: DataFrame, covers: Column, slice_width: timedelta = t
     Touching is not overlapping. A span is overlapped exactly if the furthest end among the covers that
     start before its end lies after its start, so a running maximum answers it.
     """
+    at = F.when(covers, F.col("start") + 1).otherwise(F.col("end"))
     events = _shared(spans).withColumns(
-        {"at": F.when(covers, F.col("start") + 1).otherwise(F.col("end")), "cover_end": F.when(covers, F.col("end"))}
-    ).withColumn("slice", slice_start(F.col("at"), in_micros(slice_width)))
+        {"at": at, "slice": slice_start(at, in_micros(slice_width)), "cover_end": F.when(covers, F.col("end"))}
+    )
     earlier_slices = _rows_before(Window.partitionBy("person_id").orderBy("slice"))
     carried_in = (
         events.groupBy("person_id", "slice")
@@ -65,23 +66,8 @@ def summarize_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     cut along slices no wider than itself, so that every piece is the beginning or the end of a slice and
     running totals answer it. The work is linear even where thousands of spans share the same points.
     """
-    points = _shared(points)
-    # The largest power of 16 that fits into the span.
-    width = F.expr(f"shiftleft(1L, least({_WIDEST_SLICE_BITS}, 4 * (length(hex(end - start + 1)) - 1)))")
-    sized = _clip_to_points(_shared(spans), points).withColumn("width", width)
-    slices = F.sequence(slice_start(F.col("start"), F.col("width")), "end", "width")
-    pieces = sized.withColumn("slice", F.explode(slices)).selectExpr(
-        "person_id", "width", "slice", "span", "start > slice AS is_ending", "if(start > slice, start, end) AS at"
-    )
-    # A point is needed once for each width in use around its time, and not at all far from any span.
-    widest = 1 << _WIDEST_SLICE_BITS
-    widths = pieces.select("person_id", slice_start(F.col("slice"), widest).alias("around"), "width").distinct()
-    placed = (
-        points.withColumn("around", slice_start(F.col("at"), widest))
-        .join(widths, ["person_id", "around"])
-        .withColumn("slice", slice_start(F.col("at"), F.col("width")))
-    )
-
+    pieces = _cut_into_slice_ends(_clip_to_points(_shared(spans), _shared(points)))
+    placed = _place_in_slices(_shared(points), pieces)
     in_slice = Window.partitionBy("person_id", "width", "slice")
 
     def over_piece(aggregate: Column) -> Column:
@@ -126,6 +112,30 @@ def _clip_to_points(spans: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def _cut_into_slice_ends(spans: DataFrame) -> DataFrame:
+    """One piece per slice of a span: the slice from ``at`` on if it ``is_ending``, else the slice up to ``at``."""
+    # The largest power of 16 that fits into the span.
+    width = F.expr(f"shiftleft(1L, least({_WIDEST_SLICE_BITS}, 4 * (length(hex(end - start + 1)) - 1)))")
+    slices = F.sequence(slice_start(F.col("start"), F.col("width")), "end", "width")
+    return (
+        spans.withColumn("width", width)
+        .withColumn("slice", F.explode(slices))
+        .withColumn("is_ending", F.expr("start > slice"))
+        .selectExpr("person_id", "width", "slice", "span", "is_ending", "if(is_ending, start, end) AS at")
+    )
+
+
+def _place_in_slices(points: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each point once for each slice width in use around its time, and not at all if it is far from any span."""
+    widest = 1 << _WIDEST_SLICE_BITS
+    widths = pieces.select("person_id", slice_start(F.col("slice"), widest).alias("around"), "width").distinct()
+    return (
+        points.withColumn("around", slice_start(F.col("at"), widest))
+        .join(widths, ["person_id", "around"])
+        .withColumn("slice", slice_start(F.col("at"), F.col("width")))
+    )
+
+
 def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

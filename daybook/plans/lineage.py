@@ -29,90 +29,112 @@ class Lineage:
 
     @cached_property
     def people(self) -> DataFrame:
+        """Each person's account settings."""
         return self.feeds.read("people")
 
     @cached_property
     def samples(self) -> DataFrame:
+        """The raw wearable samples."""
         return self.feeds.read("wearable_samples")
 
     @cached_property
     def food_entries(self) -> DataFrame:
+        """The food diary; empty if it was not delivered."""
         return self.feeds.read_optional("food_entries")
 
     @cached_property
     def notes(self) -> DataFrame:
+        """Every journal file, ready to be parsed on all cores."""
         return spread_for_parsing(self.feeds.read("journal_notes"))
 
     @cached_property
     def checkins(self) -> DataFrame:
+        """The staged day notes."""
         return staging.stage_checkins(extract.raw_checkins(self.notes))
 
     @cached_property
     def health(self) -> DataFrame:
+        """The staged watch notes."""
         return staging.stage_health(extract.raw_health(self.notes))
 
     @cached_property
     def sets(self) -> DataFrame:
+        """The staged sets of the gym log."""
         return staging.stage_sets(extract.raw_sets(self.notes))
 
     @cached_property
     def workouts(self) -> DataFrame:
+        """The staged workout lines of the watch notes."""
         return staging.stage_workouts(extract.raw_workouts(self.notes))
 
     @cached_property
     def logbook(self) -> DataFrame:
+        """The four staged note tables in one, from a single pass over the notes."""
         return logbook.from_notes(self.notes)
 
     @cached_property
     def food_days(self) -> DataFrame:
+        """The imported food per person and day."""
         return food.daily_food(self.food_entries, self.people)
 
     @cached_property
     def named_food(self) -> DataFrame:
+        """The imported entries that name a food."""
         return food.named_entries(self.food_entries, self.people)
 
     @cached_property
     def current_settings(self) -> DataFrame:
+        """What the plan and goals notes say now."""
         return extract.current_settings(self.feeds.read("journal_notes"))
 
     @cached_property
     def plan_history(self) -> DataFrame:
+        """Every version of each plan, today's included."""
         return history.replay(self._observations("plan"), WEEKDAYS)
 
     @cached_property
     def goals_history(self) -> DataFrame:
+        """Every version of each person's targets, today's included."""
         return history.replay(self._observations("goals"), TARGETS)
 
     @cached_property
     def settings_periods(self) -> DataFrame:
+        """The plan and targets in force over each period of days."""
         return timeline.settings_periods(*map(self._earlier_observations, SETTINGS), self._observed_now)
 
     @cached_property
     def logged_days(self) -> DataFrame:
+        """The measures of each day with anything logged."""
         return days.logged_days(self.logbook, self.food_days)
 
     @cached_property
     def calendar(self) -> DataFrame:
+        """The logged days with their gaps filled, up to today."""
         return timeline.calendar(self.logged_days, self.today)
 
     @cached_property
     def wellbeing(self) -> DataFrame:
+        """The calendar of the people whose ratings and watch figures are unambiguous."""
         return timeline.unambiguous(self.calendar)
 
     @cached_property
     def planned_days(self) -> DataFrame:
+        """Everyone's calendar, judged by the plan."""
         return facts.judge_training(self.calendar, timeline.settings_periods(self._observations("plan")), self.today)
 
     @cached_property
     def judged_days(self) -> DataFrame:
+        """Everyone's calendar, judged by the plan and the targets."""
         return facts.judge_days(self.calendar, self.settings_periods, self.today)
 
     @cached_property
     def daily_facts(self) -> DataFrame:
+        """The daily fact table."""
         return facts.daily_facts(self.logged_days, self.settings_periods, self.today)
 
     @cached_property
     def exercise_sessions(self) -> DataFrame:
+        """The progression table."""
         return facts.exercise_sessions(self.sets)
 
     @cached_property

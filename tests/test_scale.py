@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.plans.catalogue import ready_made_queries
 from daybook.plans.lineage import Lineage
 from daybook.skew import balanced_join
+from daybook.sources.feeds import Feeds, spread_for_parsing
 from tests.support import assert_same_rows, data_set
 
 QUERIES = ready_made_queries()
@@ -85,3 +86,12 @@ def test_a_result_is_recomputed_after_all_shuffle_output_is_lost(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_same_rows(index.collect(), before)
     assert spark._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_notes_are_shuffled_for_parsing_only_if_their_files_are_too_few(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = Feeds(spark, data_set("sf0.001")).read("journal_notes")
+    assert spread_for_parsing(one_file).rdd.getNumPartitions() == cores
+    one_file.repartition(cores).write.parquet(str(tmp_path / "journal_notes.parquet"))
+    many_files = Feeds(spark, str(tmp_path)).read("journal_notes")
+    assert spread_for_parsing(many_files) is many_files
