@@ -66,4 +66,9 @@ def field_name(field: Column | str) -> Column:
 
 def field_value(field: Column | str) -> Column:
     """The trimmed value of one element of :func:`inline_fields`; it may be empty."""
-    return strip(F.substr(field, F.instr(field, "::") + 2))
+    return strip(untrimmed_field_value(field))
+
+
+def untrimmed_field_value(field: Column | str) -> Column:
+    """Everything after a field's colons, for readers that skip white space anyway."""
+    return F.substr(field, F.instr(field, "::") + 2)

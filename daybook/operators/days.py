@@ -18,10 +18,13 @@ PERSON_DAY = ["person_id", "date"]
 # The column of a logged day that says whether each source has a row for it.
 SOURCE_FLAGS = {"checkins": "has_checkin", "sets": "has_sets", "health": "has_health", "food": "has_food"}
 
+_NOTE_SOURCES = {"checkins": staging.CHECKINS, "sets": staging.SETS, "health": staging.HEALTH}
+_FIGURES = (*staging.CHECKIN_COLUMNS.values(), *HEALTH_KEYS)
+
 
 def daily_strength(sets: DataFrame) -> DataFrame:
     """Exercises, readable sets and lifted volume per day of the gym log."""
-    return sets.groupBy(PERSON_DAY).agg(*_strength_measures())
+    return sets.groupBy(PERSON_DAY).agg(F.count_distinct("exercise").alias("exercises"), *_set_totals())
 
 
 def cardio_minutes() -> Column:
@@ -31,7 +34,7 @@ def cardio_minutes() -> Column:
 
 def daily_cardio(workouts: DataFrame) -> DataFrame:
     """Cardio minutes, and the distance and calories of all sessions, per day with a watch workout."""
-    return workouts.groupBy(PERSON_DAY).agg(*_cardio_measures())
+    return workouts.groupBy(PERSON_DAY).agg(*_cardio_totals())
 
 
 def logged_days(logbook: DataFrame, food_days: DataFrame) -> DataFrame:
@@ -40,38 +43,39 @@ def logged_days(logbook: DataFrame, food_days: DataFrame) -> DataFrame:
     Sleep from the watch wins over typed sleep. ``has_rival_notes`` marks a day with two day notes or two
     watch notes, whose figures are ambiguous.
     """
-    food = food_days.selectExpr(*PERSON_DAY, "'staged_food' AS table_name", *(f"{n} AS eaten_{n}" for n in NUTRIENTS))
-    totals = (
-        logbook.unionByName(food, allowMissingColumns=True)
-        .groupBy(PERSON_DAY)
-        .agg(
-            *(F.expr(f"sum(int(table_name = 'staged_{source}')) AS {source}_rows") for source in SOURCE_FLAGS),
-            *(F.expr(f"max({name}) AS {name}") for name in (*staging.CHECKIN_COLUMNS.values(), *HEALTH_KEYS)),
-            *(F.expr(f"max(eaten_{name}) AS {name}") for name in NUTRIENTS),
-            *_strength_measures(),
-            *_cardio_measures(),
-        )
+    food = food_days.selectExpr(*PERSON_DAY, "1 AS food_rows", *NUTRIENTS)
+    shares = _by_exercise(logbook).unionByName(food, allowMissingColumns=True)
+    amounts = [name for name in shares.columns if name not in (*PERSON_DAY, "exercise", *_FIGURES)]
+    totals = shares.groupBy(PERSON_DAY).agg(
+        F.expr("count(exercise) AS exercises"), *_figures(), *(F.expr(f"sum({name}) AS {name}") for name in amounts)
     )
     return totals.withColumns(
         {
-            **{flag: F.expr(f"{source}_rows > 0") for source, flag in SOURCE_FLAGS.items()},
+            **{flag: F.expr(f"nvl({source}_rows, 0) > 0") for source, flag in SOURCE_FLAGS.items()},
             **{count: F.expr(f"if(sets_rows > 0, {count}, NULL)") for count in ("exercises", "sets")},
-            "has_rival_notes": F.expr("checkins_rows > 1 OR health_rows > 1"),
+            "has_rival_notes": F.expr("greatest(checkins_rows, health_rows, 0) > 1"),
             "sleep_h": F.coalesce("sleep_h", "sleep_h_manual"),
             "sleep_source": first_label({"watch": "sleep_h IS NOT NULL", "typed": "sleep_h_manual IS NOT NULL"}),
         }
     ).drop("sleep_h_manual", *(f"{source}_rows" for source in SOURCE_FLAGS))
 
 
-def _strength_measures() -> list[Column]:
-    return [
-        F.expr("count(DISTINCT exercise) AS exercises"),
-        F.expr("count(reps) AS sets"),
-        F.expr("sum(weight_kg * reps) AS volume_kg"),
-    ]
+def _by_exercise(logbook: DataFrame) -> DataFrame:
+    """A row per exercise of a day, which makes them countable, and one for everything else in its notes."""
+    counts = (F.expr(f"sum(int(table_name = '{table}')) AS {source}_rows") for source, table in _NOTE_SOURCES.items())
+    return logbook.groupBy(*PERSON_DAY, "exercise").agg(*counts, *_figures(), *_set_totals(), *_cardio_totals())
+
+
+def _figures() -> list[Column]:
+    """Aggregates that pick up the front-matter values, of which an unambiguous day has one each."""
+    return [F.expr(f"max({figure}) AS {figure}") for figure in _FIGURES]
+
+
+def _set_totals() -> list[Column]:
+    return [F.expr("count(reps) AS sets"), F.expr("sum(weight_kg * reps) AS volume_kg")]
 
 
-def _cardio_measures() -> list[Column]:
+def _cardio_totals() -> list[Column]:
     return [
         F.sum(cardio_minutes()).alias("cardio_min"),
         F.expr("sum(distance_km) AS cardio_km"),

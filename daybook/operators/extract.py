@@ -74,14 +74,13 @@ def front_matter_entries(notes: DataFrame) -> DataFrame:
 
 def inline_fields(notes: DataFrame, folders: Sequence[str] = journal.DATED_FOLDERS) -> DataFrame:
     """One row per ``- name:: value`` bullet of the dated notes, numbered from 1 in each note."""
-    note = ("person_id", "folder", "file", "date")
-    fields = dated_notes(notes, folders).select(
-        *note, F.posexplode(markdown.inline_fields("note_text")).alias("position", "field")
-    )
-    return fields.select(
-        *note,
-        F.expr("position + 1 AS field_number"),
-        markdown.field_name("field").alias("field_name"),
+    return _fields(notes, folders).select(
+        "person_id",
+        "folder",
+        "file",
+        "date",
+        "field_number",
+        "field_name",
         markdown.field_value("field").alias("field_value"),
     )
 
@@ -98,10 +97,9 @@ def raw_health(notes: DataFrame) -> DataFrame:
 
 def raw_sets(notes: DataFrame) -> DataFrame:
     """One row per set of the gym log, numbered from 1 on each line."""
-    tokens = inline_fields(notes, [journal.WORKOUTS]).select(
-        "*", F.posexplode(training.set_tokens("field_value")).alias("position", "set_text")
-    )
-    return with_set_numbers(tokens).selectExpr(
+    tokens = training.set_tokens(markdown.untrimmed_field_value("field"))
+    sets = _fields(notes, [journal.WORKOUTS]).select("*", F.posexplode(tokens).alias("position", "set_text"))
+    return with_set_numbers(sets).selectExpr(
         *NOTE_COLUMNS,
         "field_number",
         "field_name AS exercise",
@@ -163,6 +161,12 @@ def _has_dated_name(folders: Sequence[str]) -> Column:
     return in_folders & F.col("note_path").rlike(rf"\A[^/]++/{DATE_PATTERN}[^/]*\.md\z")
 
 
+def _fields(notes: DataFrame, folders: Sequence[str]) -> DataFrame:
+    numbered = F.posexplode(markdown.inline_fields("note_text")).alias("field_number", "field")
+    fields = dated_notes(notes, folders).select(*NOTE_COLUMNS, "folder", numbered)
+    return fields.withColumns({"field_number": F.expr("field_number + 1"), "field_name": markdown.field_name("field")})
+
+
 def _front_matter_table(notes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     blocks = dated_notes(notes, [folder]).withColumn("block", markdown.front_matter(F.col("note_text")))
     return blocks.select(*NOTE_COLUMNS, *(markdown.front_matter_value("block", key).alias(key) for key in keys))

@@ -79,7 +79,7 @@ def _with_front_matter_numbers(parts: DataFrame) -> DataFrame:
 
 def _row_per_set(parts: DataFrame) -> DataFrame:
     """Split the gym log's fields into sets. Its front matter has none and goes; other parts keep their row."""
-    in_gym_log = F.col("folder") == journal.WORKOUTS
-    tokens = F.when(in_gym_log, training.set_tokens(markdown.field_value("field"))).otherwise(F.array(F.lit(None)))
-    sets = parts.select("*", F.posexplode(tokens).alias("set_number", "set_text"))
+    tokens = training.set_tokens(markdown.untrimmed_field_value("field"))
+    texts = F.when(F.col("folder") == journal.WORKOUTS, tokens).otherwise(F.array(F.lit(None)))
+    sets = parts.select("*", F.posexplode(texts).alias("set_number", "set_text"))
     return sets.withColumn("set_number", F.expr("nvl2(set_text, set_number + 1, NULL)"))
