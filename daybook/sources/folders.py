@@ -15,9 +15,9 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
-        """The full address, with the scheme of the session's default file system if none was given."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The full address as Arrow spells it, with the session's default file system if none was given."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""

@@ -48,7 +48,7 @@ def stream(warehouse, tmp_path, monkeypatch):
     def run(start, deliveries, table):
         def crash_after_publishing(folder, name):
             touch(folder, name)
-            if name.endswith("-1") and f"/{table}/" in folder.uri:
+            if name.endswith("-1") and f"/{table}/" in folder.arrow_uri:
                 raise RuntimeError("power cut")
 
         folder = tmp_path / "inbox"
