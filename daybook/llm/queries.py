@@ -1,14 +1,36 @@
 """Ready-made corpus queries: each applies one operator, with production settings, to the tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import language, packing, token_files
+from daybook.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+    urls,
+)
 from daybook.llm.corpus import is_held_out, read_table
+from daybook.llm.personal_data_examples import starter_examples
 from daybook.llm.tokens import Vocabulary
+from daybook.skew import balanced_join
 from daybook.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.3
+UNWANTED_TRADES = ["adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra"]
+SITE_RULES = (
+    urls.SiteRule(urls.ALLOW, "com", "/"),
+    urls.SiteRule(urls.BLOCK, "example.com", "/en/"),
+    urls.SiteRule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.SiteRule(urls.BLOCK, "net", "/es/"),
+    urls.SiteRule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def packing_vocabulary() -> Vocabulary:
@@ -29,6 +51,36 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the site rules and else by rules mined from the labelled pages.
+
+    A page is an example of a block if a site rule blocks it, if its host names an unwanted trade, or if the document
+    whose id ends its path is labelled toxic or of low quality. With a rule or label and no such objection, it is an
+    example of the opposite.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+    shown = F.regexp_extract("path", r"/([0-9]+)[^/0-9]*/?$", 1).try_cast("bigint")
+    ruled = urls.with_site_rule(pages, SITE_RULES).withColumn("doc_id", shown)
+    examples = balanced_join(ruled, labels.agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS bad")), ["doc_id"], "left")
+    is_unwanted = F.when(F.arrays_overlap(F.split("host", "[.-]"), F.lit(UNWANTED_TRADES)), True)
+    blocked = F.greatest(F.col("verdict") == urls.BLOCK, is_unwanted, "bad").alias("blocked")
+    return urls.judge_urls(pages, SITE_RULES, urls.mine_block_rules(examples.select("url", blocked)))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, with insults learned from the labelled ones that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_insults(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "matched_clauses")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents' token ids to seekable files, and list what reading them back finds."""
     path = output or scratch_folder(spark, "tokens").path
@@ -37,5 +89,46 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return _with_checksum(token_files.read_token_files(spark, path))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether the fixed limits and the learned rules keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = quality.judge_quality(docs, quality.learn_quality_rules(docs, labels.where(~is_held_out())))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spans of personal data in every document, with counts and a digest of those that the patterns found."""
+    model = personal_data.learn_personal_data(starter_examples(spark))
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), model)
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(personal_data.spans_as_text(spans_of(*personal_data.PATTERNS)), 256).alias("base_sha256"),
+        personal_data.spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs in earlier ones, with a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document leaks benchmark items, as they are or with other numbers, names or units."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, benchmark)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
