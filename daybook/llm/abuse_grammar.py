@@ -10,7 +10,7 @@ from functools import reduce
 from daybook.llm.transducers import Arc, Transducer
 
 WORD, FILLER, INSULT, HARM, QUOTE = "word", "filler", "insult", "harm", "quote"
-ABUSE, THREAT = "abuse", "threat"
+OTHER_INSULT, ABUSE, THREAT = "other insult", "abuse", "threat"
 
 # The English words of each class. An apostrophe separates words, hence the likes of "t", "ll" and "re".
 WORD_CLASSES = {
@@ -24,13 +24,13 @@ WORD_CLASSES = {
     FILLER: "a an the all am are is was were be re s m so very really just ever to go think",
     QUOTE: '" “ ” « »',
 }
-_SYMBOLS = (WORD, ABUSE, THREAT, *WORD_CLASSES)
+_SYMBOLS = (WORD, OTHER_INSULT, ABUSE, THREAT, *WORD_CLASSES)
 
 
 def clause_grammar() -> Transducer:
     """Reads the word classes of one clause, and weighs how likely the clause is an attack."""
     parts = [
-        Transducer.of(False, _SYMBOLS, _insult),
+        Transducer.of("calm", _SYMBOLS, _insult),
         Transducer.of("command", _SYMBOLS, _threat),
         Transducer.of((None, "unaimed"), _SYMBOLS, _target, _aim_weight),
         Transducer.of(False, _SYMBOLS, _negation),
@@ -39,14 +39,16 @@ def clause_grammar() -> Transducer:
     return reduce(Transducer.then, parts)
 
 
-def _insult(intensified: bool, symbol: str) -> Iterator[Arc]:
-    """An insulting word is abuse, and more surely so after an intensifier."""
+def _insult(tone: str, symbol: str) -> Iterator[Arc]:
+    """An insulting word is abuse, and more surely so right after an intensifier or anywhere after another insult."""
     if symbol == INSULT:
-        yield False, ABUSE, 1.0 if intensified else 0.9
+        yield "heated", ABUSE, 0.75 if tone == "calm" else 1.0
+    elif symbol == OTHER_INSULT:
+        yield "heated", FILLER, 1.0
     elif symbol == "intensifier":
-        yield True, FILLER, 1.0
+        yield "intensified" if tone == "calm" else tone, FILLER, 1.0
     else:
-        yield intensified and symbol == FILLER, symbol, 1.0
+        yield "calm" if tone == "intensified" and symbol != FILLER else tone, symbol, 1.0
 
 
 def _threat(mood: str, symbol: str) -> Iterator[Arc]:
@@ -78,7 +80,7 @@ def _aim_weight(state: tuple[str | None, str]) -> float:
     attack, aim = state
     if attack is not None and aim == "aimed":
         return 0.95
-    return 0.65 if attack == ABUSE else 0.0
+    return 0.8 if attack == ABUSE else 0.0
 
 
 def _negation(negated: bool, symbol: str) -> Iterator[Arc]:

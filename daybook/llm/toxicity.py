@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.abuse_grammar import FILLER, HARM, INSULT, QUOTE, WORD, WORD_CLASSES, clause_grammar
+from daybook.llm.abuse_grammar import FILLER, HARM, INSULT, OTHER_INSULT, QUOTE, WORD, WORD_CLASSES, clause_grammar
 from daybook.llm.arrays import Batches
 from daybook.llm.corpus import labelled_sample, texts_of
 from daybook.skew import balanced_join
@@ -25,43 +25,31 @@ _CLAUSE_ENDS = ".!?;\n。！？"
 _LETTER, _QUOTE_MARK, _CLAUSE_END = 1, 2, 3
 # A log likelihood ratio that about one term in a million reaches by chance.
 _CONCLUSIVE = 14.0
+# The confidence of a term that has harmless uses too. It takes a target or a second insult to make a text toxic.
+_AMBIGUOUS = 0.45
+# Insults come in numbers, so only about this share of a term's toxic uses show that it is enough by itself.
+_LONE_SHARE = 0.05
 
 
 def learn_insults(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, min_precision: float = 0.95, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, min_precision: float = 0.5, max_terms: int = 20_000
 ) -> dict[str, float]:
     """Up to ``max_terms`` terms with their confidence, from at most ``max_labelled`` documents labelled as ``toxic``.
 
-    A term qualifies if ``min_precision`` of the documents that have it are toxic. It counts once per preceding word,
-    so copies of one text prove nothing. It is kept if chance cannot explain it, or if it is the best explanation of
-    two toxic documents. Without both toxic and clean examples nothing is learned.
+    A term qualifies if ``min_precision`` of the documents that have it are toxic. It is kept if it is the best
+    explanation of two toxic documents, or if it is a word that chance cannot explain. Its confidence estimates how
+    often a text with no other insult is toxic. Without both toxic and clean examples nothing is learned.
     """
-    with materialized(docs.sparkSession, labelled_sample(docs, labels, "toxic", max_labelled), "labelled") as sample:
+    spark = docs.sparkSession
+    with materialized(spark, labelled_sample(docs, labels, "toxic", max_labelled), "labelled") as sample:
         totals = dict(sample.groupBy("label").count().collect())
         if len(totals) < 2:
             return {}
-        base_rate = totals[True] / sum(totals.values())
-        in_toxic = sample.where("label").mapInArrow(_term_uses, "doc_id bigint, term string, word string, before string")
-        in_clean = sample.where("NOT label").mapInArrow(_term_counts, "term string, docs bigint")
-        toxic = in_toxic.groupBy("term").agg(
-            F.count_distinct("before").alias("toxic"), F.expr("min(xxhash64(word)) < max(xxhash64(word)) AS varies")
-        )
-        counts = toxic.where("toxic >= 3 AND (varies OR NOT endswith(term, '*'))").join(
-            in_clean.groupBy("term").agg(F.sum("docs").alias("clean")), "term", "left"
-        )
-        hits, misses = F.col("toxic"), F.coalesce("clean", F.lit(0))
-        precision = hits / (hits + misses)
-        against = F.when(misses > 0, misses * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
-        candidates = counts.where(precision >= min_precision).select(
-            "term",
-            (hits * F.log(precision / base_rate) + against).alias("evidence"),
-            ((hits + base_rate) / (hits + misses + 1)).alias("confidence"),
-        )
-        best = balanced_join(in_toxic, candidates, ["term"]).groupBy("doc_id")
-        best = best.agg(F.expr("max_by(term, struct(evidence, length(term), term)) AS term"))
-        kept = candidates.join(best.groupBy("term").count(), "term", "left")
-        kept = kept.where((F.col("evidence") >= _CONCLUSIVE) | (F.col("count") >= 2))
-        return dict(kept.orderBy(F.desc("evidence"), "term").select("term", "confidence").take(max_terms))
+        uses = sample.where("label").mapInArrow(_term_uses, "doc_id bigint, term string, word string, before string")
+        harmless = sample.where("NOT label").mapInArrow(_term_counts, "term string, docs bigint")
+        qualified = _qualified(uses, harmless, totals[True] / sum(totals.values()), min_precision)
+        with materialized(spark, balanced_join(uses, qualified, ["term"]), "insults") as hits:
+            return dict(_lexicon(hits).take(max_terms))
 
 
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None) -> DataFrame:
@@ -75,7 +63,8 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
     known = {word: (symbol, 1.0) for symbol, words in WORD_CLASSES.items() for word in words.split()}
     lexicon = {term: (INSULT, confidence) for term, confidence in (insults or {}).items()} | known
     # An attacking word may also be passed over, so that the grammar can weigh each attack of a clause in turn.
-    readings = [{symbol: weight} | ({FILLER: 1.0} if symbol in (INSULT, HARM) else {}) for symbol, weight in lexicon.values()]
+    passed_over = {INSULT: {OTHER_INSULT: 1.0}, HARM: {FILLER: 1.0}}
+    readings = [{symbol: weight} | passed_over.get(symbol, {}) for symbol, weight in lexicon.values()]
     readings.append({WORD: 1.0})
     attacks = np.array([INSULT in reading or HARM in reading for reading in readings])
 
@@ -102,6 +91,34 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
     return texts_of(docs).mapInArrow(score, "doc_id bigint, score double, matched_clauses bigint, worst_clause string")
 
 
+def _qualified(uses: DataFrame, harmless: DataFrame, base_rate: float, min_precision: float) -> DataFrame:
+    """Terms with their ``toxic`` and ``clean`` counts and the ``evidence`` that they go with toxicity.
+
+    A toxic use counts once per preceding word, so copies of one text prove nothing. A stem must cover several words.
+    """
+    varies = F.expr("min(xxhash64(word)) < max(xxhash64(word)) AS varies")
+    in_toxic = uses.groupBy("term").agg(F.count_distinct("before").alias("toxic"), varies)
+    in_clean = harmless.groupBy("term").agg(F.sum("docs").alias("clean"))
+    counts = in_toxic.where("toxic >= 3 AND (varies OR NOT endswith(term, '*'))").join(in_clean, "term", "left")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    precision = toxic / (toxic + clean)
+    against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
+    evidence = toxic * F.log(precision / base_rate) + against
+    return counts.fillna(0).where(precision >= min_precision).withColumn("evidence", evidence)
+
+
+def _lexicon(hits: DataFrame) -> DataFrame:
+    """``term`` and ``confidence``, best first, from the uses of qualified terms in toxic documents."""
+    best = F.expr("max_by(term, struct(toxic / (toxic + clean + 5), length(term), term)) AS term")
+    votes = hits.groupBy("doc_id").agg(best).groupBy("term").count()
+    alone = F.col("toxic") * _LONE_SHARE
+    confidence = F.greatest(alone / (alone + F.col("clean") + 0.5), F.lit(_AMBIGUOUS))
+    terms = hits.select("term", "toxic", "clean", "evidence").distinct()
+    voted = terms.join(votes, "term", "left")
+    kept = voted.where(f"count >= 2 OR (evidence >= {_CONCLUSIVE} AND NOT endswith(term, '*'))")
+    return kept.orderBy(F.desc("evidence"), "term").select("term", confidence)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct lower-case words and quotation marks, and for each occurrence its word, row and clause number."""
     data, bounds = arrays.flat_bytes(pc.utf8_lower(texts))
