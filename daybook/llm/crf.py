@@ -49,6 +49,26 @@ class ChainModel:
             following = pointers[step][np.arange(len(best)), best] if step else following
         return labels
 
+    def expectations(self, emissions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By forward-backward: each token's label probabilities, and the expected count of each pair of labels."""
+        local, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=float), np.exp(self.transitions)
+        steps, forward = _steps(bounds[:-1], bounds[1:]), []
+        for tokens in steps:
+            reach = (forward[-1][: len(tokens)] @ moves if forward else moves[0]) * local[tokens]
+            forward.append(reach / reach.sum(axis=1, keepdims=True))
+
+        marginals, pairs = np.zeros(local.shape), np.zeros(moves.shape)
+        ahead = np.zeros((0, len(moves)))
+        for tokens, reach in zip(reversed(steps), reversed(forward), strict=True):
+            backward = np.vstack([ahead @ moves.T, np.tile(moves[:, 0], (len(tokens) - len(ahead), 1))])
+            total = (reach * backward).sum(axis=1, keepdims=True)
+            marginals[tokens] = reach * backward / total
+            pairs += moves * ((reach / total)[: len(ahead)].T @ ahead)
+            pairs[:, 0] += marginals[tokens[len(ahead) :]].sum(axis=0)
+            ahead = backward / total * local[tokens]
+        pairs[0] += marginals[steps[0]].sum(axis=0) if steps else 0
+        return marginals, pairs
+
 
 def fit(
     features: np.ndarray,
@@ -62,13 +82,12 @@ def fit(
     """Maximise the likelihood of the labels, less ``penalty`` times half the squared weights, with Adam's steps."""
     weights, seen = np.zeros((len(context), features.shape[1], n_labels)), features.any(axis=0)
     model, features = ChainModel(weights[:, seen], np.zeros((n_labels, n_labels))), features[:, seen]
-    steps = _steps(bounds[:-1], bounds[1:])
     path = np.insert(labels, np.unique(bounds), 0)
     seen_pairs = np.bincount(path[:-1] * n_labels + path[1:], minlength=n_labels**2).reshape(n_labels, n_labels)
     cells = [(types[:, None] * n_labels + np.arange(n_labels)).ravel() for types in context]
     moments = [[0.0, 0.0], [0.0, 0.0]]
     for done in range(1, passes + 1):
-        marginals, expected_pairs = _expectations(model.emissions(features, context), model.transitions, steps)
+        marginals, expected_pairs = model.expectations(model.emissions(features, context), bounds)
         errors = (np.eye(n_labels)[labels] - marginals).ravel()
         by_type = [np.bincount(cell, errors, len(features) * n_labels).reshape(-1, n_labels) for cell in cells]
         gradients = features.T @ np.array(by_type), seen_pairs - expected_pairs
@@ -86,24 +105,3 @@ def _steps(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(starts - ends, kind="stable")
     starts, shortfall = starts[order], (starts - ends)[order]
     return [starts[: np.searchsorted(shortfall, -step)] + step for step in range(-shortfall.min(initial=0))]
-
-
-def _expectations(emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """By forward-backward: each token's label probabilities, and the expected count of each pair of labels."""
-    local, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=float), np.exp(transitions)
-    forward = []
-    for tokens in steps:
-        reach = (forward[-1][: len(tokens)] @ moves if forward else moves[0]) * local[tokens]
-        forward.append(reach / reach.sum(axis=1, keepdims=True))
-
-    marginals, pairs = np.zeros(local.shape), np.zeros(moves.shape)
-    ahead = np.zeros((0, len(moves)))
-    for tokens, reach in zip(reversed(steps), reversed(forward), strict=True):
-        backward = np.vstack([ahead @ moves.T, np.tile(moves[:, 0], (len(tokens) - len(ahead), 1))])
-        total = (reach * backward).sum(axis=1, keepdims=True)
-        marginals[tokens] = reach * backward / total
-        pairs += moves * ((reach / total)[: len(ahead)].T @ ahead)
-        pairs[:, 0] += marginals[tokens[len(ahead) :]].sum(axis=0)
-        ahead = backward / total * local[tokens]
-    pairs[0] += marginals[steps[0]].sum(axis=0) if steps else 0
-    return marginals, pairs

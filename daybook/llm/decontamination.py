@@ -100,12 +100,9 @@ def template(tokens: Column, with_names: bool = True) -> Column:
     """Each token in lower case, or its placeholder.
 
     A name is any capitalised word but a common opener, wherever it stands, so that an item has the same template in
-    any surroundings. Between two other capitalised words it is taken for part of a heading instead.
+    any surroundings. With no lower-case word beside it, it is taken for part of a heading instead.
     """
 
-    def is_capitalised(token: Column) -> Column:
-        return token.rlike(r"^\p{Lu}\p{Ll}")
-
     def is_number(word: Column) -> Column:
         return word.between("0", ":") | word.isin(NUMBER_WORDS)
 
@@ -113,8 +110,9 @@ def template(tokens: Column, with_names: bool = True) -> Column:
         token, before, after = tokens[place], F.get(tokens, place - 1), F.get(tokens, place + 1)
         typed = F.when(is_number(word), NUMBER).when(word.isin(UNITS) & is_number(F.lower(before)), UNIT)
         if with_names:
-            in_heading = (is_capitalised(before) & is_capitalised(after)).eqNullSafe(True)
-            typed = typed.when((word != token) & is_capitalised(token) & ~word.isin(COMMON_OPENERS) & ~in_heading, NAME)
+            is_capitalised = (word != token) & token.rlike(r"^\p{Lu}\p{Ll}")
+            in_sentence = before.rlike(r"^\p{Ll}") | after.rlike(r"^\p{Ll}")
+            typed = typed.when(is_capitalised & ~word.isin(COMMON_OPENERS) & in_sentence, NAME)
         return typed.otherwise(word)
 
     return F.transform(F.transform(tokens, lambda token: F.lower(token)), canonical)

@@ -49,7 +49,7 @@ class Space:
         cells, counts = np.unique(ngram.astype(np.int64) * len(texts) + text, return_counts=True)
         ngram, text = np.divmod(cells, len(texts))
         weights = np.frexp(counts)[1]
-        vectors = self._letter_vectors(alphabet)
+        vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, self.ngram - 1 - step, axis=1) for step in range(self.ngram)]
         bundles = np.zeros((rows.max() + 1, self.dimensions), np.float32)
         for first in range(0, len(example), _NGRAMS_PER_PRODUCT):
@@ -63,7 +63,8 @@ class Space:
             bundles[users.to_numpy()] += uses.reshape(len(users), -1).astype(np.float32) @ bound.astype(np.float32)
         return bundles
 
-    def _letter_vectors(self, alphabet: np.ndarray) -> np.ndarray:
+    def letter_vectors(self, alphabet: np.ndarray) -> np.ndarray:
+        """A row of plus and minus ones for each code point."""
         keys = arrays.scramble(alphabet.astype(np.uint64) + (self.seed << 32))
         words = arrays.scramble(keys[:, None] + np.arange(-(-self.dimensions // 64), dtype=np.uint64))
         return np.unpackbits(words.view(np.uint8), axis=1, count=self.dimensions).view(np.int8) * 2 - 1

@@ -33,7 +33,7 @@ N_FEATURES = 4096
 
 # Characters that belong to a token if letters or digits stand on both sides of them.
 _CONNECTORS = b".-_@+/'"
-_LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 10, 11, 12, 13, 16, 20, 32)
+_LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13, 16, 20, 32)
 _LONG_SHAPE = 8
 
 
