@@ -8,7 +8,8 @@ from daybook.journal import REST_WORDS, STRENGTH_PATTERN
 _TRIMMED_TOKEN = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 _SET = r"(?iU)\A(?:[0-9]++(?:\.[0-9]++)?\s*+(?:kg\s*+)?x\s*+)?([0-9]++)\z"
 # Every comma ends a set, so "72,5x4" is read as 72 bodyweight repetitions and 4 with 5 kg.
-_COMMA_WEIGHT = r"(?iU)(?:\A|,\s++)([0-9]++,[0-9]{1,2})\s*+(?:kg\s*+)?x\s*+[0-9]"
+# Such a weight starts the line, or follows a comma with a space after it or a whole set before it.
+_COMMA_WEIGHT = r"(?iU)(?:\A|,\s++|x\s*+[0-9]++\s*+,)([0-9]++,[0-9]{1,2})(?=\s*+(?:kg\s*+)?x\s*+[0-9])"
 
 # A comma separates workout parts only if white space follows it; otherwise it is a decimal comma.
 _PART_START = r"(?:\A|,\s)\s*+"

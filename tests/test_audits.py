@@ -45,6 +45,12 @@ def test_a_decimal_comma_is_told_from_sets_without_spaces_between_them(spark):
     assert rows(found, "exercise", "sets", "first_weight") == [("squat", 2, "72,5")]
 
 
+def test_a_decimal_comma_is_found_right_after_a_whole_set(spark):
+    text = "- A:: 60x8,62,5x6\n- B:: 62,5x6,62,5x6,62,5x5\n- C:: 60x8,60x8"
+    found = audits.split_weights(notes_frame(spark, {"Workouts/2026-03-01.md": text}))
+    assert rows(found, "exercise", "sets", "first_weight") == [("a", 1, "62,5"), ("b", 3, "62,5")]
+
+
 def test_gym_log_against_the_watch(spark):
     files = {
         "Workouts/2026-03-01.md": "- Squat:: oops",
