@@ -30,12 +30,27 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
 
     Two names are one edit apart exactly if both fit the same text with the same gap in it, either with
     one character in the gap or with none. So all names that fit a gap are linked to the least of them.
-    Texts are shuffled as digests, which keeps the rows of a long name small.
+    The two sides of a gap are hashed by running sums, so a name costs time in proportion to its length,
+    and each link is then verified on the names themselves.
     """
-    gaps = (
-        names.where(F.length("exercise") >= MIN_LENGTH)
-        .withColumn("whole", F.expr("unhex(sha2(exercise, 256))"))
-        .withColumn("gap", F.expr("explode(sequence(1, length(exercise) + 1))"))
-        .selectExpr("node", "gap", "explode(array(whole, unhex(sha2(overlay(exercise, '', gap, 1), 256)))) AS around")
+    letters = names.where(F.length("exercise") >= MIN_LENGTH).selectExpr(
+        "node", "array_append(split(exercise, ''), NULL) AS letters"
     )
-    return gaps.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("gap", "around")).alias("b"))
+    hashed = letters.selectExpr("node", "size(letters) AS size", "posexplode(letters) AS (gap, letter)").selectExpr(
+        "node",
+        "gap",
+        "nvl2(letter, xxhash64(gap, letter), 0) AS from_start",
+        "nvl2(letter, xxhash64(size - gap, letter), 0) AS from_end",
+    )
+    sides = hashed.selectExpr(
+        "node",
+        "from_end",
+        "from_start ^ bit_xor(from_start) OVER (PARTITION BY node ORDER BY gap) AS before",
+        "bit_xor(from_end) OVER (PARTITION BY node ORDER BY gap DESC) AS rest",
+    )
+    gaps = sides.selectExpr("node", "before", "explode(array(rest, rest ^ from_end)) AS after")
+    least = F.min("node").over(Window.partitionBy("before", "after"))
+    links = gaps.select(F.col("node").alias("a"), least.alias("b")).where("a != b").distinct()
+    for end in ("a", "b"):
+        links = balanced_join(links, names.selectExpr(f"node AS {end}", f"exercise AS name_{end}"), [end])
+    return links.where("levenshtein(name_a, name_b, 1) = 1").select("a", "b")

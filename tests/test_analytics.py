@@ -24,7 +24,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def test_name_groups_follow_chains_of_single_edits(spark):
-    long_name = "x" * 3000
+    long_name = "xyż" * 33_333
     usual = {
         **dict.fromkeys(["squat", "sqat", "squad", "squads", "sqą🙂", "sqąt"], "squat"),
         **{name: name for name in ["row", "rows", "bow", "press", "rpess", ""]},
