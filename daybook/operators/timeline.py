@@ -112,14 +112,21 @@ def _decisive_observations(observations: DataFrame, names: list[str]) -> DataFra
     always = f"DATE '{EARLIEST_DAY}'"
     recency = f"observed_at - TIMESTAMP_NTZ '{EARLIEST_DAY}'"
 
-    def pick(name: str) -> Column:
-        values = ", ".join(f"{name}.{column}" for column in SETTINGS[name])
-        rank = f"if(date = {always}, nvl2(coalesce({values}), -recency, NULL), nvl2({name}, recency, NULL))"
-        return F.expr(f"max_by({name}, {rank}) AS {name}")
-
-    ranked = observations.selectExpr("person_id", *names, f"{recency} AS recency", "date(observed_at) AS seen_on")
-    candidates = ranked.withColumn("date", F.expr(f"explode(array({always}, seen_on))"))
-    return candidates.groupBy(PERSON_DAY).agg(*map(pick, names))
+    def picks(name: str) -> list[Column]:
+        is_filled = f"coalesce({', '.join(f'{name}.{column}' for column in SETTINGS[name])})"
+        first = f"min_by({name}, nvl2({is_filled}, recency, NULL)) AS first_{name}"
+        return [F.expr(f"max_by({name}, nvl2({name}, recency, NULL)) AS {name}"), F.expr(first)]
+
+    ranked = observations.selectExpr("person_id", *names, f"{recency} AS recency", "date(observed_at) AS date")
+    days = ranked.groupBy(PERSON_DAY).agg(*(pick for name in names for pick in picks(name)))
+    in_order = day_by_day()
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = {f"first_{name}": F.first(f"first_{name}", ignorenulls=True).over(all_days) for name in names}
+    own = f"struct(date, {', '.join(names)})"
+    since_always = f"struct({always} AS date, {', '.join(f'first_{name} AS {name}' for name in names)})"
+    return days.withColumns(firsts | {"place": F.row_number().over(in_order)}).selectExpr(
+        "person_id", f"inline(if(place = 1, array({since_always}, {own}), array({own})))"
+    )
 
 
 def _typed(setting: str) -> Column:

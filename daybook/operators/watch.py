@@ -51,13 +51,12 @@ def daily_metrics_with_lateness(counted: DataFrame) -> DataFrame:
 
 def render_notes(counted: DataFrame) -> DataFrame:
     """One watch note per day of :func:`device_samples`, in the form that extraction reads back."""
-    line = F.when(F.col("sample_type") == "workout", F.struct("start_ts", "sample_id", _workout_line().alias("text")))
-    days = (
-        _readings(counted, line.alias("line"))
-        .groupBy(PERSON_DAY)
-        .agg(*_daily_figures(), F.sort_array(F.collect_list("line")).alias("lines"))
-        .withColumn("sleep_h", F.col("sleep_h").cast("decimal(20, 1)"))
-    )
+    line = F.struct("start_ts", "sample_id", _workout_line().alias("text")).alias("line")
+    # Collecting needs a sort, which only the few workouts go through; the figures are a hash aggregation.
+    workouts = counted.where("sample_type = 'workout'").select(*PERSON_DAY, line)
+    lines = workouts.groupBy(PERSON_DAY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    figures = daily_metrics(counted).withColumn("sleep_h", F.col("sleep_h").cast("decimal(20, 1)"))
+    days = figures.join(lines, PERSON_DAY, "left")
     entries = (F.concat_ws(" ", F.lit(f"{key}:"), key) for key in journal.HEALTH_KEYS)
     return days.select(
         *PERSON_DAY,
