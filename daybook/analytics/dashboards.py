@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FOLDER = "Dashboards"
+from daybook.journal import DASHBOARDS
 
 _NO_VALUE = "–"
 _BAR_CELLS = 10
@@ -120,7 +120,7 @@ def _pages(
     line = F.concat(F.lit("| "), F.concat_ws(" | ", *map(_shown, table.values())), F.lit(" |"))
     lines = rows.select(
         "*",
-        F.concat(F.lit(f"{FOLDER}/{section}/"), name, F.lit(".md")).alias("note_path"),
+        F.concat(F.lit(f"{DASHBOARDS}/{section}/"), name, F.lit(".md")).alias("note_path"),
         F.concat(F.lit("# "), title, F.lit("\n")).alias("heading"),
         F.struct(order, line.alias("text")).alias("line"),
     )
@@ -141,7 +141,7 @@ def _shown(value: Column) -> Column:
 
 def _fixed(value: Column | str, decimals: int = 0) -> Column:
     number = F.col(value) if isinstance(value, str) else value
-    return number.try_cast(f"decimal(18, {decimals})")
+    return F.coalesce(number.try_cast(f"decimal(18, {decimals})").cast("string"), number.cast("string"))
 
 
 def _plain(text: str) -> Column:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import load, notes
+from daybook.jobs import catalog, erasure, load, notes
 from daybook.jobs.build import Gate
 from daybook.jobs.daily import STEPS, DailyRun
 from daybook.jobs.snapshots import StaleRunError
@@ -18,7 +18,7 @@ from daybook.session import build_session, session_defaults, sized_for
 from daybook.sources.feeds import Feeds
 from daybook.sources.folders import Folder
 from daybook.sources.journal_files import write_journal_files
-from daybook.sources.lease import OutputBusyError, sole_writer
+from daybook.sources.lease import OutputBusyError
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.food import start_food_budget
 from daybook.streaming.notes import seed_exercise_sessions, start_exercise_sessions, start_note_alerts
@@ -61,8 +61,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _shuffle_settings(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
-    """The size of the feeds says nothing about how much a scan or a stream will get to read."""
-    return {} if args.command in (_scan, _stream) else sized_for(spark, Folder(spark, args.input).size_in_bytes())
+    """The size of the feeds says nothing about how much a stream or a command without feeds will get to read."""
+    if args.command is _stream or "input" not in args:
+        return {}
+    return sized_for(spark, Folder(spark, args.input).size_in_bytes())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -75,36 +77,45 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read journal folders into the stored notes."""
-    people = Feeds(spark, args.input).read("people") if args.input else None
-    with sole_writer(spark, args.output):
-        load.scan_journals(Warehouse(spark, args.output), args.journals, args.run_at, people)
+    """Merge journal folders into the stored notes."""
+    with (warehouse := Warehouse(spark, args.output)).exclusive():
+        load.scan_journals(warehouse, args.journals, args.run_at, args.time_zone)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge synced saves and deletions into the stored notes."""
-    with sole_writer(spark, args.output):
-        notes.sync_journals(Warehouse(spark, args.output), Feeds(spark, args.input))
+    with (warehouse := Warehouse(spark, args.output)).exclusive():
+        notes.sync_journals(warehouse, Feeds(spark, args.input))
 
 
 def _export_watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn the watch's samples into daily notes."""
-    warehouse, samples = Warehouse(spark, args.output), Feeds(spark, args.input).read("wearable_samples")
-    with sole_writer(spark, args.output):
+    """Turn the watch's samples into daily notes among the stored notes."""
+    feeds = Feeds(spark, args.input)
+    with (warehouse := Warehouse(spark, args.output)).exclusive():
         if args.late:
-            written = notes.export_late_watch_notes(warehouse, samples)
+            written = notes.export_late_watch_notes(warehouse, feeds.read("wearable_samples"))
         else:
-            written = notes.export_watch_notes(warehouse, samples, args.day)
+            written = notes.export_watch_notes(warehouse, feeds.read("wearable_samples"), args.day)
+        notes.adopt_journals(warehouse, feeds)
+        notes.save_into_journals(warehouse, written, args.run_at)
         _also_as_files(written, args.journals)
 
 
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Render the published fact tables as dashboard notes."""
-    warehouse = Warehouse(spark, args.output)
-    with sole_writer(spark, args.output):
+    with (warehouse := Warehouse(spark, args.output)).exclusive():
         notes.adopt_journals(warehouse, Feeds(spark, args.input))
         facts = map(warehouse.read, ("daily_facts", "exercise_sessions", "weekly_training"))
-        _also_as_files(notes.export_dashboards(warehouse, *facts, args.run_at), args.journals)
+        old = notes.stored_dashboards(warehouse)
+        new = notes.export_dashboards(warehouse, *facts, args.run_at)
+        _also_as_files(new.unionByName(notes.retired_pages(old, new)), args.journals)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase people from the stored tables for good. Fails for as long as earlier versions are left to delete."""
+    left_over = erasure.erase_people(Warehouse(spark, args.output), spark.read.parquet(args.people))
+    print(*left_over, sep="\n")
+    return int(bool(left_over))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,9 +136,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = ready_made_queries(args.run_at)[args.name](spark, args.input)
-    if args.save:
-        result.write.parquet(args.save)
+    _show_or_save(ready_made_queries(args.run_at)[args.name](spark, args.input), args.save)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL over the staged and fact tables that runs have stored, and show its first rows or save all of them."""
+    _show_or_save(catalog.sql(Warehouse(spark, args.output), args.statement), args.save)
+
+
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 
@@ -162,16 +181,16 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "--input", "--output", "--run-at")
     run.add_argument("--gate", type=Gate, choices=list(Gate), default=Gate.PERSON, help="what an error holds back")
-    run.add_argument("--stored-notes", action="store_true", help="read the notes that scan or sync has stored")
+    run.add_argument("--stored-notes", action="store_true", help="read what scan, sync and export-watch have stored")
     run.add_argument("--last-step", choices=STEPS, default=STEPS[-1], help="stop after this step")
 
     scan = add("scan", _scan, "--output", "--run-at")
     scan.add_argument("--journals", required=True, help="folder with one journal per person id")
-    scan.add_argument("--input", help="read only the journals of the people in this input folder")
+    scan.add_argument("--time-zone", help="zone of the clocks that stamp synced saves (default: the session's)")
 
     add("sync", _sync, "--input", "--output")
 
-    watch = add("export-watch", _export_watch, "--input", "--output")
+    watch = add("export-watch", _export_watch, "--input", "--output", "--run-at")
     which_days = watch.add_mutually_exclusive_group()
     which_days.add_argument("--day", type=date.fromisoformat, help="only this day")
     which_days.add_argument("--late", action="store_true", help="only the days with samples that synced late")
@@ -187,5 +206,11 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "--input", "--run-at")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--save", help="new folder to write the result to as Parquet")
+    sql = add("sql", _sql, "--output")
+    sql.add_argument("statement", help=f"may name {', '.join(catalog.TABLE_NAMES)}")
+    for has_result in (query, sql):
+        has_result.add_argument("--save", help="new folder to write the result to as Parquet")
+
+    erase = add("erase", _erase, "--output")
+    erase.add_argument("--people", required=True, help="Parquet table with the person_id of everyone to erase")
     return parser

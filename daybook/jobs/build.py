@@ -95,7 +95,7 @@ class StoredInputs:
 def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame | None = None) -> BuildResult:
     """Check the inputs, rebuild what the gate lets through, and store the report and the offending rows.
 
-    The staged tables are left behind as temporary views for ad-hoc SQL.
+    The staged tables are left behind as temporary views; other sessions get them from :mod:`daybook.jobs.catalog`.
     """
     inputs = StoredInputs(warehouse, leave_out)
     for name, rows in inputs.staged.items():

@@ -12,7 +12,6 @@ from daybook.journal import SETTINGS
 from daybook.operators import checks
 from daybook.sources.feeds import Feeds
 from daybook.sources.folders import Folder
-from daybook.sources.lease import sole_writer
 from daybook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,12 +45,12 @@ class DailyRun:
         self._name = f"{run_at:%Y%m%dT%H%M%S.%f}"
         self._finished_steps = Folder(warehouse.spark, f"{warehouse.root}/runs/{self._name}")
 
-    def run(self, last_step: str = STEPS[-1]) -> None:
-        """Do the steps that are still to do, up to ``last_step``. A step that fails stops the later phases."""
+    def run(self, last_step: str = STEPS[-1], from_start: bool = False) -> None:
+        """Do the steps up to ``last_step`` that are still to do, or all again. A failure stops the later phases."""
         wanted = STEPS[: STEPS.index(last_step) + 1]
-        with sole_writer(self._warehouse.spark, self._warehouse.root):
+        with self._warehouse.exclusive():
             self._refuse_if_stale()
-            finished = self._finished_steps.names()
+            finished = [] if from_start else self._finished_steps.names()
             for phase in PHASES:
                 for_each(self._warehouse.spark, [s for s in phase if s in wanted and s not in finished], self._do)
 

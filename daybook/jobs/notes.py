@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook import journal, schemas
 from daybook.analytics import dashboards
 from daybook.functions.dates import wall_clock
 from daybook.operators import sync, watch
@@ -14,20 +15,20 @@ from daybook.sources.feeds import Feeds
 from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse
 
-_IS_DASHBOARD = f"startswith(note_path, '{dashboards.FOLDER}/')"
+_RETIRED_PAGE = "This page no longer applies and can be deleted.\n"
 
 
 def stored_notes(warehouse: Warehouse) -> DataFrame:
     """The files that the stored journals hold now."""
     if not (table := warehouse.table("journal_notes")).exists():
         raise FileNotFoundError(f"no notes are stored under {warehouse.root}; scan or sync the journals first")
-    return sync.existing_notes(table.read())
+    return sync.existing_notes(table.read()).select(*schemas.SYNCED_NOTES)
 
 
 def adopt_journals(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Start the stored notes from the ``journal_notes`` feed, unless there are stored notes already."""
+    """Start the stored notes from the ``journal_notes`` feed, if any, unless there are stored notes already."""
     if not (table := warehouse.table("journal_notes")).exists():
-        table.replace(feeds.read("journal_notes"))
+        table.replace(feeds.read_optional("journal_notes"))
 
 
 def sync_journals(warehouse: Warehouse, feeds: Feeds) -> None:
@@ -39,7 +40,16 @@ def sync_journals(warehouse: Warehouse, feeds: Feeds) -> None:
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply saves and deletions to the stored notes. Lots may come in any order and any number of times."""
     table = warehouse.table("journal_notes")
-    table.upsert(sync.winning_changes(table.read(matching=changes.select(sync.FILE).distinct()), changes))
+    touched = table.partitions_of(changes)
+    stored = table.read(matching=changes.select(sync.FILE).distinct(), within=touched.__contains__)
+    table.upsert(sync.winning_changes(stored, changes))
+
+
+def save_into_journals(warehouse: Warehouse, notes: DataFrame, saved_at: datetime) -> None:
+    """Store notes over the files of exactly their paths, whenever those were saved. Equal texts are not written."""
+    table, columns = warehouse.table("journal_notes"), [*sync.FILE, "note_text"]
+    stored = table.read(within=table.partitions_of(notes).__contains__)
+    table.upsert(notes.select(columns).join(stored, columns, "left_anti").withColumn("saved_at", wall_clock(saved_at)))
 
 
 def export_watch_notes(warehouse: Warehouse, samples: DataFrame, day: date | None = None) -> DataFrame:
@@ -66,12 +76,23 @@ def export_dashboards(
 ) -> DataFrame:
     """Render the fact tables into the stored journals, and return the dashboard notes.
 
-    The dashboard folder belongs to this job: pages that no longer apply are removed from it. People without
-    a journal, such as closed accounts, are not given one.
+    Only pages whose text has changed are written. The dashboard folder belongs to this job: pages that no longer
+    apply are removed from it. People without a journal, such as closed accounts, are not given one.
     """
+    table, old = warehouse.table("journal_notes"), stored_dashboards(warehouse)
+    own_notes = stored_notes(warehouse).where(f"NOT startswith(note_path, '{journal.DASHBOARDS}/')")
     rendered = dashboards.dashboard_notes(daily, sessions, weekly)
-    table = warehouse.table("journal_notes")
-    owners = stored_notes(warehouse).where(f"NOT {_IS_DASHBOARD}").select("person_id").distinct()
-    pages = balanced_join(rendered, owners, ["person_id"]).withColumn("saved_at", wall_clock(run_at))
-    table.revise(table.read().where(_IS_DASHBOARD), pages)
-    return table.read().where(_IS_DASHBOARD)
+    pages = balanced_join(rendered, own_notes.select("person_id").distinct(), ["person_id"])
+    stamped = pages.join(old, [*sync.FILE, "note_text"], "left")
+    table.revise(old, stamped.withColumn("saved_at", F.coalesce("saved_at", wall_clock(run_at))))
+    return stored_dashboards(warehouse)
+
+
+def stored_dashboards(warehouse: Warehouse) -> DataFrame:
+    """The pages that the stored journals hold now."""
+    return warehouse.table("journal_notes").read(within=journal.DASHBOARDS.__eq__)
+
+
+def retired_pages(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Notices to write over the files of pages that no longer apply, since Daybook deletes nothing from a journal."""
+    return old.join(new, sync.FILE, "left_anti").withColumn("note_text", F.lit(_RETIRED_PAGE))

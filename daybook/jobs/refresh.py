@@ -22,7 +22,7 @@ def refresh_daily_facts(warehouse: Warehouse, feeds: Feeds, notes: DataFrame, ru
     with materialized(warehouse.spark, extract.current_settings(notes), "settings") as current:
         for_each(warehouse.spark, SETTINGS, lambda name: snapshots.snapshot(warehouse, feeds, name, current, run_at))
     versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in SETTINGS)
-    food_days = food.daily_food(feeds.read_optional("food_entries"), feeds.read("people"))
+    food_days = food.daily_food(feeds.read_optional("food_entries"), feeds.read_optional("people"))
     logged = days.logged_days(logbook.from_notes(spread_for_parsing(notes)), food_days)
     daily = facts.daily_facts(logged, timeline.settings_periods(*versions), run_at.date())
     return publish_checked(warehouse, "daily_facts", daily)

@@ -6,6 +6,9 @@ WORKOUTS = "Workouts"
 HEALTH = "Health"
 DATED_FOLDERS = (DAYS, WORKOUTS, HEALTH)
 
+# The folder that the rendered dashboards go to.
+DASHBOARDS = "Dashboards"
+
 # Notes at the top of a journal that hold the current weekly plan and nutrition targets.
 PLAN_NOTE = "Plan.md"
 GOALS_NOTE = "Goals.md"

@@ -127,13 +127,10 @@ def current_settings(notes: DataFrame) -> DataFrame:
     values = (
         markdown.front_matter_value(name, key).alias(key) for name, keys in journal.SETTINGS.items() for key in keys
     )
-    # Projecting first keeps all other notes' texts out of the sort that this aggregation needs.
-    return (
-        notes.select("person_id", *blocks)
-        .groupBy("person_id")
-        .agg(*(F.max(name).alias(name) for name in journal.SETTINGS))
-        .select("person_id", *values)
-    )
+    settings_notes = notes.where(F.col("note_path").isin(*journal.SETTING_NOTES.values())).select("person_id", *blocks)
+    written = settings_notes.groupBy("person_id").agg(*(F.max(name).alias(name) for name in journal.SETTINGS))
+    # Who has a journal is found without reading any text.
+    return notes.select("person_id").distinct().join(written, "person_id", "left").select("person_id", *values)
 
 
 def with_set_numbers(rows: DataFrame) -> DataFrame:

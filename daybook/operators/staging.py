@@ -68,6 +68,11 @@ def stage_plan(history: DataFrame) -> DataFrame:
     )
 
 
+def bounds_as_text(versions: DataFrame) -> DataFrame:
+    """Staged versions for clients, many of whose date types cannot hold the open end in the year 9999."""
+    return versions.withColumns({bound: F.col(bound).cast("string") for bound in ("valid_from", "valid_to")})
+
+
 def stage_goals(history: DataFrame) -> DataFrame:
     """One row per goals version with whole-number targets and the days ``[valid_from, valid_to)``."""
     typed = (read(F.col(key)).alias(key) for key, read in GOAL_READERS.items())

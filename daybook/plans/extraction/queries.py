@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.clock import RUN_AT
 from daybook.jobs import load, notes, snapshots
@@ -50,12 +49,12 @@ def staged_workouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_plan(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Each plan version by weekday, with the days on which it applies."""
-    return _bounds_as_text(staging.stage_plan(Lineage(spark, data_dir, run_at).plan_history))
+    return staging.bounds_as_text(staging.stage_plan(Lineage(spark, data_dir, run_at).plan_history))
 
 
 def staged_goals(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The targets of each goals version, with the days on which they apply."""
-    return _bounds_as_text(staging.stage_goals(Lineage(spark, data_dir, run_at).goals_history))
+    return staging.bounds_as_text(staging.stage_goals(Lineage(spark, data_dir, run_at).goals_history))
 
 
 def journal_extract(
@@ -99,8 +98,3 @@ def _snapshot(spark: SparkSession, data_dir: str, setting: str, run_at: datetime
     warehouse, tables = Warehouse.at(spark, output), Lineage(spark, data_dir)
     snapshots.snapshot(warehouse, tables.feeds, setting, tables.current_settings, run_at)
     return warehouse.read(f"{setting}_history")
-
-
-def _bounds_as_text(versions: DataFrame) -> DataFrame:
-    """The open end, in the year 9999, is beyond the date types of many clients."""
-    return versions.withColumns({bound: F.col(bound).cast("string") for bound in ("valid_from", "valid_to")})

@@ -9,7 +9,7 @@ from daybook.jobs.build import publish_checked
 from daybook.journal import RATINGS
 from daybook.operators import days, facts
 from daybook.operators.days import PERSON_DAY, SOURCE_FLAGS
-from daybook.operators.timeline import NEXT_RATINGS
+from daybook.operators.timeline import NEXT_RATINGS, unambiguous
 from daybook.plans.lineage import Lineage
 from daybook.schemas import NUTRIENTS
 from daybook.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def weekly_training(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
 ) -> DataFrame:
     """One row per person and week: planned against done sessions, and volume."""
-    weeks = facts.weekly_training(Lineage(spark, data_dir, run_at).daily_facts)
+    weeks = facts.weekly_training(unambiguous(Lineage(spark, data_dir, run_at).planned_days))
     return publish_checked(Warehouse.at(spark, output), "weekly_training", weeks)
 
 

@@ -37,7 +37,7 @@ def next_day_by_status(spark: SparkSession, data_dir: str, run_at: datetime = RU
 
 def outcome_correlations(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """For each person, how food, training, steps and sleep correlate with the next morning's ratings."""
-    return wellbeing.outcome_correlations(Lineage(spark, data_dir, run_at).daily_facts)
+    return wellbeing.outcome_correlations(Lineage(spark, data_dir, run_at).wellbeing)
 
 
 def resting_hr_alerts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -52,7 +52,7 @@ def logging_retention(spark: SparkSession, data_dir: str, run_at: datetime = RUN
 
 def population_percentiles(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Monthly norms for people to compare themselves with."""
-    return population.population_percentiles(Lineage(spark, data_dir, run_at).daily_facts)
+    return population.population_percentiles(Lineage(spark, data_dir, run_at).wellbeing)
 
 
 def active_people_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ class Lineage:
         self.run_at = run_at
         self.today = run_at.date()
 
-    def materialize(self, table: str) -> None:
+    def materialize(self, table: str, partition_by: str | None = None) -> None:
         """Compute a table that will be read several times. Tables derived from it afterwards use that copy."""
-        setattr(self, table, materialize(getattr(self, table), table))
+        setattr(self, table, materialize(getattr(self, table), table, partition_by))
 
     @cached_property
     def people(self) -> DataFrame:
@@ -44,7 +44,7 @@ class Lineage:
 
     @cached_property
     def notes(self) -> DataFrame:
-        """Every journal file, ready to be parsed on all cores."""
+        """Every journal file."""
         return spread_for_parsing(self.feeds.read("journal_notes"))
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook import journal
 from daybook.clock import RUN_AT
 from daybook.jobs import build
-from daybook.jobs.concurrency import for_each, together
+from daybook.jobs.concurrency import together
 from daybook.operators import audits, facts, logbook, staging, watch
 from daybook.operators.expectations import offences_in, with_whereabouts
 from daybook.plans.lineage import Lineage
@@ -21,7 +21,7 @@ def quality_report(
 ) -> DataFrame:
     """Run every check on everyone's staged and fact tables, and store the report: one row per check."""
     tables, warehouse = Lineage(spark, data_dir, run_at), Warehouse.at(spark, output)
-    for_each(spark, ("logbook", "current_settings"), tables.materialize)
+    together(spark, lambda: tables.materialize("logbook", "table_name"), lambda: tables.materialize("current_settings"))
     from_notes = {name: tables.logbook.where(f"table_name = '{name}'") for name in staging.NOTE_TABLES}
 
     def in_staged_tables() -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.clock import RUN_AT
+from daybook.functions.dates import wall_clock
 from daybook.functions.text import first_label
-from daybook.jobs import build, notes, refresh
+from daybook.jobs import build, catalog, erasure, notes, refresh
 from daybook.jobs.concurrency import together
 from daybook.jobs.daily import DailyRun
 from daybook.journal import SETTINGS
-from daybook.operators import checks, expectations, facts, sync
+from daybook.operators import checks, expectations, facts, logbook, sync
+from daybook.operators.days import PERSON_DAY
 from daybook.plans.lineage import Lineage
 from daybook.schemas import JOURNAL_NOTES, literal_rows
 from daybook.sources.feeds import Feeds
@@ -31,6 +33,21 @@ _BUILD_OUTCOMES = {
     "stored_rows": "bigint",
 }
 
+# The watch exports half an hour before the run.
+_EXPORT_LEAD = timedelta(minutes=30)
+
+# The tables that an erasure is reported on, by the name of the query that gives them.
+_ERASED = {
+    "food_import": "raw_food",
+    "plan_snapshot": "plan_history",
+    "goals_snapshot": "goals_history",
+    **{name: name for name in build.FACT_INPUTS},
+}
+_ERASURE = {
+    "table_name": "string",
+    **dict.fromkeys(("rows_before", "erased_rows", "erased_people", "rows_after", "rows_after_rerun"), "bigint"),
+}
+
 
 def daily_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None) -> DataFrame:
     """Do the daily run, and report for each person how their data fared and what is published for them."""
@@ -118,6 +135,62 @@ def dashboard_export(
     return pages.select(*JOURNAL_NOTES)
 
 
+def watch_fed_run(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
+) -> DataFrame:
+    """Export the watch's finished days into the stored journals, run on those, and show which days that reached."""
+    feeds, warehouse, exported_at = Feeds(spark, data_dir), Warehouse.at(spark, output), run_at - _EXPORT_LEAD
+    is_due = (F.col("synced_at") <= wall_clock(exported_at)) & (F.to_date("end_ts") < run_at.date())
+    _, exported = together(
+        spark,
+        lambda: notes.adopt_journals(warehouse, feeds),
+        lambda: notes.export_watch_notes(warehouse, feeds.read("wearable_samples").where(is_due)),
+    )
+    notes.save_into_journals(warehouse, exported, exported_at)
+    DailyRun(feeds, warehouse, run_at, notes=notes.stored_notes(warehouse)).run()
+
+    delivered = feeds.read("journal_notes").select(*sync.FILE, F.lit("replaced").alias("watch_note"))
+    effects = exported.join(delivered, sync.FILE, "left").select(*PERSON_DAY, "watch_note").fillna("added")
+    days = warehouse.read("daily_facts").join(effects, PERSON_DAY, "left").fillna({"watch_note": "none"})
+    figures = ("sleep_h", "resting_hr", "steps", "cardio_min", "cardio_km", "workout_kcal")
+    return days.select(*PERSON_DAY, "watch_note", "plan_status", "food_status", *figures)
+
+
+def published_catalog(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
+) -> DataFrame:
+    """Do the daily run, open just its output in a new session, and report what each table's columns hold."""
+    warehouse = Warehouse.at(spark, output)
+    DailyRun(Feeds(spark, data_dir), warehouse, run_at).run()
+    session = spark.newSession()
+    catalog.register_views(Warehouse(session, warehouse.root))
+    return catalog.column_profiles({name: session.table(name) for name in catalog.TABLE_NAMES})
+
+
+def account_erasure(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, output: str | None = None
+) -> DataFrame:
+    """Run, erase the closed accounts, do the whole run again, and count each table's rows along the way."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, output)
+    closed = materialize(erasure.closed_accounts(feeds.read("people"), feeds.read("journal_notes")), "closed")
+
+    def counts() -> dict[str, tuple[int, int, int]]:
+        stored = logbook.stack({name: warehouse.read(table).select("person_id") for name, table in _ERASED.items()})
+        people = stored.groupBy("table_name", "person_id").count()
+        marked = people.join(closed.withColumn("is_closed", F.lit(True)), "person_id", "left")
+        figures = ("sum(count)", "sum(if(is_closed, count, 0))", "count_if(is_closed)")
+        found = {name: tuple(rest) for name, *rest in marked.groupBy("table_name").agg(*map(F.expr, figures)).collect()}
+        return dict.fromkeys(_ERASED, (0, 0, 0)) | found
+
+    DailyRun(feeds, warehouse, run_at).run()
+    before = counts()
+    erasure.erase_people(warehouse, closed)
+    after = counts()
+    DailyRun(feeds, warehouse, run_at).run(from_start=True)
+    rerun = counts()
+    return literal_rows(spark, [(name, *before[name], after[name][0], rerun[name][0]) for name in _ERASED], _ERASURE)
+
+
 def _published(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         "daily_rows": warehouse.read("daily_facts"),

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.analytics import adherence, exercise_names, load, strength, strength_index
+from daybook.analytics import adherence, exercise_names, load, recovery, strength, strength_index
 from daybook.clock import RUN_AT
 from daybook.operators import facts, history, timeline
 from daybook.plans.lineage import Lineage
@@ -20,6 +20,12 @@ def strength_trends(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     return strength.strength_trends(Lineage(spark, data_dir).exercise_sessions, run_at.date())
 
 
+def recovery_between_sessions(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Each lift's change beside the rest, food, training and sleep since its previous session."""
+    tables = Lineage(spark, data_dir, run_at)
+    return recovery.recovery_between_sessions(tables.exercise_sessions, tables.daily_facts, tables.today)
+
+
 def exercise_leaderboard(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The ten strongest people for each common exercise and month."""
     return strength.exercise_leaderboard(Lineage(spark, data_dir).sets, run_at.date())
@@ -49,7 +55,7 @@ def adherence_by_plan_version(spark: SparkSession, data_dir: str, run_at: dateti
 
 def rolling_training_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Each day's last week of load against its last four weeks."""
-    return load.rolling_training_load(Lineage(spark, data_dir, run_at).daily_facts)
+    return load.rolling_training_load(Lineage(spark, data_dir, run_at).wellbeing)
 
 
 def fitness_fatigue(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -49,6 +49,8 @@ WEARABLE_SAMPLES = {
 
 DATED_NOTES = {**_PERSON, "folder": "string", "file": "string", "date": "date", "note_text": "string"}
 SYNCED_NOTES = {**JOURNAL_NOTES, "change_id": "bigint"}
+# A note that was last written by a scan of the journal's folder follows that folder: it goes when its file does.
+STORED_NOTES = {**SYNCED_NOTES, "is_scanned": "boolean"}
 WATCH_NOTES = {**_DAY, "note_path": "string", "note_text": "string"}
 SET_ASIDE_NOTES = {**_PERSON, "note_path": "string", **_STAMP}
 SET_ASIDE_FOOD = {**FOOD_ENTRIES, **_STAMP}
@@ -131,7 +133,7 @@ FOOD_BUDGET = {
     **_of_type("double", "kcal_left", "protein_left"),
     "food_status": "string",
 }
-# Parquet can skip pages on a date but not on a zone-less timestamp, so these three carry the date as well.
+# These three carry a date to be partitioned by. Parquet can also skip pages on it, but not on a zone-less timestamp.
 LIVE_SLEEP_SESSIONS = {**SLEEP_SESSIONS, "date": "date"}
 LIVE_PLAN_LOADS = {**PLAN_LOADS, "date": "date"}
 LIVE_GOAL_LOADS = {**GOAL_LOADS, "date": "date"}

@@ -1,8 +1,5 @@
 """The input feeds: Parquet tables named ``<feed>.parquet`` in one folder, read with declared schemas."""
 
-import math
-from contextlib import closing
-
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
@@ -21,8 +18,7 @@ FEEDS = {
 # The feed that records what earlier runs saw of each setting.
 LOAD_FEEDS = {"plan": "plan_loads", "goals": "goal_loads"}
 
-# Spark does not give a task less of a file than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+PARSE_PARTITIONS = "spark.daybook.parsePartitions"
 
 
 class Feeds:
@@ -53,25 +49,10 @@ class Feeds:
 
 
 def spread_for_parsing(notes: DataFrame) -> DataFrame:
-    """Spread notes over all cores, if reading their files would leave most cores idle.
+    """Shuffle notes to as many tasks as the setting ``spark.daybook.parsePartitions`` says, if it is set.
 
-    Parsing costs far more than reading, and a Parquet row group is read by one task. A large table has
-    enough row groups of its own and is returned as it is.
+    Parsing costs far more than reading, and a Parquet row group is read by one task. So the setting pays for a feed
+    that arrives in fewer row groups than there are cores, and for no other.
     """
-    spark, files = notes.sparkSession, notes._jdf.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) == 0 or 2 * len(files) > cores or 2 * len(files) * _reading_tasks(spark, files[0]) > cores:
-        return notes
-    return notes.repartition(cores, "person_id", "note_path")
-
-
-def _reading_tasks(spark: SparkSession, uri: str) -> int:
-    """The most tasks that can share one file."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    splits = math.ceil(file.getLength() / _SMALLEST_SPLIT_BYTES)
-    if not uri.endswith(".parquet"):
-        return splits
-    with closing(jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)) as reader:
-        return min(splits, reader.getRowGroups().size())
+    tasks = notes.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return notes.repartition(int(tasks), "person_id", "note_path") if tasks else notes

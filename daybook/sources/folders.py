@@ -46,8 +46,22 @@ class Folder:
         self._files.create(self._hadoop_path(self._path, name), True).close()
 
 
-class TemporaryFolder(Folder):
-    """A new folder of this run's own making, and the only thing that the library ever removes."""
+class NewFolder(Folder):
+    """A folder of this run's own making, and the only thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder under a name of its own, which goes at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
@@ -55,8 +69,3 @@ class TemporaryFolder(Folder):
         super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder now rather than when the application ends."""
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)

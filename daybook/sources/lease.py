@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -13,16 +14,39 @@ from daybook.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
+TERM = timedelta(minutes=5)
+
 _SIGN_OF_LIFE = "alive"
 _RENEWALS_PER_TERM = 5
 
 
 class OutputBusyError(RuntimeError):
-    """Another run is writing to the same output."""
+    """Another run is writing to the same output, or may have begun to."""
+
+
+class Lease:
+    """A run's claim on an output. Once it has lapsed, even briefly, another run may have begun, so it stays lapsed."""
+
+    def __init__(self, folder: Folder, term: timedelta):
+        self._folder = folder
+        self._seconds = term.total_seconds()
+        self._ends = time.monotonic() + self._seconds
+
+    def renew(self) -> None:
+        """Show other runs that this one lives."""
+        begun = time.monotonic()
+        self._folder.touch(_SIGN_OF_LIFE)
+        if time.monotonic() < self._ends:
+            self._ends = begun + self._seconds
+
+    def verify(self) -> None:
+        """Raise :class:`OutputBusyError` if the lease has lapsed."""
+        if time.monotonic() >= self._ends:
+            raise OutputBusyError("the lease on the output has lapsed")
 
 
 @contextmanager
-def sole_writer(spark: SparkSession, root: str, term: timedelta = timedelta(minutes=5)) -> Iterator[None]:
+def sole_writer(spark: SparkSession, root: str, term: timedelta = TERM) -> Iterator[Lease]:
     """Hold the output for the length of the block, or raise :class:`OutputBusyError`.
 
     A run announces itself with a file of its own and only then looks for others, so two runs can never
@@ -31,16 +55,16 @@ def sole_writer(spark: SparkSession, root: str, term: timedelta = timedelta(minu
     """
     leases = f"{root}/leases"
     own = TemporaryFolder(spark, leases, "run")
-    finished = threading.Event()
+    lease, finished = Lease(own, term), threading.Event()
 
     def renew() -> None:
         while not finished.wait(term.total_seconds() / _RENEWALS_PER_TERM):
             try:
-                own.touch(_SIGN_OF_LIFE)
+                lease.renew()
             except Py4JJavaError:
                 log.exception("could not renew the lease on %s; trying again", root)
 
-    own.touch(_SIGN_OF_LIFE)
+    lease.renew()
     renewer = threading.Thread(target=renew, name="daybook-lease", daemon=True)
     renewer.start()
     try:
@@ -48,7 +72,7 @@ def sole_writer(spark: SparkSession, root: str, term: timedelta = timedelta(minu
         lapsed_before = renewed_at.pop(own.name) - term.total_seconds()
         if any(moment > lapsed_before for moment in renewed_at.values()):
             raise OutputBusyError(f"another run is writing to {root}")
-        yield
+        yield lease
     finally:
         finished.set()
         renewer.join()

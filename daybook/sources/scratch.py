@@ -14,27 +14,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_root(spark), f"daybook-{purpose}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into scratch space and read them back.
 
-    This cuts the lineage, survives lost executors, and tells the optimizer the rows' true size.
+    This cuts the lineage, survives lost executors, and tells the optimizer the rows' true size. A filter on
+    ``partition_by``, a text column with few values, then reads only the files of the values that it asks for.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose))
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose), partition_by)
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(
+    spark: SparkSession, rows: DataFrame, purpose: str, partition_by: str | None = None
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read back in ``spark`` and kept only for the length of the block."""
     folder = scratch_folder(spark, purpose)
     try:
-        yield _write_and_read(spark, rows, folder)
+        yield _write_and_read(spark, rows, folder, partition_by)
     finally:
         folder.remove()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, by: str | None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

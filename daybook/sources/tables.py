@@ -5,15 +5,16 @@ dies. Here every write goes to a new numbered folder, and an empty marker file t
 
     versions/00000007-full/     all rows
     versions/00000008-patch/    only the rows that changed or went since
+    versions/00000031-fold/     the partitions that patches have touched, each in one piece again
     published/00000007-full@<label>
-    published/00000008-patch@<label>
 
-Files are never changed or removed, so a DataFrame keeps showing the version it was read from. A table has
-one writer at a time.
+Files are never changed, so a DataFrame keeps showing the version it was read from. A table has one writer
+at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,23 @@ from daybook.schemas import Schema, conform, ddl, no_rows
 from daybook.skew import balanced_join
 from daybook.sources.folders import Folder
 
-_FULL = "full"
-_PATCH = "patch"
+_FULL, _PATCH, _FOLD = "full", "patch", "fold"
 _PATCH_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
+_PART = "part"
+
+
+class Layout(NamedTuple):
+    """How a table is stored.
+
+    ``key`` lets rows be replaced one by one. ``partition`` is a SQL expression of the key with a bounded number of
+    plain values. Each file is sorted on ``sort_by``, so that a filter on that column skips most of it.
+    """
+
+    schema: Schema
+    key: tuple[str, ...] = ()
+    partition: str | None = None
+    sort_by: str | None = None
+    max_patches: int = 24
 
 
 @dataclass(frozen=True)
@@ -37,29 +52,19 @@ class Draft:
 
 
 class StoredTable:
-    """A table with a declared schema that can be replaced whole or, if it has a key, patched by row.
+    """A table with a declared schema that can be replaced whole, appended to or, if it has a key, patched by row.
 
-    A patch costs as much as the rows it touches. After ``max_patches`` of them the table is rewritten in
-    one piece, which keeps reading cheap. Each file is sorted on ``sort_by``, so that a filter on that column
-    skips most of it. A ``label`` names the micro-batch behind a write, so that a restarted job can tell
-    what it has already done.
+    A patch costs as much as the rows it touches. After ``max_patches`` of them the partitions that they touched
+    are folded, which keeps reading cheap. A ``label`` names the micro-batch behind a write, so that a restarted
+    job can tell what it has already done.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        key: Sequence[str] = (),
-        sort_by: str | None = None,
-        max_patches: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.key = list(key)
-        self._sort_by = sort_by
-        self._max_patches = max_patches
+        self.schema = layout.schema
+        self.key = list(layout.key)
+        self._layout = layout
         self._versions = Folder(spark, f"{path}/versions")
         self._markers = Folder(spark, f"{path}/published")
 
@@ -71,27 +76,27 @@ class StoredTable:
         """Whether a write with this label has been published."""
         return any(marker.endswith(f"@{label}") for marker in self._markers.names())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The published rows, or only those that agree with a row of ``matching`` on its key columns."""
-        versions = self._current_versions()
-        patches = [version for version in versions if version.endswith(_PATCH)]
-        rows = self._scan(versions, {**self.schema, **_PATCH_COLUMNS} if patches else self.schema)
-        if matching is not None:
-            rows = balanced_join(rows, matching, matching.columns, "left_semi")
-        if patches:
-            rows = self._without_outdated(rows, patches)
-        return rows.select(*self.schema)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which rows like these lie."""
+        return {name for (name,) in rows.selectExpr(f"string({self._layout.partition})").distinct().collect()}
+
+    def read(self, matching: DataFrame | None = None, within: Callable[[str], bool] | None = None) -> DataFrame:
+        """The published rows, or only those that agree with a row of ``matching`` on its key columns.
+
+        Partitions that ``within`` rejects are not opened.
+        """
+        return self._latest_rows(self._pieces(within), matching).where("_deleted IS NOT TRUE").select(*self.schema)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write new content without publishing it, so that it can be checked first."""
         version = f"{self._next_number():08d}-{_FULL}"
         counter = Observation()
-        self._write(conform(rows, self.schema).observe(counter, F.count("*").alias("rows")), version)
-        return Draft(version, self._scan([version], self.schema), counter.get["rows"])
+        self._write(self._admitted(rows).observe(counter, F.count("*").alias("rows")), version, self.schema)
+        return Draft(version, self._scan([version]).select(*self.schema), counter.get["rows"])
 
     def publish(self, draft: Draft, label: str = "") -> None:
         """Make a draft the table's content."""
-        self._markers.touch(f"{draft.version}@{label}")
+        self._publish(draft.version, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Replace the whole content and return the new number of rows."""
@@ -99,8 +104,15 @@ class StoredTable:
         self.publish(draft, label)
         return draft.row_count
 
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows, unless those of this label have been added already."""
+        if not self.has_label(label):
+            self._patch(rows.withColumn("_deleted", F.lit(False)), label)
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert rows, replacing stored ones with the same key. ``rows`` holds each key once."""
+        if not self.key:
+            raise ValueError(f"{self.path} has no key")
         self._patch(rows.withColumn("_deleted", F.lit(False)), label)
 
     def revise(self, old: DataFrame, new: DataFrame, label: str = "") -> None:
@@ -112,50 +124,91 @@ class StoredTable:
         self._patch(differences.selectExpr(*self.key, "after.*", "after IS NULL AS _deleted"), label)
 
     def superseded_paths(self) -> list[str]:
-        """The folders and markers from before the latest full write, which a retention policy may remove."""
-        oldest_in_use = min(self._current_versions(), default="")
-        folders = [self._folder(name) for name in self._versions.names() if name < oldest_in_use]
-        return folders + [f"{self.path}/published/{name}" for name in self._markers.names() if name < oldest_in_use]
+        """The folders that are no longer read and the markers of earlier full writes, for a retention policy."""
+        published, in_use = self._published(), set(self._pieces())
+        oldest = min(published, default="")
+        unused = [name for name in self._versions.names() if name < oldest]
+        unused += [piece for version in published for piece in self._pieces_of(version) if piece not in in_use]
+        markers = [f"{self.path}/published/{name}" for name in self._markers.names() if name < oldest]
+        return [*map(self._folder, unused), *markers]
 
     def _patch(self, changes: DataFrame, label: str) -> None:
-        if not self.key:
-            raise ValueError(f"{self.path} has no key and can only be replaced")
-        versions = self._current_versions()
-        if not versions:
+        if not self.exists():
             self.replace(changes.where("NOT _deleted"), label)
             return
         number = self._next_number()
-        version = f"{number:08d}-{_PATCH}"
-        patch = conform(changes.withColumn("_version", F.lit(number)), {**self.schema, **_PATCH_COLUMNS})
-        self._write(patch, version)
-        self._markers.touch(f"{version}@{label}")
-        if len(versions) >= self._max_patches:
-            self.replace(self.read(), label)
-
-    def _without_outdated(self, rows: DataFrame, patches: list[str]) -> DataFrame:
-        later = self._scan(patches, {**self.schema, **_PATCH_COLUMNS})
+        patch, fold = f"{number:08d}-{_PATCH}", f"{number + 1:08d}-{_FOLD}"
+        self._write(self._admitted(changes).withColumn("_version", F.lit(number)), patch)
+        self._publish(patch, label)
+        if len(patches := _unfolded(self._published())) >= self._layout.max_patches:
+            touched = {_partition(piece) for version in patches for piece in self._pieces_of(version)}
+            rows = self._latest_rows(self._pieces(touched.__contains__))
+            # A deletion outlives one fold, so that a partition that has become empty still has a folder.
+            self._write(rows.where("_deleted IS NOT TRUE OR _version IS NOT NULL").drop("_version"), fold)
+            self._publish(fold, label)
+
+    def _latest_rows(self, pieces: list[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(pieces)
+        if matching is not None:
+            rows = balanced_join(rows, matching, matching.columns, "left_semi")
+        if not self.key or not (patches := [piece for piece in pieces if f"-{_PATCH}" in piece]):
+            return rows
         same_key = [f"stored.{column} = later.{column}" for column in self.key]
         outdated = " AND ".join([*same_key, "coalesce(stored._version, 0) < later._version"])
-        current = rows.alias("stored").join(later.alias("later"), F.expr(outdated), "left_anti")
-        return current.where("_deleted IS NOT TRUE")
+        return rows.alias("stored").join(self._scan(patches).alias("later"), F.expr(outdated), "left_anti")
 
-    def _current_versions(self) -> list[str]:
-        """The latest full version and the patches after it."""
+    def _published(self) -> list[str]:
+        """The latest full version and all after it."""
         published = [marker.partition("@")[0] for marker in self._markers.names()]
         latest_full = max((version for version in published if version.endswith(_FULL)), default="")
         return [version for version in published if version >= latest_full]
 
+    def _pieces(self, within: Callable[[str], bool] | None = None) -> list[str]:
+        """The folders in use: each partition as it was last written whole, and the patches since the last fold."""
+        published = self._published()
+        wholes = (piece for version in published if not version.endswith(_PATCH) for piece in self._pieces_of(version))
+        patches = (piece for version in _unfolded(published) for piece in self._pieces_of(version))
+        pieces = [*{_partition(piece): piece for piece in wholes}.values(), *patches]
+        return [piece for piece in pieces if within is None or within(_partition(piece))]
+
+    def _pieces_of(self, version: str) -> list[str]:
+        if not self._layout.partition:
+            return [version]
+        names = Folder(self.spark, self._folder(version)).names()
+        return [f"{version}/{name}" for name in names if name.startswith(f"{_PART}=")]
+
     def _next_number(self) -> int:
         """One past every folder, so that the remains of a failed write are never reused."""
         return 1 + max((int(version.partition("-")[0]) for version in self._versions.names()), default=0)
 
-    def _write(self, rows: DataFrame, version: str) -> None:
-        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(self._folder(version))
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, version: str, schema: Schema | None = None) -> None:
+        rows, parts = conform(rows, schema or {**self.schema, **_PATCH_COLUMNS}), []
+        if self._layout.partition:
+            rows, parts = rows.withColumn(_PART, F.expr(self._layout.partition)).hint("rebalance", _PART), [_PART]
+        if self._layout.sort_by:
+            rows = rows.sortWithinPartitions(*parts, self._layout.sort_by)
+        rows.write.parquet(self._folder(version), partitionBy=parts)
 
-    def _scan(self, versions: list[str], schema: Schema) -> DataFrame:
-        if not versions:
+    def _publish(self, version: str, label: str) -> None:
+        self._markers.touch(f"{version}@{label}")
+
+    def _scan(self, pieces: list[str]) -> DataFrame:
+        schema = {**self.schema, **_PATCH_COLUMNS}
+        if not pieces:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(ddl(schema)).parquet(*map(self._folder, pieces), recursiveFileLookup=True)
+
+    def _folder(self, piece: str) -> str:
+        return f"{self.path}/versions/{piece}"
+
+
+def _partition(piece: str) -> str:
+    return piece.partition("=")[2]
+
 
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/versions/{version}"
+def _unfolded(published: list[str]) -> list[str]:
+    last_whole = max((version for version in published if not version.endswith(_PATCH)), default="")
+    return [version for version in published if version > last_whole]

@@ -1,30 +1,37 @@
 """The catalogue of stored tables under one output folder."""
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook import schemas
+from daybook import journal, schemas
+from daybook.skew import balanced_join
+from daybook.sources.folders import NewFolder
+from daybook.sources.lease import TERM, Lease, sole_writer
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.tables import StoredTable
+from daybook.sources.tables import Layout, StoredTable
+
+ERASED_PEOPLE = "erased_people"
 
 _PERSON_DAY = ("person_id", "date")
 _FILE = ("person_id", "note_path")
 _VERSION = ("person_id", "version_from")
 
-
-class Layout(NamedTuple):
-    """A table's schema, its key if it is patched by row, and the column that its readers filter on."""
-
-    schema: schemas.Schema
-    key: tuple[str, ...] = ()
-    sort_by: str | None = None
-
+# Partitions. Junk dates are gathered at both ends, so that there are few months and their names sort by time.
+_MONTH_OF = "date_format(least(greatest(date({}), DATE '2000-01-01'), DATE '2099-12-31'), 'yyyy-MM')"
+_MONTH = _MONTH_OF.format("date")
+_PERSON_BUCKET = "pmod(xxhash64(person_id), 16)"
+_DATED_PREFIX = f"^({'|'.join(journal.DATED_FOLDERS)})/20[0-9][0-9]-[01][0-9]"
+_FOLDER_AND_MONTH = f"""coalesce(
+    replace(regexp_substr(note_path, '{_DATED_PREFIX}'), '/', '-'),
+    if(startswith(note_path, '{journal.DASHBOARDS}/'), '{journal.DASHBOARDS}', 'other'))"""
 
 TABLES = {
-    "journal_notes": Layout(schemas.SYNCED_NOTES, _FILE, sort_by="note_path"),
+    "journal_notes": Layout(schemas.STORED_NOTES, _FILE, _FOLDER_AND_MONTH, "note_path"),
     "dated_notes": Layout(schemas.DATED_NOTES),
-    "watch_notes": Layout(schemas.WATCH_NOTES, _PERSON_DAY, sort_by="date"),
+    "watch_notes": Layout(schemas.WATCH_NOTES, _PERSON_DAY, _MONTH, "date"),
     "set_aside_notes": Layout(schemas.SET_ASIDE_NOTES),
     "set_aside_food": Layout(schemas.SET_ASIDE_FOOD),
     "raw_checkins": Layout(schemas.RAW_CHECKINS),
@@ -42,15 +49,16 @@ TABLES = {
     "offences": Layout(schemas.OFFENCES),
     "quality_report": Layout(schemas.QUALITY_REPORT),
     "model_scores": Layout(schemas.MODEL_SCORES, ("model",)),
-    "live_watch_daily": Layout(schemas.WATCH_DAILY, _PERSON_DAY),
-    "live_sleep_sessions": Layout(schemas.LIVE_SLEEP_SESSIONS, ("person_id", "session_start"), sort_by="date"),
-    "live_food_budget": Layout(schemas.FOOD_BUDGET, _PERSON_DAY),
-    "live_plan_loads": Layout(schemas.LIVE_PLAN_LOADS, ("person_id", "loaded_at"), sort_by="date"),
-    "live_plan_history": Layout(schemas.PLAN_HISTORY, _VERSION),
-    "live_goals_loads": Layout(schemas.LIVE_GOAL_LOADS, ("person_id", "loaded_at"), sort_by="date"),
-    "live_goals_history": Layout(schemas.GOALS_HISTORY, _VERSION),
-    "live_exercise_sessions": Layout(schemas.LIVE_EXERCISE_SESSIONS, (*_PERSON_DAY, "exercise")),
-    "note_alerts": Layout(schemas.NOTE_ALERTS, ("change_id",)),
+    "live_watch_daily": Layout(schemas.WATCH_DAILY, _PERSON_DAY, _MONTH),
+    "live_sleep_sessions": Layout(schemas.LIVE_SLEEP_SESSIONS, (*_PERSON_DAY, "session_start"), _MONTH, "date"),
+    "live_food_budget": Layout(schemas.FOOD_BUDGET, _PERSON_DAY, _MONTH),
+    "live_plan_loads": Layout(schemas.LIVE_PLAN_LOADS, (*_PERSON_DAY, "loaded_at"), _MONTH, "date"),
+    "live_plan_history": Layout(schemas.PLAN_HISTORY, _VERSION, _PERSON_BUCKET),
+    "live_goals_loads": Layout(schemas.LIVE_GOAL_LOADS, (*_PERSON_DAY, "loaded_at"), _MONTH, "date"),
+    "live_goals_history": Layout(schemas.GOALS_HISTORY, _VERSION, _PERSON_BUCKET),
+    "live_exercise_sessions": Layout(schemas.LIVE_EXERCISE_SESSIONS, (*_PERSON_DAY, "exercise"), _PERSON_BUCKET),
+    "note_alerts": Layout(schemas.NOTE_ALERTS, partition=_MONTH_OF.format("saved_at")),
+    ERASED_PEOPLE: Layout({"person_id": "bigint"}, ("person_id",)),
 }
 
 
@@ -60,16 +68,58 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lease: Lease | None = None
+        self.own_folders: dict[str, NewFolder] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         """The warehouse at ``root``, or without one a new, empty warehouse in scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse").path)
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str) -> "WarehouseTable":
         """One table of the catalogue."""
-        return StoredTable(self.spark, f"{self.root}/{name}", *TABLES[name])
+        return WarehouseTable(self, name)
 
     def read(self, name: str) -> DataFrame:
         """A table's published rows; none if it has not been written yet."""
         return self.table(name).read()
+
+    @contextmanager
+    def exclusive(self, term: timedelta = TERM) -> Iterator[None]:
+        """Be the only writer for the length of the block. Nothing is published in it once the lease has lapsed."""
+        with sole_writer(self.spark, self.root, term) as self.lease:
+            try:
+                yield
+            finally:
+                self.lease = None
+
+
+class WarehouseTable(StoredTable):
+    """A table that keeps to its warehouse's lease and takes no rows of erased people, whichever job writes it."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, f"{warehouse.root}/{name}", TABLES[name])
+        self._warehouse = warehouse
+        self._is_personal = "person_id" in self.schema and name != ERASED_PEOPLE
+
+    def discard_earlier_versions(self) -> list[str]:
+        """Of the unused versions, remove those written through this warehouse object and return the others."""
+        unused = map(self._folder, sorted(set(self._versions.names()) - set(self._published())))
+        folders = {path: self._warehouse.own_folders.pop(path, None) for path in unused}
+        for folder in filter(None, folders.values()):
+            folder.remove()
+        return [path for path, folder in folders.items() if folder is None]
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        if self._is_personal and (erased := self._warehouse.table(ERASED_PEOPLE)).exists():
+            return balanced_join(rows, erased.read(), ["person_id"], "left_anti")
+        return rows
+
+    def _write(self, rows: DataFrame, version: str, schema: schemas.Schema | None = None) -> None:
+        self._warehouse.own_folders[self._folder(version)] = NewFolder(self.spark, self._folder(version))
+        super()._write(rows, version, schema)
+
+    def _publish(self, version: str, label: str) -> None:
+        if self._warehouse.lease:
+            self._warehouse.lease.verify()
+        super()._publish(version, label)

@@ -12,7 +12,7 @@ from daybook.operators.days import PERSON_DAY
 from daybook.skew import balanced_join, without_copies
 from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, start
 
 _CHANGE = ("change_id", "person_id", "note_path", "saved_at")
 
@@ -28,24 +28,27 @@ def start_exercise_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuer
     """Keep the stored notes and ``live_exercise_sessions`` current.
 
     Only the gym logs of the days that a batch touches are parsed again. Those people's other sessions are
-    taken from the table, and are rewritten only if their change columns move.
+    taken from the table, and are rewritten only if their change columns move. Batch jobs write the notes too, so
+    each micro-batch takes the output's lease; if another run holds it, the stream stops and can be started again.
     """
     notes, sessions = warehouse.table("journal_notes"), warehouse.table("live_exercise_sessions")
 
     def apply(changes: DataFrame, label: str) -> None:
-        merge_changes(warehouse, changes)
-        touched = _gym_logs(changes).select(PERSON_DAY).distinct()
-        if (earliest := first_day(touched, "date")) is None:
-            return
+        with warehouse.exclusive():
+            merge_changes(warehouse, changes)
+            if months := notes.partitions_of(_gym_logs(changes)):
+                rework(_gym_logs(changes).select(PERSON_DAY).distinct(), months, label)
+
+    def rework(touched: DataFrame, months: set[str], label: str) -> None:
         people = touched.select("person_id").distinct()
-        recent = notes.read(people).where(F.col("note_path") >= f"{journal.WORKOUTS}/{earliest}")
-        logs = balanced_join(_gym_logs(sync.existing_notes(recent)), touched, PERSON_DAY, "left_semi")
-        old, fresh = sessions.read(people), _totals(logs)
+        in_months = sync.existing_notes(notes.read(people, within=months.__contains__))
+        fresh = _totals(balanced_join(_gym_logs(in_months), touched, PERSON_DAY, "left_semi"))
+        old = sessions.read(people, within=sessions.partitions_of(people).__contains__)
         kept = old.join(touched, PERSON_DAY, "left_anti").select(*fresh.columns)
         sessions.revise(old, facts.with_progression(kept.unionByName(fresh)), label)
 
     arriving = inbox.read(warehouse.spark, schemas.NOTE_CHANGES)
-    return start(arriving, inbox, warehouse, "exercise_sessions", from_stored_batch(warehouse, apply))
+    return start(arriving, inbox, warehouse, "exercise_sessions", apply)
 
 
 def start_note_alerts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -53,7 +56,7 @@ def start_note_alerts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     table = warehouse.table("note_alerts")
 
     def raise_alerts(saves: DataFrame, label: str) -> None:
-        table.upsert(note_alerts(saves), label)
+        table.append(note_alerts(saves), label)
 
     saves = extract.dated_notes(sync.existing_notes(inbox.read(warehouse.spark, schemas.NOTE_CHANGES)))
     return start(without_copies(saves, "change_id"), inbox, warehouse, "note_alerts", raise_alerts)

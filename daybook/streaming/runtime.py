@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.schemas import Schema, ddl
@@ -47,12 +46,19 @@ class Inbox:
 def start(rows: DataFrame, inbox: Inbox, warehouse: Warehouse, name: str, write: BatchWriter) -> StreamingQuery:
     """Hand the new or revised rows of each micro-batch to ``write``.
 
-    The checkpoint lies in the warehouse beside the tables, so the two are kept and restored together.
+    The checkpoint lies in the warehouse beside the tables, so the two are kept and restored together. A batch is
+    computed exactly once, which commits the stream's state however often ``write`` reads it. It is read back outside
+    the stream's own session, where adaptive execution is off and joins could not split a hot key.
     """
+
+    def write_stored(batch: DataFrame, number: int) -> None:
+        with materialized(warehouse.spark, batch, "batch") as stored:
+            write(stored, f"{name}-{number}")
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
+        .foreachBatch(write_stored)
     )
     if inbox.poll_every:
         writer = writer.trigger(processingTime=f"{inbox.poll_every.total_seconds()} seconds")
@@ -61,25 +67,3 @@ def start(rows: DataFrame, inbox: Inbox, warehouse: Warehouse, name: str, write:
     # A starting query takes its own copy of the settings.
     with session_defaults(warehouse.spark, _STATE_ON_DISK):
         return writer.start()
-
-
-def from_stored_batch(warehouse: Warehouse, write: BatchWriter) -> BatchWriter:
-    """For a writer that reads its batch more than once, or not at all.
-
-    The batch is computed exactly once, which commits the stream's state. It is read back outside the
-    stream's own session, where adaptive execution is off and joins could not split a hot key.
-    """
-
-    def write_stored(batch: DataFrame, label: str) -> None:
-        with materialized(warehouse.spark, batch, "batch") as stored:
-            write(stored, label)
-
-    return write_stored
-
-
-def first_day(rows: DataFrame, moment: str) -> str | None:
-    """The earliest day that a batch bears on, so that older stored rows need not be read. None without rows.
-
-    It is given as text, because a junk timestamp can lie outside the dates that Python handles.
-    """
-    return rows.agg(F.to_date(F.min(moment)).cast("string")).first()[0]

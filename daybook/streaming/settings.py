@@ -9,7 +9,7 @@ from daybook.operators import history
 from daybook.skew import balanced_join
 from daybook.sources.feeds import FEEDS, LOAD_FEEDS
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, start
 
 
 def start_history(setting: str, inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -21,17 +21,19 @@ def start_history(setting: str, inbox: Inbox, warehouse: Warehouse) -> Streaming
     loads, versions = warehouse.table(f"live_{setting}_loads"), warehouse.table(f"live_{setting}_history")
 
     def merge(arrived: DataFrame, label: str) -> None:
-        if (earliest := first_day(arrived, "loaded_at")) is None:
+        dated = arrived.withColumn("date", F.to_date("loaded_at"))
+        if not (months := loads.partitions_of(dated)):
             return
-        loads.upsert(arrived.distinct().withColumn("date", F.to_date("loaded_at")), label)
+        loads.upsert(dated.distinct(), label)
         since = arrived.groupBy("person_id").agg(F.min("loaded_at").alias("since"))
         people = since.select("person_id")
-        affected = balanced_join(versions.read(people), since, ["person_id"]).where("nvl(version_to >= since, true)")
+        theirs = versions.read(people, within=versions.partitions_of(arrived).__contains__)
+        affected = balanced_join(theirs, since, ["person_id"]).where("nvl(version_to >= since, true)")
         in_force_before = history.as_observations(affected.where("version_from < since"))
-        recent = loads.read(people).where(F.col("date") >= earliest).drop("date")
+        recent = loads.read(people, within=lambda month: month >= min(months)).drop("date")
         from_then_on = balanced_join(recent, since, ["person_id"]).where("loaded_at >= since")
         observations = in_force_before.unionByName(from_then_on.withColumnRenamed("loaded_at", "observed_at"))
         versions.revise(affected, history.replay(observations, SETTINGS[setting]), label)
 
     arriving = inbox.read(warehouse.spark, FEEDS[LOAD_FEEDS[setting]])
-    return start(arriving, inbox, warehouse, f"{setting}_history", from_stored_batch(warehouse, merge))
+    return start(arriving, inbox, warehouse, f"{setting}_history", merge)

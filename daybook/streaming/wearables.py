@@ -8,7 +8,7 @@ from daybook import schemas
 from daybook.operators import devices, watch
 from daybook.skew import balanced_join
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runtime import Inbox, first_day, from_stored_batch, start
+from daybook.streaming.runtime import Inbox, start
 
 
 def start_watch_daily(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -24,12 +24,12 @@ def start_sleep_sessions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     def merge(stages: DataFrame, label: str) -> None:
         reach = stages.groupBy("person_id").agg((F.min("session_start") - devices.SLEEP_GAP).alias("reach"))
         # Merging adds minutes up, so a batch that is delivered again must not be merged again.
-        if table.has_label(label) or (since := first_day(reach, "reach")) is None:
+        if table.has_label(label) or not (months := table.partitions_of(reach.selectExpr("date(reach) AS date"))):
             return
-        recent = table.read(matching=reach.select("person_id")).where(F.col("date") >= since)
+        recent = table.read(reach.select("person_id"), within=lambda month: month >= min(months))
         old = balanced_join(recent, reach, ["person_id"]).where("session_end > reach")
         merged = devices.merge_sleep_sessions(old.select(*stages.columns).union(stages))
         table.revise(old, merged.withColumn("date", F.to_date("session_end")), label)
 
     stages = devices.single_stage_sessions(inbox.read(warehouse.spark, schemas.WEARABLE_SAMPLES))
-    return start(stages, inbox, warehouse, "sleep_sessions", from_stored_batch(warehouse, merge))
+    return start(stages, inbox, warehouse, "sleep_sessions", merge)

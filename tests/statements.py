@@ -8,6 +8,8 @@ import re
 from collections.abc import Set
 from pathlib import Path
 
+from daybook import plans
+
 _TABLE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 _DEFINITION = re.compile(r"\b(\w+) AS \(")
 _REPETITION = re.compile(r"\$\{(\w+)\}")
@@ -15,7 +17,7 @@ _REPETITION = re.compile(r"\$\{(\w+)\}")
 
 def statement(name: str, *more_folders: Path) -> str:
     """The SQL of one file as a statement over nothing but the input feeds."""
-    folders = (Path(__file__).parent, *more_folders)
+    folders = (Path(plans.__file__).parent, *more_folders)
     files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
     return _with_dependencies(name, files, given=frozenset())
 

@@ -8,7 +8,7 @@ import pytest
 
 from daybook.cli import main
 from daybook.plans.catalogue import ready_made_queries
-from tests.support import data_set, rows, write_feeds
+from tests.support import data_set, note, rows, write_feeds
 
 RUN_AT = ("--run-at", "2026-03-03T06:00")
 
@@ -39,6 +39,23 @@ def test_from_journal_folders_to_dashboards_in_them(warehouse, tmp_path):
     assert "| 2026-03-02 | – | extra | 300 |" in (journal / "Dashboards/Days/2026-03.md").read_text(encoding="utf-8")
 
 
+def test_an_exported_watch_note_reaches_the_next_run_and_can_be_queried_by_name(spark, warehouse, tmp_path):
+    noon = datetime(2026, 3, 2, 12)
+    feeds = write_feeds(
+        tmp_path / "feeds",
+        journal_notes=[note("Health/2026-03-02.md", "- Run:: 30 min", saved_at=datetime(2030, 1, 1))],
+        wearable_samples=[(1, 1, "watch", "steps", None, noon, noon, 5000.0, None, None, noon)],
+        people=None,
+    )
+    places = ("--input", feeds, "--output", warehouse.root, *RUN_AT)
+    assert main(["export-watch", *places]) == main(["export-watch", *places]) == 0
+    assert main(["run", *places, "--stored-notes"]) == 0, "without people, the food is skipped"
+
+    statement = "SELECT d.steps, cardio_min FROM daily_facts d JOIN staged_health USING (person_id, date)"
+    assert main(["sql", statement, "--output", warehouse.root, "--save", str(tmp_path / "answer")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(5000, None)]
+
+
 def test_a_query_takes_the_run_time_and_never_overwrites(spark, tmp_path):
     command = ["query", "calendar_spine", "--input", data_set("sf0.001"), *RUN_AT, "--save", str(tmp_path / "spine")]
     assert main(command) == 0

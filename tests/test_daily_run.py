@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from daybook.cli import main
+from daybook.jobs import catalog
 from daybook.operators import facts
 from daybook.sources.lease import sole_writer
 from daybook.sources.tables import StoredTable
+from daybook.sources.warehouse import Warehouse
 from tests.support import front_matter, note, rows, write_feeds
 
 MONDAY, TUESDAY = datetime(2026, 3, 2, 6), datetime(2026, 3, 3, 6)
@@ -120,3 +122,20 @@ def test_a_daily_table_that_fails_its_own_checks_is_held_back_with_its_weeks(war
     assert run(MONDAY, journal_notes=journals()) == 1
     published = [warehouse.table(name).exists() for name in ("daily_facts", "weekly_training", "exercise_sessions")]
     assert published == [False, False, True]
+
+
+def test_another_session_sees_the_latest_tables_by_name(spark, warehouse, run):
+    elsewhere = Warehouse(spark.newSession(), warehouse.root)
+    statement = "SELECT max(weight_kg), max(volume_kg) FROM staged_sets JOIN daily_facts USING (person_id, date)"
+    assert run(MONDAY, journal_notes=journals(60, FAULTS[:1])) == 1
+    assert rows(catalog.sql(elsewhere, statement)) == [(60, 300)]
+
+    profiles = {row[:2]: row[2:] for row in rows(catalog.column_profiles(catalog.published_tables(elsewhere)))}
+    assert {table for table, _ in profiles} == set(catalog.TABLE_NAMES)
+    assert profiles["staged_sets", "reps"] == ("int", 6, 3, 3, 5, 5)
+    assert profiles["staged_plan", "valid_to"] == ("string", 3, 3, 3, None, None)
+    assert profiles["daily_facts", "person_id"] == ("bigint", 2, 2, 2, 1, 3)
+    assert profiles["food_import", "kcal"] == ("double", 0, 0, 0, None, None)
+
+    assert run(TUESDAY, journal_notes=journals(70)) == 0
+    assert rows(catalog.sql(elsewhere, statement)) == [(70, 350)]

@@ -75,3 +75,9 @@ def test_a_new_export_removes_outdated_pages_and_touches_no_other_note(spark, wa
         notes.export_dashboards(warehouse, days, sessions, weeks, RUN_AT)
     stored = rows(notes.stored_notes(warehouse), "person_id", "note_text")
     assert [(person, text.splitlines()[0]) for person, text in stored] == [(1, "# squat in 2026"), (1, "mine")]
+
+
+def test_a_repeated_export_writes_no_page(spark, warehouse):
+    first = rows(dashboard_export(spark, data_set("sf0.001"), RUN_AT, warehouse.root))
+    assert rows(dashboard_export(spark, data_set("sf0.001"), RUN_AT.replace(hour=7), warehouse.root)) == first
+    assert not any("00000003" in file for file in warehouse.read("journal_notes").inputFiles())

@@ -4,24 +4,34 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from daybook.operators import watch
 from daybook.plans.catalogue import ready_made_queries
+from daybook.plans.forecasts import queries as forecasts
 from daybook.plans.lineage import Lineage
 from daybook.skew import balanced_join
-from daybook.sources.feeds import Feeds, spread_for_parsing
+from daybook.sources.feeds import PARSE_PARTITIONS, Feeds, spread_for_parsing
 from tests.support import assert_same_rows, data_set
 
 QUERIES = ready_made_queries()
 
 # These run jobs of their own before they return, so their last plan says little.
-STAGED = {name for name, query in QUERIES.items() if "output" in inspect.signature(query).parameters} | {
+WITH_OUTPUT = {name for name, query in QUERIES.items() if "output" in inspect.signature(query).parameters}
+STAGED = WITH_OUTPUT | {
     "exercise_leaderboard",
     "exercise_name_groups",
     "lifter_strength_index",
     "meal_combinations",
     "habit_segments",
 }
+# Models store one row of scores, and the three drills only repeat the daily run.
+STORING = {name for name in WITH_OUTPUT if not hasattr(forecasts, name)} - {
+    "daily_run_restart",
+    "published_catalog",
+    "gated_build",
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +46,19 @@ def large(spark):
     return session
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(writer._df._sc._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def plan_of(table, capsys):
     table.explain("formatted")
     return capsys.readouterr().out
@@ -51,11 +74,35 @@ def test_no_python_no_all_pairs_and_no_single_task(large, capsys, name):
     assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast|SinglePartition", plan)
 
 
-def test_the_daily_table_reads_the_notes_twice_and_joins_twice(large, capsys):
+@pytest.mark.parametrize("name", sorted(STORING))
+def test_nor_in_anything_that_a_query_stores_on_the_way(large, written_plans, name):
+    QUERIES[name](large, data_set("sf0.001"))
+    assert written_plans
+    assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast|SinglePartition", "".join(written_plans))
+
+
+def test_extraction_scans_the_feed_once(large, written_plans):
+    QUERIES["journal_extract"](large, data_set("sf0.001"))
+    assert "".join(written_plans).count("journal_notes.parquet") == 1
+
+
+def test_the_daily_table_reads_all_texts_once_and_the_settings_by_a_pushed_filter(large, capsys):
     plan = plan_of(Lineage(large, data_set("sf0.001")).daily_facts, capsys)
     assert plan.count("note_text:string>") == 2
-    assert count_of("SortMergeJoin", plan) == 2
-    assert count_of("Exchange", plan) <= 11
+    assert "In(note_path, [Goals.md,Plan.md])" in plan and "ReadSchema: struct<person_id:bigint>" in plan
+    assert count_of("SortMergeJoin", plan) == 3
+    assert count_of("Exchange", plan) <= 12
+
+
+@pytest.mark.parametrize("name", ["rolling_training_load", "outcome_correlations", "population_percentiles"])
+def test_analyses_that_need_no_plan_or_target_do_not_read_them(large, capsys, name):
+    assert "_loads" not in plan_of(QUERIES[name](large, data_set("sf0.001")), capsys)
+
+
+def test_only_workouts_are_collected_into_watch_notes(large, capsys):
+    plan = plan_of(watch.render_notes(watch.device_samples(Lineage(large, data_set("sf0.001")).samples)), capsys)
+    assert "EqualTo(sample_type,workout)" in plan
+    assert re.findall(r"Functions \[(\d+)\]: .*collect_", plan) == ["1", "1"]
 
 
 def test_filters_and_columns_reach_the_scan(large, capsys):
@@ -88,10 +135,9 @@ def test_a_result_is_recomputed_after_all_shuffle_output_is_lost(spark):
     assert spark._jsc.getPersistentRDDs().isEmpty()
 
 
-def test_notes_are_shuffled_for_parsing_only_if_their_files_are_too_few(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = Feeds(spark, data_set("sf0.001")).read("journal_notes")
-    assert spread_for_parsing(one_file).rdd.getNumPartitions() == cores
-    one_file.repartition(cores).write.parquet(str(tmp_path / "journal_notes.parquet"))
-    many_files = Feeds(spark, str(tmp_path)).read("journal_notes")
-    assert spread_for_parsing(many_files) is many_files
+def test_notes_are_shuffled_for_parsing_only_on_request(spark):
+    session = spark.newSession()
+    notes = Feeds(session, data_set("sf0.001")).read("journal_notes")
+    assert spread_for_parsing(notes) is notes
+    session.conf.set(PARSE_PARTITIONS, "5")
+    assert spread_for_parsing(notes).rdd.getNumPartitions() == 5

@@ -10,7 +10,7 @@ import pytest
 from daybook.sources.folders import Folder
 from daybook.sources.lease import OutputBusyError, sole_writer
 from daybook.sources.scratch import materialized, scratch_folder
-from daybook.sources.tables import StoredTable
+from daybook.sources.tables import Layout, StoredTable
 from tests.support import frame, rows
 
 SCHEMA = {"id": "bigint", "value": "string"}
@@ -18,7 +18,7 @@ SCHEMA = {"id": "bigint", "value": "string"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, key=["id"], max_patches=3)
+    return StoredTable(spark, str(tmp_path / "table"), Layout(SCHEMA, key=("id",), max_patches=3))
 
 
 @pytest.fixture
@@ -86,9 +86,43 @@ def test_many_patches_are_folded_into_one_version(table, records):
         table.upsert(records((0, str(number)), (number + 1, "new")))
     assert not any("patch" in Path(file).parent.name for file in table.read().inputFiles())
     assert rows(table.read()) == [(0, "3"), *((number, "new") for number in range(1, 5))]
-    everything = {str(path) for path in Path(table.path).glob("*/0*")}
-    still_needed = {Path(path).name for path in everything - set(table.superseded_paths())}
-    assert still_needed == {"00000005-full", "00000005-full@"}
+    everything = {str(path) for path in Path(table.path).glob("versions/0*")}
+    assert {Path(path).name for path in everything - set(table.superseded_paths())} == {"00000005-fold"}
+
+
+def test_a_fold_rewrites_only_the_partitions_that_were_patched(spark, tmp_path, records):
+    table = StoredTable(spark, str(tmp_path), Layout(SCHEMA, ("id",), partition="id div 10", max_patches=2))
+    table.replace(records((1, "untouched"), (11, "old"), (12, "stays"), (21, "goes")))
+    untouched = table.read(within="0".__eq__).inputFiles()
+    table.upsert(records((11, "new"), (31, "added")))
+    table.revise(table.read(within="2".__eq__), records())
+
+    assert rows(table.read()) == [(1, "untouched"), (11, "new"), (12, "stays"), (31, "added")]
+    assert [file for file in table.read().inputFiles() if "-fold/" not in file] == untouched
+    assert table.partitions_of(records((5, ""), (35, ""))) == {"0", "3"}
+    table.upsert(records((22, "later")))
+    table.upsert(records((31, "again")))
+    assert rows(table.read(within=lambda name: name >= "2")) == [(22, "later"), (31, "again")]
+
+
+def test_appended_rows_are_added_once_per_label_and_read_without_a_join(spark, tmp_path, records):
+    table = StoredTable(spark, str(tmp_path), Layout(SCHEMA))
+    for label in ("first", "second", "second"):
+        table.append(records((1, "same")), label)
+    assert rows(table.read()) == [(1, "same")] * 2
+    assert "Join" not in table.read()._jdf.queryExecution().toString()
+
+
+def test_nothing_is_published_once_the_lease_has_lapsed(warehouse, monkeypatch):
+    table = warehouse.table("raw_food")
+    with warehouse.exclusive(term=timedelta(seconds=1)):
+        with monkeypatch.context() as outage:
+            outage.setattr(warehouse.lease, "renew", lambda: None)
+            time.sleep(1.3)
+        time.sleep(0.5)
+        with pytest.raises(OutputBusyError, match="lapsed"):
+            table.replace(table.read())
+    assert not table.exists()
 
 
 def test_only_one_run_holds_an_output_and_a_failure_frees_it(spark, tmp_path):

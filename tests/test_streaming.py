@@ -1,5 +1,6 @@
 """Each stream ends up with what the batch operators give, despite disorder, repeats, restarts and a crash."""
 
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -14,6 +15,8 @@ from daybook.plans.extraction.queries import note_changes_merge
 from daybook.plans.lineage import Lineage
 from daybook.sources.feeds import LOAD_FEEDS
 from daybook.sources.folders import Folder
+from daybook.sources.lease import sole_writer
+from daybook.sources.warehouse import TABLES
 from daybook.streaming import food, notes, settings, wearables
 from daybook.streaming.runtime import Inbox
 from tests.messy import write_messy_feeds
@@ -42,8 +45,10 @@ def thirds(data_dir):
 
 @pytest.fixture
 def stream(warehouse, tmp_path, monkeypatch):
-    """Stream three files. The job crashes just after it has stored the second, before Spark can record that."""
+    """Stream three files across a fold. The job crashes once it has stored the second, before Spark can record that."""
     touch = Folder.touch
+    for name, layout in TABLES.items():
+        monkeypatch.setitem(TABLES, name, layout._replace(max_patches=2))
 
     def run(start, deliveries, table):
         def crash_after_publishing(folder, name):
@@ -71,6 +76,24 @@ def test_watch_daily(stream, thirds, tables):
     assert_same_rows(rows(stored), rows(watch.daily_metrics(watch.device_samples(tables.samples))))
 
 
+def test_a_fold_leaves_the_files_of_other_months_alone(stream):
+    moments = [datetime(2026, 1, 5), datetime(2026, 3, 5), datetime(2026, 3, 5), datetime(2026, 3, 6)]
+    samples = [(n, 1, "watch", "steps", None, at, at, 10.0, None, None, at) for n, at in enumerate(moments)]
+    deliveries = [arrow_table(some, schemas.WEARABLE_SAMPLES) for some in (samples[:2], samples[2:3], samples[3:])]
+    stored = stream(wearables.start_watch_daily, deliveries, "live_watch_daily")
+    assert [steps for _, steps in rows(stored, "date", "steps")] == [10, 20, 10]
+    folders = {"/".join(file.split("/")[-3:-1]).partition("-")[2] for file in stored.inputFiles()}
+    assert folders == {"full/part=2026-01", "fold/part=2026-03", "patch/part=2026-03"}
+
+
+def test_the_notes_stream_does_not_write_while_another_run_holds_the_output(spark, thirds, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(thirds("note_changes")[0], tmp_path / "inbox" / "0.parquet")
+    with sole_writer(spark, warehouse.root), pytest.raises(StreamingQueryException, match="another run"):
+        notes.start_exercise_sessions(Inbox(str(tmp_path / "inbox")), warehouse).awaitTermination()
+    assert not warehouse.table("journal_notes").exists()
+
+
 def test_sleep_sessions(stream, thirds, tables):
     stored = stream(wearables.start_sleep_sessions, thirds("wearable_samples"), "live_sleep_sessions")
     at_once = devices.merge_sleep_sessions(devices.single_stage_sessions(tables.samples))
