@@ -16,7 +16,7 @@ from daybook.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters or resemble none of the corpus's languages. A null ``lang`` is no reason to go."""
+    """Drop texts that have no letters or resemble no language of the corpus. A null ``lang`` is no reason to go."""
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet to shared storage and reread."""
+    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
