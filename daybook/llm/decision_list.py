@@ -84,7 +84,9 @@ def _grow(examples: Examples, wanted: np.ndarray, covered: np.ndarray, max_condi
     return rule
 
 
-def _best_cut(column: str, above: bool, values: np.ndarray, wanted: np.ndarray) -> tuple[float, float, Condition | None]:
+def _best_cut(
+    column: str, above: bool, values: np.ndarray, wanted: np.ndarray
+) -> tuple[float, float, Condition | None]:
     """The gain, the width of the gap that it lies in (which breaks ties) and the best condition of one form."""
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], np.cumsum(wanted[order])

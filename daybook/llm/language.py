@@ -120,7 +120,8 @@ def learn_languages(docs: DataFrame, space: Space = Space(), max_languages: int
     learned = sums.groupBy("lang").agg(prototype).orderBy("lang").take(max_languages + 1)
     _refuse_beyond(len(learned), max_languages)
     prototypes = {language: vector for language, vector in learned if any(vector)}
-    return LanguageModel(space, tuple(prototypes), np.array([*prototypes.values()], float).reshape(-1, space.dimensions))
+    vectors = np.array([*prototypes.values()], float).reshape(-1, space.dimensions)
+    return LanguageModel(space, tuple(prototypes), vectors)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

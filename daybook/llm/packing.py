@@ -67,7 +67,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, lanes: int = 1024) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its binary ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """Per ``sequence_id`` its binary ``ids``, with its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces")
     ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids")
     sequences = packed.groupBy("sequence_id").agg(ids, in_order)

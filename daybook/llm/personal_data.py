@@ -40,7 +40,7 @@ class PersonalDataModel:
     chain: crf.ChainModel
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Each text's spans: the patterns' by kind and start, then likewise the learned ones that lie in none of those."""
+        """Each text's spans: the patterns' by kind and start, then likewise the learned ones that add anything."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, span in _pattern_spans(texts):
             found[row].append(span)
@@ -119,7 +119,8 @@ def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame
 
 def spans_as_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:

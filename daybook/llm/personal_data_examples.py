@@ -87,6 +87,7 @@ TEMPLATES = (
     "https://{w}.example.org/{w}/{d4}",
 )
 
+_WORD_LENGTHS = (1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14)
 _ALPHABETS = {
     "d": string.digits,
     "h": string.digits + "abcdef",
@@ -124,5 +125,5 @@ def _prose(words: int, chance: random.Random) -> str:
 def _value(kind: str, count: str, chance: random.Random) -> str:
     if count:
         return "".join(chance.choices(_ALPHABETS[kind], k=int(count)))
-    word = "".join(chance.choices(string.ascii_lowercase, k=chance.choice([1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14])))
+    word = "".join(chance.choices(string.ascii_lowercase, k=chance.choice(_WORD_LENGTHS)))
     return word.capitalize() if kind == "W" else word

@@ -4,7 +4,6 @@ The grammar knows a few English insults. The rest of its lexicon, in any languag
 as whole words and as stems, which are written with a trailing ``*``.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -59,36 +58,39 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
     whole text is read, however long. A null or empty text, like any without a matching clause, scores 0 and has no
     worst clause; of equally bad clauses the first is given, as lower-case words.
     """
-    grammar = clause_grammar()
-    known = {word: (symbol, 1.0) for symbol, words in WORD_CLASSES.items() for word in words.split()}
-    lexicon = {term: (INSULT, confidence) for term, confidence in (insults or {}).items()} | known
-    # An attacking word may also be passed over, so that the grammar can weigh each attack of a clause in turn.
-    passed_over = {INSULT: {OTHER_INSULT: 1.0}, HARM: {FILLER: 1.0}}
-    readings = [{symbol: weight} | passed_over.get(symbol, {}) for symbol, weight in lexicon.values()]
-    readings.append({WORD: 1.0})
-    attacks = np.array([INSULT in reading or HARM in reading for reading in readings])
-
-    def score(batches: Batches) -> Batches:
-        terms = pa.array(lexicon)
-        for batch in arrays.slices(batches):
-            vocabulary, word, row, clause = _words(batch["text"])
-            entry = _look_up(vocabulary, terms)[word]
-            suspects = np.unique(clause[attacks[entry]])
-            matches: list[list[tuple[float, slice]]] = [[] for _ in range(len(batch))]
-            for span in map(slice, np.searchsorted(clause, suspects), np.searchsorted(clause, suspects, side="right")):
-                if weight := grammar.best_weight(readings[own] for own in entry[span].tolist()):
-                    matches[row[span.start]].append((weight, span))
-            worst = [found and vocabulary.take(word[max(found, key=lambda match: match[0])[1]]) for found in matches]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "score": [1.0 - math.prod(1 - weight for weight, _ in found) for found in matches],
-                    "matched_clauses": [len(found) for found in matches],
-                    "worst_clause": pa.array([" ".join(own.to_pylist()) if own else None for own in worst], pa.string()),
-                }
-            )
-
-    return texts_of(docs).mapInArrow(score, "doc_id bigint, score double, matched_clauses bigint, worst_clause string")
+    scorer = _Scorer(insults or {})
+    schema = "doc_id bigint, score double, matched_clauses bigint, worst_clause string"
+    return texts_of(docs).mapInArrow(lambda batches: map(scorer.score, arrays.slices(batches)), schema)
+
+
+class _Scorer:
+    """Runs the grammar over the clauses that hold an attacking word; no other clause can match."""
+
+    def __init__(self, insults: Mapping[str, float]):
+        known = {word: (symbol, 1.0) for symbol, words in WORD_CLASSES.items() for word in words.split()}
+        lexicon = {term: (INSULT, confidence) for term, confidence in insults.items()} | known
+        # An attacking word may also be passed over, so that the grammar can weigh each attack of a clause in turn.
+        passed_over = {INSULT: {OTHER_INSULT: 1.0}, HARM: {FILLER: 1.0}}
+        self._readings = [{symbol: weight} | passed_over.get(symbol, {}) for symbol, weight in lexicon.values()]
+        self._readings.append({WORD: 1.0})
+        self._is_attack = np.array([INSULT in reading or HARM in reading for reading in self._readings])
+        self._terms = pa.array(lexicon)
+        self._grammar = clause_grammar()
+
+    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        vocabulary, word, row, clause = _words(batch["text"])
+        entry = _look_up(vocabulary, self._terms)[word]
+        suspects = np.unique(clause[self._is_attack[entry]])
+        harmless, matched = np.ones(len(batch)), np.zeros(len(batch), np.int64)
+        heaviest, worst = np.zeros(len(batch)), [None] * len(batch)
+        for start, end in np.searchsorted(clause, np.column_stack([suspects, suspects + 1])):
+            own, weight = row[start], self._grammar.best_weight(self._readings[term] for term in entry[start:end])
+            harmless[own] *= 1 - weight
+            matched[own] += weight > 0
+            if weight > heaviest[own]:
+                heaviest[own], worst[own] = weight, " ".join(vocabulary.take(word[start:end]).to_pylist())
+        figures = {"score": 1 - harmless, "matched_clauses": matched, "worst_clause": pa.array(worst, pa.string())}
+        return pa.record_batch({"doc_id": batch["doc_id"], **figures})
 
 
 def _qualified(uses: DataFrame, harmless: DataFrame, base_rate: float, min_precision: float) -> DataFrame:

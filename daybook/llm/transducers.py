@@ -14,7 +14,7 @@ Arc = tuple[State, str, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """States are numbered from the start state, 0. Each has its arcs by symbol read, and its weight as the last state."""
+    """States are numbered from the start state, 0. Each has its arcs by symbol read, and its final weight."""
 
     arcs: list[dict[str, list[Arc]]]
     finals: list[float]
@@ -37,7 +37,7 @@ class Transducer:
             return numbers[state]
 
         for state in states:
-            arcs.append({read: [(number(to), out, weight) for to, out, weight in step(state, read)] for read in alphabet})
+            arcs.append({read: [(number(to), *rest) for to, *rest in step(state, read)] for read in alphabet})
         return cls(arcs, [final(state) for state in states])
 
     def then(self, other: "Transducer") -> "Transducer":

@@ -70,7 +70,8 @@ def mine_block_rules(
     needed = max(min_count, min_support * total)
 
     uses = sample.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    frequent = uses.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("all")).where(F.col("blocked") >= needed)
+    counts = uses.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("all"))
+    frequent = counts.where(F.col("blocked") >= needed)
     telling = frequent.orderBy(F.desc(F.col("blocked") / F.col("all")), "token").take(MAX_VOCABULARY)
     if not telling:
         return sample.selectExpr("tokens", "0D AS confidence", "0D AS support").limit(0)

@@ -9,7 +9,8 @@ from daybook.llm.corpus import read_table
 from tests.llm.support import BENCHMARK, documents, plan_of, prose, with_clashing_columns, words
 from tests.support import data_set, frame, rows
 
-QUESTION = "{0} walks {2} {4} to school while {1} cycles {3} {4} to work. How much farther does {5} travel than {6} does?"
+QUESTION = "{0} walks {2} {4} to school while {1} cycles {3} {4} to work. "
+QUESTION += "How much farther does {5} travel than {6} does?"
 ORIGINAL = QUESTION.format("Ada", "Ben", 3, 12, "miles", "Ben", "Ada")
 PASSAGE = words(60, 1)
 FIGURES = "sum 3 4 5 6 7 8 9 10 11 12 13 14 15"
@@ -56,13 +57,14 @@ def test_what_counts_as_a_leak(spark, benchmark, monkeypatch, broadcast_up_to):
 
 
 def test_odd_rows(spark, benchmark):
-    leaking = [(3, f"{prose(150_000, 9)} {ORIGINAL}"), (4, ORIGINAL * 2000), (5, ORIGINAL), (5, ORIGINAL), (6, prose(20, 5))]
-    leaking += [(None, ORIGINAL)]
+    leaking = [(3, f"{prose(150_000, 9)} {ORIGINAL}"), (4, ORIGINAL * 2000), (5, ORIGINAL), (5, ORIGINAL)]
+    leaking += [(6, prose(20, 5)), (None, ORIGINAL)]
     clean = [(1, None), (2, ""), (5, "another text"), (None, "no id"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, leaking + clean))
     flagged = decontamination.flag_contamination(docs, benchmark)
     assert rows(flagged.where("contaminated"), "doc_id") == [row[:1] for row in leaking]
-    assert rows(decontamination.drop_contaminated(docs, benchmark)) == rows(with_clashing_columns(documents(spark, clean)))
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert rows(kept) == rows(with_clashing_columns(documents(spark, clean)))
 
 
 def test_empty_tables(spark, benchmark):

@@ -88,8 +88,12 @@ def test_held_out_examples(spark, model):
 
 def test_redaction(spark, model):
     changed = {
-        "Grüße 🙂 from Dr. Ödön Quillfeather, who lives at 48 Larkspur Road.": "Grüße 🙂 from Dr. [NAME], who lives at [ADDRESS].",
-        "log in with password=9f3kq0zr7t1m and call 555-0142 today": "log in with password=[SECRET] and call [LOCAL_PHONE] today",
+        "Grüße 🙂 from Dr. Ödön Quillfeather, who lives at 48 Larkspur Road.": (
+            "Grüße 🙂 from Dr. [NAME], who lives at [ADDRESS]."
+        ),
+        "log in with password=9f3kq0zr7t1m and call 555-0142 today": (
+            "log in with password=[SECRET] and call [LOCAL_PHONE] today"
+        ),
         "root@10.0.0.1 or +1 (212) 555-0100, card 4111-1111-1111-1111": "[EMAIL] or [PHONE], card [CARD]",
     }
     unchanged = [None, "", "The Old Mill opened in 1897. Version 2.0 was released under the MIT License."]

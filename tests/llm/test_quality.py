@@ -34,11 +34,13 @@ def test_counts_against_brute_force(spark):
 
 
 def test_the_fixed_limits_and_the_order_of_rules(spark):
-    rules = [(Condition("capital_share", True, 0.5),), (Condition("n_words", True, 25), Condition("n_words", False, 30))]
+    rules = [(Condition("capital_share", True, 0.5),)]
+    rules.append((Condition("n_words", True, 25), Condition("n_words", False, 30)))
     repeat = prose(15, 1)
     texts = [prose(19, 1), prose(20, 1), f"{repeat} {prose(70, 2)} {repeat}", f"{repeat} {prose(69, 2)} {repeat}"]
     texts += [prose(30, 1).upper(), prose(30, 1), *[(None, prose(25, 1))] * 2]
-    assert [row[1:] for row in rows(quality.judge_quality(documents(spark, texts), rules), "doc_id", "kept", "rule")] == [
+    judged = quality.judge_quality(documents(spark, texts), rules)
+    assert [row[1:] for row in rows(judged, "doc_id", "kept", "rule")] == [
         (False, None),
         (True, None),
         (True, None),

@@ -17,8 +17,8 @@ from tests.support import data_set, in_order, rows
 
 VOCABULARY = Vocabulary.load("byte_bpe_50k.json", end_id=2)
 TOKENIZER = Tokenizer.from_str(VOCABULARY.definition)
-IN_ORDER = [(None, "no id"), (-5, None), (0, ""), (1, "é 🙂"), *[(2, prose(150, 1))] * 4, (2, "zz"), (3, prose(90_000, 2))]
-IN_ORDER += [(n * 10, prose(n, n)) for n in range(1, 60)]
+IN_ORDER = [(None, "no id"), (-5, None), (0, ""), (1, "é 🙂"), *[(2, prose(150, 1))] * 4, (2, "zz")]
+IN_ORDER += [(3, prose(90_000, 2)), *((n * 10, prose(n, n)) for n in range(1, 60))]
 
 
 def expected_rows(given):
@@ -54,7 +54,8 @@ def test_documents_are_found_by_id_even_across_shards(spark, store):
 
 
 def test_a_damaged_frame_is_noticed_and_harms_no_other(spark, tmp_path):
-    token_files.write_token_files(documents(spark, [(1, "first"), (1, "second"), (2, "third")]), VOCABULARY, str(tmp_path))
+    docs = documents(spark, [(1, "first"), (1, "second"), (2, "third")])
+    token_files.write_token_files(docs, VOCABULARY, str(tmp_path))
     shard = min(tmp_path.glob("shards/*.zst"))
     # The damage is made up for the test: another id in place of the first.
     first_id = np.array(TOKENIZER.encode("first").ids, "<u2").tobytes()

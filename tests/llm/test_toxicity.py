@@ -18,8 +18,8 @@ def scores(spark, texts, insults=None):
 
 
 def random_machine(seed):
-    chance = random.Random(seed)
-    arcs = {key: [(chance.randrange(3), chance.choice("ab"), chance.random()) for _ in "12"] for key in product(range(3), "ab")}
+    chance, keys = random.Random(seed), product(range(3), "ab")
+    arcs = {key: [(chance.randrange(3), chance.choice("ab"), chance.random()) for _ in range(2)] for key in keys}
     return Transducer.of(0, "ab", lambda *key: arcs[key], lambda state: (1, 0, 0.5)[state])
 
 
@@ -59,7 +59,8 @@ def test_a_target_an_intensifier_and_a_second_clause_each_add_weight(spark):
 
 
 def test_odd_rows(spark):
-    given = [(1, None), (2, ""), (3, f"{prose(200_000, 1)}. Moron. Idiot"), (4, "idiot " * 20_000), *[(None, "cretin")] * 2]
+    given = [(1, None), (2, ""), (3, f"{prose(200_000, 1)}. Moron. Idiot"), (4, "idiot " * 20_000)]
+    given += [(None, "cretin")] * 2
     found = rows(toxicity.score_toxicity(with_clashing_columns(documents(spark, given))))
     assert found[:3] == [(1, 0, 0, None), (2, 0, 0, None), (3, pytest.approx(0.84), 2, "moron")]
     assert [row[:3] for row in found[3:]] == [(4, 0.8, 1), *[(None, pytest.approx(0.6), 1)] * 2]
@@ -76,7 +77,8 @@ def test_words_and_stems_are_learned_but_not_the_words_of_a_copied_text(spark):
     insults = toxicity.learn_insults(with_clashing_columns(docs), with_clashing_columns(labels))
     found = scores(spark, ["GROBNIK", "zwölfxyz", "you are no grobnik", "an innocent bystander", clean[5]], insults)
     assert [score >= 0.3 for score in found] == [True, True, False, False, False]
-    assert toxicity.learn_insults(docs, labels.where("toxic = 0")) == toxicity.learn_insults(docs.limit(0), labels) == {}
+    assert toxicity.learn_insults(docs, labels.where("toxic = 0")) == {}
+    assert toxicity.learn_insults(docs.limit(0), labels) == {}
 
 
 def test_held_out_accuracy(spark):
