@@ -29,6 +29,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = 4_000_000) -> DataFrame:
+    """Stored rows of a few numbers each, marked for broadcasting if their count allows it.
+
+    Spark's own limit weighs only the small side. Where the other side is the text of a whole corpus, a much larger
+    broadcast still costs less than the shuffle, which remains the way beyond the bound.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and a boolean ``label`` of at most ``max_rows`` documents, picked by a hash of the id.
 

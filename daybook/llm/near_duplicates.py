@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.arrays import Batches
-from daybook.llm.corpus import texts_of
+from daybook.llm.corpus import broadcast_if_few, texts_of
 from daybook.llm.probminhash import TOLERANCE, WeightedSets, shingle_hashes
 from daybook.operators.components import component_roots
 from daybook.skew import balanced_join
@@ -46,7 +46,7 @@ def duplicate_classes(
     sketches = materialize(_sketches(texts, shingle_words, rows_per_band(threshold)), "sketches")
     originals = sketches.groupBy("fingerprint", "buckets", "cost").agg(F.min("doc_id").alias("doc_id"))
     members = materialize(_in_blocks(_pivot_groups(originals), block_shingles), "members")
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi").distinct()
     shingles = materialize(_shingles(candidates, shingle_words), "shingles")
 
     within = materialize(_connect(members, shingles, ["pivot", "block"], threshold), "links")
