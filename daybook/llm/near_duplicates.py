@@ -51,7 +51,7 @@ def duplicate_classes(
 
     within = materialize(_connect(members, shingles, ["pivot", "block"], threshold), "links")
     visits = _visits(within.where("blocks > 1"), shingles, threshold, block_shingles)
-    across = _connect(visits, shingles, ["pivot", "block", "party"], threshold)
+    across = materialize(_connect(visits, shingles, ["pivot", "block", "party"], threshold), "links")
     firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
     copies = balanced_join(sketches.select("fingerprint", "doc_id"), firsts, ["fingerprint"])
 
