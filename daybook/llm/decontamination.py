@@ -10,7 +10,7 @@ Everything is done by Spark's own expressions, and no text is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.corpus import document_id, whole_text
+from daybook.llm.corpus import broadcast_if_few, document_id, whole_text
 from daybook.llm.expressions import once
 from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
@@ -53,9 +53,9 @@ def benchmark_matches(
     """
     index = materialize(_item_windows(benchmark, window), "benchmark")
     counts = dict(index.groupBy("width").count().collect())
-    widths = F.explode(F.lit(sorted(counts) or [window])).alias("width")
-    readings = docs.select(*_row_key(), _tokens(whole_text()).alias("tokens"), widths)
-    windows = _windows(readings.withColumn("template", once(F.col("tokens"), template)), window, _ROW_KEY)
+    texts = docs.select(*_row_key(), _tokens(whole_text()).alias("tokens"))
+    readings = texts.withColumn("template", once(F.col("tokens"), template))
+    windows = _windows(readings, F.lit(sorted(counts) or [window]), window, _ROW_KEY)
     index = index.selectExpr("key", "item_id", "item_tokens", "place AS item_place", "words AS item_words", "slots")
     hits = windows.join(F.broadcast(index) if sum(counts.values()) <= _MAX_BROADCAST_WINDOWS else index, "key")
 
@@ -93,7 +93,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, unchanged, that :func:`flag_contamination` finds clean."""
     leaks = materialize(benchmark_matches(docs, benchmark).select(*_ROW_KEY), "leaks")
     rows = docs.select(F.struct("*").alias("row"), *_row_key())
-    return balanced_join(rows, leaks, _ROW_KEY, "left_anti").select("row.*")
+    return balanced_join(rows, broadcast_if_few(leaks), _ROW_KEY, "left_anti").select("row.*")
 
 
 def template(tokens: Column, with_names: bool = True) -> Column:
@@ -132,13 +132,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _tokens(whole_text()).alias("tokens")).distinct()
     items = items.withColumn("item_tokens", F.size("tokens")).where(F.col("item_tokens") >= min(5, window))
     readings = F.array(template(F.col("tokens")), template(F.col("tokens"), with_names=False))
-    items = items.withColumns({"template": F.explode(readings), "width": F.least("item_tokens", F.lit(window))})
+    items, widths = items.withColumn("template", F.explode(readings)), F.array(F.least("item_tokens", F.lit(window)))
     slots = F.slice("template", F.col("place") + 1, F.col("width")).alias("slots")
-    return _windows(items, window, ["item_id", "item_tokens", "width", slots]).distinct()
+    return _windows(items, widths, window, ["item_id", "item_tokens", "width", slots]).distinct()
 
 
-def _windows(readings: DataFrame, window: int, carried: list[str | Column]) -> DataFrame:
-    """A row for each ``place`` where ``width`` tokens start, with its join ``key`` and its ``words`` as written.
+def _windows(readings: DataFrame, widths: Column, window: int, carried: list[str | Column]) -> DataFrame:
+    """A row for each ``place`` and each ``width`` that fits there, with its join ``key`` and its ``words`` as written.
 
     A window that is mostly slots would match any table of figures, so its key is made of its actual words.
     """
@@ -146,7 +146,7 @@ def _windows(readings: DataFrame, window: int, carried: list[str | Column]) -> D
     codes = F.expr("transform(template, token -> xxhash64(token) & ~1 | int(startswith(token, '<')))")
     # The outer form keeps Spark from adding a filter that would compute every template a second time.
     places = readings.withColumn("codes", codes).select("*", F.posexplode_outer("codes").alias("place", "code"))
-    places = places.where("place + width <= size(tokens)")
+    places = places.withColumn("width", F.explode(widths)).where("place + width <= size(tokens)")
     words, form = (F.slice(column, F.col("place") + 1, F.col("width")) for column in ("tokens", "codes"))
     slots = F.expr(" + ".join(f"if({step} < width, codes[place + {step}] & 1, 0)" for step in range(window)))
     key = F.when(2 * slots > F.col("width"), F.xxhash64(F.lower(F.concat_ws(" ", words)))).otherwise(F.xxhash64(form))

@@ -34,7 +34,7 @@ _DOCUMENT_COST = 256
 def duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = 1 << 16
 ) -> DataFrame:
-    """Per ``doc_id``: its ``class_id``, the least id it is linked to in any number of steps, and whether it is ``kept``.
+    """Per ``doc_id``: its ``class_id``, the least id that any chain of links leads to, and whether it is ``kept``.
 
     Documents are linked if the probability Jaccard similarity of their whole texts' shingles is at least
     ``threshold``. Case and spacing are ignored. A text shorter than a shingle matches only the same words, and all
@@ -68,11 +68,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     only lose their exact repeats.
     """
     dropped = duplicate_classes(docs, threshold, shingle_words).where("NOT kept").select("doc_id")
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("doc_id", nameless).alias("key"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    single = rows.withColumn("place", place).where("place = 1")
-    return single.join(materialize(dropped.toDF("key"), "dropped"), "key", "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    rows = rows.join(broadcast_if_few(materialize(dropped, "dropped")), "doc_id", "left_anti")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.select("row.*")
+    same_document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.sha2("row.text", 256)))
+    place = F.row_number().over(same_document.orderBy("row.text"))
+    return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def rows_per_band(threshold: float) -> int:

@@ -13,7 +13,6 @@ from daybook.llm import arrays, best_two_fit
 from daybook.llm.arrays import Batches
 from daybook.llm.corpus import texts_of
 from daybook.llm.tokens import Vocabulary
-from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
 # Consecutive seats for pieces of one length: ``abreast`` of them in each of a range of sequences.
@@ -106,5 +105,6 @@ def _ranked_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
         "length", "lane", "shorter + sum(size) OVER (PARTITION BY length ORDER BY lane) - size AS ahead"
     )
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.piece")) - 1
-    placed = balanced_join(laned.withColumn("place", place), ahead, ["length", "lane"])
+    # The window and the join have the same key, so the pieces are shuffled once.
+    placed = laned.withColumn("place", place).join(ahead, ["length", "lane"])
     return placed.selectExpr("piece", "ahead + place AS rank")
