@@ -90,9 +90,8 @@ class StoredTable:
     def draft(self, rows: DataFrame) -> Draft:
         """Write new content without publishing it, so that it can be checked first."""
         version = f"{self._next_number():08d}-{_FULL}"
-        counter = Observation()
-        self._write(self._admitted(rows).observe(counter, F.count("*").alias("rows")), version, self.schema)
-        return Draft(version, self._scan([version]).select(*self.schema), counter.get["rows"])
+        row_count = self._write(self._admitted(rows), version)
+        return Draft(version, self._scan([version]).select(*self.schema), row_count)
 
     def publish(self, draft: Draft, label: str = "") -> None:
         """Make a draft the table's content."""
@@ -184,13 +183,15 @@ class StoredTable:
     def _admitted(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _write(self, rows: DataFrame, version: str, schema: Schema | None = None) -> None:
-        rows, parts = conform(rows, schema or {**self.schema, **_PATCH_COLUMNS}), []
+    def _write(self, rows: DataFrame, version: str) -> int:
+        rows = conform(rows, self.schema if version.endswith(_FULL) else {**self.schema, **_PATCH_COLUMNS})
+        parts, counter = [], Observation()
         if self._layout.partition:
             rows, parts = rows.withColumn(_PART, F.expr(self._layout.partition)).hint("rebalance", _PART), [_PART]
         if self._layout.sort_by:
             rows = rows.sortWithinPartitions(*parts, self._layout.sort_by)
-        rows.write.parquet(self._folder(version), partitionBy=parts)
+        rows.observe(counter, F.count("*").alias("rows")).write.parquet(self._folder(version), partitionBy=parts)
+        return counter.get["rows"]
 
     def _publish(self, version: str, label: str) -> None:
         self._markers.touch(f"{version}@{label}")

@@ -115,9 +115,9 @@ class WarehouseTable(StoredTable):
             return balanced_join(rows, erased.read(), ["person_id"], "left_anti")
         return rows
 
-    def _write(self, rows: DataFrame, version: str, schema: schemas.Schema | None = None) -> None:
+    def _write(self, rows: DataFrame, version: str) -> int:
         self._warehouse.own_folders[self._folder(version)] = NewFolder(self.spark, self._folder(version))
-        super()._write(rows, version, schema)
+        return super()._write(rows, version)
 
     def _publish(self, version: str, label: str) -> None:
         if self._warehouse.lease:
