@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,20 @@ from daybook.llm import arrays
 from daybook.llm.arrays import Batches
 from daybook.llm.corpus import document_id
 from daybook.llm.prefix_free import Parser, sliding, string_hashes
+from daybook.session import session_defaults
 from daybook.sources.scratch import materialize
 
 # A text is known by its id and its checksum, which tells apart rows that share an id.
 _TEXT_KEY = [("doc_id", "<i8"), ("variant", "<u4")]
 _KEY_COLUMNS = [name for name, _ in _TEXT_KEY]
 # ``mark`` is the half of a trigger's hash that does not pick the shard. A use of weight 0 is known to be shared.
-_USE = np.dtype([*_TEXT_KEY, ("mark", "<u4"), ("weight", "<u2")])
+_MARK = np.dtype([("mark", "<u4")])
+_USE = np.dtype([*_TEXT_KEY, *_MARK.descr, ("weight", "<u2")])
 _LOSS = np.dtype([("at", "<u4"), ("lost", "<u4")])
 
 _PARCELS = "shard bigint, parcel binary"
-_NEWS = "doc_id bigint, variant bigint, news binary"
+# Lets go of a step's shuffle files as soon as its result is stored.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = 4 * arrays.MEGABYTE
 _PHRASES_PER_SORT = 100_000
 _MAX_CROWDED = 100_000
@@ -57,13 +61,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 *
     crowd = max(100, total_bytes // shards // (16 * parser.reach))
 
     marks, crowded = _shared_triggers(texts.where("doc_id IS NOT NULL"), parser, shards, crowd)
-    losses = _earlier_elsewhere(_with_news(texts, marks), parser, shards, crowded)
+    losses = _earlier_elsewhere(_with_news(texts, marks, _MARK), parser, shards, crowded)
 
     def cut(batches: Batches) -> Batches:
         return (_without_lost_windows(batch, parser) for batch in arrays.slices(batches))
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return _with_news(texts, losses).mapInArrow(cut, schema)
+    return _with_news(texts, losses, _LOSS).mapInArrow(cut, schema)
 
 
 def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int) -> tuple[DataFrame, np.ndarray]:
@@ -78,8 +82,8 @@ def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int)
             # One use speaks for all of the batch. The others only need to get back to their texts, by any shard.
             spokesman = np.zeros(len(triggers), np.int64)
             spokesman[trigger] = np.arange(len(trigger))
-            uses, routes = _records(_USE, batch, row), _own_routes(batch)[row]
-            uses["mark"] = triggers.to_numpy()[trigger]
+            uses = _records(_USE, batch, row)
+            uses["mark"], routes = triggers.to_numpy()[trigger], _own_routes(uses)
             uses["weight"][spokesman], routes[spokesman] = np.bincount(trigger), triggers.to_numpy()
             yield _parcels(uses, _shard_of(routes, shards))
 
@@ -89,10 +93,11 @@ def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int)
         shared = uses[(totals[mark] > 1) | (uses["weight"] == 0)]
         names = shard << 32 | marks.to_numpy()[totals > crowd].astype(np.int64)
         crowded = pa.table({"name": names, "texts": totals[totals > crowd]})
-        return pa.concat_tables([_news(shared, shared["mark"]), crowded], promote_options="default")
+        return pa.concat_tables([_news(shared, _MARK, shards), crowded], promote_options="default")
 
     parcels = texts.mapInArrow(list_uses, _PARCELS)
-    found = materialize(_by_shard(parcels, _USE, count_uses, f"{_NEWS}, name bigint, texts bigint"), "triggers")
+    with session_defaults(texts.sparkSession, _PROMPT_CLEANUP):
+        found = materialize(_by_shard(parcels, _USE, count_uses, f"{_PARCELS}, name bigint, texts bigint"), "triggers")
     # A trigger beyond this bound is handled just as exactly, only by a single task.
     crowded = found.where("name IS NOT NULL").orderBy(F.desc("texts"), "name").select("name").take(_MAX_CROWDED)
     return found.where("name IS NULL"), np.array(crowded, np.int64).ravel()
@@ -113,8 +118,9 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
         for batch in arrays.slices((batch.drop_null() for batch in batches), _BATCH_BYTES):
             data, bounds = arrays.flat_bytes(batch["text"])
             parse = parser.parse(data, bounds)
-            row, marks = _read_news(batch, np.dtype("<u4"))
-            shared = np.flatnonzero(np.isin(parse.row << 32 | parse.trigger.astype(np.uint32), row << 32 | marks))
+            row, news = _read_news(batch, _MARK)
+            own_marks = parse.row << 32 | parse.trigger.astype(np.uint32)
+            shared = np.flatnonzero(pc.is_in(own_marks, pa.array(row << 32 | news["mark"])))
             for start in range(0, len(shared), _PHRASES_PER_SORT):
                 some = shared[start : start + _PHRASES_PER_SORT]
                 phrases = _records(phrase_type, batch, parse.row[some])
@@ -122,7 +128,7 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
                 phrases["context"] = parser.contexts(data, parse.at[some])
                 is_settled = settle(phrases)["open"] == 0
                 phrases["context"][is_settled] = 0
-                routes = np.where(is_settled, _own_routes(batch)[parse.row[some]], parse.trigger[some])
+                routes = np.where(is_settled, _own_routes(phrases), parse.trigger[some])
                 is_crowded = np.isin(_shard_of(routes, shards) << 32 | routes.astype(np.uint32), crowded) & ~is_settled
                 phrases, routes = _split_by_window(phrases, routes, is_crowded, parser)
                 phrases["lot"] = routes
@@ -133,10 +139,9 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
         lots = phrases["lot"][unsettled].astype(int) % (len(unsettled) // _PHRASES_PER_SORT + 1)
         for some in (unsettled[lots == lot] for lot in np.unique(lots)):
             phrases[some] = settle(phrases[some])
-        losers = phrases[phrases["lost"] > 0]
-        return _news(losers, losers[list(_LOSS.names)].astype(_LOSS))
+        return _news(phrases[phrases["lost"] > 0], _LOSS, shards)
 
-    return _by_shard(marked.mapInArrow(list_phrases, _PARCELS), phrase_type, sort_phrases, _NEWS)
+    return _by_shard(marked.mapInArrow(list_phrases, _PARCELS), phrase_type, sort_phrases, _PARCELS)
 
 
 def _split_by_window(
@@ -182,8 +187,8 @@ def _records(dtype: np.dtype, batch: pa.RecordBatch, rows: np.ndarray) -> np.nda
     return records
 
 
-def _own_routes(batch: pa.RecordBatch) -> np.ndarray:
-    return arrays.scramble(batch["doc_id"].to_numpy())
+def _own_routes(records: np.ndarray) -> np.ndarray:
+    return arrays.scramble(records["doc_id"])
 
 
 def _shard_of(routes: np.ndarray, shards: int) -> np.ndarray:
@@ -218,18 +223,23 @@ def _by_shard(parcels: DataFrame, dtype: np.dtype, work: Callable[[int, np.ndarr
     return parcels.groupBy("shard").applyInArrow(open_parcels, schema)
 
 
-def _news(owners: np.ndarray, values: np.ndarray) -> pa.Table:
-    """A row for each text among the ``owners``, with its values as one binary."""
-    order = np.lexsort([owners["variant"], owners["doc_id"]])
-    keys = {column: owners[column][order].astype(np.int64) for column in _KEY_COLUMNS}
-    starts = np.flatnonzero(arrays.changes(*keys.values()))
-    news = arrays.binary_rows(values[order], np.append(starts, len(order)))
-    return pa.table({column: key[starts] for column, key in keys.items()} | {"news": news})
+def _news(records: np.ndarray, content: np.dtype, shards: int) -> pa.Table:
+    """Parcels that take the ``content`` fields of the records back to their texts."""
+    fields = np.dtype([*_TEXT_KEY, *content.descr])
+    return pa.table(_parcels(records[list(fields.names)].astype(fields), _shard_of(_own_routes(records), shards)))
 
 
-def _with_news(texts: DataFrame, news: DataFrame) -> DataFrame:
-    """Every text with all its news, if any. Both uses join alike, so Spark shuffles the texts once for the two."""
-    return texts.join(news.groupBy(*_KEY_COLUMNS).agg(F.listagg("news").alias("news")), _KEY_COLUMNS, "left")
+def _with_news(texts: DataFrame, parcels: DataFrame, content: np.dtype) -> DataFrame:
+    """Every text with all its ``news``, if any. Both uses join alike, so Spark shuffles the texts once for the two."""
+
+    def row_per_text(_: int, records: np.ndarray) -> pa.Table:
+        records = records.take(np.lexsort([records["variant"], records["doc_id"]]))
+        starts = np.flatnonzero(arrays.changes(records["variant"], records["doc_id"]))
+        news = arrays.binary_rows(records[list(content.names)].astype(content), np.append(starts, len(records)))
+        return pa.table({column: records[column][starts].astype(np.int64) for column in _KEY_COLUMNS} | {"news": news})
+
+    fields, schema = np.dtype([*_TEXT_KEY, *content.descr]), "doc_id bigint, variant bigint, news binary"
+    return texts.join(_by_shard(parcels, fields, row_per_text, schema), _KEY_COLUMNS, "left")
 
 
 def _read_news(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
