@@ -72,6 +72,11 @@ class Parser:
         """A row of bytes per trigger, which starts in column ``reach``."""
         return sliding_window_view(np.pad(data, (self.reach, self.length)), self.context_bytes)[at]
 
+    def bytes_in(self, windows: np.ndarray) -> np.ndarray:
+        """Which bytes of each context lie at or after the start of one of its windows. No other byte matters."""
+        first = np.where(windows > 0, self.reach - np.frexp(windows)[1], self.context_bytes)
+        return np.arange(self.context_bytes) >= first[:, None]
+
     def later_windows(self, contexts: np.ndarray, windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Those of the phrases' ``windows`` that are equal to one in a document with a smaller id."""
         parse_order, common = _suffix_array(contexts[:, self.reach :])
@@ -133,7 +138,7 @@ def _suffix_array(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dictionary(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the phrases ``rows[i, starts[i]:]``: each one's entry among the distinct ones, and an example of each entry."""
+    """For the phrases ``rows[i, starts[i]:]``: their entries among the distinct ones, and an example of each entry."""
     phrases = np.column_stack([starts.astype(np.uint8), rows * (np.arange(rows.shape[1]) >= starts[:, None])])
     values = pa.Array.from_buffers(pa.binary(phrases.shape[1]), len(phrases), [None, pa.py_buffer(phrases)])
     entries, entry = arrays.distinct(values)

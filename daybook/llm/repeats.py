@@ -127,7 +127,7 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
                 phrases["at"], phrases["open"] = parse.at[some] - bounds[parse.row[some]], parse.windows[some]
                 phrases["context"] = parser.contexts(data, parse.at[some])
                 is_settled = settle(phrases)["open"] == 0
-                phrases["context"][is_settled] = 0
+                phrases["context"] *= parser.bytes_in(phrases["open"])
                 routes = np.where(is_settled, _own_routes(phrases), parse.trigger[some])
                 is_crowded = np.isin(_shard_of(routes, shards) << 32 | routes.astype(np.uint32), crowded) & ~is_settled
                 phrases, routes = _split_by_window(phrases, routes, is_crowded, parser)
@@ -199,7 +199,7 @@ def _parcels(records: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     """The records of each shard as one compressed value, a fraction of their size as rows of a shuffle."""
     order = np.sort(shard << 32 | np.arange(len(shard))) & 0xFFFFFFFF
     starts = np.flatnonzero(arrays.changes(shard[order]))
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     parts = np.split(records.take(order), starts)[1:]
     parcels = [compress(b"".join(part[field].tobytes() for field in records.dtype.names)) for part in parts]
     return pa.record_batch({"shard": shard[order[starts]], "parcel": pa.array(parcels, pa.binary())})
