@@ -1,5 +1,7 @@
 """Ready-made corpus queries: each applies one operator, with production settings, to the tables of a folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from daybook.llm.tokens import Vocabulary
 from daybook.skew import balanced_join
 from daybook.sources.scratch import scratch_folder
 
+REPEATED_PASSAGES_SQL = Path(__file__).with_name("repeated_passages.sql").read_text(encoding="utf-8")
+
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
 UNWANTED_TRADES = ["adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra"]

@@ -11,18 +11,16 @@ Each task first settles what it can among its own documents, so a passage that a
 shard once per batch. A trigger that is crowded even so is dealt out by whole windows.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.arrays import Batches
 from daybook.llm.corpus import document_id
+from daybook.llm.parcels import PARCELS, by_shard, pack
 from daybook.llm.prefix_free import Parser, sliding, string_hashes
 from daybook.session import session_defaults
 from daybook.sources.scratch import materialize
@@ -35,7 +33,6 @@ _MARK = np.dtype([("mark", "<u4")])
 _USE = np.dtype([*_TEXT_KEY, *_MARK.descr, ("weight", "<u2")])
 _LOSS = np.dtype([("at", "<u4"), ("lost", "<u4")])
 
-_PARCELS = "shard bigint, parcel binary"
 # Lets go of a step's shuffle files as soon as its result is stored.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = 4 * arrays.MEGABYTE
@@ -71,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 *
 
 
 def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int) -> tuple[DataFrame, np.ndarray]:
-    """News for each text of the marks that another has too, and the names of triggers that over ``crowd`` texts have."""
+    """News for each text of the marks that another has too, and the names of triggers in over ``crowd`` texts."""
 
     def list_uses(batches: Batches) -> Batches:
         for batch in arrays.slices(batches, _BATCH_BYTES):
@@ -85,7 +82,7 @@ def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int)
             uses = _records(_USE, batch, row)
             uses["mark"], routes = triggers.to_numpy()[trigger], _own_routes(uses)
             uses["weight"][spokesman], routes[spokesman] = np.bincount(trigger), triggers.to_numpy()
-            yield _parcels(uses, _shard_of(routes, shards))
+            yield pack(uses, _shard_of(routes, shards))
 
     def count_uses(shard: int, uses: np.ndarray) -> pa.Table:
         marks, mark = arrays.distinct(uses["mark"])
@@ -95,9 +92,9 @@ def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int)
         crowded = pa.table({"name": names, "texts": totals[totals > crowd]})
         return pa.concat_tables([_news(shared, _MARK, shards), crowded], promote_options="default")
 
-    parcels = texts.mapInArrow(list_uses, _PARCELS)
+    parcels = texts.mapInArrow(list_uses, PARCELS)
     with session_defaults(texts.sparkSession, _PROMPT_CLEANUP):
-        found = materialize(_by_shard(parcels, _USE, count_uses, f"{_PARCELS}, name bigint, texts bigint"), "triggers")
+        found = materialize(by_shard(parcels, _USE, count_uses, f"{PARCELS}, name bigint, texts bigint"), "triggers")
     # A trigger beyond this bound is handled just as exactly, only by a single task.
     crowded = found.where("name IS NOT NULL").orderBy(F.desc("texts"), "name").select("name").take(_MAX_CROWDED)
     return found.where("name IS NULL"), np.array(crowded, np.int64).ravel()
@@ -132,7 +129,7 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
                 is_crowded = np.isin(_shard_of(routes, shards) << 32 | routes.astype(np.uint32), crowded) & ~is_settled
                 phrases, routes = _split_by_window(phrases, routes, is_crowded, parser)
                 phrases["lot"] = routes
-                yield _parcels(phrases, _shard_of(routes, shards))
+                yield pack(phrases, _shard_of(routes, shards))
 
     def sort_phrases(_: int, phrases: np.ndarray) -> pa.Table:
         unsettled = np.flatnonzero(phrases["open"])
@@ -141,7 +138,7 @@ def _earlier_elsewhere(marked: DataFrame, parser: Parser, shards: int, crowded:
             phrases[some] = settle(phrases[some])
         return _news(phrases[phrases["lost"] > 0], _LOSS, shards)
 
-    return _by_shard(marked.mapInArrow(list_phrases, _PARCELS), phrase_type, sort_phrases, _PARCELS)
+    return by_shard(marked.mapInArrow(list_phrases, PARCELS), phrase_type, sort_phrases, PARCELS)
 
 
 def _split_by_window(
@@ -195,42 +192,18 @@ def _shard_of(routes: np.ndarray, shards: int) -> np.ndarray:
     return ((routes >> 32) * shards >> 32).view(np.int64)
 
 
-def _parcels(records: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """The records of each shard as one compressed value, a fraction of their size as rows of a shuffle."""
-    order = np.sort(shard << 32 | np.arange(len(shard))) & 0xFFFFFFFF
-    starts = np.flatnonzero(arrays.changes(shard[order]))
-    compress = zstandard.ZstdCompressor(level=3).compress
-    parts = np.split(records.take(order), starts)[1:]
-    parcels = [compress(b"".join(part[field].tobytes() for field in records.dtype.names)) for part in parts]
-    return pa.record_batch({"shard": shard[order[starts]], "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpacked(parcels: pa.ChunkedArray, dtype: np.dtype) -> Iterator[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for parcel in parcels:
-        content = decompress(parcel.as_buffer())
-        records = np.empty(len(content) // dtype.itemsize, dtype)
-        for field, (kind, offset) in dtype.fields.items():
-            records[field] = np.frombuffer(content, kind, len(records), offset * len(records))
-        yield records
-
-
-def _by_shard(parcels: DataFrame, dtype: np.dtype, work: Callable[[int, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    def open_parcels(table: pa.Table) -> pa.Table:
-        records = np.frombuffer(bytearray().join(_unpacked(table["parcel"], dtype)), dtype)
-        return work(table["shard"][0].as_py(), records)
-
-    return parcels.groupBy("shard").applyInArrow(open_parcels, schema)
-
-
 def _news(records: np.ndarray, content: np.dtype, shards: int) -> pa.Table:
     """Parcels that take the ``content`` fields of the records back to their texts."""
     fields = np.dtype([*_TEXT_KEY, *content.descr])
-    return pa.table(_parcels(records[list(fields.names)].astype(fields), _shard_of(_own_routes(records), shards)))
+    return pa.table(pack(records[list(fields.names)].astype(fields), _shard_of(_own_routes(records), shards)))
 
 
 def _with_news(texts: DataFrame, parcels: DataFrame, content: np.dtype) -> DataFrame:
-    """Every text with all its ``news``, if any. Both uses join alike, so Spark shuffles the texts once for the two."""
+    """Every text with all its ``news``, if any.
+
+    Both uses join alike, so Spark shuffles the texts once for the two. The join sorts them, so a task that is run again
+    forms the same batches and settles the same windows.
+    """
 
     def row_per_text(_: int, records: np.ndarray) -> pa.Table:
         records = records.take(np.lexsort([records["variant"], records["doc_id"]]))
@@ -239,7 +212,7 @@ def _with_news(texts: DataFrame, parcels: DataFrame, content: np.dtype) -> DataF
         return pa.table({column: records[column][starts].astype(np.int64) for column in _KEY_COLUMNS} | {"news": news})
 
     fields, schema = np.dtype([*_TEXT_KEY, *content.descr]), "doc_id bigint, variant bigint, news binary"
-    return texts.join(_by_shard(parcels, fields, row_per_text, schema), _KEY_COLUMNS, "left")
+    return texts.join(by_shard(parcels, fields, row_per_text, schema).hint("merge"), _KEY_COLUMNS, "left")
 
 
 def _read_news(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import duckdb
 import pytest
 
 from daybook.llm import queries, repeats
@@ -62,6 +63,15 @@ def test_odd_rows(spark):
     assert_exact(spark, [])
 
 
+def test_the_query_matches_its_sql(spark):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_set('sf0.01')}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
+    found = queries.repeated_passages(spark, data_set("sf0.01")).toArrow()
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert rows(found) == rows(expected)
+
+
 def test_the_query_and_its_single_shuffle_of_the_texts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
