@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from daybook.llm import arrays
 
-PARCELS = "shard bigint, is_compressed boolean, parcel binary"
+PARCELS = "shard int, is_compressed boolean, parcel binary"
 
 # With very many shards a batch has few records for each. Those are sent as they are, at no cost per parcel.
 _WORTH_COMPRESSING = 32
@@ -26,7 +26,7 @@ def pack(records: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     large = (records[start:end] for start, end in zip(bounds[:-1][is_large], bounds[1:][is_large], strict=True))
     compressed = [compress(b"".join(some[field].tobytes() for field in records.dtype.names)) for some in large]
     parcels = pc.replace_with_mask(arrays.binary_rows(records, bounds), is_large, pa.array(compressed, pa.binary()))
-    return pa.record_batch({"shard": shard[bounds[:-1]], "is_compressed": is_large, "parcel": parcels})
+    return pa.record_batch({"shard": shard[bounds[:-1]].astype(np.int32), "is_compressed": is_large, "parcel": parcels})
 
 
 def by_shard(
@@ -43,7 +43,9 @@ def by_shard(
         parts.clear()
         return work(table["shard"][0].as_py(), records)
 
-    return parcels.groupBy("shard").applyInArrow(open_parcels, schema)
+    # Shards are dealt to the tasks in turn; hashing them would give some tasks several times their share.
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(open_parcels, schema)
 
 
 def _from_fields(content: bytes, dtype: np.dtype) -> np.ndarray:

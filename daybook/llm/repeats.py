@@ -46,15 +46,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 *
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also occurs in a document with a smaller id, judged
     on the input. Repeats within one document stay, and so does any text shorter than that; null counts as empty. Rows
-    that share an id take nothing from each other, and a row without an id neither takes nor loses anything. There is
-    a shard for every ``shard_bytes`` of text, which bounds a task's memory and does not change the result.
+    that share an id take nothing from each other, and a row without an id neither takes nor loses anything. A shard
+    stands for about ``shard_bytes`` of text, which bounds a task's memory and does not change the result.
     """
     parser = Parser(min_bytes)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(document_id(), F.crc32(text).alias("variant"), text.alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # Several shards per task, so that hashing them to tasks comes out even.
-    shards = max(total_bytes // shard_bytes, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = tasks * max(1, round(total_bytes / shard_bytes / tasks))
     crowd = max(100, total_bytes // shards // (16 * parser.reach))
 
     marks, crowded = _shared_triggers(texts.where("doc_id IS NOT NULL"), parser, shards, crowd)
@@ -77,11 +77,11 @@ def _shared_triggers(texts: DataFrame, parser: Parser, shards: int, crowd: int)
             pairs = np.sort(parse.row << 32 | trigger)
             row, trigger = np.divmod(pairs[arrays.changes(pairs)], 1 << 32)
             # One use speaks for all of the batch. The others only need to get back to their texts, by any shard.
-            spokesman = np.zeros(len(triggers), np.int64)
-            spokesman[trigger] = np.arange(len(trigger))
+            delegate = np.zeros(len(triggers), np.int64)
+            delegate[trigger] = np.arange(len(trigger))
             uses = _records(_USE, batch, row)
             uses["mark"], routes = triggers.to_numpy()[trigger], _own_routes(uses)
-            uses["weight"][spokesman], routes[spokesman] = np.bincount(trigger), triggers.to_numpy()
+            uses["weight"][delegate], routes[delegate] = np.bincount(trigger), triggers.to_numpy()
             yield pack(uses, _shard_of(routes, shards))
 
     def count_uses(shard: int, uses: np.ndarray) -> pa.Table:
