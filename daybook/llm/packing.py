@@ -25,9 +25,10 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     Only longer documents are cut, into full pieces and a rest. A null or empty text is one piece that holds the end
     id. Every row is a document of its own, also if it is repeated or has no id.
     """
+    encode = vocabulary.encoder(docs.sparkSession)
 
     def cut(batches: Batches) -> Batches:
-        for batch, ids, bounds in vocabulary.encode(batches):
+        for batch, ids, bounds in encode(batches):
             row, piece = arrays.spread(-(-np.diff(bounds) // capacity))
             edges = np.append(bounds[row] + piece * capacity, len(ids))
             yield pa.record_batch(

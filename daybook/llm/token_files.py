@@ -21,7 +21,7 @@ from daybook.llm import arrays
 from daybook.llm.arrays import Batches
 from daybook.llm.corpus import document_id, texts_of
 from daybook.llm.seekable import SeekableReader, SeekableWriter
-from daybook.llm.tokens import Vocabulary
+from daybook.llm.tokens import Encoded, Vocabulary
 from daybook.sources.folders import Folder
 from daybook.sources.scratch import materialized
 
@@ -47,11 +47,12 @@ def write_token_files(
     uri = _shards_uri(spark, path)
     largest_id = max(vocabulary.end_id, *Tokenizer.from_str(vocabulary.definition).get_vocab().values())
     id_bytes = 2 if largest_id < 1 << 16 else 4
+    encode = vocabulary.encoder(spark)
 
     def write_shards(batches: Batches) -> Batches:
         storage, folder = fs.FileSystem.from_uri(uri)
         storage.create_dir(folder)
-        documents = _each_document(vocabulary, batches)
+        documents = _each_document(encode(batches))
         for number, first in enumerate(documents):
             name = f"{TaskContext.get().partitionId():07d}-{number:06d}-{uuid.uuid4().hex}.zst"
             stream = storage.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=arrays.MEGABYTE)
@@ -120,8 +121,8 @@ def _open(uri: str, name: str) -> pa.NativeFile:
     return storage.open_input_file(f"{folder}/{name}")
 
 
-def _each_document(vocabulary: Vocabulary, batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
-    for batch, ids, bounds in vocabulary.encode(batches):
+def _each_document(encoded: Encoded) -> Iterator[tuple[int | None, np.ndarray]]:
+    for batch, ids, bounds in encoded:
         yield from zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True)
 
 

@@ -1,17 +1,21 @@
 """Turning texts into token ids with a ready-made tokenizer file."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from daybook.llm import arrays
 from daybook.llm.arrays import Batches
 
+Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
+
 # In tables, ids are binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
@@ -41,16 +45,22 @@ class Vocabulary:
         """Read a file of the ``tokenizers`` library from ``folder``, by default the one in ``TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8"), end_id)
 
-    def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Slices of the batches, each with the flat ids of its ``text`` and their bounds.
+    def encoder(self, spark: SparkSession) -> Callable[[Batches], Encoded]:
+        """A task function that gives slices of its batches, each with the flat ids of its ``text`` and their bounds.
 
         No special tokens are added but the end id, so an empty text has exactly that one id.
         """
-        encoder = None
-        for batch in arrays.slices(batches, 4 * arrays.MEGABYTE):
-            encoder = encoder or _WordEncoder(self.definition)
-            ids, bounds = encoder.encode(batch["text"])
-            yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        shared, end_id = spark.sparkContext.broadcast({"definition": self.definition}), self.end_id
+
+        def encode(batches: Batches) -> Encoded:
+            for batch in arrays.slices(batches, 4 * arrays.MEGABYTE):
+                if "words" not in shared.value:
+                    shared.value["words"] = _WordEncoder(shared.value["definition"])
+                ids, bounds = shared.value["words"].encode(batch["text"])
+                yield batch, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+        return encode
 
 
 class _WordEncoder:
@@ -92,10 +102,12 @@ class _WordEncoder:
         return ids, word_bounds[np.searchsorted(edges, bounds)]
 
     def _recall(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        while self._known_bytes > _REMEMBERED_BYTES:
+            # The words that were met first are mostly the common ones.
+            self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
+            self._known_bytes = sum(map(len, self._known)) + _ENTRY_BYTES * len(self._known)
         plain = []
-        for word in (word for word in words if word not in self._known):
+        for word in filterfalse(self._known.__contains__, words):
             self._known_bytes += len(word) + _ENTRY_BYTES
             if word[0] == " " and word[1:].isalpha():
                 plain.append(word)

@@ -7,26 +7,35 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
+from daybook.llm import tokens
 from daybook.llm.tokens import Vocabulary
+from tests.llm.support import prose
 
 PIECES = [*"ab IİéΣß.,'s!\n\n  \t\r1<|>\u0301\xa0\u2003\x85\x1c\x00你😀", "<|endoftext|>", " the", "'re"]
 
 
-def assert_same_ids(vocabulary):
+def assert_same_ids(spark, vocabulary):
     chance, tokenizer = random.Random(1), Tokenizer.from_str(vocabulary.definition)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(40))) for _ in range(3000)]
     texts += [f"a {chr(code)}. b{chr(code)}  {chr(code)}\n\nc" for code in range(0x600)]
-    [(_, ids, bounds)] = vocabulary.encode([pa.record_batch({"text": texts})])
+    [(_, ids, bounds)] = vocabulary.encoder(spark)([pa.record_batch({"text": texts})])
     for text, own in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
         assert own.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], repr(text)
 
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_awkward_texts(file_name):
-    assert_same_ids(Vocabulary.load(file_name, end_id=7))
+def test_awkward_texts(spark, file_name):
+    assert_same_ids(spark, Vocabulary.load(file_name, end_id=7))
 
 
-def test_a_tokenizer_for_which_words_depend_on_their_place_gets_whole_texts():
+def test_forgetting_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5000)
+    encode = Vocabulary.load("byte_bpe_50k.json", end_id=7).encoder(spark)
+    first, second = (ids for _, ids, _ in encode([pa.record_batch({"text": [prose(500, 1)]})] * 2))
+    assert np.array_equal(first, second)
+
+
+def test_a_tokenizer_for_which_words_depend_on_their_place_gets_whole_texts(spark):
     tokenizer = Tokenizer.from_str(Vocabulary.load("byte_bpe_50k.json", end_id=7).definition)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    assert_same_ids(Vocabulary(tokenizer.to_str(), end_id=7))
+    assert_same_ids(spark, Vocabulary(tokenizer.to_str(), end_id=7))
