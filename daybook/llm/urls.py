@@ -60,8 +60,8 @@ def mine_block_rules(
     They are mined from at most ``max_examples`` distinct rows of ``url`` and boolean ``blocked``, picked by a hash;
     rows with a null are ignored, and no examples give no rules. A rule needs ``min_support`` of them and at least
     ``min_count``. It must also reach ``min_confidence`` on the examples that no better rule takes, which drops rules
-    that are redundant or only look good beside the real cause. FP-growth lists every subset of a common URL's tokens,
-    so it sees an example with the ``tokens_per_example`` of them that are most often blocked.
+    that only look good beside the real cause. FP-growth lists every subset of a common URL's tokens, so it
+    sees an example with the ``tokens_per_example`` of them that are most often blocked.
     """
     given = examples.select("url", "blocked").dropna().distinct()
     picked = given.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples).repartition("url")
@@ -80,7 +80,7 @@ def mine_block_rules(
     baskets = sample.select(F.when(F.col("blocked"), F.array_append(items, BLOCK)).otherwise(items).alias("items"))
     model = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == BLOCK)
-    rules = found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    rules = _without_redundant(found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"))
     rules = materialize(rules.orderBy(F.size("tokens"), F.desc("support"), "tokens").limit(MAX_RULES), "rules")
     taken = _with_best_rule(sample, rules).where("mined IS NOT NULL").groupBy("mined")
     own_confidence = F.avg(F.col("blocked").cast("int")).alias("own")
@@ -106,6 +106,15 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     )
 
 
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that would be less confident without any one of their tokens."""
+    rules = materialize(rules, "rules")
+    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("shorter")
+    parts = rules.selectExpr("tokens AS shorter", "confidence AS shorter_confidence")
+    redundant = rules.select("*", shorter).join(parts, "shorter").where("confidence <= shorter_confidence")
+    return rules.join(redundant.select("tokens"), "tokens", "left_anti")
+
+
 def _with_best_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds the best of the rules that a row's ``tokens`` contain, as the struct ``mined``.
 
