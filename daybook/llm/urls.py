@@ -70,8 +70,8 @@ def mine_block_rules(
     needed = max(min_count, min_support * total)
 
     uses = sample.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    counts = uses.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("all"))
-    frequent = counts.where(F.col("blocked") >= needed)
+    tallies = F.count_if("blocked").alias("blocked"), F.count("*").alias("all")
+    frequent = uses.agg(*tallies).where(F.col("blocked") >= needed)
     telling = frequent.orderBy(F.desc(F.col("blocked") / F.col("all")), "token").take(MAX_VOCABULARY)
     if not telling:
         return sample.selectExpr("tokens", "0D AS confidence", "0D AS support").limit(0)
@@ -82,8 +82,8 @@ def mine_block_rules(
     found = model.associationRules.where(F.col("consequent")[0] == BLOCK)
     rules = _without_redundant(found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"))
     rules = materialize(rules.orderBy(F.size("tokens"), F.desc("support"), "tokens").limit(MAX_RULES), "rules")
-    taken = _with_best_rule(sample, rules).where("mined IS NOT NULL").groupBy("mined")
-    own_confidence = F.avg(F.col("blocked").cast("int")).alias("own")
+    taken = _with_best_rule(sample.groupBy("tokens").agg(*tallies), rules).where("mined IS NOT NULL").groupBy("mined")
+    own_confidence = (F.sum("blocked") / F.sum("all")).alias("own")
     return materialize(taken.agg(own_confidence).where(F.col("own") >= min_confidence).select("mined.*"), "rules")
 
 
