@@ -4,7 +4,8 @@ Both sides are reduced to templates: lower-case words with a typed placeholder f
 Windows of the templates are joined by hash. Matches that lie on one alignment of document and item must then fill
 the item's slots consistently, as a re-parameterised question does and a text that merely has the same form does not.
 
-Everything is done by Spark's own expressions, and no text is shuffled.
+Everything is done by Spark's own expressions. A Bloom filter of bounded size stops nearly all windows that are in no
+item, so even a benchmark too large to broadcast does not make the corpus go through a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import broadcast_if_few, document_id, whole_text
 from daybook.llm.expressions import once
+from daybook.llm.sieve import sieve
 from daybook.skew import balanced_join
 from daybook.sources.scratch import materialize
 
@@ -37,8 +39,6 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # A word with case, a number, one Chinese or Japanese character, or a word of any other script.
 _TOKEN = r"[\p{LC}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[ぁ-鿿]|[\p{Lo}\p{Lm}\p{M}]++"
 _ROW_KEY = ["doc_id", "text_hash"]
-# Windows of this many items' tokens take some tens of megabytes.
-_MAX_BROADCAST_WINDOWS = 500_000
 
 
 def benchmark_matches(
@@ -52,12 +52,12 @@ def benchmark_matches(
     An item shorter than the window must match whole; one of under five tokens, null included, identifies nothing.
     """
     index = materialize(_item_windows(benchmark, window), "benchmark")
-    counts = dict(index.groupBy("width").count().collect())
+    widths = sorted(width for (width,) in index.select("width").distinct().collect())
     texts = docs.select(*_row_key(), _tokens(whole_text()).alias("tokens"))
     readings = texts.withColumn("template", once(F.col("tokens"), template))
-    windows = _windows(readings, F.lit(sorted(counts) or [window]), window, _ROW_KEY)
+    windows = _windows(readings, F.lit(widths or [window]), window, _ROW_KEY)
     index = index.selectExpr("key", "item_id", "item_tokens", "place AS item_place", "words AS item_words", "slots")
-    hits = windows.join(F.broadcast(index) if sum(counts.values()) <= _MAX_BROADCAST_WINDOWS else index, "key")
+    hits = balanced_join(sieve(windows, index, ["key"]), index, ["key"])
 
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered")
     items = _alignments(hits).groupBy(*_ROW_KEY, "item_id", "item_tokens")

@@ -6,6 +6,7 @@ import pytest
 
 from daybook.llm import decontamination, queries
 from daybook.llm.corpus import read_table
+from daybook.session import session_defaults
 from tests.llm.support import BENCHMARK, documents, plan_of, prose, with_clashing_columns, words
 from tests.support import data_set, frame, rows
 
@@ -31,9 +32,13 @@ def benchmark(spark):
     return with_clashing_columns(frame(spark, ITEMS, BENCHMARK))
 
 
-@pytest.mark.parametrize("broadcast_up_to", [500_000, 0])
-def test_what_counts_as_a_leak(spark, benchmark, monkeypatch, broadcast_up_to):
-    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", broadcast_up_to)
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_what_counts_as_a_leak(spark, benchmark, either_join):
     reworded = QUESTION.format("Zoë", "Ivan", "1,250.5", "seven", "km", "Ivan", "Zoë")
     expected = {
         f"so {ORIGINAL} indeed": ([1], False),
