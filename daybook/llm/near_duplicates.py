@@ -2,11 +2,14 @@
 
 No step forms the pairs of a bucket. Exact copies collapse first. Every bucket then joins the group of its most
 central document, the pivot, and a task finds the exact links within a group. A group too large for one task is cut
-into blocks that each hold the pivot, which connects nearly all of its members. Only those left over that could still
-have a link at all visit the other blocks, so no link is lost however large a group is.
+into blocks that each hold the pivot, which connects nearly all of its members. Where many are left over, as with a
+second family of variants, they gather round a pivot of their own. The last few that could still have a link visit the
+other blocks, so no link is lost however large a group is.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ MISS_RATE = 1e-4
 
 # What a document adds to a block's size besides its shingles.
 _DOCUMENT_COST = 256
+# New pivots are worth another pass if the blocks would otherwise be visited this often on average.
+_VISITS_PER_PASS = 3
+# They are given up once a pass leaves more than this share of the members unsettled.
+_STALLED_SHARE = 0.9
 
 
 def duplicate_classes(
@@ -49,14 +56,12 @@ def duplicate_classes(
     candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi").distinct()
     shingles = materialize(_shingles(candidates, shingle_words), "shingles")
 
-    within = materialize(_connect(members, shingles, ["pivot", "block"], threshold), "links")
-    visits = _visits(within.where("blocks > 1"), shingles, threshold, block_shingles)
-    across = materialize(_connect(visits, shingles, ["pivot", "block", "party"], threshold), "links")
     firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
     copies = balanced_join(sketches.select("fingerprint", "doc_id"), firsts, ["fingerprint"])
 
-    links = [part.selectExpr("doc_id AS a", "root AS b") for part in (copies, within, across)]
-    roots = component_roots(links[0].union(links[1]).union(links[2])).withColumnRenamed("node", "doc_id")
+    verified = _verified_links(members, shingles, threshold, block_shingles)
+    links = (part.selectExpr("doc_id AS a", "root AS b") for part in (copies, *verified))
+    roots = component_roots(reduce(lambda some, more: some.union(more), links)).withColumnRenamed("node", "doc_id")
     classes = sketches.select("doc_id").distinct().join(roots, "doc_id", "left")
     return classes.selectExpr("doc_id", "coalesce(root, doc_id) AS class_id", "root IS NULL AS kept")
 
@@ -142,41 +147,96 @@ def _dealt(members: DataFrame, block_shingles: int, part: str, parts: str) -> Da
     return sized.withColumn(part, F.pmod(F.xxhash64("pivot", "doc_id"), F.col(parts)))
 
 
-def _visits(split: DataFrame, shingles: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
-    """Every block of a split group together with each ``party`` of the members that did not reach the pivot.
+def _verified_links(
+    members: DataFrame, shingles: DataFrame, threshold: float, block_shingles: int
+) -> Iterator[DataFrame]:
+    """Tables of ``doc_id`` and ``root`` that together connect just what the links within the groups connect."""
+    before = math.inf
+    while True:
+        within = materialize(_connect(members, shingles, ["pivot", "block"], threshold), "links")
+        yield within
+        unsettled = materialize(_unsettled(within.where("blocks > 1"), threshold), "unsettled")
+        if unsettled.isEmpty():
+            return
+        unsettled = materialize(_unsettled(_without_loners(unsettled, shingles, threshold), threshold), "unsettled")
+        left, visits = _workload(unsettled, block_shingles)
+        if visits <= _VISITS_PER_PASS * left or left > _STALLED_SHARE * before:
+            break
+        members, before = materialize(_in_blocks(_with_new_pivots(unsettled), block_shingles), "members"), left
+    if left:
+        meetings = _visits(unsettled, block_shingles)
+        yield materialize(_connect(meetings, shingles, ["pivot", "block", "party"], threshold), "links")
+
+
+def _unsettled(split: DataFrame, threshold: float) -> DataFrame:
+    """The members between which a link may still join two classes: the strays, and those who could be near one.
+
+    A stray did not reach the pivot within its block. By the triangle inequality, a member has no link to it if it is
+    closer to the pivot by more than ``1 - threshold``.
+    """
+    strays = split.where("root != pivot").groupBy("pivot").agg(F.min("distance").alias("nearest_stray"))
+    may_link = F.col("nearest_stray") - F.col("distance") <= 1 - threshold + 2 * TOLERANCE
+    return balanced_join(split, strays, ["pivot"]).where(may_link).drop("nearest_stray")
+
+
+def _without_loners(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Drops those with more than ``1 - threshold`` of their weight on shingles that no other member has.
 
-    Members with more than ``1 - threshold`` of their weight on shingles that no other member has stay away, since
-    they can have no link. That is what keeps a passage that many different documents share from costing anything.
+    They can have no link here. That is what keeps a passage that many different documents share from costing anything.
     """
-    strays = split.where("root != pivot").select("pivot", "doc_id", "cost", "blocks").distinct()
-    uses = shingles.join(split.select("doc_id").distinct(), "doc_id", "left_semi").selectExpr(
-        "doc_id", "1 / size(shingles) AS weight", "explode(shingles) AS shingle"
-    )
+    own = shingles.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    uses = own.selectExpr("doc_id", "1 / size(shingles) AS weight", "explode(shingles) AS shingle")
     users = uses.groupBy("shingle").agg(F.expr("min(doc_id) AS doc_id"), F.expr("max(doc_id) AS last"), F.sum("weight"))
     private = users.where("doc_id = last").groupBy("doc_id").agg(F.sum("sum(weight)").alias("weight"))
     loners = private.where(F.col("weight") > 1 - threshold + TOLERANCE)
     # Weights add up per text, so the bound says nothing about an id that has several.
     loners = loners.join(shingles.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
-    visitors = materialize(strays.join(loners, "doc_id", "left_anti"), "visitors")
+    return members.join(loners, "doc_id", "left_anti")
+
+
+def _workload(unsettled: DataFrame, block_shingles: int) -> tuple[int, int]:
+    """How many members are unsettled, and about how many visits from parties of strays they would get in all."""
+    parties = F.ceil(F.expr("sum(cost) FILTER (WHERE root != pivot)") / block_shingles).alias("parties")
+    groups = unsettled.groupBy("pivot").agg(F.count("*").alias("members"), parties)
+    return groups.selectExpr("coalesce(sum(members), 0)", "coalesce(sum(members * parties), 0)").first()
 
-    parties = _dealt(visitors, block_shingles, "party", "parties")
+
+def _with_new_pivots(unsettled: DataFrame) -> DataFrame:
+    """The same groups, each led by a stray. One picked by a hash is most likely from the largest family left."""
+    leaders = unsettled.where("root != pivot").groupBy("pivot").agg(F.expr("min_by(doc_id, xxhash64(doc_id)) AS next"))
+    regrouped = balanced_join(unsettled, leaders, ["pivot"]).groupBy(F.col("next").alias("pivot"), "doc_id")
+    return regrouped.agg(F.max("cost").alias("cost"))
+
+
+def _visits(unsettled: DataFrame, block_shingles: int) -> DataFrame:
+    """The unsettled members of every block, together with each ``party`` of the group's strays."""
+    strays = unsettled.where("root != pivot").select("pivot", "doc_id", "cost", "blocks").distinct()
+    parties = _dealt(strays, block_shingles, "party", "parties")
     guests = parties.select("pivot", F.explode(_up_to("blocks")).alias("block"), "party", "doc_id")
-    visited = balanced_join(split, parties.select("pivot", "parties").distinct(), ["pivot"])
+    visited = balanced_join(unsettled, parties.select("pivot", "parties").distinct(), ["pivot"])
     hosts = visited.select("pivot", "block", F.explode(_up_to("parties")).alias("party"), "doc_id")
     return guests.union(hosts).distinct()
 
 
 def _connect(members: DataFrame, shingles: DataFrame, together: list[str], threshold: float) -> DataFrame:
-    """Adds a ``root`` that is the same for members linked within their set, and is the pivot for those linked to it."""
+    """Adds a ``root`` that is the same for members linked within their set, and is the pivot for those linked to it.
+
+    Members of a split group also get their ``distance`` to the pivot. It is 0 for all, and so rules out no link, where
+    the pivot's id has several texts.
+    """
 
     def connect(table: pa.Table) -> pa.Table:
         doc_ids = table["doc_id"].to_numpy()
-        table = table.take(np.lexsort([doc_ids, doc_ids != table["pivot"].to_numpy()]))
+        is_pivot = doc_ids == table["pivot"].to_numpy()
+        table = table.take(np.lexsort([doc_ids, ~is_pivot]))
         lists = table["shingles"].combine_chunks()
         sets = WeightedSets.of(lists.flatten().to_numpy(), arrays.bounds_of(pc.list_value_length(lists).to_numpy()))
-        return table.drop_columns("shingles").append_column("root", table["doc_id"].take(sets.components(threshold)))
+        is_split = "blocks" in table.column_names and table["blocks"][0].as_py() > 1
+        distances = sets.distances_to_first() if is_split and is_pivot.sum() == 1 else np.zeros(len(table))
+        linked = table.drop_columns("shingles").append_column("root", table["doc_id"].take(sets.components(threshold)))
+        return linked.append_column("distance", pa.array(distances))
 
-    schema = ", ".join(f"`{column}` bigint" for column in [*members.columns, "root"])
+    schema = ", ".join([*(f"`{column}` bigint" for column in members.columns), "root bigint", "distance double"])
     return balanced_join(members, shingles, ["doc_id"]).groupBy(*together).applyInArrow(connect, schema)
 
 

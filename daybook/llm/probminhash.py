@@ -84,6 +84,17 @@ class WeightedSets:
             running, clock, arrivals = running[in_time], times[-1][in_time], arrivals + burst
         return earliest & 0xFFFFFFFF
 
+    def distances_to_first(self) -> np.ndarray:
+        """One minus each set's similarity to the first.
+
+        This is a metric; see Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard Index of Probability
+        Distributions" (2018).
+        """
+        elements, element = arrays.distinct(self.element)
+        in_first = np.bincount(element, self.weight * (self.owner == 0), len(elements))[element]
+        borders = np.searchsorted(self.owner, np.arange(1, self.count))
+        return 1 - np.array([*map(probability_jaccard, np.split(in_first, borders), np.split(self.weight, borders))])
+
     def components(self, threshold: float) -> np.ndarray:
         """For each set, the first set that it is connected to by exact similarities of at least ``threshold``.
 

@@ -43,6 +43,11 @@ def drifting_copies(count, seed):
     return [" ".join(own) for own in family]
 
 
+def families(count, size):
+    """Groups of close variants of one text each. Texts of different groups are about 0.7 alike, so they share bands."""
+    return [f"{prose(170, 0)} {prose(34, family + 1)} w{n}" for family in range(count) for n in range(size)]
+
+
 def test_the_fast_formula_is_the_definition():
     for seed in range(20):
         x, y = np.random.default_rng(seed).integers(0, 5, (2, 12))
@@ -70,6 +75,25 @@ def test_no_link_is_lost_or_invented_however_groups_are_split(spark, block_shing
     assert rows(found) == [(doc_id, own, own == doc_id) for doc_id, own in enumerate(expected)]
 
 
+def test_distances_to_the_first_set_are_those_of_the_definition():
+    texts = [*drifting_copies(20, 3), "nothing in common"]
+    distances = WeightedSets.of(*shingle_hashes(pa.array(texts), 5)).distances_to_first()
+    assert distances == pytest.approx([1 - similarity(weights(texts[0]), weights(text)) for text in texts], abs=1e-9)
+
+
+def test_large_families_that_resemble_each_other_are_told_apart_without_visits(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_visits", lambda *_: pytest.fail("blocks were compared with each other"))
+    found = near_duplicates.duplicate_classes(documents(spark, families(3, 300)), block_shingles=5000)
+    assert rows(found, "doc_id", "class_id") == [(doc_id, doc_id - doc_id % 300) for doc_id in range(900)]
+
+
+def test_one_text_between_two_large_families_joins_them(spark):
+    bridge = " ".join([prose(170, 0), *words(34, 1)[:17], *words(170, 0)[-4:], *words(34, 2)[:17]])
+    assert classes_by_brute_force([*families(3, 1), bridge]) == [0, 0, 2, 0]
+    found = near_duplicates.duplicate_classes(documents(spark, [*families(3, 60), bridge]), block_shingles=5000)
+    assert rows(found.groupBy("class_id").count()) == [(0, 121), (120, 60)]
+
+
 def test_odd_rows(spark):
     long, at_threshold = words(150_000, 1), words(14, 2)
     given = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\t WORDS"), (6, "two other"), (6, "two other")]
