@@ -13,6 +13,7 @@ from daybook.functions.training import comma_weights, is_strength_workout
 from daybook.operators import checks, expectations, extract, staging
 from daybook.operators.days import PERSON_DAY, SOURCE_FLAGS, cardio_minutes
 from daybook.operators.logbook import from_notes, stack
+from daybook.skew import balanced_join
 
 # The columns that hold what was logged, for each raw table.
 RAW_VALUES = {
@@ -54,17 +55,22 @@ def range_violations(rows: DataFrame, *tables: str) -> DataFrame:
 
 
 def duplicate_day_notes(notes: DataFrame) -> DataFrame:
-    """Dates with more than one day note or watch note. Texts are shuffled as SHA-256 digests."""
+    """Dates with more than one day note or watch note.
+
+    The paths alone tell which dates those are. Only their notes are then sorted and compared, as SHA-256 digests.
+    """
+    dated, same_date = extract.dated_notes(notes, [journal.DAYS, journal.HEALTH]), ["person_id", "folder", "date"]
+    clashes = dated.groupBy(same_date).count().where("count > 1")
+    digests = dated.select(*same_date, "file", F.unhex(F.sha2("note_text", 256)).alias("digest"))
     return (
-        extract.dated_notes(notes, [journal.DAYS, journal.HEALTH])
-        .groupBy("person_id", "folder", "date")
+        balanced_join(digests, clashes, same_date)
+        .groupBy(same_date)
         .agg(
             F.count("*").alias("notes"),
-            F.count_distinct(F.unhex(F.sha2("note_text", 256))).alias("distinct_texts"),
+            F.count_distinct("digest").alias("distinct_texts"),
             F.min("file").alias("first_file"),
             F.max("file").alias("last_file"),
         )
-        .where("notes > 1")
     )
 
 
