@@ -1,7 +1,5 @@
 """Tolerant reading of typed numbers: junk becomes null and never fails a job, in ANSI mode too."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +15,8 @@ _SIGNIFICANT_DECIMALS = 8
 def number(text: Column) -> Column:
     """A finite double from an optional sign, digits with at most one point, and an optional exponent."""
     value = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # Infinity times 0 is NaN. Outside a branch, Spark parses the text once for both mentions of the value.
+    return F.nanvl(value + value * 0, F.lit(None).cast("double"))
 
 
 def local_number(text: Column) -> Column:

@@ -84,8 +84,9 @@ class StoredInputs:
     def daily_facts(self, today: date) -> DataFrame:
         """The daily table, judged by the stored histories."""
         settings = timeline.settings_periods(*map(history.as_observations, self._histories.values()))
-        entries = logbook.stack({name: self.staged[name] for name in staging.NOTE_TABLES})
-        return facts.daily_facts(days.logged_days(entries, self._food_days), settings, today)
+        entries = logbook.stack({name: self.staged[name] for name in staging.NOTE_TABLES if name != staging.SETS})
+        logged = days.logged_days(entries, self._food_days, self.staged[staging.SETS])
+        return facts.daily_facts(logged, settings, today)
 
     def exercise_sessions(self) -> DataFrame:
         """The progression table."""

@@ -37,14 +37,16 @@ def daily_cardio(workouts: DataFrame) -> DataFrame:
     return workouts.groupBy(PERSON_DAY).agg(*_cardio_totals())
 
 
-def logged_days(logbook: DataFrame, food_days: DataFrame) -> DataFrame:
+def logged_days(logbook: DataFrame, food_days: DataFrame, sets: DataFrame | None = None) -> DataFrame:
     """Every daily measure, for the days with anything logged. A source without a row gives nulls, not 0.
 
     Sleep from the watch wins over typed sleep. ``has_rival_notes`` marks a day with two day notes or two
-    watch notes, whose figures are ambiguous.
+    watch notes, whose figures are ambiguous. Where the staged ``sets`` are stored apart, give them apart from the
+    logbook: the result is the same, and the other rows are shuffled once instead of twice.
     """
     food = food_days.selectExpr(*PERSON_DAY, "1 AS food_rows", *NUTRIENTS)
-    shares = _by_exercise(logbook).unionByName(food, allowMissingColumns=True)
+    notes = _by_exercise(logbook) if sets is None else _beside_exercises(logbook, sets)
+    shares = notes.unionByName(food, allowMissingColumns=True)
     amounts = [name for name in shares.columns if name not in (*PERSON_DAY, "exercise", *_FIGURES)]
     totals = shares.groupBy(PERSON_DAY).agg(
         F.expr("count(exercise) AS exercises"), *_figures(), *(F.expr(f"sum({name}) AS {name}") for name in amounts)
@@ -66,6 +68,14 @@ def _by_exercise(logbook: DataFrame) -> DataFrame:
     return logbook.groupBy(*PERSON_DAY, "exercise").agg(*counts, *_figures(), *_set_totals(), *_cardio_totals())
 
 
+def _beside_exercises(others: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row per exercise of a day, and each of the other rows with what it adds to its day."""
+    counts = (F.expr(f"int(table_name = '{table}') AS {source}_rows") for source, table in _NOTE_SOURCES.items())
+    cardio = (amount.alias(name) for name, amount in _cardio_amounts().items())
+    exercises = sets.groupBy(*PERSON_DAY, "exercise").agg(F.count("*").alias("sets_rows"), *_set_totals())
+    return others.select(*PERSON_DAY, *counts, *_FIGURES, *cardio).unionByName(exercises, allowMissingColumns=True)
+
+
 def _figures() -> list[Column]:
     """Aggregates that pick up the front-matter values, of which an unambiguous day has one each."""
     return [F.expr(f"max({figure}) AS {figure}") for figure in _FIGURES]
@@ -75,9 +85,9 @@ def _set_totals() -> list[Column]:
     return [F.expr("count(reps) AS sets"), F.expr("sum(weight_kg * reps) AS volume_kg")]
 
 
+def _cardio_amounts() -> dict[str, Column]:
+    return {"cardio_min": cardio_minutes(), "cardio_km": F.col("distance_km"), "workout_kcal": F.col("kcal")}
+
+
 def _cardio_totals() -> list[Column]:
-    return [
-        F.sum(cardio_minutes()).alias("cardio_min"),
-        F.expr("sum(distance_km) AS cardio_km"),
-        F.expr("sum(kcal) AS workout_kcal"),
-    ]
+    return [F.sum(amount).alias(name) for name, amount in _cardio_amounts().items()]

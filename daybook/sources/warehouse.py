@@ -102,6 +102,13 @@ class WarehouseTable(StoredTable):
         self._warehouse = warehouse
         self._is_personal = "person_id" in self.schema and name != ERASED_PEOPLE
 
+    def holds_erased_people(self) -> bool:
+        """Whether a published file has a row of theirs, even one that a patch hides. Only the ids are read."""
+        if not (self._is_personal and self.exists()):
+            return False
+        stored = self._scan(self._published()).select("person_id").distinct()
+        return not balanced_join(stored, self._warehouse.read(ERASED_PEOPLE), ["person_id"]).isEmpty()
+
     def discard_earlier_versions(self) -> list[str]:
         """Of the unused versions, remove those written through this warehouse object and return the others."""
         unused = map(self._folder, sorted(set(self._versions.names()) - set(self._published())))

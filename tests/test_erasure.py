@@ -58,3 +58,16 @@ def test_versions_that_another_process_wrote_are_listed_but_not_removed(warehous
     assert main(["erase", "--output", warehouse.root, "--people", str(tmp_path / "people")]) == 1
     assert capsys.readouterr().out.split() == [f"{warehouse.root}/plan_history/versions/00000001-full"]
     assert (rows(warehouse.read("plan_history"), "person_id"), people_in_any_file(warehouse)) == ([(1,)], {1, 2})
+
+
+def test_only_tables_with_a_row_of_theirs_in_some_file_are_rewritten(warehouse, versions):
+    untouched, patched = warehouse.table("goals_history"), warehouse.table("plan_history")
+    untouched.replace(versions.where("person_id = 1"))
+    patched.replace(versions)
+    patched.revise(patched.read(), versions.where("person_id = 1"))
+    files = sorted(Path(untouched.path).rglob("*.parquet"))
+
+    assert erase_people(warehouse, versions.where("person_id = 2")) == []
+
+    assert sorted(Path(untouched.path).rglob("*.parquet")) == files
+    assert people_in_any_file(warehouse) == {1}
