@@ -3,25 +3,30 @@
 Each stage takes what the one before it kept. All but the last return rows of ``documents``, with any further columns
 unchanged. Null and empty texts have no language, so they go in the first stage, and repeated rows go in the second.
 An empty table passes through all stages and gives no pieces.
+
+A stage's rows are computed after it returns, so one that is called by itself leaves its batch size on the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import decontamination, language, near_duplicates, packing, personal_data
-from daybook.llm.corpus import read_table
+from daybook.llm.corpus import SMALL_BATCHES, read_table, use_small_batches
 from daybook.llm.personal_data_examples import starter_examples
 from daybook.llm.queries import SEQUENCE_TOKENS, packing_vocabulary
+from daybook.session import session_defaults
 from daybook.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letters or resemble no language of the corpus. A null ``lang`` is no reason to go."""
+    use_small_batches(spark)
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of exact and near copies: that with the least id. All empty texts are one class."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -32,12 +37,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with marks in place of personal data and ``n_chars`` counted anew. A null text stays null."""
+    use_small_batches(spark)
     model = personal_data.learn_personal_data(starter_examples(spark))
     return personal_data.redact_personal_data(docs, model).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row, with its ids and its seat in a sequence. A null or empty text is the end id alone."""
+    use_small_batches(spark)
     packed = packing.pack_pieces(packing.cut_into_pieces(docs, packing_vocabulary(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
@@ -55,6 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with session_defaults(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -3,11 +3,11 @@
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +19,9 @@ Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 # In tables, ids are binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 * arrays.MEGABYTE
-_ENTRY_BYTES = 160
+# Room for some 600,000 words with their ids.
+_REMEMBERED_BYTES = 20 * arrays.MEGABYTE
+_SLICE_BYTES = 2 * arrays.MEGABYTE
 _WORDS_PER_CALL = 256
 
 # How vocabularies mark the first or the last token of a word.
@@ -54,10 +55,12 @@ class Vocabulary:
         shared, end_id = spark.sparkContext.broadcast({"definition": self.definition}), self.end_id
 
         def encode(batches: Batches) -> Encoded:
-            for batch in arrays.slices(batches, 4 * arrays.MEGABYTE):
+            for batch in arrays.slices(batches, _SLICE_BYTES):
                 if "words" not in shared.value:
                     shared.value["words"] = _WordEncoder(shared.value["definition"])
                 ids, bounds = shared.value["words"].encode(batch["text"])
+                # Arrow would keep what it has freed, and the worker goes on to serve other jobs.
+                pa.default_memory_pool().release_unused()
                 yield batch, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
         return encode
@@ -80,8 +83,8 @@ class _WordEncoder:
         self._opens, self._closes = np.zeros((2, max(ids.values()) + 1), bool)
         self._opens[[n for token, n in ids.items() if token.startswith(_WORD_OPENERS)]] = True
         self._closes[[n for token, n in ids.items() if token.endswith(_WORD_CLOSER)]] = True
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        # Flat arrays: Python objects take five times the room, and a worker does not get it back when they go.
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         self._splits_words = np.array_equal(self._by_words(pa.array([_PROBE]))[0], self._tokenize(_PROBE))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,25 +101,38 @@ class _WordEncoder:
         begins[bounds] = True
         edges = np.flatnonzero(begins)
         words, which = arrays.distinct(arrays.binary_rows(data, edges).view(pa.string()))
-        ids, word_bounds = _flat_ids(self._recall(words.to_numpy(zero_copy_only=False).tolist()).take(which))
+        ids, word_bounds = _flat_ids(self._recall(words).take(which))
         return ids, word_bounds[np.searchsorted(edges, bounds)]
 
-    def _recall(self, words: list[str]) -> pa.Array:
-        while self._known_bytes > _REMEMBERED_BYTES:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
-            self._known_bytes = sum(map(len, self._known)) + _ENTRY_BYTES * len(self._known)
-        plain = []
-        for word in filterfalse(self._known.__contains__, words):
-            self._known_bytes += len(word) + _ENTRY_BYTES
+            kept = len(self._known_words) * 3 // 4
+            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+        # This way round, the hash table holds only the few words that are asked for.
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        if len(unknown := np.flatnonzero(places < 0)):
+            new = words.take(unknown)
+            ids = self._tokenize_each(new.to_numpy(zero_copy_only=False).tolist())
+            places[unknown] = len(self._known_words) + np.arange(len(new))
+            grown = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, ids])
+            self._known_words, self._known_ids = grown
+        return self._known_ids.take(places)
+
+    def _tokenize_each(self, words: list[str]) -> pa.Array:
+        ids, plain = {}, []
+        for word in words:
             if word[0] == " " and word[1:].isalpha():
                 plain.append(word)
             else:
-                self._known[word] = self._tokenize(word).tobytes()
+                ids[word] = self._tokenize(word).tobytes()
         for start in range(0, len(plain), _WORDS_PER_CALL):
             some = plain[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._tokenize_together(some), strict=True))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+            ids.update(zip(some, self._tokenize_together(some), strict=True))
+        return pa.array([ids[word] for word in words], pa.large_binary())
 
     def _tokenize_together(self, words: list[str]) -> list[bytes]:
         """One call for many plain words, whose ids are told apart by the vocabulary's own marks of a word's edge."""

@@ -1,10 +1,12 @@
 """The stages from documents to sequences. The address in them is made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from daybook.llm.corpus import use_small_batches
 from daybook.llm.queries import packing_vocabulary
 from daybook.sources.scratch import materialize
 from tests.llm.support import BENCHMARK, documents, prose, with_clashing_columns
@@ -59,3 +61,22 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, corpus(spark, tmp_path, []))) == []
+
+
+def test_a_stage_has_long_texts_sent_to_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    session = spark.newSession()
+    corpus_pipeline.keep_known_languages(session, documents(session, GIVEN[:1]), str(tmp_path))
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes], "texts": [len(batch)]}) for batch in batches)
+
+    texts = session.range(300, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+    seen = rows(texts.mapInArrow(sizes, "bytes bigint, texts bigint"))
+    assert max(size for size, _ in seen) < 5_000_000 and sum(count for _, count in seen) == 300
+
+
+def test_a_batch_size_that_was_set_is_left_alone(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(key, "9m")
+    use_small_batches(session)
+    assert session.conf.get(key) == "9m"

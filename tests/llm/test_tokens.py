@@ -1,6 +1,7 @@
 """Encoding word by word gives the ids that the tokenizer gives for whole texts."""
 
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -39,3 +40,13 @@ def test_a_tokenizer_for_which_words_depend_on_their_place_gets_whole_texts(spar
     tokenizer = Tokenizer.from_str(Vocabulary.load("byte_bpe_50k.json", end_id=7).definition)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert_same_ids(spark, Vocabulary(tokenizer.to_str(), end_id=7))
+
+
+def test_remembered_words_take_no_python_objects_and_little_room(spark):
+    encode = Vocabulary.load("byte_bpe_50k.json", end_id=7).encoder(spark)
+    list(encode([pa.record_batch({"text": ["first words"]})]))
+    many_words = pa.record_batch({"text": [" ".join(f"w{number}" for number in range(30_000))]})
+    objects, room = sys.getallocatedblocks(), pa.total_allocated_bytes()
+    list(encode([many_words]))
+    assert sys.getallocatedblocks() - objects < 3000
+    assert pa.total_allocated_bytes() - room < 50 * 30_000
