Total the food diary once in late_note_refresh

Symptom: late_note_refresh shuffled 703 MB for 0.05 GB of input (10 x sf0.1).
Evidence: Both refreshes scanned, de-duplicated and totalled the same 1,441,072 food entries, shuffling 63 MB each.
Fix: refresh_daily_facts accepts the daily food totals; the query computes them once into scratch space for both refreshes.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2577 -> 2296 s, shuffle 7.51 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.30 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 10662 -> 8142 s, shuffle 46.52 -> 39.50 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 13.71 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 872 -> 1007 MB; with hot keys, at 1 GB of input CPU 2957 -> 2313 s, shuffle 7.87 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.34 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -14,15 +14,23 @@ from daybook.sources.scratch import materialized
 from daybook.sources.warehouse import Warehouse
 
 
-def refresh_daily_facts(warehouse: Warehouse, feeds: Feeds, notes: DataFrame, run_at: datetime) -> DataFrame:
+def imported_food(feeds: Feeds) -> DataFrame:
+    """The food per person and day that a refresh takes from these feeds."""
+    return food.daily_food(feeds.read_optional("food_entries"), feeds.read_optional("people"))
+
+
+def refresh_daily_facts(
+    warehouse: Warehouse, feeds: Feeds, notes: DataFrame, run_at: datetime, food_days: DataFrame | None = None
+) -> DataFrame:
     """Continue the stored histories from these journals, replace ``daily_facts`` and return it.
 
     It is a full rebuild, because a later "today" gives everyone new days and a note of any age may change.
+    Refreshes of the same feeds can share one stored copy of :func:`imported_food` as ``food_days``.
     """
     with materialized(warehouse.spark, extract.current_settings(notes), "settings") as current:
         for_each(warehouse.spark, SETTINGS, lambda name: snapshots.snapshot(warehouse, feeds, name, current, run_at))
     versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in SETTINGS)
-    food_days = food.daily_food(feeds.read_optional("food_entries"), feeds.read_optional("people"))
+    food_days = imported_food(feeds) if food_days is None else food_days
     logged = days.logged_days(logbook.from_notes(spread_for_parsing(notes)), food_days)
     daily = facts.daily_facts(logged, timeline.settings_periods(*versions), run_at.date())
     return publish_checked(warehouse, "daily_facts", daily)

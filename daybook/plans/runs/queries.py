@@ -19,7 +19,7 @@ from daybook.operators.days import PERSON_DAY
 from daybook.plans.lineage import Lineage
 from daybook.schemas import JOURNAL_NOTES, literal_rows
 from daybook.sources.feeds import Feeds
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, materialized
 from daybook.sources.warehouse import Warehouse
 
 _RUN_FEEDS = ("people", "journal_notes", "food_entries", "plan_loads", "goal_loads")
@@ -115,12 +115,13 @@ def late_note_refresh(
 ) -> DataFrame:
     """Store the daily table, refresh it after the note changes have synced, and list the days that differ."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, output)
-    old, _ = together(
-        spark,
-        lambda: refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), run_at),
-        lambda: notes.sync_journals(warehouse, feeds),
-    )
-    new = refresh.refresh_daily_facts(warehouse, feeds, notes.stored_notes(warehouse), run_at + refresh_after)
+    with materialized(spark, refresh.imported_food(feeds), "food-days") as food:
+        old, _ = together(
+            spark,
+            lambda: refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), run_at, food),
+            lambda: notes.sync_journals(warehouse, feeds),
+        )
+        new = refresh.refresh_daily_facts(warehouse, feeds, notes.stored_notes(warehouse), run_at + refresh_after, food)
     return sync.restated_days(old, new)
 
 
