Group only the gym log by exercise in a refresh

Symptom: late_note_refresh shuffled every day note and watch note twice, and every set with the empty columns of the other notes.
Evidence: At 10 x sf0.1 the shuffles by exercise took 86 MB for 2,798,203 rows, although only the gym log has exercises.
Fix: The refresh hands the gym log to logged_days apart from the other notes, as the daily build does. That takes a second scan of the notes; each is still parsed once.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2577 -> 2296 s, shuffle 7.51 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.30 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 10662 -> 8142 s, shuffle 46.52 -> 39.50 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 13.71 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 872 -> 1007 MB; with hot keys, at 1 GB of input CPU 2957 -> 2313 s, shuffle 7.87 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.34 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from daybook.jobs import snapshots
 from daybook.jobs.build import publish_checked
 from daybook.jobs.concurrency import for_each
-from daybook.journal import SETTINGS
+from daybook.journal import DAYS, HEALTH, SETTINGS, WORKOUTS
 from daybook.operators import days, extract, facts, food, history, logbook, timeline
 from daybook.sources.feeds import Feeds, spread_for_parsing
 from daybook.sources.scratch import materialized
@@ -31,6 +31,9 @@ def refresh_daily_facts(
         for_each(warehouse.spark, SETTINGS, lambda name: snapshots.snapshot(warehouse, feeds, name, current, run_at))
     versions = (history.as_observations(warehouse.read(f"{name}_history")) for name in SETTINGS)
     food_days = imported_food(feeds) if food_days is None else food_days
-    logged = days.logged_days(logbook.from_notes(spread_for_parsing(notes)), food_days)
+    spread = spread_for_parsing(notes)
+    # Only the gym log has to be grouped by exercise before it is grouped by day.
+    sets, others = logbook.from_notes(spread, [WORKOUTS]), logbook.from_notes(spread, [DAYS, HEALTH])
+    logged = days.logged_days(others, food_days, sets)
     daily = facts.daily_facts(logged, timeline.settings_periods(*versions), run_at.date())
     return publish_checked(warehouse, "daily_facts", daily)

@@ -6,8 +6,11 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybook.jobs import refresh
+from daybook.operators import days, facts, history, logbook, timeline
 from daybook.plans.runs.queries import late_note_refresh
-from tests.support import front_matter, note, rows, write_feeds
+from daybook.sources.feeds import Feeds
+from tests.support import assert_same_rows, front_matter, note, rows, write_feeds
 
 DAY, NOON = date(2026, 3, 2), datetime(2026, 3, 2, 12)
 
@@ -53,3 +56,14 @@ def test_both_runs_of_a_late_refresh_share_the_food_totals(spark, warehouse, odd
     assert rows(restated.where("person_id = 1"), "date", "change") == [(DAY + timedelta(1), "added")]
     assert rows(warehouse.read("daily_facts").where("kcal IS NOT NULL"), "person_id", "kcal") == [(1, 1000)]
     assert len(matching(r"FileScan parquet \[entry_id", steps)) == 1
+
+
+def test_a_refresh_groups_only_the_gym_log_by_exercise(spark, warehouse, odd_feeds, steps):
+    feeds = Feeds(spark, odd_feeds)
+    daily = refresh.refresh_daily_facts(warehouse, feeds, feeds.read("journal_notes"), NOON)
+
+    in_one_pass = days.logged_days(logbook.from_notes(feeds.read("journal_notes")), refresh.imported_food(feeds))
+    versions = (history.as_observations(warehouse.read(name)) for name in ("plan_history", "goals_history"))
+    assert_same_rows(rows(daily), rows(facts.daily_facts(in_one_pass, timeline.settings_periods(*versions), DAY)))
+    by_exercise = matching(r"HashAggregate\(keys=\[[^\]]*exercise.*partial_", steps)
+    assert by_exercise and not matching("mood|distance_km", by_exercise)
