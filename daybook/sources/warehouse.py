@@ -1,8 +1,9 @@
 """The catalogue of stored tables under one output folder."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from daybook.sources.tables import Layout, StoredTable
 
 ERASED_PEOPLE = "erased_people"
 
+# The most ids that are spelt out in a filter, which travels to every task as part of the plan.
+_MAX_LISTED_IDS = 10_000
+
 _PERSON_DAY = ("person_id", "date")
 _FILE = ("person_id", "note_path")
 _VERSION = ("person_id", "version_from")
@@ -84,6 +88,19 @@ class Warehouse:
         """A table's published rows; none if it has not been written yet."""
         return self.table(name).read()
 
+    def holds_erased_people(self, names: Collection[str]) -> dict[str, bool]:
+        """For each of these tables, whether a published file has a row of theirs, even one that a patch hides.
+
+        All tables are searched in one pass, and only the ids are read.
+        """
+        if not (written := [name for name in names if self.table(name).exists()]):
+            return dict.fromkeys(names, False)
+        erased = self.read(ERASED_PEOPLE)
+        labelled = (self.table(name).stored_ids().selectExpr(f"'{name}' AS name", "person_id") for name in written)
+        stored = _narrowed_to(erased, reduce(DataFrame.union, labelled)).distinct()
+        found = {name for (name,) in balanced_join(stored, erased, ["person_id"]).select("name").distinct().collect()}
+        return {name: name in found for name in names}
+
     @contextmanager
     def exclusive(self, term: timedelta = TERM) -> Iterator[None]:
         """Be the only writer for the length of the block. Nothing is published in it once the lease has lapsed."""
@@ -102,12 +119,9 @@ class WarehouseTable(StoredTable):
         self._warehouse = warehouse
         self._is_personal = "person_id" in self.schema and name != ERASED_PEOPLE
 
-    def holds_erased_people(self) -> bool:
-        """Whether a published file has a row of theirs, even one that a patch hides. Only the ids are read."""
-        if not (self._is_personal and self.exists()):
-            return False
-        stored = self._scan(self._published()).select("person_id").distinct()
-        return not balanced_join(stored, self._warehouse.read(ERASED_PEOPLE), ["person_id"]).isEmpty()
+    def stored_ids(self) -> DataFrame:
+        """The ``person_id`` of every row in a published file, even one that a patch hides."""
+        return self._scan(self._published()).select("person_id")
 
     def discard_earlier_versions(self) -> list[str]:
         """Of the unused versions, remove those written through this warehouse object and return the others."""
@@ -130,3 +144,9 @@ class WarehouseTable(StoredTable):
         if self._warehouse.lease:
             self._warehouse.lease.verify()
         super()._publish(version, label)
+
+
+def _narrowed_to(people: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the rows of these people. A list of few enough ids lets Parquet skip the row groups without any."""
+    ids = [str(person) for (person,) in people.dropna().take(_MAX_LISTED_IDS + 1)]
+    return rows.where(f"person_id IN ({', '.join(ids)})") if 0 < len(ids) <= _MAX_LISTED_IDS else rows

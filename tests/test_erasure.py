@@ -11,7 +11,7 @@ from daybook.clock import RUN_AT
 from daybook.jobs.erasure import erase_people
 from daybook.plans.runs.queries import account_erasure
 from daybook.sources.tables import StoredTable
-from daybook.sources.warehouse import ERASED_PEOPLE
+from daybook.sources.warehouse import ERASED_PEOPLE, Warehouse
 from tests.support import data_set, frame, rows
 
 
@@ -71,3 +71,28 @@ def test_only_tables_with_a_row_of_theirs_in_some_file_are_rewritten(warehouse,
 
     assert sorted(Path(untouched.path).rglob("*.parquet")) == files
     assert people_in_any_file(warehouse) == {1}
+
+
+def test_searching_more_tables_for_erased_people_takes_no_more_jobs(spark, versions, tmp_path):
+    def jobs_to_erase(*tables):
+        warehouse = Warehouse(spark, str(tmp_path / str(len(tables))))
+        for name in tables:
+            warehouse.table(name).replace(versions.where("person_id = 1"))
+        scheduler = spark._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        erase_people(warehouse, versions.where("person_id = 2"))
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_to_erase("raw_food", "raw_health", "raw_plan", "daily_facts") <= jobs_to_erase("raw_food", "raw_sets")
+
+
+@pytest.mark.parametrize(("erased", "left"), [(0, {1, 2, None}), (20, {1, None}), (20_000, {1, None})])
+def test_any_number_of_people_is_erased_and_rows_of_nobody_stay(spark, warehouse, erased, left):
+    food = frame(spark, [{"person_id": person} for person in (1, 2, None)] * 2, schemas.RAW_FOOD)
+    warehouse.table("raw_food").replace(food)
+    warehouse.table("raw_sets").replace(food.limit(0))
+    people = spark.range(2, 2 + erased).selectExpr("explode(array(id, id, NULL)) AS person_id")
+
+    assert erase_people(warehouse, people) == []
+
+    assert (people_in_any_file(warehouse), warehouse.read("raw_food").count()) == (left, 2 * len(left))
