@@ -175,9 +175,14 @@ def account_erasure(
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, output)
     closed = materialize(erasure.closed_accounts(feeds.read("people"), feeds.read("journal_notes")), "closed")
 
+    def stored() -> DataFrame:
+        return logbook.stack({name: warehouse.read(table).select("person_id") for name, table in _ERASED.items()})
+
+    def sizes() -> dict[str, int]:
+        return dict.fromkeys(_ERASED, 0) | dict(stored().groupBy("table_name").count().collect())
+
     def counts() -> dict[str, tuple[int, int, int]]:
-        stored = logbook.stack({name: warehouse.read(table).select("person_id") for name, table in _ERASED.items()})
-        people = stored.groupBy("table_name", "person_id").count()
+        people = stored().groupBy("table_name", "person_id").count()
         marked = people.join(closed.withColumn("is_closed", F.lit(True)), "person_id", "left")
         figures = ("sum(count)", "sum(if(is_closed, count, 0))", "count_if(is_closed)")
         found = {name: tuple(rest) for name, *rest in marked.groupBy("table_name").agg(*map(F.expr, figures)).collect()}
@@ -186,10 +191,10 @@ def account_erasure(
     DailyRun(feeds, warehouse, run_at).run()
     before = counts()
     erasure.erase_people(warehouse, closed)
-    after = counts()
+    after = sizes()
     DailyRun(feeds, warehouse, run_at).run(from_start=True)
-    rerun = counts()
-    return literal_rows(spark, [(name, *before[name], after[name][0], rerun[name][0]) for name in _ERASED], _ERASURE)
+    rerun = sizes()
+    return literal_rows(spark, [(name, *before[name], after[name], rerun[name]) for name in _ERASED], _ERASURE)
 
 
 def _published(warehouse: Warehouse) -> dict[str, DataFrame]:
