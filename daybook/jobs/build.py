@@ -81,16 +81,20 @@ class StoredInputs:
             staging.GOALS: staging.stage_goals(self._histories["goals"]),
         }
 
-    def daily_facts(self, today: date) -> DataFrame:
+    def set_totals(self) -> DataFrame:
+        """The sets per person, day and exercise, from which both the daily and the progression table follow."""
+        return days.totalled_sets(self.staged[staging.SETS])
+
+    def daily_facts(self, set_totals: DataFrame, today: date) -> DataFrame:
         """The daily table, judged by the stored histories."""
         settings = timeline.settings_periods(*map(history.as_observations, self._histories.values()))
         entries = logbook.stack({name: self.staged[name] for name in staging.NOTE_TABLES if name != staging.SETS})
-        logged = days.logged_days(entries, self._food_days, self.staged[staging.SETS])
+        logged = days.logged_days(entries, self._food_days, set_totals)
         return facts.daily_facts(logged, settings, today)
 
-    def exercise_sessions(self) -> DataFrame:
+    def exercise_sessions(self, set_totals: DataFrame) -> DataFrame:
         """The progression table."""
-        return facts.exercise_sessions(self.staged[staging.SETS])
+        return facts.exercise_sessions(set_totals)
 
 
 def build(warehouse: Warehouse, today: date, gate: Gate, leave_out: DataFrame | None = None) -> BuildResult:
@@ -141,15 +145,19 @@ def _draft_facts(
 ) -> dict[str, Draft]:
     """Write the fact tables that the gate does not block."""
 
-    def write(name: str) -> Draft | None:
-        table, own_errors = warehouse.table(name), errors.where(F.col("table_name").isin(*FACT_INPUTS[name]))
-        if gate == Gate.TABLE and not own_errors.isEmpty():
-            return None
-        rebuilt = inputs.daily_facts(today) if name == "daily_facts" else inputs.exercise_sessions()
-        return table.draft(_hold_back(own_errors, rebuilt, table.read()) if gate == Gate.PERSON else rebuilt)
+    def own_errors(name: str) -> DataFrame:
+        return errors.where(F.col("table_name").isin(*FACT_INPUTS[name]))
+
+    def write(name: str) -> Draft:
+        table = warehouse.table(name)
+        rebuilt = inputs.daily_facts(totals, today) if name == "daily_facts" else inputs.exercise_sessions(totals)
+        return table.draft(_hold_back(own_errors(name), rebuilt, table.read()) if gate == Gate.PERSON else rebuilt)
 
-    written = for_each(warehouse.spark, ("daily_facts", "exercise_sessions"), write)
-    drafts = {name: draft for name, draft in written.items() if draft}
+    names = [name for name in ("daily_facts", "exercise_sessions") if gate != Gate.TABLE or own_errors(name).isEmpty()]
+    if not names:
+        return {}
+    with materialized(warehouse.spark, inputs.set_totals(), "set-totals") as totals:
+        drafts = for_each(warehouse.spark, names, write)
     # The weeks come from the drafted days, so they hold back the same people and always agree with them.
     if "daily_facts" in drafts:
         weeks = facts.weekly_training(drafts["daily_facts"].rows)

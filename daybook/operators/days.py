@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import first_label
-from daybook.functions.training import is_strength_workout
+from daybook.functions.training import is_strength_workout, one_rep_max
 from daybook.journal import HEALTH_KEYS
 from daybook.operators import staging
 from daybook.schemas import NUTRIENTS
@@ -27,6 +27,24 @@ def daily_strength(sets: DataFrame) -> DataFrame:
     return sets.groupBy(PERSON_DAY).agg(F.count_distinct("exercise").alias("exercises"), *_set_totals())
 
 
+def totalled_sets(sets: DataFrame) -> DataFrame:
+    """One row per person, day and exercise, even if none of its sets is readable.
+
+    Sets that are totalled already stay as they are, so one result can stand in for the staged sets in
+    :func:`logged_days` and in the progression table.
+    """
+    if "sets_rows" in sets.columns:
+        return sets
+    return _by_exercise(
+        sets,
+        F.count("*").alias("sets_rows"),
+        F.sum("reps").alias("total_reps"),
+        *_set_totals(),
+        F.max("weight_kg").alias("top_weight_kg"),
+        F.max(one_rep_max()).alias("unrounded_1rm_kg"),
+    )
+
+
 def cardio_minutes() -> Column:
     """A workout's minutes, unless it is a strength session: the gym log accounts for that time."""
     return F.when(~is_strength_workout("workout"), F.col("duration_min"))
@@ -45,7 +63,7 @@ def logged_days(logbook: DataFrame, food_days: DataFrame, sets: DataFrame | None
     logbook: the result is the same, and the other rows are shuffled once instead of twice.
     """
     food = food_days.selectExpr(*PERSON_DAY, "1 AS food_rows", *NUTRIENTS)
-    notes = _by_exercise(logbook) if sets is None else _beside_exercises(logbook, sets)
+    notes = _by_exercise(logbook, *_note_totals()) if sets is None else _beside_exercises(logbook, sets)
     shares = notes.unionByName(food, allowMissingColumns=True)
     amounts = [name for name in shares.columns if name not in (*PERSON_DAY, "exercise", *_FIGURES)]
     totals = shares.groupBy(PERSON_DAY).agg(
@@ -62,17 +80,21 @@ def logged_days(logbook: DataFrame, food_days: DataFrame, sets: DataFrame | None
     ).drop("sleep_h_manual", *(f"{source}_rows" for source in SOURCE_FLAGS))
 
 
-def _by_exercise(logbook: DataFrame) -> DataFrame:
+def _by_exercise(logbook: DataFrame, *totals: Column) -> DataFrame:
     """A row per exercise of a day, which makes them countable, and one for everything else in its notes."""
+    return logbook.groupBy(*PERSON_DAY, "exercise").agg(*totals)
+
+
+def _note_totals() -> list[Column]:
     counts = (F.expr(f"sum(int(table_name = '{table}')) AS {source}_rows") for source, table in _NOTE_SOURCES.items())
-    return logbook.groupBy(*PERSON_DAY, "exercise").agg(*counts, *_figures(), *_set_totals(), *_cardio_totals())
+    return [*counts, *_figures(), *_set_totals(), *_cardio_totals()]
 
 
 def _beside_exercises(others: DataFrame, sets: DataFrame) -> DataFrame:
     """A row per exercise of a day, and each of the other rows with what it adds to its day."""
     counts = (F.expr(f"int(table_name = '{table}') AS {source}_rows") for source, table in _NOTE_SOURCES.items())
     cardio = (amount.alias(name) for name, amount in _cardio_amounts().items())
-    exercises = sets.groupBy(*PERSON_DAY, "exercise").agg(F.count("*").alias("sets_rows"), *_set_totals())
+    exercises = totalled_sets(sets).select(*PERSON_DAY, "exercise", "sets_rows", "sets", "volume_kg")
     return others.select(*PERSON_DAY, *counts, *_FIGURES, *cardio).unionByName(exercises, allowMissingColumns=True)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.dates import week_start
 from daybook.functions.text import first_label
-from daybook.functions.training import is_training_session, one_rep_max
+from daybook.functions.training import is_training_session
 from daybook.journal import WEEKDAYS
 from daybook.operators import timeline
+from daybook.operators.days import PERSON_DAY, totalled_sets
 
 PLAN_STATUSES = ("done", "planned", "skipped", "extra", "rest")
 FOOD_STATUSES = ("not_logged", "no_target", "incomplete", "under", "on_target", "over")
@@ -109,14 +110,8 @@ def lift_by_lift() -> WindowSpec:
 def exercise_totals(sets: DataFrame) -> DataFrame:
     """Totals of the readable sets per person, day and exercise."""
     # Unreadable sets have neither reps nor weight. Dropping them afterwards parses each set only once.
-    totals = sets.groupBy("person_id", "date", "exercise").agg(
-        F.count("reps").alias("sets"),
-        F.sum("reps").alias("total_reps"),
-        F.sum(F.col("weight_kg") * F.col("reps")).alias("volume_kg"),
-        F.max("weight_kg").alias("top_weight_kg"),
-        F.max(one_rep_max()).alias("unrounded_1rm_kg"),
-    )
-    return totals.where("sets > 0")
+    totals = ("sets", "total_reps", "volume_kg", "top_weight_kg", "unrounded_1rm_kg")
+    return totalled_sets(sets).where("sets > 0").select(*PERSON_DAY, "exercise", *totals)
 
 
 def with_progression(totals: DataFrame) -> DataFrame:

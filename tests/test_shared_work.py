@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from daybook.jobs import refresh
+from daybook import schemas
+from daybook.jobs import build, refresh
 from daybook.operators import days, facts, history, logbook, timeline
 from daybook.plans.runs.queries import late_note_refresh
 from daybook.sources.feeds import Feeds
-from tests.support import assert_same_rows, front_matter, note, rows, write_feeds
+from tests.support import assert_same_rows, frame, front_matter, note, rows, write_feeds
 
 DAY, NOON = date(2026, 3, 2), datetime(2026, 3, 2, 12)
 
@@ -32,6 +33,25 @@ def matching(pattern, lines):
     return [line for line in lines if re.search(pattern, line)]
 
 
+def test_a_build_totals_the_sets_once_for_both_fact_tables(spark, warehouse, steps):
+    lifts = [(1, "Squat", 60.0, 5)] * 2 + [(1, "Row", None, None), (1, None, None, 8), (None, "Squat", 10.0, 1)]
+    sets = [dict(zip(("person_id", "exercise", "weight_kg", "reps"), lift, strict=True), date=DAY) for lift in lifts]
+    warehouse.table("raw_sets").replace(frame(spark, sets, schemas.RAW_SETS))
+
+    build.build(warehouse, DAY, build.Gate.PERSON)
+
+    assert rows(warehouse.read("daily_facts"), "person_id", "exercises", "sets", "volume_kg") == [
+        (1, 2, 3, 600),
+        (None, 1, 1, 10),
+    ]
+    assert rows(warehouse.read("exercise_sessions"), "person_id", "exercise", "sets", "total_reps") == [
+        (1, "squat", 2, 10),
+        (1, None, 1, 8),
+        (None, "squat", 1, 1),
+    ]
+    assert len(matching(r"partial_count\(reps", steps)) == 1
+
+
 @pytest.fixture
 def odd_feeds(tmp_path):
     """Journals and a food diary with repeated rows, missing people, missing texts and unreadable lines."""
