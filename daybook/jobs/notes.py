@@ -56,7 +56,7 @@ def export_watch_notes(warehouse: Warehouse, samples: DataFrame, day: date | Non
     """Write the watch notes of one day, leaving other days alone, or else replace all. Returns those written."""
     table, counted = warehouse.table("watch_notes"), watch.device_samples(samples)
     if day is None:
-        table.replace(watch.render_notes(counted))
+        table.replace(watch.render_notes(counted, one_pass=True))
         return table.read()
     on_day = F.col("date") == day
     table.revise(table.read().where(on_day), watch.render_notes(counted.where(on_day)))

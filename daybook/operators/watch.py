@@ -38,9 +38,13 @@ def is_late() -> Column:
     return F.col("synced_at") > F.to_date("end_ts").cast("timestamp_ntz") + F.expr(_EXPORT_DELAY)
 
 
-def daily_metrics(counted: DataFrame) -> DataFrame:
-    """Sleep, resting heart rate, steps and workouts per day of :func:`device_samples`, table or stream."""
-    return _readings(counted).groupBy(PERSON_DAY).agg(*_daily_figures()).select(*schemas.WATCH_DAILY)
+def daily_metrics(counted: DataFrame, *split_by: str) -> DataFrame:
+    """Sleep, resting heart rate, steps and workouts per day of :func:`device_samples`, table or stream.
+
+    With ``split_by``, a day has a row for each value of those columns.
+    """
+    days = _readings(counted, *map(F.col, split_by)).groupBy(*PERSON_DAY, *split_by)
+    return days.agg(*_daily_figures()).select(*schemas.WATCH_DAILY, *split_by)
 
 
 def daily_metrics_with_lateness(counted: DataFrame) -> DataFrame:
@@ -49,14 +53,22 @@ def daily_metrics_with_lateness(counted: DataFrame) -> DataFrame:
     return readings.groupBy(PERSON_DAY).agg(*_daily_figures(), F.count_if("is_late").alias("late_samples"))
 
 
-def render_notes(counted: DataFrame) -> DataFrame:
-    """One watch note per day of :func:`device_samples`, in the form that extraction reads back."""
-    line = F.struct("start_ts", "sample_id", _workout_line().alias("text")).alias("line")
-    # Collecting needs a sort, which only the few workouts go through; the figures are a hash aggregation.
-    workouts = counted.where("sample_type = 'workout'").select(*PERSON_DAY, line)
-    lines = workouts.groupBy(PERSON_DAY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    figures = daily_metrics(counted).withColumn("sleep_h", F.col("sleep_h").cast("decimal(20, 1)"))
-    days = figures.join(lines, PERSON_DAY, "left")
+def render_notes(counted: DataFrame, one_pass: bool = False) -> DataFrame:
+    """One watch note per day of :func:`device_samples`, in the form that extraction reads back.
+
+    The workouts are fetched by a second, filtered scan. ``one_pass`` gives the same notes by carrying them along
+    with the figures, which shuffles a little more but reads a whole feed only once.
+    """
+    line = F.struct("start_ts", "sample_id", _workout_line().alias("text"))
+    # Collecting needs a sort, which the bulk of the samples is kept out of; the figures are a hash aggregation.
+    lines = F.sort_array(F.collect_set("line")).alias("lines")
+    if one_pass:
+        figures = (F.max(key).alias(key) for key in journal.HEALTH_KEYS)
+        days = _note_parts(counted, line).groupBy(PERSON_DAY).agg(*figures, lines)
+    else:
+        workouts = counted.where("sample_type = 'workout'").select(*PERSON_DAY, line.alias("line"))
+        days = daily_metrics(counted).join(workouts.groupBy(PERSON_DAY).agg(lines), PERSON_DAY, "left")
+    days = days.withColumn("sleep_h", F.col("sleep_h").cast("decimal(20, 1)"))
     entries = (F.concat_ws(" ", F.lit(f"{key}:"), key) for key in journal.HEALTH_KEYS)
     return days.select(
         *PERSON_DAY,
@@ -65,6 +77,14 @@ def render_notes(counted: DataFrame) -> DataFrame:
     )
 
 
+def _note_parts(counted: DataFrame, line: Column) -> DataFrame:
+    """A row with the ``line`` of each of a person's workouts, and a row with the figures of the day's other samples."""
+    lined = counted.withColumn("line", F.when(F.expr("sample_type = 'workout' AND person_id IS NOT NULL"), line))
+    # Samples that add to no figure only show that their day has a note; without ids they collapse before the shuffle.
+    adds_to_figure = is_sleep_except(IN_BED, AWAKE) | F.col("sample_type").isin("resting_hr", "steps")
+    return daily_metrics(lined.withColumn("sample_id", F.when(adds_to_figure, F.col("sample_id"))), "line")
+
+
 def _readings(counted: DataFrame, *extra: Column) -> DataFrame:
     """Each sample once, cut down to what it adds to its day so that little is shuffled."""
     is_resting_rate = F.expr("sample_type = 'resting_hr' AND sample_value IS NOT NULL")

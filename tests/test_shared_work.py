@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybook import schemas
-from daybook.jobs import build, refresh
+from daybook.jobs import build, notes, refresh
 from daybook.operators import days, facts, history, logbook, timeline
 from daybook.plans.runs.queries import late_note_refresh
 from daybook.sources.feeds import Feeds
@@ -87,3 +87,36 @@ def test_a_refresh_groups_only_the_gym_log_by_exercise(spark, warehouse, odd_fee
     assert_same_rows(rows(daily), rows(facts.daily_facts(in_one_pass, timeline.settings_periods(*versions), DAY)))
     by_exercise = matching(r"HashAggregate\(keys=\[[^\]]*exercise.*partial_", steps)
     assert by_exercise and not matching("mood|distance_km", by_exercise)
+
+
+def test_an_export_reads_the_samples_once(spark, warehouse, tmp_path, steps):
+    def sample(sample_id, person, kind, **columns):
+        times = {"start_ts": NOON, "end_ts": NOON + timedelta(minutes=30), "source_name": "watch"}
+        return {"sample_id": sample_id, "person_id": person, "sample_type": kind, **times, **columns}
+
+    samples = [
+        sample(1, 1, "steps", sample_value=10.0),
+        sample(1, 1, "steps", sample_value=5.0),
+        sample(2, 1, "steps", sample_value=5.0),
+        sample(None, 1, "sleep"),
+        sample(3, 1, "workout", sample_label="Run"),
+        sample(4, 1, "workout", sample_label="Run"),
+        sample(5, 2, "workout"),
+        sample(6, 3, "heart_rate", sample_value=80.0),
+        sample(7, 4, None),
+        sample(8, None, "resting_hr", sample_value=60.0),
+        sample(9, None, "workout"),
+    ]
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", wearable_samples=samples * 2))
+
+    exported = notes.export_watch_notes(warehouse, feeds.read("wearable_samples"))
+
+    blank = "---\nsleep_h:\nresting_hr:\nsteps:\n---\n"
+    assert rows(exported, "person_id", "note_text") == [
+        (1, "---\nsleep_h: 0.5\nresting_hr:\nsteps: 20\n---\n- Run:: 30 min\n- Run:: 30 min\n"),
+        (2, f"{blank}- Workout:: 30 min\n"),
+        (3, blank),
+        (4, blank),
+        (None, "---\nsleep_h:\nresting_hr: 60\nsteps:\n---\n"),
+    ]
+    assert len(matching(r"FileScan parquet \[sample_id", steps)) == 1
