@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = True
+) -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key of ``rows``. Nulls match.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it relies
     on its partitioning. So a plain join sends a hot key to one task whenever ``other`` was just grouped by
     that key, or the result is grouped by it next. A null-safe join is partitioned by expressions of its
     own, which rules out both. Spark still broadcasts a side instead if it measures it to be small.
+
+    ``nulls_match=False`` is for a whole-number key, whose complement then serves as that expression. It stays one
+    number, which Spark broadcasts in a compact table; a null-safe key takes a whole memory page however few its rows.
     """
     renamed = {column: f"other_{column}" for column in on}
-    same_key = F.expr(" AND ".join(f"{column} <=> {other_column}" for column, other_column in renamed.items()))
+    equal = "{} <=> {}" if nulls_match else "~{} = ~{}"
+    same_key = F.expr(" AND ".join(equal.format(*columns) for columns in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

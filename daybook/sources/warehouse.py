@@ -133,7 +133,7 @@ class WarehouseTable(StoredTable):
 
     def _admitted(self, rows: DataFrame) -> DataFrame:
         if self._is_personal and (erased := self._warehouse.table(ERASED_PEOPLE)).exists():
-            return balanced_join(rows, erased.read(), ["person_id"], "left_anti")
+            return balanced_join(rows, erased.read(), ["person_id"], "left_anti", nulls_match=False)
         return rows
 
     def _write(self, rows: DataFrame, version: str) -> int:

@@ -96,3 +96,15 @@ def test_any_number_of_people_is_erased_and_rows_of_nobody_stay(spark, warehouse
     assert erase_people(warehouse, people) == []
 
     assert (people_in_any_file(warehouse), warehouse.read("raw_food").count()) == (left, 2 * len(left))
+
+
+def test_later_writes_look_erased_people_up_by_one_number(spark, warehouse, capsys):
+    erase_people(warehouse, spark.range(-1, 1).toDF("person_id"))
+    food = frame(spark, [{"person_id": person} for person in (-1, 0, 1, 1, None)], schemas.RAW_FOOD)
+
+    admitted = warehouse.table("raw_food")._admitted(food)
+
+    assert rows(admitted, "person_id") == [(1,), (1,), (None,)]
+    admitted.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert joins and not any("isnull" in join for join in joins)
